@@ -16,6 +16,8 @@ from marketloom.sources.folders import Folder
 from marketloom.sources.lines import read_lines
 from marketloom.workspace import materialize, materialize_measured
 
+HEAD_RECORDS = 50
+
 
 def write_archive(records: DataFrame, path: str) -> DataFrame:
     """Archive records under ``path``, in one folder per topic, and return the written lines opened again.
@@ -28,7 +30,7 @@ def write_archive(records: DataFrame, path: str) -> DataFrame:
     return archive.open_envelopes(read_lines(records.sparkSession, path))
 
 
-def archive_heads(logs: Mapping[str, DataFrame], path: str, limit: int | None = 50) -> DataFrame:
+def archive_heads(logs: Mapping[str, DataFrame], path: str, limit: int | None = HEAD_RECORDS) -> DataFrame:
     """Archive the first ``limit`` records of each named topic; all of them if the limit is ``None`` or 0."""
     heads = (archive.head(log, limit).withColumn("topic", F.lit(name)) for name, log in logs.items())
     return write_archive(union_all(heads), path)

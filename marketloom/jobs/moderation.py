@@ -62,7 +62,7 @@ def edit_denylist(location: str, edits: DataFrame, start_from: str | None = None
     """Apply ban and unban commands to the denylist at ``location`` and save the result there as a new version.
 
     ``start_from`` names a list to begin with if no version is saved yet. Commands that cannot be applied go to the
-    table ``_refused`` at the location. If someone else saves a version meanwhile, this fails rather than undo it.
+    table ``refused`` at the location. If someone else saves a version meanwhile, this fails rather than undo it.
     """
     spark = edits.sparkSession
     table = denylist_table(spark, location)
@@ -76,6 +76,6 @@ def edit_denylist(location: str, edits: DataFrame, start_from: str | None = None
     )
     version = table.publish(edited, replacing=version)
     entries, added = origins.get["entries"], origins.get["added"]
-    refused = save(denylists.refused_edits(edits), f"{location}/_refused").count()
+    refused = save(denylists.refused_edits(edits), f"{location}/refused").count()
     removed = current.count() - (entries - added)
     return report("edit denylist", version=version, entries=entries, added=added, removed=removed, refused=refused)

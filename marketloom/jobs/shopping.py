@@ -1,22 +1,30 @@
 """Serving shoppers' calls. ``run`` names a set of calls: serving it again makes the same ids and repeats nothing."""
 
+import time
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketloom.operators import decode, events, search
 from marketloom.operators.recommend import Recommender
 from marketloom.reporting import Report, report
 from marketloom.sources.stores import save
 from marketloom.sources.topics import Topic
+from marketloom.workspace import materialize_measured
+
+POLL_SECONDS = 1
 
 
 def send_searches(calls: DataFrame, topic: Topic, run: str) -> Report:
     """Log each search call as an event."""
-    return report("send searches", sent=topic.append(events.search_records(events.identified(calls, run)), run))
+    records = events.search_records(events.identified(calls, run), topic.free_offset())
+    return report("send searches", sent=topic.append(records, run))
 
 
 def send_requests(calls: DataFrame, topic: Topic, run: str) -> Report:
     """Send each recommendation call as a request."""
-    return report("send requests", sent=topic.append(events.request_records(events.identified(calls, run)), run))
+    records = events.request_records(events.identified(calls, run), topic.free_offset())
+    return report("send requests", sent=topic.append(records, run))
 
 
 def serve_searches(calls: DataFrame, catalog: DataFrame, topic: Topic, hits_table: str, run: str) -> DataFrame:
@@ -41,5 +49,17 @@ def received_offers(calls: DataFrame, responses: Topic, run: str) -> DataFrame:
     return _request_ids(calls, run).join(decode.offers(responses.read()), "request_id", "left").drop("request_id")
 
 
+def await_offers(calls: DataFrame, responses: Topic, run: str, timeout_seconds: float) -> DataFrame:
+    """Wait for a running service to answer the calls, and return the offers that came in time."""
+    deadline = time.monotonic() + timeout_seconds
+    while True:
+        offers, state = materialize_measured(
+            received_offers(calls, responses, run), waiting=F.count_if(F.col("rank_no").isNull())
+        )
+        if not state["waiting"] or time.monotonic() >= deadline:
+            return offers.dropna(subset="rank_no")
+        time.sleep(POLL_SECONDS)
+
+
 def _request_ids(calls: DataFrame, run: str) -> DataFrame:
     return events.identified(events.calls_of(calls, events.RECOMMENDATIONS), run).select("call_id", "request_id")

@@ -52,8 +52,8 @@ def wishes() -> dict[str, Column]:
     }
 
 
-def search_records(calls: DataFrame) -> DataFrame:
-    """One event for each :func:`identified` search call, keyed by user, with the call's id as its offset."""
+def search_records(calls: DataFrame, first_offset: int = 0) -> DataFrame:
+    """One event for each :func:`identified` search call, keyed by user, at ``first_offset`` plus the call's id."""
     value = payload.json_object(
         "user_id",
         F.col("query_text").alias("query"),
@@ -61,16 +61,17 @@ def search_records(calls: DataFrame) -> DataFrame:
         clock.iso_text("called_at").alias("timestamp"),
         F.lit(SEARCH_EVENT_TYPE).alias("event_type"),
     )
-    return _records(calls_of(calls, SEARCH), "user_id", value, "called_at", F.col("call_id"), SHOPPER_PARTITIONS)
+    searching = calls_of(calls, SEARCH)
+    return _records(searching, "user_id", value, "called_at", F.col("call_id") + first_offset, SHOPPER_PARTITIONS)
 
 
-def request_records(calls: DataFrame) -> DataFrame:
-    """One request for each :func:`identified` recommendation call, keyed by user, with the call's id as its offset."""
+def request_records(calls: DataFrame, first_offset: int = 0) -> DataFrame:
+    """Like :func:`search_records`, with one request for each recommendation call."""
     preferences = F.struct(*(wish.alias(name) for name, wish in wishes().items())).alias("preferences")
     request = F.struct("user_id", preferences, clock.iso_text("called_at").alias("timestamp"), "request_id")
     value = F.to_json(request, {"ignoreNullFields": "true"})
     asking = calls_of(calls, RECOMMENDATIONS)
-    return _records(asking, "user_id", value, "called_at", F.col("call_id"), SHOPPER_PARTITIONS)
+    return _records(asking, "user_id", value, "called_at", F.col("call_id") + first_offset, SHOPPER_PARTITIONS)
 
 
 def _records(

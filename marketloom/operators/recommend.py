@@ -156,12 +156,13 @@ class Recommender:
 
 def preview(
     catalog: DataFrame,
+    user_id: str | None = None,
     category: str | None = None,
     brand: str | None = None,
     max_price: float | None = None,
     scoring: Scoring = Scoring(),
 ) -> DataFrame:
-    """Score the whole catalog for one set of wishes and explain the offers."""
+    """Score the whole catalog for one shopper's wishes and explain the offers. Who asks changes no score."""
     wished_category, wished_brand = F.lit(category).cast("string"), F.lit(brand).cast("string")
     tests = (
         folded("category") == folded(wished_category),
@@ -183,6 +184,7 @@ def preview(
         .select(F.posexplode("offers").alias("place", "offer"))
         .select((F.col("place") + 1).alias("rank_no"), *(f"offer.{name}" for name in shown))
         .withColumn("recommendation_reason", explanation(wished_category, wished_brand))
+        .withColumn("user_id", F.lit(user_id).cast("string"))
     )
 
 

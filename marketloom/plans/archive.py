@@ -15,8 +15,6 @@ from marketloom.sources.tables import Tables
 from marketloom.streaming.archiving import start_archive, start_value_sink
 from marketloom.workspace import new_folder
 
-HEAD_RECORDS = 50
-
 
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the product stream and read the lines back."""
@@ -57,7 +55,7 @@ def archive_topic_heads(spark: SparkSession, data_dir: str) -> DataFrame:
         topics.SEARCHES: tables.scan("search_log"),
         topics.REQUESTS: tables.scan("request_log"),
     }
-    lines = archiving.archive_heads(logs, new_folder(spark, "heads"), HEAD_RECORDS)
+    lines = archiving.archive_heads(logs, new_folder(spark, "heads"))
     record_no = F.row_number().over(Window.partitionBy("topic").orderBy("file_name", "line_no"))
     return lines.select("topic", record_no.alias("record_no"), *POSITION, "msg_key")
 

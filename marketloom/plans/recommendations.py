@@ -19,7 +19,7 @@ from marketloom.workspace import new_folder, new_run
 def recommend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best products for one example set of wishes, explained."""
     catalog = Tables(spark, data_dir).read("catalog_products")
-    return recommend.preview(catalog, category="посуда", brand="VORLULEQO", max_price=3000)
+    return recommend.preview(catalog, category="посуда", brand="VORLULEQO", max_price=3000).drop("user_id")
 
 
 def request_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import size_or_null
 from marketloom.jobs import moderation as jobs
+from marketloom.jobs.transfer import load_and_verify
 from marketloom.operators import audit, decode, sketches
 from marketloom.operators.joins import union_all
 from marketloom.schemas import POSITION
 from marketloom.sources import topics
 from marketloom.sources.tables import LOGS, Tables
-from marketloom.sources.topics import FolderTopic
+from marketloom.sources.topics import FolderTopic, open_topic
 from marketloom.streaming.requests import start_dropping_resends
-from marketloom.workspace import new_folder
+from marketloom.workspace import new_folder, new_run
 
 
 def parse_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +88,18 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(sketches.hot_keys(tables.scan(log)).select(F.lit(log).alias("log_name"), "*") for log in LOGS)
 
 
+def broker_topic_io(spark: SparkSession, data_dir: str, bus: str | None = None) -> DataFrame:
+    """Send each log to its topic on a bus and check what the topic then holds.
+
+    ``bus`` may name a broker as ``kafka://host:port``. Without it no broker is involved: the topics are new folders.
+    """
+    tables, bus, run = Tables(spark, data_dir), bus or new_folder(spark, "bus"), new_run()
+    names = (topics.PRODUCTS, topics.SEARCHES, topics.REQUESTS, topics.RESPONSES)
+    return union_all(
+        load_and_verify(tables.scan(log), open_topic(spark, bus, name), run) for log, name in zip(LOGS, names)
+    )
+
+
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request stream without the copies that producer retries put on it."""
     work = new_folder(spark, "resends")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.sources.folders import Folder, read_parquet
+from marketloom.workspace import materialize_counted
 
 # Default topic names.
 PRODUCTS = "shop-products"
@@ -22,6 +23,8 @@ REQUESTS = "client-recommendations"
 RESPONSES = "recommendations-results"
 QUARANTINE = "quarantined-products"
 
+CONNECTOR = "kafka"
+BROKER_SCHEME = "kafka://"
 OFFSETS_PER_SEGMENT = 1 << 40
 
 # Producer settings: wait for every in-sync replica and retry three times.
@@ -118,15 +121,16 @@ class KafkaTopic:
 
     def append(self, records: DataFrame, delivery: str) -> int:
         source = F.concat_ws("/", F.lit(delivery), *schemas.POSITION).cast("binary")
-        sent = Observation()
-        wire = records.observe(sent, F.count("*").alias("records")).select(
+        # What is sent cannot be taken back, so the records are computed in full before the first one leaves.
+        ready, count = materialize_counted(records)
+        wire = ready.select(
             F.col("msg_key").cast("binary").alias("key"),
             F.col("msg_value").cast("binary").alias("value"),
             F.array(F.struct(F.lit("source").alias("key"), source.alias("value"))).alias("headers"),
         )
         options = {**PRODUCER_OPTIONS, **self._connection(), "topic": self.name}
-        wire.write.format("kafka").options(**options).mode("append").save()
-        return sent.get["records"]
+        wire.write.format(CONNECTOR).options(**options).mode("append").save()
+        return count
 
     def free_offset(self) -> int:
         return 0
@@ -135,7 +139,7 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, **{f"kafka.{k}": v for k, v in self.client.items()}}
 
     def _load(self, reader) -> DataFrame:
-        wire = reader.format("kafka").options(**self._connection(), subscribe=self.name, startingOffsets="earliest")
+        wire = reader.format(CONNECTOR).options(**self._connection(), subscribe=self.name, startingOffsets="earliest")
         return wire.load().select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").alias("partition_no"),
@@ -146,6 +150,13 @@ class KafkaTopic:
         )
 
 
+def open_topic(spark: SparkSession, bus: str, name: str, client: Mapping[str, str] | None = None) -> Topic:
+    """The topic ``name`` on a bus, which is ``kafka://host:port[,host:port]`` or a folder."""
+    if bus.startswith(BROKER_SCHEME):
+        return KafkaTopic(spark, bus.removeprefix(BROKER_SCHEME), name, client or {})
+    return FolderTopic(spark, bus, name)
+
+
 def tls_properties(authority_file: str, identity_file: str | None = None) -> dict[str, str]:
     """Kafka client properties for an encrypted connection, from PEM files that every executor can read.
 
