@@ -7,7 +7,9 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,6 +86,23 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows_of(result, *expected.column_names), rows_of(expected))
 
 
+def read_in_pieces(data_dir: str, name: str, pieces: int, order: str | None = None) -> list[pa.Table]:
+    """A table cut into pieces. With ``order`` they follow that column, except for one row in fifty that comes last."""
+    table = pq.read_table(Path(data_dir, f"{name}.parquet"))
+    places = range(len(table))
+    if order:
+        table = table.sort_by(order).take(sorted(places, key=lambda place: place % 50 == 49 and place > len(table) / 3))
+    return [table.take(part) for part in np.array_split(places, pieces)]
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Leave a test's checkpoint as a crash would between a batch's output and its commit, so that it is replayed."""
+    last = max(int(path.name) for path in (checkpoint / "commits").iterdir() if path.name.isdigit())
+    for path in list((checkpoint / "commits").iterdir()):
+        if path.name.lstrip(".").split(".")[0] == str(last):
+            path.unlink()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is not None, value) for value in row if not isinstance(value, float | None)]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
