@@ -4,96 +4,120 @@ A payload is parsed once into a variant and fields are then picked from that, so
 without spoiling its neighbours, and fields that a query does not use cost nothing.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType, VariantType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from marketloom.functions.scalars import ColumnOrName, column, plain_decimal
 
 WHITESPACE = " \t\r\n"
 
 
-def parsed(text: ColumnOrName) -> Column:
-    """The one JSON value that ``text`` holds, as a variant; null if it holds anything else.
+@dataclass(frozen=True)
+class Json:
+    """A place in the JSON that a variant column holds. ``place["name"]`` is a field of the object there.
 
-    Spark's parser stops after the first value and would accept ``{} junk``. So the text is parsed as the first
-    element of an array whose second element, a hash of the text, is reached only if the text ended cleanly.
+    Going down a level only lengthens the path. Taking a nested variant out would rebuild it, at about half the cost
+    of parsing it.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), column(text), F.lit(","), seal.cast("string"), F.lit("]")))
 
-    def unseal(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "long") == seal, F.try_variant_get(pair, "$[0]", "variant"))
+    column: str
+    path: str = "$"
 
-    return F.transform(F.array(sealed), unseal)[0]
+    def __getitem__(self, name: str) -> "Json":
+        return Json(self.column, f"{self.path}.{name}")
 
+    def is_object(self) -> Column:
+        """Whether there is a JSON object here; never null."""
+        return F.expr(f"{self._get('struct<>')} IS NOT NULL")
 
-def with_parsed(rows: DataFrame, text: str, name: str = "payload") -> DataFrame:
-    """Add the parsed form of a text column. Of repeated names in an object, the last one counts.
-
-    The value comes out of a generator because Catalyst would copy a plain projection into every filter on it, and
-    so parse each record several times.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(name, F.explode(F.array(parsed(text))))
+    def text(self) -> Column:
+        """The string here. Any other value reads as its JSON text."""
+        return F.expr(self._get("string"))
 
+    def number(self) -> Column:
+        """The finite number here. Any other value, a quoted number too, reads as null."""
+        return self.read(DoubleType())
 
-def is_object(value: ColumnOrName, path: str = "$") -> Column:
-    """Whether the variant holds a JSON object at ``path``; never null."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+    def budget(self) -> Column:
+        """The price limit here, which clients send either as a number or as decimal text."""
+        return F.coalesce(self.number(), plain_decimal(self.text()))
 
+    def variant(self) -> Column:
+        """Whatever is here, JSON null included; null if nothing is."""
+        return F.expr(self._get("variant"))
 
-def json_type(value: ColumnOrName) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    spark_type = F.substring(F.schema_of_variant(value), 1, 4)
-    names = F.create_map(*map(F.lit, ["ARRA", "array", "STRI", "string", "BOOL", "boolean", "VOID", "null"]))
-    return F.when(is_object(value), "object").otherwise(
-        F.coalesce(F.try_element_at(names, spark_type), F.lit("number"))
-    )
+    def json_text(self) -> Column:
+        """Whatever is here as compact JSON text with non-ASCII characters unescaped."""
+        return F.when(self.is_object(), self.text()).otherwise(F.to_json(self.variant()))
 
+    def has_value(self) -> Column:
+        """Whether there is anything here but JSON null."""
+        return self.is_object() | self.text().isNotNull()
 
-def text_at(value: ColumnOrName, path: str) -> Column:
-    """The string at ``path``. Any other value reads as its JSON text."""
-    return F.try_variant_get(value, path, "string")
+    def members(self) -> Column:
+        """The fields of the object here as a map of variants; null for anything but an object."""
+        return F.expr(self._get("map<string,variant>"))
 
+    def names(self) -> Column:
+        """The field names of the object here; null for anything but an object."""
+        return F.expr(f"map_keys({self._get('map<string,struct<>>')})")
 
-def number_at(value: str, path: str) -> Column:
-    """The finite JSON number at ``path``. Any other value, a quoted number too, reads as null."""
-    return F.expr(_reading(value, path, DoubleType()))
+    def read(self, kind: DataType) -> Column:
+        """The value here as ``kind``, or null if it has another JSON type."""
+        return F.expr(self._reading(kind))
 
+    def fields(self, schema: StructType) -> list[Column]:
+        """One column for each field of ``schema``, read from the object here."""
+        return [F.expr(f"{self[field.name]._reading(field.dataType)} AS `{field.name}`") for field in schema]
 
-def budget_at(value: str, path: str) -> Column:
-    """The price limit at ``path``, which clients send either as a number or as decimal text."""
-    return F.coalesce(number_at(value, path), plain_decimal(text_at(value, path)))
+    def type_name(self) -> Column:
+        """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
+        return F.expr(
+            f"""CASE WHEN {self._get("struct<>")} IS NOT NULL THEN 'object'
+                WHEN {self._get("array<struct<>>")} IS NOT NULL THEN 'array'
+                ELSE CASE {self._type()} WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                    WHEN 'VOID' THEN 'null' ELSE 'number' END END"""
+        )
 
+    def _get(self, type_name: str) -> str:
+        return f"try_variant_get({self.column}, '{self.path}', '{type_name}')"
 
-def fields(value: str, schema: StructType) -> list[Column]:
-    """One column for each field of ``schema``, read from a variant column. A field of another JSON type is null."""
-    return [F.expr(f"{_reading(value, f'$.{field.name}', field.dataType)} AS `{field.name}`") for field in schema]
+    def _type(self) -> str:
+        return f"schema_of_variant({self._get('variant')})"
 
+    def _reading(self, kind: DataType) -> str:
+        """The SQL that reads this place as ``kind``. Plain casts would turn ``"5"`` and ``true`` into numbers."""
+        if isinstance(kind, StructType):
+            parts = ", ".join(f"'{field.name}', {self[field.name]._reading(field.dataType)}" for field in kind)
+            return f"IF({self._get('struct<>')} IS NOT NULL, named_struct({parts}), NULL)"
+        value = self._get(kind.simpleString())
+        if isinstance(kind, DoubleType):
+            return f"IF(abs({value}) < double('inf') AND {self._type()} NOT IN ('STRING', 'BOOLEAN'), {value}, NULL)"
+        if isinstance(kind, IntegralType):
+            return f"IF({self._type()} = 'BIGINT', {value}, NULL)"
+        return value
 
-def _reading(value: str, path: str, kind: DataType) -> str:
-    """The SQL expression that reads ``path`` as ``kind``. Plain casts would turn ``"5"`` and ``true`` into numbers."""
 
-    def get(type_name: str) -> str:
-        return f"try_variant_get({value}, '{path}', '{type_name}')"
+# Where with_parsed puts the value.
+PAYLOAD = Json("payload", "$[0]")
 
-    if isinstance(kind, StructType):
-        parts = (f"'{field.name}', {_reading(value, f'{path}.{field.name}', field.dataType)}" for field in kind)
-        return f"IF({get('struct<>')} IS NOT NULL, named_struct({', '.join(parts)}), NULL)"
-    if isinstance(kind, DoubleType):
-        is_number = f"schema_of_variant({get('variant')}) NOT IN ('STRING', 'BOOLEAN')"
-        return f"IF(abs({get('double')}) < double('inf') AND {is_number}, {get('double')}, NULL)"
-    if isinstance(kind, IntegralType):
-        return f"IF(schema_of_variant({get('variant')}) = 'BIGINT', {get(kind.simpleString())}, NULL)"
-    if isinstance(kind, VariantType):
-        return f"IF(is_variant_null({get('variant')}), NULL, {get('variant')})"
-    return get(kind.simpleString())
 
+def with_parsed(rows: DataFrame, text: str) -> DataFrame:
+    """Parse a text column into PAYLOAD. The column ``payload`` is null unless the text is exactly one JSON value.
 
-def members(value: ColumnOrName) -> Column:
-    """The top-level fields of an object as a map of variants; null for anything but an object."""
-    return column(value).try_cast("map<string,variant>")
+    Spark's parser stops after the first value and would accept ``{} junk``. So the text is parsed as the first
+    element of an array whose second element, a hash of the text, is reached only if the text ended cleanly. Of
+    repeated names in an object, the last one counts.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    intact = f"try_variant_get(payload, '$[1]', 'long') = xxhash64({text})"
+    # Catalyst would copy a plain projection into every filter on it and parse several times, but not a generator.
+    parsed = rows.withColumn("payload", F.expr(f"explode(array({sealed}))"))
+    return parsed.withColumn("payload", F.expr(f"IF({intact}, payload, NULL)"))
 
 
 def json_object(*values: ColumnOrName) -> Column:
@@ -107,19 +131,21 @@ def merged_objects(first: Column, second: Column) -> Column:
     return F.concat(F.substring(head, 1, F.length(head) - 1), F.lit(b","), F.substr(tail, F.lit(2))).cast("string")
 
 
-def with_fields(text: ColumnOrName, value: ColumnOrName, **stamps: Column) -> Column:
-    """The JSON object ``text``, whose parsed form is ``value``, with the given fields set and all others kept.
+def with_fields(text: ColumnOrName, parsed: Json, **stamps: Column) -> Column:
+    """The JSON object ``text`` with the given fields set and all others kept.
 
     The new fields are spliced into the text. Only an object that already has one of them is encoded afresh.
     """
-    present = F.coalesce(*(F.try_variant_get(value, f"$.{name}", "variant") for name in stamps)).isNotNull()
-    others = F.to_json(F.map_filter(members(value), lambda name, _: ~name.isin(*stamps)))
+    present = F.coalesce(*(parsed[name].variant() for name in stamps)).isNotNull()
+    others = F.to_json(F.map_filter(parsed.members(), lambda name, _: ~name.isin(*stamps)))
     added = json_object(*(stamp.alias(name) for name, stamp in stamps.items()))
 
     def splice(kept: Column) -> Column:
         return F.when(kept.contains('"'), merged_objects(kept, added)).otherwise(added)
 
-    return F.transform(F.array(F.when(present, others).otherwise(F.btrim(text, F.lit(WHITESPACE)))), splice)[0]
+    is_trimmed = column(text).startswith("{") & column(text).endswith("}")
+    kept = F.when(present, others).when(is_trimmed, column(text)).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+    return F.transform(F.array(kept), splice)[0]
 
 
 def one_line(text: ColumnOrName) -> Column:

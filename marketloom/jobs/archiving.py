@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions import clock, payload
+from marketloom.functions import clock
 from marketloom.functions.scalars import or_empty
 from marketloom.operators import archive
 from marketloom.operators.joins import union_all
@@ -43,7 +43,7 @@ def archive_and_verify(records: DataFrame, path: str) -> DataFrame:
     written = write_archive(records, path).groupBy(*partition).agg(
         F.count("*").alias("lines_written"),
         F.count_if(F.col("msg_key").isNull()).alias("keyless_lines"),
-        F.count_if(payload.is_object("data")).alias("object_lines"),
+        F.count_if(archive.DATA.is_object()).alias("object_lines"),
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )

@@ -32,19 +32,14 @@ def upsert_catalog(catalog: DataFrame, log: DataFrame, denylist: DataFrame, tabl
 
     Records and catalog rows that cannot be merged go to the tables ``records`` and ``rows`` under ``set_aside``.
     """
-    fault = F.coalesce(decode.fault(), F.when(non_empty("product_id").isNull(), "no_product_id"))
-    records = materialize(
-        decode.products(log, keep_malformed=True)
-        .withColumn("fault", fault)
-        .withColumn("msg_value", F.when(F.col("fault").isNotNull(), F.col("msg_value")))
-        .select(*schemas.LOG.names, "fault", *schemas.PRODUCT.names)
-    )
-    save(records.where(F.col("fault").isNotNull()).select(*schemas.LOG.names, "fault"), f"{set_aside}/records")
+    records = materialize(catalogs.latest_records(log))
+    products = decode.products(records.where(F.col("fault").isNull()))
+    save(records.where(F.col("fault").isNotNull()), f"{set_aside}/records")
     save(catalog.where(non_empty("product_id").isNull()), f"{set_aside}/rows")
 
     outcome, banned = F.col("outcome"), F.col("banned")
     merged, figures = materialize_measured(
-        Screen.of(denylist).flag(catalogs.merge(catalog, records), ["product_id"]),
+        Screen.of(denylist).flag(catalogs.merge(catalog, products), ["product_id"]),
         inserted=F.count_if(~banned & (outcome == catalogs.INSERTED)),
         updated=F.count_if(~banned & (outcome == catalogs.UPDATED)),
         deleted=F.count_if(banned & (outcome != catalogs.INSERTED)),

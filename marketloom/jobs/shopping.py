@@ -13,6 +13,7 @@ from marketloom.sources.topics import Topic
 from marketloom.workspace import materialize_measured
 
 POLL_SECONDS = 1
+SHOWN = ("ordinal", "product_id", "name", "price", "recommendation_score", "recommendation_reason")
 
 
 def send_searches(calls: DataFrame, topic: Topic, run: str) -> Report:
@@ -46,7 +47,8 @@ def serve_recommendations(
 
 def received_offers(calls: DataFrame, responses: Topic, run: str) -> DataFrame:
     """The offers in the reply to each recommendation call. A call without any has one row with just its ``call_id``."""
-    return _request_ids(calls, run).join(decode.offers(responses.read()), "request_id", "left").drop("request_id")
+    offers = decode.offers(responses.read(), *SHOWN)
+    return _request_ids(calls, run).join(offers, "request_id", "left").drop("request_id")
 
 
 def await_offers(calls: DataFrame, responses: Topic, run: str, timeout_seconds: float) -> DataFrame:

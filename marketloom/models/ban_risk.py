@@ -1,6 +1,9 @@
-"""Ranking products for the moderators' queue by how much they look like banned ones."""
+"""Ranking products for the moderators' queue by how much they look like banned ones.
 
-from pyspark.ml import PipelineModel
+The model is a logistic regression on a product's text, category, price band and seller.
+"""
+
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
@@ -10,42 +13,31 @@ from pyspark.sql import functions as F
 from marketloom.models import features
 from marketloom.operators.moderation import Screen
 from marketloom.reporting import report
-from marketloom.workspace import materialize, materialize_measured
+from marketloom.workspace import materialize_measured
 
 PRICE_BAND_TOKEN = features.values("price", "array(concat(price.currency, try_cast(2 * log2(price.amount) AS int)))")
 TOKENS = [*features.TEXT_TOKENS, features.CATEGORY_TOKEN, PRICE_BAND_TOKEN, features.values("store", "array(store_id)")]
 
 
-def fit(products: DataFrame) -> PipelineModel:
-    """Learn ``banned`` from a product's text, category, price band and seller with logistic regression."""
-    learner = LogisticRegression(labelCol="target", regParam=0.1, maxIter=15)
-    return features.pipeline(TOKENS, learner).fit(products.withColumn("target", F.col("banned").cast("double")))
-
-
-def score(model: PipelineModel, products: DataFrame) -> DataFrame:
+def score(model: Transformer, products: DataFrame) -> DataFrame:
     """Add each product's ``risk``, between 0 and 1."""
     return model.transform(products).select(*products.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
 
 
-def ranking_quality(scored: DataFrame) -> float:
-    """How often a banned product has a higher risk than another one: the area under the ROC curve."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="target")
-    return evaluator.evaluate(scored.withColumn("target", F.col("banned").cast("double")))
-
-
 def rank_by_risk(catalog: DataFrame, denylist: DataFrame, model_path: str) -> DataFrame:
-    """Train and save the model, and return every catalog row's risk."""
-    evidence = [*features.TEXT_COLUMNS, "category", "price", "store_id"]
+    """Train and save the model, report the area under its held-out ROC curve, and return every catalog row's risk."""
+    featurizing, target = features.featurizer(TOKENS), F.col("banned").cast("double").alias("target")
+    labelled = featurizing.transform(Screen.of(denylist).flag(catalog, ["ordinal"]))
     rows, sizes = materialize_measured(
-        Screen.of(denylist).flag(catalog, ["ordinal"]).select(
-            "ordinal", features.is_held_out().alias("held_out"), "banned", *evidence
-        ),
+        labelled.select("ordinal", features.is_held_out().alias("held_out"), "banned", target, "features"),
         training=F.count_if(~F.col("held_out")),
     )
     if not sizes["training"]:
-        return rows.drop(*evidence).withColumn("risk", F.lit(0.5))
-    fit(rows.where(~F.col("held_out"))).save(model_path)
-    # The loaded model is free of the training summary, which cannot be sent to executors.
-    scored = materialize(score(PipelineModel.load(model_path), rows).drop(*evidence))
-    report("ban risk model", **sizes, held_out_auc=ranking_quality(scored.where("held_out")))
-    return scored
+        return rows.drop("target", "features").withColumn("risk", F.lit(0.5))
+    learner = LogisticRegression(labelCol="target", regParam=0.1, maxIter=15)
+    features.save_model(featurizing, [learner.fit(rows.where(~F.col("held_out")))], model_path)
+    # Only a loaded model is free of the training summary, which cannot be sent to executors.
+    scored = score(PipelineModel.load(model_path).stages[-1], rows)
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="target")
+    report("ban risk model", **sizes, held_out_auc=evaluator.evaluate(scored.where("held_out")))
+    return scored.drop("target", "features")

@@ -21,12 +21,12 @@ def fit(labelled: DataFrame) -> PipelineModel:
     large taxonomy, so that the model stays within ``MAX_MODEL_WEIGHTS``.
     """
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(labelled)
-    return features.pipeline(
-        features.TEXT_TOKENS,
-        NaiveBayes(labelCol="label_no", modelType="complement"),
-        IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
-        width=min(features.WIDTH, MAX_MODEL_WEIGHTS // len(indexer.labels)),
-    ).fit(indexer.transform(labelled))
+    featurizing = features.featurizer(
+        features.TEXT_TOKENS, min(features.WIDTH, MAX_MODEL_WEIGHTS // len(indexer.labels))
+    )
+    learner = NaiveBayes(labelCol="label_no", modelType="complement")
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
+    return PipelineModel([*featurizing.stages, learner.fit(featurizing.transform(indexer.transform(labelled))), naming])
 
 
 def suggest_categories(catalog: DataFrame, model_path: str) -> DataFrame:

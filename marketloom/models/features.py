@@ -4,7 +4,7 @@ Tokens are stated in SQL so that they are saved with a model: ``PipelineModel.lo
 raw catalog rows without this package.
 """
 
-from pyspark.ml import Estimator, Pipeline, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,8 +37,14 @@ TEXT_COLUMNS = ["name", "description", "tags", "brand"]
 CATEGORY_TOKEN = values("category", "array(category)")
 
 
-def pipeline(tokens: list[str], *stages: Estimator | Transformer, width: int = WIDTH) -> Pipeline:
-    """A pipeline from raw catalog columns to ``stages``. Hashing bounds the model whatever the vocabulary."""
+def featurizer(tokens: list[str], width: int = WIDTH) -> PipelineModel:
+    """The steps from raw catalog columns to ``features``. Hashing bounds a model whatever the vocabulary."""
     tokenizer = SQLTransformer(statement=f"SELECT *, concat({', '.join(tokens)}) AS tokens FROM __THIS__")
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    return Pipeline(stages=[tokenizer, hasher, *stages])
+    return PipelineModel(
+        [tokenizer, HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)]
+    )
+
+
+def save_model(featurizing: PipelineModel, stages: list[Transformer], path: str) -> None:
+    """Save fitted stages together with the steps that make their features."""
+    PipelineModel([*featurizing.stages, *stages]).save(path)

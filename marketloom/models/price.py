@@ -1,6 +1,9 @@
-"""Estimating a product's usual price, to fill missing prices and expose mistyped ones."""
+"""Estimating a product's usual price, to fill missing prices and expose mistyped ones.
 
-from pyspark.ml import PipelineModel
+The model is a ridge regression on the logarithm of the price, so errors count as ratios and outliers weigh little.
+"""
+
+from pyspark.ml import Transformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +13,14 @@ from marketloom.models import features
 from marketloom.reporting import report
 from marketloom.workspace import materialize_measured
 
+TOKENS = [*features.TEXT_TOKENS, features.CATEGORY_TOKEN]
 HOME_CURRENCY = "RUB"
 TRAIN, HELD_OUT, UNPRICED = "train", "held_out", "unpriced"
 # exp() of anything within this bound is a positive, finite double.
 LARGEST_LOG = 700.0
 
 
-def fit(priced: DataFrame) -> PipelineModel:
-    """Learn the logarithm of ``amount`` by ridge regression, so errors count as ratios and outliers weigh little."""
-    learner = LinearRegression(labelCol="log_amount", regParam=0.1, maxIter=15)
-    tokens = [*features.TEXT_TOKENS, features.CATEGORY_TOKEN]
-    return features.pipeline(tokens, learner).fit(priced.withColumn("log_amount", F.log("amount")))
-
-
-def score(model: PipelineModel, products: DataFrame) -> DataFrame:
+def score(model: Transformer, products: DataFrame) -> DataFrame:
     """Add each product's ``expected_amount``."""
     bounded = F.greatest(F.least("prediction", F.lit(LARGEST_LOG)), F.lit(-LARGEST_LOG))
     return model.transform(products).select(*products.columns, F.exp(bounded).alias("expected_amount"))
@@ -31,19 +28,21 @@ def score(model: PipelineModel, products: DataFrame) -> DataFrame:
 
 def estimate_prices(catalog: DataFrame, model_path: str, currency: str = HOME_CURRENCY) -> DataFrame:
     """Train on the rows with a positive price in ``currency``, save the model, and return every row's estimate."""
-    amount = finite("price.amount")
+    featurizing, amount = features.featurizer(TOKENS), finite("price.amount")
     priced = (amount > 0) & (F.col("price.currency") == currency)
     role = F.when(priced, F.when(features.is_held_out(), HELD_OUT).otherwise(TRAIN)).otherwise(UNPRICED)
-    evidence = [*features.TEXT_COLUMNS, "category"]
-    rows = catalog.select("ordinal", role.alias("role"), amount.alias("amount"), *evidence)
-    training = rows.where(F.col("role") == TRAIN)
-    if training.isEmpty():
-        return rows.drop(*evidence).withColumn("expected_amount", F.lit(None).cast("double"))
-    model = fit(training)
-    model.save(model_path)
-    error = F.when(F.col("role") == HELD_OUT, F.abs(F.log("expected_amount") - F.log("amount")))
-    estimates, quality = materialize_measured(
-        score(model, rows).drop(*evidence), held_out=F.count(error), median_log_error=F.percentile_approx(error, 0.5)
+    rows, sizes = materialize_measured(
+        featurizing.transform(catalog).select("ordinal", role.alias("role"), amount.alias("amount"), "features"),
+        training=F.count_if(F.col("role") == TRAIN),
+    )
+    if not sizes["training"]:
+        return rows.drop("features").withColumn("expected_amount", F.lit(None).cast("double"))
+    training = rows.where(F.col("role") == TRAIN).withColumn("log_amount", F.log("amount"))
+    model = LinearRegression(labelCol="log_amount", regParam=0.1, maxIter=15).fit(training)
+    features.save_model(featurizing, [model], model_path)
+    estimates = score(model, rows).drop("features")
+    median_error = F.percentile_approx(F.abs(F.log("expected_amount") - F.log("amount")), 0.5)
+    report(
+        "price model", **sizes, median_log_error=estimates.where(F.col("role") == HELD_OUT).agg(median_error).first()[0]
     )
-    report("price model", **quality)
     return estimates

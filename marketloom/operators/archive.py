@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions import clock, payload
+from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import non_empty
 from marketloom.operators.ordering import numbered
 from marketloom.schemas import POSITION, RECORD_ORDER
 
+DATA = PAYLOAD["data"]
 LARGEST_TOP_K = 10_000
 ARCHIVE_POSITION = ("topic", *POSITION)
 
@@ -37,23 +39,17 @@ def envelopes(log: DataFrame, now: Column | None = None) -> DataFrame:
     )
     data = (
         F.when(F.col("payload").isNull(), "null")
-        .when(F.col("msg_value").contains("\\u"), F.to_json("payload"))
+        .when(F.col("msg_value").contains("\\u"), PAYLOAD.json_text())
         .otherwise(payload.one_line("msg_value"))
     )
     written_at = clock.iso_text(clock.now_or(now))
-    line = F.concat(
-        F.lit(
-            '{"broker_metadata":'
-        ), metadata, F.lit(',"data":'), data, F.lit(',"written_at":"'), written_at, F.lit('"}')
-    )
-    return payload.with_parsed(log, "msg_value").withColumn("line_text", line).drop("payload")
+    parts = ('{"broker_metadata":', metadata, ',"data":', data, ',"written_at":"', written_at, '"}')
+    return payload.with_parsed(log, "msg_value").withColumn("line_text", F.concat(*map(F.lit, parts))).drop("payload")
 
 
 def open_envelopes(lines: DataFrame) -> DataFrame:
-    """Add the contents of each ``line_text``, and whether the line is ``whole``: has a topic, position and time."""
-    opened = (
-        payload.with_parsed(lines, "line_text").select(*lines.columns, *payload.fields("payload", schemas.ENVELOPE))
-    )
+    """Add each line's metadata and whether it is ``whole``: has a topic, position and time. DATA is then its data."""
+    opened = payload.with_parsed(lines, "line_text").select("*", *PAYLOAD.fields(schemas.ENVELOPE))
     metadata = F.col("broker_metadata")
     required = F.array(*(metadata[name].isNotNull() for name in ("topic", "partition", "offset", "timestamp")))
     return opened.select(
@@ -64,7 +60,7 @@ def open_envelopes(lines: DataFrame) -> DataFrame:
         metadata["offset"].alias("msg_offset"),
         metadata["timestamp"].alias("timestamp_ms"),
         metadata["key"].alias("msg_key"),
-        "data",
+        "payload",
         "written_at",
     )
 
@@ -77,7 +73,7 @@ def whole_lines(opened: DataFrame, *topics: str) -> DataFrame:
 
 def data_fields(*names: str) -> list[Column]:
     """Text fields of an opened line's data."""
-    return [payload.text_at("data", f"$.{name}").alias(name) for name in names]
+    return [DATA[name].text().alias(name) for name in names]
 
 
 def first_copies(whole: DataFrame, *values: Column) -> DataFrame:
@@ -93,5 +89,6 @@ def first_copies(whole: DataFrame, *values: Column) -> DataFrame:
 def restore(opened: DataFrame) -> DataFrame:
     """The archived records as a topic log again, each once."""
     micros = F.try_multiply("timestamp_ms", F.lit(1000))
-    values = [F.timestamp_micros(micros).alias("msg_ts"), F.col("msg_key"), F.to_json("data").alias("msg_value")]
+    value = F.when(DATA.has_value(), DATA.json_text())
+    values = [F.timestamp_micros(micros).alias("msg_ts"), F.col("msg_key"), value.alias("msg_value")]
     return first_copies(whole_lines(opened), *values)

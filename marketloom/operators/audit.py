@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions import clock, payload
+from marketloom.functions import clock
+from marketloom.functions.payload import PAYLOAD, Json
 from marketloom.operators import decode
 from marketloom.operators.ordering import Sliced, max_of
 
@@ -37,10 +38,10 @@ def partition_health(logs: DataFrame, late_after_seconds: int = 30) -> DataFrame
 
 def field_inventory(logs: DataFrame) -> DataFrame:
     """Every top-level field and JSON type that each log carries, with how often and when it was seen."""
-    members = F.explode(payload.members("payload")).alias("field_name", "value")
+    members = F.explode(PAYLOAD.members()).alias("field_name", "value")
     return (
         decode.decode(logs)
         .select("log_name", "msg_ts", members)
-        .groupBy("log_name", "field_name", payload.json_type("value").alias("json_type"))
+        .groupBy("log_name", "field_name", Json("value").type_name().alias("json_type"))
         .agg(F.count("*").alias("records"), F.min("msg_ts").alias("first_seen"), F.max("msg_ts").alias("last_seen"))
     )

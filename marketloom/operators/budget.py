@@ -84,7 +84,14 @@ def _sweep(line: DataFrame, answering: bool) -> DataFrame:
         current, best = None, []
         for batch in batches:
             kept, answers = [], []
-            columns = (batch[name].to_pylist() for name in ("shelf", "is_ask", "tier", "ordinal", "depth"))
+            arrays = (
+                batch["shelf"],
+                batch["is_ask"],
+                batch["tier"].fill_null(0),
+                batch["ordinal"].fill_null(0),
+                batch["depth"],
+            )
+            columns = (values.to_numpy(zero_copy_only=False).tolist() for values in arrays)
             for row, (shelf, is_ask, tier, ordinal, depth) in enumerate(zip(*columns)):
                 if shelf != current:
                     current, best = shelf, []

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions.scalars import ColumnOrName, finite, non_empty, or_zero
+from marketloom.operators import decode
 from marketloom.operators.joins import join_on
 from marketloom.operators.ordering import Sliced, max_of, numbered, sum_of
-from marketloom.schemas import RECORD_ORDER
+from marketloom.schemas import POSITION, RECORD_ORDER
 from marketloom.workspace import materialize
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
@@ -24,25 +25,35 @@ def latest(value: ColumnOrName) -> Column:
     return F.max_by(value, F.struct(*RECORD_ORDER))
 
 
+def latest_records(log: DataFrame) -> DataFrame:
+    """The latest record of each product id, and with their ``fault`` all records that name no product.
+
+    Payloads stay text here, so that only the records that are kept need to be decoded in full.
+    """
+    fault = F.coalesce(decode.fault(), F.when(non_empty("product_id").isNull(), "no_product_id"))
+    on_its_own = F.when(F.col("fault").isNotNull(), F.struct(*POSITION))
+    return (
+        decode.products(log, keep_malformed=True)
+        .withColumn("fault", fault)
+        .groupBy("product_id", "fault", on_its_own)
+        .agg(latest(F.struct(*schemas.LOG.names)).alias("record"))
+        .select("record.*", "fault")
+    )
+
+
 def merge(catalog: DataFrame, products: DataFrame) -> DataFrame:
-    """One catalog row per product id, replaced as a whole by the id's latest record if there is one.
+    """One catalog row per product id, replaced as a whole if ``products``, which has each id once, has the id.
 
     Of several catalog rows with one id the last counts. ``outcome`` tells what happened to the row. Inserted rows
     have no ``ordinal`` yet; see :func:`place_inserted`.
     """
-    fields = [name for name in schemas.CATALOG.names if name not in ("ordinal", "product_id")]
-    product = F.struct(*fields)
+    product = F.struct(*(name for name in schemas.CATALOG.names if name not in ("ordinal", "product_id")))
     stored = (
         with_id(catalog)
         .groupBy("product_id")
         .agg(F.max_by(product, "ordinal").alias("stored"), F.max("ordinal").alias("ordinal"))
     )
-    sent = (
-        with_id(products)
-        .withColumnRenamed("index", "index_name")
-        .groupBy("product_id")
-        .agg(latest(product).alias("sent"))
-    )
+    sent = products.withColumnRenamed("index", "index_name").select("product_id", product.alias("sent"))
     outcome = F.when(F.col("ordinal").isNull(), INSERTED).when(F.col("sent").isNull(), KEPT).otherwise(UPDATED)
     return (
         stored.join(sent, "product_id", "full")

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from marketloom.functions import clock
 from marketloom.functions.scalars import finite
 from marketloom.operators import metrics
-from marketloom.operators.joins import union_all
 from marketloom.schemas import TARGET
 
 EQUAL, ABOVE, RATIO, BELOW, RATE = KINDS = ("equal", "above", "ratio", "below", "rate")
@@ -58,94 +57,61 @@ class RuleSet:
         """Add columns of each row's rule."""
         return rows.join(F.broadcast(self.table.select("rule_name", *columns)), "rule_name")
 
-    def select(self, ticks: DataFrame, *kinds: str, operands: tuple[str, ...] = ("metric",)) -> DataFrame:
-        """Pair ticks with each rule of these kinds that selects them; ``operand`` tells as which of its metrics."""
-        rules = (
-            self.table.where(F.col("kind").isin(*kinds))
-            .withColumnRenamed("area", "rule_area")
-            .unpivot(["rule_name", "kind", "threshold", "job_pattern", "rule_area"], list(operands), "operand", "reads")
-        )
-        whole_job = F.concat(F.lit(r"\A(?:"), "job_pattern", F.lit(r")\z"))
-        fits_job = F.col("job_pattern").isNull() | F.regexp_like("job", whole_job)
-        fits_area = F.col("rule_area").isNull() | (F.col("rule_area") == F.col("area"))
-        return (
-            ticks.join(F.broadcast(rules), F.col("metric") == F.col("reads"))
-            .withColumn("selected", fits_area & fits_job)
-        )
-
 
 def holding(ticks: DataFrame, rules: RuleSet) -> DataFrame:
-    """Every rule, target and tick at which the rule holds, with the ``observed`` value."""
-    parts = [level_breaches(ticks, rules), pair_breaches(ticks, rules).drop("other_value"), rate_breaches(ticks, rules)]
-    return union_all(parts)
-
-
-def level_breaches(ticks: DataFrame, rules: RuleSet) -> DataFrame:
-    """Where ``equal`` and ``above`` rules hold. The value is tested first, which spares most pattern matches."""
-    value, threshold = F.col("tick_value"), F.col("threshold")
-    breached = F.when(F.col("kind") == EQUAL, value == threshold).otherwise(value > threshold)
-    paired = rules.select(ticks, EQUAL, ABOVE)
-    return paired.where(breached & F.col("selected")).select(*ALERT, "tick", value.alias("observed"))
+    """Every rule, target and tick at which the rule holds, with the ``observed`` value and any ``other_value``.
 
-
-def pair_readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
-    """What ``ratio`` and ``below`` rules observe at each tick at which both of their series have a value."""
-
-    def value_of(operand: str) -> Column:
-        return F.max(F.when(F.col("operand") == operand, F.col("tick_value")))
-
-    value, other = value_of("metric"), value_of("other_metric")
-    observed = F.when(F.col("kind") == RATIO, finite(F.try_divide(value, other))).otherwise(value)
-    return (
-        rules.select(ticks, RATIO, BELOW, operands=("metric", "other_metric"))
-        .where("selected")
-        .groupBy(*ALERT, "tick", "kind", "threshold")
-        .agg(observed.alias("observed"), other.alias("other_value"))
-        .dropna(subset=["observed", "other_value"])
-    )
-
-
-def pair_breaches(ticks: DataFrame, rules: RuleSet) -> DataFrame:
-    """Where ``ratio`` and ``below`` rules hold. A zero divisor never does."""
-    observed = F.col("observed")
-    breached = F.when(F.col("kind") == RATIO, observed > F.col("threshold")).otherwise(observed < F.col("other_value"))
-    return pair_readings(ticks, rules).where(breached).select(*ALERT, "tick", "observed", "other_value")
+    All kinds of rule share one pass over the ticks and at most one shuffle, by rule and target.
+    """
+    rows = readings(ticks, rules)
+    if rules.reads[RATE]:
+        rows = _with_rates(rows.where(_is(RATE) | _holds()))
+    return rows.where(_holds()).select(*ALERT, "tick", "observed", "other_value")
 
 
-def rate_breaches(ticks: DataFrame, rules: RuleSet) -> DataFrame:
-    """Where ``rate`` rules hold: growth over length of the steps between ticks that end in the window.
+def readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
+    """What each rule observes at each tick of the series it selects. For a ``rate`` rule that is still the counter.
 
-    A counter that falls was reset, so that step's growth is the new value.
+    Ticks at which an ``equal`` or ``above`` rule does not hold are dropped first, before any pattern is matched.
     """
-    in_time = Window.partitionBy(*ALERT).orderBy("second")
-    value, before = F.col("tick_value"), F.lag("tick_value").over(in_time)
-    steps = (
-        rules.select(ticks, RATE)
-        .where("selected")
-        .withColumn("second", F.unix_seconds("tick"))
+    operands = rules.table.withColumnRenamed("area", "rule_area").unpivot(
+        ["rule_name", "kind", "threshold", "job_pattern", "rule_area"], ["metric", "other_metric"], "operand", "metric"
+    )
+    is_own, is_pair = F.col("operand") == "metric", _is(RATIO, BELOW)
+    whole_job = F.concat(F.lit(r"\A(?:"), "job_pattern", F.lit(r")\z"))
+    rows = (
+        ticks.join(F.broadcast(operands.where(is_own | is_pair)), "metric")
         .withColumns(
-            {
-                "growth": F.when(value < before, value).otherwise(value - before),
-                "length": F.col("second") - F.lag("second").over(in_time),
-            }
+            {"observed": F.when(is_own, F.col("tick_value")), "other_value": F.when(~is_own, F.col("tick_value"))}
         )
+        .where(is_pair | _is(RATE) | _holds())
+        .where(F.col("rule_area").isNull() | (F.col("rule_area") == F.col("area")))
+        .where(F.col("job_pattern").isNull() | F.regexp_like("job", whole_job))
+    )
+    if not (rules.reads[RATIO] or rules.reads[BELOW]):
+        return rows
+    value, other = F.max("observed"), F.max("other_value")
+    observed = F.when(_is(RATIO), finite(F.try_divide(value, other))).otherwise(value)
+    return (
+        rows.repartition(*ALERT)
+        .groupBy(*ALERT, "tick", "kind", "threshold")
+        .agg(observed.alias("observed"), other.alias("other_value"))
     )
-    recent = in_time.rangeBetween(1 - RATE_WINDOW_SECONDS, 0)
-    rates = steps.withColumn("observed", finite(F.sum("growth").over(recent) / F.sum("length").over(recent)))
-    return rates.where(F.col("observed") > F.col("threshold")).select(*ALERT, "tick", "observed")
 
 
 def capacity_forecast(ticks: DataFrame, rules: RuleSet) -> DataFrame:
     """Fit a least-squares line to what each ``ratio`` rule observes, and flag targets over the limit in a day."""
     time = F.unix_seconds("tick")
+    # Without the bound, adding up floats could lift a series that rests on its threshold just above it.
+    mean = F.least(F.avg("observed"), F.max("observed"))
     fits = (
-        pair_readings(ticks, rules)
-        .where(F.col("kind") == RATIO)
+        readings(ticks, rules)
+        .where(_is(RATIO) & F.col("observed").isNotNull())
         .groupBy(*ALERT, "threshold")
         .agg(
             F.count("*").alias("ticks"),
             F.max("tick").alias("last_tick"),
-            F.avg("observed").alias("mean"),
+            mean.alias("mean"),
             F.regr_slope("observed", time).alias("slope"),
             (F.max(time) - F.avg(time)).alias("ahead"),
         )
@@ -162,3 +128,34 @@ def capacity_forecast(ticks: DataFrame, rules: RuleSet) -> DataFrame:
         trend(clock.DAY).alias("trend_next_day"),
         F.coalesce(trend(clock.DAY) > F.col("threshold"), F.lit(False)).alias("at_risk"),
     )
+
+
+def _is(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
+
+
+def _holds() -> Column:
+    observed, threshold = F.col("observed"), F.col("threshold")
+    return (
+        F.when(_is(EQUAL), observed == threshold)
+        .when(_is(BELOW), observed < F.col("other_value"))
+        .when(_is(ABOVE, RATIO, RATE), observed > threshold)
+    )
+
+
+def _with_rates(rows: DataFrame) -> DataFrame:
+    """Turn counters into rates: growth over length of the steps between ticks that end in the window.
+
+    A counter that falls was reset, so that step's growth is the new value.
+    """
+    in_time = Window.partitionBy(*ALERT).orderBy("second")
+    value, before = F.col("observed"), F.lag("observed").over(in_time)
+    steps = rows.withColumn("second", F.unix_seconds("tick")).withColumns(
+        {
+            "growth": F.when(value < before, value).otherwise(value - before),
+            "length": F.col("second") - F.lag("second").over(in_time),
+        }
+    )
+    recent = in_time.rangeBetween(1 - RATE_WINDOW_SECONDS, 0)
+    rated = steps.withColumn("rate", F.sum("growth").over(recent) / F.sum("length").over(recent))
+    return rated.withColumn("observed", F.when(_is(RATE), finite("rate")).otherwise(value))

@@ -5,10 +5,10 @@ A record is *readable* if its payload is exactly one JSON object, and *malformed
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from marketloom import schemas
-from marketloom.functions import payload
+from marketloom.functions.payload import PAYLOAD, with_parsed
 from marketloom.functions.scalars import or_empty
 
 
@@ -17,16 +17,15 @@ def decode(log: DataFrame, schema: StructType | None = None, keep_malformed: boo
 
     Malformed records are left out, or kept with null fields.
     """
-    records = payload.with_parsed(log, "msg_value").select(
-        "*", payload.is_object("payload").alias("readable"), *payload.fields("payload", schema or StructType())
-    )
+    fields = PAYLOAD.fields(schema) if schema else []
+    records = with_parsed(log, "msg_value").select("*", PAYLOAD.is_object().alias("readable"), *fields)
     return records if keep_malformed else records.where("readable")
 
 
 def products(log: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Product records, with ``price.amount`` also as ``amount``."""
     records = decode(log, schemas.PRODUCT_EVENT, keep_malformed)
-    return records.withColumn("amount", payload.number_at("payload", "$.price.amount"))
+    return records.withColumn("amount", PAYLOAD["price"]["amount"].number())
 
 
 def searches(log: DataFrame, keep_malformed: bool = False) -> DataFrame:
@@ -36,26 +35,29 @@ def searches(log: DataFrame, keep_malformed: bool = False) -> DataFrame:
 
 def requests(log: DataFrame, keep_malformed: bool = False) -> DataFrame:
     """Recommendation requests, with their wishes as ``category``, ``brand`` and a numeric ``max_price``."""
+    wishes = PAYLOAD["preferences"]
     return decode(log, schemas.REQUEST, keep_malformed).withColumns(
         {
-            "category": payload.text_at("payload", "$.preferences.category"),
-            "brand": payload.text_at("payload", "$.preferences.brand"),
-            "max_price": payload.budget_at("payload", "$.preferences.max_price"),
+            "category": wishes["category"].text(),
+            "brand": wishes["brand"].text(),
+            "max_price": wishes["max_price"].budget(),
         }
     )
 
 
-def responses(log: DataFrame) -> DataFrame:
-    """Recommendation responses, with their offers still untyped."""
-    return decode(log, schemas.RESPONSE)
+def responses(log: DataFrame, *offer_fields: str) -> DataFrame:
+    """Recommendation responses whose offers have just the named fields, as Catalyst cannot prune inside them."""
+    offer = StructType([schemas.OFFER[name] for name in offer_fields])
+    return (
+        decode(log, schemas.RESPONSE).withColumn("recommendations", PAYLOAD["recommendations"].read(ArrayType(offer)))
+    )
 
 
-def offers(log: DataFrame) -> DataFrame:
-    """One row for each offer of each response, numbered by ``rank_no``. ``user_id`` is that of the response."""
+def offers(log: DataFrame, *offer_fields: str) -> DataFrame:
+    """The named fields of each offer, with its ``rank_no`` and its response's position, time, user and request."""
     response = [*schemas.RECORD_ORDER, "user_id", "request_id"]
-    listed = responses(log).select(*response, F.posexplode("recommendations").alias("place", "offer"))
-    offer = StructType([field for field in schemas.OFFER if field.name != "user_id"])
-    return listed.select(*response, (F.col("place") + 1).alias("rank_no"), *payload.fields("offer", offer))
+    listed = responses(log, *offer_fields).select(*response, F.posexplode("recommendations").alias("place", "offer"))
+    return listed.select(*response, (F.col("place") + 1).alias("rank_no"), "offer.*")
 
 
 def fault() -> Column:

@@ -5,9 +5,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from marketloom.functions.scalars import or_zero
+from marketloom.workspace import materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.marketloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
@@ -25,16 +25,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of plain columns, from a scan rather than an estimate."""
-    texts = [or_zero(F.octet_length(field.name)) for field in table.schema if isinstance(field.dataType, StringType)]
-    row_bytes = sum(texts, F.lit(FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long"))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+def total_bytes(table: DataFrame) -> Column:
+    """The aggregate that measures the uncompressed size of a table of plain columns and arrays of text."""
+    texts = [
+        F.array_join(name, " " * FIELD_OVERHEAD_BYTES) if kind == "array<string>" else F.col(name)
+        for name, kind in table.dtypes
+        if "string" in kind
+    ]
+    fixed = F.lit(FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long")
+    return or_zero(F.sum(sum((or_zero(F.octet_length(text)) for text in texts), fixed)))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is small enough to send to every executor."""
-    return measured_bytes(table) <= broadcast_limit(table.sparkSession)
+    """Whether a stored table is small enough to send to every executor, by a scan rather than an estimate."""
+    return table.agg(total_bytes(table)).first()[0] <= broadcast_limit(table.sparkSession)
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Materialize a computed table for a join, and mark it for broadcast if it measures small enough."""
+    stored, measured = materialize_measured(table, size=total_bytes(table))
+    return F.broadcast(stored) if measured["size"] <= broadcast_limit(table.sparkSession) else stored.hint("merge")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ methods, chosen by the measured size of the phrases:
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 from operator import itemgetter
 
@@ -19,32 +20,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import broadcast_limit, join_on, measured_bytes
+from marketloom.functions.scalars import ColumnOrName
+from marketloom.operators.joins import broadcast_limit, join_on, total_bytes
 from marketloom.schemas import LONG, record
-from marketloom.workspace import materialize
+from marketloom.workspace import materialize, materialize_measured
 
 AUTOMATON_GROWTH = 8
 FRAGMENT_WIDTHS = (1, 2, 3, 5, 8)
 
 
-def number_phrases(phrases: DataFrame) -> DataFrame:
-    """Give rows with a distinct ``phrase`` a ``phrase_id``. The checkpoint keeps the ids fixed."""
-    return materialize(phrases.withColumn("phrase_id", F.monotonically_increasing_id()))
+@dataclass(frozen=True)
+class Phrases:
+    """Rows with a distinct ``phrase`` and a ``phrase_id``, and whether an automaton of them may be broadcast."""
 
+    rows: DataFrame
+    small: bool
 
-def occurrences(texts: DataFrame, phrases: DataFrame, needed: Column | None = None) -> DataFrame:
-    """One row for each text and phrase in it: the text's other columns and the ``phrase_id``.
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Phrases":
+        """Number and measure the phrases. The checkpoint keeps their ids fixed."""
+        numbered = rows.withColumn("phrase_id", F.monotonically_increasing_id())
+        stored, measured = materialize_measured(numbered, size=total_bytes(rows.select("phrase")))
+        return cls(stored, measured["size"] * AUTOMATON_GROWTH <= broadcast_limit(rows.sparkSession))
 
-    ``texts`` has a unique ``ordinal`` and a non-null ``text``; ``phrases`` comes from :func:`number_phrases`. The
-    empty phrase is in every text. ``needed`` says for each phrase how many of its first texts by ordinal the caller
-    will use, or null for all. Those are always returned, while later ones may be left out.
-    """
-    wanted = phrases.select(
-        "phrase_id", "phrase", (F.lit(None) if needed is None else needed).cast("long").alias("needed")
-    )
-    if measured_bytes(phrases.select("phrase")) * AUTOMATON_GROWTH <= broadcast_limit(texts.sparkSession):
-        return _scan_with_automaton(texts, wanted)
-    return _join_on_fragments(texts, wanted)
+    def occurrences(self, texts: DataFrame, needed: Column | None = None) -> DataFrame:
+        """One row for each text and phrase in it: the text's other columns and the ``phrase_id``.
+
+        ``texts`` has a unique ``ordinal`` and a non-null ``text``. The empty phrase is in every text. ``needed``
+        says for each phrase how many of its first texts by ordinal the caller will use, or null for all. Those are
+        always returned, while later ones may be left out.
+        """
+        wanted = self.rows.select("phrase_id", "phrase", F.lit(needed).cast("long").alias("needed"))
+        return _scan_with_automaton(texts, wanted) if self.small else _join_on_fragments(texts, wanted)
+
+    def attach(self, found: DataFrame, *columns: ColumnOrName) -> DataFrame:
+        """Add small columns of the phrase to rows that have a ``phrase_id``."""
+        details = self.rows.select("phrase_id", *columns)
+        return found.join(F.broadcast(details), "phrase_id") if self.small else join_on(found, details, ["phrase_id"])
 
 
 def _scan_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -65,7 +77,7 @@ def _scan_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
             batch = unsorted.sort_by("ordinal")
             found = [
                 {*everywhere, *map(itemgetter(1), finder.iter(text) if len(finder) else ())}
-                for text in batch["text"].to_pylist()
+                for text in batch["text"].to_numpy(zero_copy_only=False)
             ]
             rows = np.repeat(np.arange(len(found)), [len(indexes) for indexes in found])
             indexes = np.fromiter(chain.from_iterable(found), np.int64, len(rows))

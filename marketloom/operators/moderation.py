@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock, payload
+from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import non_empty
 from marketloom.operators import decode
 from marketloom.operators.joins import fits_broadcast, salted_lookup
@@ -83,7 +84,7 @@ def route(log: DataFrame, screen: Screen, now: Column | None = None) -> DataFram
         stamp.alias("filtered_at"),
         F.lit(REJECTION_REASON).alias("reason"),
     )
-    approval = payload.with_fields("msg_value", "payload", filter_passed_at=stamp, filter_status=F.lit(APPROVED))
+    approval = payload.with_fields("msg_value", PAYLOAD, filter_passed_at=stamp, filter_status=F.lit(APPROVED))
 
     def by_outcome(malformed: Column, rejected: Column, approved: Column) -> Column:
         return F.when(~F.col("readable"), malformed).when(F.col("banned"), rejected).otherwise(approved)

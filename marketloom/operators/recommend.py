@@ -11,13 +11,13 @@ own combination is beaten by enough others, each of which meets all that it meet
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock, payload
 from marketloom.functions.scalars import INFINITY, finite, folded, or_empty
 from marketloom.operators import budget, events
-from marketloom.operators.joins import join_on
+from marketloom.operators.joins import join_on, lookup_table
 from marketloom.schemas import RECORD_ORDER
 from marketloom.workspace import materialize
 
@@ -75,7 +75,7 @@ class Recommender:
         """One row for each offer to each request: the request's columns, ``rank_no``, the product and its score."""
         requests = materialize(requests)
         ranked = self._ranked(requests).join(self.catalog.select("ordinal", "product_id"), "ordinal")
-        return join_on(requests, ranked, WISHES)
+        return join_on(requests, lookup_table(ranked), WISHES)
 
     def responses(self, requests: DataFrame, now: Column | None = None) -> DataFrame:
         """One response record for each decoded request that has an offer, at the request's position.
@@ -84,27 +84,12 @@ class Recommender:
         was chosen. They are encoded once for each distinct set of wishes; only the stamps are added per request.
         """
         requests = materialize(requests.select(*RECORD_ORDER, "user_id", "request_id", *WISHES))
-        product_text = payload.json_object(*events.product_fields(), "ordinal")
-        products = self.catalog.select("ordinal", "price.amount", product_text.alias("product_text"))
-        verdict = payload.json_object(
-            F.col("score").alias("recommendation_score"),
-            explanation(F.col("category"), F.col("brand")).alias("recommendation_reason"),
-            F.concat_ws("; ", *(F.when(F.col(met), met.removesuffix("_met")) for met in MET)).alias("matched"),
-        )
-        offer = F.struct("rank_no", payload.merged_objects(F.col("product_text"), verdict).alias("text"))
-        lists = (
-            self._ranked(requests)
-            .join(products, "ordinal")
-            .groupBy(*WISHES)
-            .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-        )
-
         sent_at = clock.now_or(now)
         stamps = payload.json_object(clock.iso_text(sent_at).alias("recommended_at"), "user_id")
         header = payload.json_object("user_id", "request_id", clock.iso_text(sent_at).alias("generated_at"))
-        stamped = F.transform("offers.text", lambda text: payload.merged_objects(text, stamps))
+        stamped = F.transform("offers", lambda text: payload.merged_objects(text, stamps))
         body = F.concat(F.lit('{"recommendations":['), F.array_join(stamped, ","), F.lit("]}"))
-        return join_on(requests, lists, WISHES).select(
+        return join_on(requests, lookup_table(self._encoded(requests)), WISHES).select(
             "partition_no",
             "msg_offset",
             sent_at.alias("msg_ts"),
@@ -112,6 +97,23 @@ class Recommender:
             payload.merged_objects(header, body).alias("msg_value"),
         )
 
+    def _encoded(self, requests: DataFrame) -> DataFrame:
+        """For each distinct set of wishes, its ``offers`` in rank order as JSON texts."""
+        ranked = self._ranked(requests).withColumn("wishes", F.struct(*WISHES)).drop(*WISHES)
+        offer = payload.json_object(
+            *events.product_fields(),
+            "ordinal",
+            F.col("score").alias("recommendation_score"),
+            explanation(F.col("wishes.category"), F.col("wishes.brand")).alias("recommendation_reason"),
+            F.concat_ws("; ", *(F.when(F.col(met), met.removesuffix("_met")) for met in MET)).alias("matched"),
+        )
+        return (
+            ranked.join(self.catalog.withColumn("amount", F.col("price.amount")), "ordinal")
+            .select("wishes.*", F.struct("rank_no", offer.alias("text")).alias("offer"))
+            .groupBy(*WISHES)
+            .agg(F.sort_array(F.collect_list("offer"))["text"].alias("offers"))
+        )
+
     def _ranked(self, requests: DataFrame) -> DataFrame:
         """The offers for each distinct set of wishes."""
         wishes = requests.select(*WISHES).distinct().select(
@@ -135,22 +137,13 @@ class Recommender:
             .withColumn("score", self.scoring.points() - F.col("tier"))
             .where(F.col("score") > self.scoring.threshold)
         )
-        # At most eight combinations feed a list. Of those that find one product, the fullest sorts first.
-        unmet = F.array(*(~F.col(met) for met in MET))
-        listed = F.sort_array(F.collect_list(F.struct(-F.col("score"), "ordinal", unmet, "score", *MET)))
-        found = F.col("found")
-        once_each = F.filter(
-            found, lambda item, index: F.array_position(found["ordinal"], item["ordinal"]) == index + 1
-        )
+        # At most eight combinations feed a set of wishes. Of those that find one product, the fullest gives its score.
+        rank_no = F.row_number().over(Window.partitionBy(*WISHES).orderBy(F.desc("score"), "ordinal"))
         return (
-            candidates.groupBy(*WISHES)
-            .agg(listed.alias("found"))
-            .select(*WISHES, F.posexplode(F.slice(once_each, 1, self.scoring.offers)).alias("place", "offer"))
-            .select(
-                *WISHES,
-                (F.col("place") + 1).alias("rank_no"),
-                *(f"offer.{name}" for name in ("ordinal", "score", *MET)),
-            )
+            candidates.groupBy(*WISHES, "ordinal")
+            .agg(F.max("score").alias("score"), *(F.bool_or(met).alias(met) for met in MET))
+            .withColumn("rank_no", rank_no)
+            .where(F.col("rank_no") <= self.scoring.offers)
         )
 
 

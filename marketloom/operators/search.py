@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions.scalars import INFINITY, finite, folded, or_empty, plain_decimal
 from marketloom.operators import budget
 from marketloom.operators.joins import SALTS, join_on
-from marketloom.operators.matching import number_phrases, occurrences
+from marketloom.operators.matching import Phrases
 from marketloom.schemas import POSITION
 from marketloom.workspace import materialize
 
@@ -34,9 +34,8 @@ def serve(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     Each distinct query is searched once, as deep as its most demanding call needs.
     """
     asked = _asked(calls).select("call_id", "phrase", "hit_limit")
-    phrases = number_phrases(asked.groupBy("phrase").agg(F.max("hit_limit").alias("depth")))
-    hits = _first_hits(catalog, phrases, F.col("depth"))
-    hits = join_on(hits, phrases.select("phrase_id", "phrase"), ["phrase_id"])
+    phrases = Phrases.of(asked.groupBy("phrase").agg(F.max("hit_limit").alias("depth")))
+    hits = phrases.attach(_first_hits(catalog, phrases, F.col("depth")), "phrase")
     return _hand_out(asked, hits, ["phrase"])
 
 
@@ -63,7 +62,7 @@ def serve_filtered(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     scope = F.struct(F.col("category").isNotNull().alias("by_category"), F.col("brand").isNotNull().alias("by_brand"))
     unfiltered = F.bool_and(F.coalesce("category", "brand").isNull() & (F.col("tightest") == INFINITY))
-    phrases = number_phrases(
+    phrases = Phrases.of(
         shelves.groupBy("phrase").agg(
             F.collect_set(scope).alias("scopes"), F.when(unfiltered, F.max("depth")).alias("needed")
         )
@@ -75,7 +74,7 @@ def serve_filtered(calls: DataFrame, catalog: DataFrame) -> DataFrame:
         folded("brand").alias("brand"),
         F.coalesce(finite("price.amount"), F.lit(INFINITY)).alias("amount"),
     )
-    matches = join_on(occurrences(texts, phrases, F.col("needed")), phrases, ["phrase_id"])
+    matches = phrases.attach(phrases.occurrences(texts, F.col("needed")), "phrase", "scopes")
     scoped = budget.within_scope(matches.select("*", F.inline("scopes")))
     items = budget.contenders(join_on(scoped, shelves, labels).withColumn("tier", F.lit(0)))
 
@@ -95,38 +94,41 @@ def with_listing(hits: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_hit_counts(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each search record, how many products it finds and which comes first."""
     asked = materialize(searches.select(*POSITION, "query_text")).withColumn("phrase", F.lower("query_text"))
-    phrases = number_phrases(asked.select("phrase").dropna().distinct())
-    totals = occurrences(_texts(catalog), phrases).groupBy("phrase_id").agg(
+    phrases = Phrases.of(asked.select("phrase").dropna().distinct())
+    totals = phrases.occurrences(_texts(catalog)).groupBy("phrase_id").agg(
         F.count("*").alias("hit_count"), F.min("ordinal").alias("first_ordinal")
     )
-    counted = join_on(asked, phrases.join(totals, "phrase_id"), ["phrase"], "left")
+    counted = join_on(asked, phrases.rows.join(totals, "phrase_id"), ["phrase"], "left")
     return counted.drop("phrase", "phrase_id").fillna({"hit_count": 0})
 
 
 def unanswered(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """The lower-cased queries that match no product, with how often, by how many and when they were searched."""
-    phrases = number_phrases(
+    phrases = Phrases.of(
         _by_phrase(searches).agg(
             F.count("*").alias("search_count"),
             F.count_distinct("user_id").alias("unique_users"),
             F.max("msg_ts").alias("last_searched"),
         )
     )
-    answered = occurrences(_texts(catalog), phrases, needed=F.lit(1)).select("phrase_id").distinct()
-    return phrases.join(answered, "phrase_id", "left_anti").drop("phrase_id").withColumnRenamed("phrase", "query_text")
+    answered = phrases.occurrences(_texts(catalog), needed=F.lit(1)).select("phrase_id").distinct()
+    return (
+        phrases.rows.join(answered, "phrase_id", "left_anti")
+        .drop("phrase_id")
+        .withColumnRenamed("phrase", "query_text")
+    )
 
 
 def product_popularity(searches: DataFrame, catalog: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each catalog row, the searches and queries that match it and the searches that show it on page one."""
-    phrases = number_phrases(_by_phrase(searches).agg(F.count("*").alias("searches")))
-    weights = phrases.select("phrase_id", "searches")
+    phrases = Phrases.of(_by_phrase(searches).agg(F.count("*").alias("searches")))
     matched = (
-        join_on(occurrences(_texts(catalog), phrases), weights, ["phrase_id"])
+        phrases.attach(phrases.occurrences(_texts(catalog)), "searches")
         .groupBy("ordinal")
         .agg(F.sum("searches").alias("matched_searches"), F.count("*").alias("matched_queries"))
     )
     shown = (
-        join_on(_first_hits(catalog, phrases, F.lit(page_size)), weights, ["phrase_id"])
+        phrases.attach(_first_hits(catalog, phrases, F.lit(page_size)), "searches")
         .groupBy("ordinal")
         .agg(F.sum("searches").alias("shown_searches"))
     )
@@ -154,10 +156,9 @@ def _asked(calls: DataFrame) -> DataFrame:
     return filled.where(F.col("phrase").isNotNull() & (F.col("hit_limit") > 0))
 
 
-def _first_hits(catalog: DataFrame, phrases: DataFrame, depth: Column) -> DataFrame:
+def _first_hits(catalog: DataFrame, phrases: Phrases, depth: Column) -> DataFrame:
     """The first ``depth`` matches of each phrase. A common phrase is cut down in salted parts before they meet."""
-    found = occurrences(_texts(catalog), phrases, needed=depth)
-    hits = join_on(found, phrases.select("phrase_id", depth.alias("depth")), ["phrase_id"])
+    hits = phrases.attach(phrases.occurrences(_texts(catalog), needed=depth), depth.alias("depth"))
     for part in (["phrase_id", F.pmod(F.xxhash64("ordinal"), F.lit(SALTS**2))], ["phrase_id"]):
         hit_no = F.row_number().over(Window.partitionBy(*part).orderBy("ordinal"))
         hits = hits.withColumn("hit_no", hit_no).where(F.col("hit_no") <= F.col("depth"))

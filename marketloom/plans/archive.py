@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketloom.functions import payload
+from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import size_or_null
 from marketloom.jobs import archiving
 from marketloom.operators import archive, decode, moderation
@@ -27,7 +27,7 @@ def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "topic",
         "timestamp_ms",
         "msg_key",
-        F.col("data").isNotNull().alias("has_data"),
+        archive.DATA.has_value().alias("has_data"),
         *archive.data_fields("name"),
         "written_at",
     )
@@ -41,7 +41,7 @@ def stream_approved_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         moderation.with_outcome(routed, APPROVED), f"{work}/lines", f"{work}/checkpoint"
     ).awaitTermination()
     products = decode.products(read_lines(spark, f"{work}/lines").withColumnRenamed("line_text", "msg_value"))
-    field_count = F.size(payload.members("payload")).alias("field_count")
+    field_count = F.size(PAYLOAD.names()).alias("field_count")
     return products.select("product_id", "name", "amount", "filter_status", field_count)
 
 

@@ -15,7 +15,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, work = Tables(spark, data_dir), new_folder(spark, "catalog")
     table = VersionedTable(spark, f"{work}/catalog")
     upsert_catalog(
-        tables.read("catalog_products"),
+        tables.scan("catalog_products"),
         tables.read("product_log"),
         tables.read("denylist"),
         table.path,
@@ -34,9 +34,9 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that were never sent, are unknown to the catalog, or differ in price between the two."""
     tables = Tables(spark, data_dir)
-    return catalog.reconcile(tables.read("catalog_products"), decode.products(tables.read("product_log")))
+    return catalog.reconcile(tables.scan("catalog_products"), decode.products(tables.read("product_log")))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows that publishing, moderation or scoring cannot handle properly."""
-    return save(catalog.problems(Tables(spark, data_dir).read("catalog_products")), new_folder(spark, "findings"))
+    return save(catalog.problems(Tables(spark, data_dir).scan("catalog_products")), new_folder(spark, "findings"))

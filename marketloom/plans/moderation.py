@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom import schemas
-from marketloom.functions import payload
+from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import or_zero
 from marketloom.jobs import moderation as jobs
 from marketloom.operators import decode, denylist, moderation, relisting
@@ -27,9 +27,9 @@ def approve_products(spark: SparkSession, data_dir: str) -> DataFrame:
         *POSITION,
         "msg_key",
         F.col("msg_value").alias("payload"),
-        F.array_join(F.sort_array(F.map_keys(payload.members("payload"))), ",").alias("field_names"),
-        payload.text_at("payload", "$.promo.code").alias("promo_code"),
-        payload.text_at("payload", "$.filter_status").alias("filter_status"),
+        F.array_join(F.sort_array(PAYLOAD.names()), ",").alias("field_names"),
+        PAYLOAD["promo"]["code"].text().alias("promo_code"),
+        PAYLOAD["filter_status"].text().alias("filter_status"),
     )
 
 
@@ -48,7 +48,7 @@ def stream_moderation(spark: SparkSession, data_dir: str) -> DataFrame:
     ).awaitTermination()
 
     def written(outcome: str, **fields: str) -> DataFrame:
-        values = (payload.text_at("payload", f"$.{field}").alias(name) for name, field in fields.items())
+        values = (PAYLOAD[field].text().alias(name) for name, field in fields.items())
         key = F.col("msg_key").alias("out_key")
         return decode.decode(outputs[outcome].read()).select(*POSITION, F.lit(outcome).alias("outcome"), key, *values)
 
@@ -90,7 +90,8 @@ def store_moderation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def banned_in_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often banned products were recommended, and to how many shoppers."""
     tables = Tables(spark, data_dir)
-    return moderation.banned_offers(decode.offers(tables.read("response_log")), Screen.of(tables.read("denylist")))
+    offers = decode.offers(tables.read("response_log"), *schemas.PRODUCT_KEYS)
+    return moderation.banned_offers(offers, Screen.of(tables.read("denylist")))
 
 
 def denylist_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def denylist_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog rows to take down or restore once the edits are applied."""
     tables = Tables(spark, data_dir)
     return denylist.change_impact(
-        tables.read("catalog_products"), tables.read("denylist"), tables.read("denylist_edits")
+        tables.scan("catalog_products"), tables.read("denylist"), tables.read("denylist_edits")
     )
 
 
@@ -139,7 +140,7 @@ def ban_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(tables: Tables) -> DataFrame:
-    return relisting.grouped_links(tables.read("catalog_products"), decode.products(tables.read("product_log")))
+    return relisting.grouped_links(tables.scan("catalog_products"), decode.products(tables.read("product_log")))
 
 
 def _backfilled(spark: SparkSession, data_dir: str, outcome: str, topic_name: str) -> DataFrame:

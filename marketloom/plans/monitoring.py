@@ -21,27 +21,27 @@ def target_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which a target is down."""
-    return conditions.level_breaches(*_ticks_and_rules(spark, data_dir, conditions.EQUAL))
+    return conditions.holding(*_ticks_and_rules(spark, data_dir, conditions.EQUAL)).drop("other_value")
 
 
 def alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which a gauge is above its limit."""
-    return conditions.level_breaches(*_ticks_and_rules(spark, data_dir, conditions.ABOVE))
+    return conditions.holding(*_ticks_and_rules(spark, data_dir, conditions.ABOVE)).drop("other_value")
 
 
 def alert_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which the ratio of two series, such as disk use, is above its limit."""
-    return conditions.pair_breaches(*_ticks_and_rules(spark, data_dir, conditions.RATIO)).drop("other_value")
+    return conditions.holding(*_ticks_and_rules(spark, data_dir, conditions.RATIO)).drop("other_value")
 
 
 def alert_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which one series is below another."""
-    return conditions.pair_breaches(*_ticks_and_rules(spark, data_dir, conditions.BELOW))
+    return conditions.holding(*_ticks_and_rules(spark, data_dir, conditions.BELOW))
 
 
 def alert_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticks at which a counter grows too fast."""
-    return conditions.rate_breaches(*_ticks_and_rules(spark, data_dir, conditions.RATE))
+    return conditions.holding(*_ticks_and_rules(spark, data_dir, conditions.RATE)).drop("other_value")
 
 
 def alert_sustained(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def stream_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     ).awaitTermination()
     score = F.col("recommendation_score").alias("score")
     return (
-        decode.offers(responses.read())
+        decode.offers(responses.read(), "ordinal", "product_id", "recommendation_score", "matched")
         .select(*POSITION, "rank_no", "request_id", "user_id", "ordinal", "product_id", score, "matched")
     )
 
@@ -83,7 +83,7 @@ def response_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, how much of the catalog is ever recommended."""
     tables = Tables(spark, data_dir)
-    return demand.coverage(decode.offers(tables.read("response_log")), tables.read("catalog_products"))
+    return demand.coverage(decode.offers(tables.read("response_log"), "product_id"), tables.scan("catalog_products"))
 
 
 def category_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ OFFER = record(
     recommended_at=TEXT,
     user_id=TEXT,
 )
-RESPONSE = record(user_id=TEXT, recommendations=ArrayType(VariantType()), generated_at=TEXT, request_id=TEXT)
+RESPONSE = record(user_id=TEXT, recommendations=ArrayType(OFFER), generated_at=TEXT, request_id=TEXT)
 DENYLIST_ENTRY = record(product_id=TEXT, sku=TEXT, name=TEXT, reason=TEXT, added_at=NUMBER)
 ENVELOPE = record(
     broker_metadata=record(topic=TEXT, partition=INT, offset=LONG, timestamp=LONG, key=TEXT),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom import schemas
 from marketloom.sources import json_arrays
-from marketloom.sources.folders import Folder
+from marketloom.sources.folders import Folder, spread
 from marketloom.sources.stores import VersionedTable
 
 
@@ -28,10 +28,12 @@ def products_in(files: DataFrame) -> DataFrame:
 
 def load_catalog(spark: SparkSession, location: str) -> DataFrame:
     """The catalog at a location: a ``.parquet`` table, the newest version of a versioned table, or JSON files."""
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schemas.CATALOG).parquet(location)
     table = VersionedTable(spark, location, schemas.CATALOG)
-    return table.read() if table.version() else read_catalog_files(spark, location)
+    if version := table.version():
+        return table.read(version)
+    if location.rstrip("/").endswith(".parquet"):
+        return spread(spark.read.schema(schemas.CATALOG).parquet(location), location, ["ordinal"])
+    return read_catalog_files(spark, location)
 
 
 def _as_table(products: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Folders on any Hadoop file system, and the write that makes one appear whole or not at all."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 Value = TypeVar("Value")
 
+SMALLEST_SPLIT_BYTES = 4 << 20
+BYTES_WORTH_A_TASK = 128 << 10
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -79,6 +82,17 @@ class Watched(Generic[Value]):
         return self._value
 
 
+def spread(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
+    """Share out the rows read from ``path`` if its files are too small for their scan to occupy the cores.
+
+    Parsing or searching a row costs far more than shuffling it. An input of any real size is left as it is.
+    """
+    spark = rows.sparkSession
+    size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks, scan_tasks = min(cores, size // BYTES_WORTH_A_TASK), size // SMALLEST_SPLIT_BYTES + 1
+    return rows.repartition(tasks, *by) if tasks >= 2 * scan_tasks else rows
+
+
 def read_parquet(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
     """The rows of the given Parquet folders; no rows if there are no folders."""
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)

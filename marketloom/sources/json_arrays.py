@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
-from marketloom.operators.joins import join_on
 from marketloom.operators.ordering import Sliced, sum_of
 from marketloom.schemas import LONG, record
 from marketloom.workspace import materialize_counted
@@ -36,11 +35,11 @@ def arrays(reader: DataFrameReader | DataStreamReader, path: str, schema: Struct
 def elements(files: DataFrame, place: str) -> DataFrame:
     """One row per element of materialized :func:`arrays`, counted from 1 by file name and position in the file.
 
-    Only the files' sizes are put in order; the elements need no sort.
+    Only the files' sizes are ordered and broadcast, which is no more than the listing that Spark already holds.
     """
     sizes = files.select("file", F.size("elements").alias("size"))
     starts = Sliced.of(sizes, [], ["file"]).with_preceding(start=sum_of("size")).result()
-    listed = join_on(files, starts, ["file"]).select("start", F.posexplode("elements"))
+    listed = files.join(F.broadcast(starts), "file").select("start", F.posexplode("elements"))
     return listed.select((F.col("start") + F.col("pos") + 1).alias(place), "col.*")
 
 

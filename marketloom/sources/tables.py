@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.operators.joins import union_all
-from marketloom.sources.folders import Folder
+from marketloom.sources.folders import spread
 
 LOGS = ("product_log", "search_log", "request_log", "response_log")
 SCHEMAS = {
@@ -20,9 +20,12 @@ SCHEMAS = {
     "alert_rules": schemas.ALERT_RULES,
     **dict.fromkeys(LOGS, schemas.LOG),
 }
-
-SMALLEST_SPLIT_BYTES = 4 << 20
-JSON_BYTES_PER_TASK = 256 << 10
+SPREAD_BY = {
+    "catalog_products": ["ordinal"],
+    "archive_lines": ["file_name", "line_no"],
+    "metric_samples": schemas.SERIES,
+    **dict.fromkeys(LOGS, schemas.POSITION),
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +43,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table, with enough partitions to parse its payloads on all cores."""
+        """A table, with enough partitions for costly work on each row to use all cores."""
         return self._spread(name, self.scan(name))
 
     def stream(self, name: str) -> DataFrame:
@@ -54,10 +57,4 @@ class Tables:
         return union_all(self.read(name).withColumn("log_name", F.lit(name)) for name in LOGS)
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Share out a log that is too small for its scan to occupy the cores: parsing costs more than a shuffle."""
-        if name not in LOGS:
-            return rows
-        size = Folder(self.spark, self.path(name)).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // JSON_BYTES_PER_TASK)
-        scan_tasks = size // SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, *schemas.POSITION) if tasks > 2 * scan_tasks else rows
+        return spread(rows, self.path(name), SPREAD_BY[name]) if name in SPREAD_BY else rows

@@ -104,7 +104,7 @@ def _reopened_runs(runs: DataFrame, spans: Spans) -> DataFrame:
 
 def _continued_runs(history: History, spans: Spans, reopened: DataFrame, rules: RuleSet) -> DataFrame:
     """Evaluate each target from its new samples on, and join that to the settled beginnings of its reopened runs."""
-    ticks = materialize(metrics.realign(_needed_ticks(history, spans, rules)))
+    ticks = metrics.realign(_needed_ticks(history, spans, rules))
     held = join_on(
         conditions.holding(ticks, rules), spans.rows, TARGET, "left_semi", where=F.col("tick") >= F.col("since")
     )

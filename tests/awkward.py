@@ -17,7 +17,7 @@ NAN, INFINITY = float("nan"), float("inf")
 IDS = [None, "", "-", "17", "P1", " p1", "s1", *(f"p{n}" for n in range(40)), *["hot"] * 24]
 SKUS = [None, "", "-", "S1", "p1", *(f"s{n}" for n in range(90))]
 USERS = [None, "", "17", "U1", "u1", "u2", "u3", "ю", *["shared"] * 4]
-CATEGORIES = [None, "", "Посуда", "посуда", "ПОСУДА ", "Toys", "toys", "a", "a:b"]
+CATEGORIES = [None, "", " ", "Посуда", "посуда", "ПОСУДА ", "Toys", "toys", "a", "a:b"]
 BRANDS = [None, "", "Vorluleqo", "vorluleqo", "Ёж", "b", ":b"]
 WORDS = [
     "надёжный",

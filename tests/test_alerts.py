@@ -47,6 +47,16 @@ def test_a_rate_allows_for_resets_and_gaps(spark):
     assert rows_of(held, "tick", "observed") == [(at(15), 2.0), (at(30), 3.0), (at(1230), 0.5)]
 
 
+def test_a_series_that_rests_on_its_threshold_is_not_at_risk(spark):
+    seconds = range(0, 3000, 15)
+    samples = series(dict.fromkeys(seconds, 90)) + series(dict.fromkeys(seconds, 100), "limit")
+    rules = RuleSet.of(
+        frame(spark, schemas.ALERT_RULES, [rule("full", "ratio", "m", 0, other_metric="limit", threshold=0.9)])
+    )
+    forecast = conditions.capacity_forecast(rules.ticks(frame(spark, schemas.METRIC_SAMPLES, samples)), rules)
+    assert rows_of(forecast, "trend_next_day", "at_risk") == [(0.9, False)]
+
+
 def test_a_description_quotes_the_value_and_takes_the_instance_literally(spark, awkward_dir):
     described = alert_annotate(spark, awkward_dir).dropna(subset="description")
     for description, observed, instance in rows_of(described, "description", "observed", "instance"):

@@ -69,7 +69,7 @@ def test_setting_fields_keeps_all_others(spark):
     ]
     stamped = (
         decode.decode(log(spark, *texts))
-        .select("msg_value", payload.with_fields("msg_value", "payload", status=F.lit("ok")))
+        .select("msg_value", payload.with_fields("msg_value", payload.PAYLOAD, status=F.lit("ok")))
     )
     for before, after in stamped.collect():
         pairs = json.loads(after, object_pairs_hook=list)

@@ -64,10 +64,10 @@ def test_every_occurrence_of_every_phrase_is_found_once(spark, either_size):
         "absent",
         *(text[start : start + draw.randrange(12)] for text in texts for start in (0, 7)),
     }
-    numbered_phrases = matching.number_phrases(frame(spark, "phrase string", zip(phrases)))
-    found = matching.occurrences(frame(spark, "ordinal long, text string", enumerate(texts)), numbered_phrases)
+    numbered_phrases = matching.Phrases.of(frame(spark, "phrase string", zip(phrases)))
+    found = numbered_phrases.occurrences(frame(spark, "ordinal long, text string", enumerate(texts)))
     expected = sorted((ordinal, phrase) for ordinal, text in enumerate(texts) for phrase in phrases if phrase in text)
-    assert rows_of(found.join(numbered_phrases, "phrase_id"), "ordinal", "phrase") == expected
+    assert rows_of(numbered_phrases.attach(found, "phrase"), "ordinal", "phrase") == expected
 
 
 @pytest.mark.parametrize("dearer_is_better", [False, True], ids=["random", "nothing_can_be_pruned"])

@@ -124,7 +124,7 @@ def test_a_running_recommender_follows_the_catalog(spark, tmp_path):
                 query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(decode.offers(responses.read()), "msg_offset", "product_id") == [(0, "p0"), (1, "p1")]
+    assert rows_of(decode.offers(responses.read(), "product_id"), "msg_offset", "product_id") == [(0, "p0"), (1, "p1")]
 
 
 def test_new_ids_are_unique_and_repeat_only_within_a_run(spark):

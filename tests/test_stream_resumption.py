@@ -85,7 +85,7 @@ def test_latest_products(spark, feed):
 def test_archive(spark, feed):
     feed.run(archiving.start_archive, feed.stream("product_log"), feed.output)
     lines = archive.open_envelopes(read_lines(spark, feed.output))
-    shown = lines.select("*", F.col("data").isNotNull().alias("has_data"), *archive.data_fields("name"))
+    shown = lines.select("*", archive.DATA.has_value().alias("has_data"), *archive.data_fields("name"))
     feed.check(shown, archive_sql.ARCHIVED_PRODUCTS)
 
 
@@ -133,8 +133,8 @@ def test_recommendations(spark, feed):
     feed.run(
         requests.start_recommendations, feed.stream("request_log"), feed.tables.path("catalog_products"), responses
     )
-    offers = decode.offers(responses.read()).withColumnRenamed("recommendation_score", "score")
-    feed.check(offers, recommendations_sql.OFFERS_TO_REQUESTS)
+    offers = decode.offers(responses.read(), "ordinal", "product_id", "recommendation_score", "matched")
+    feed.check(offers.withColumnRenamed("recommendation_score", "score"), recommendations_sql.OFFERS_TO_REQUESTS)
 
 
 def test_dropping_resends(spark, feed):
