@@ -8,6 +8,8 @@ Shoppers are not scored against every brand. A category's brands are in the same
 brands are among the first few of the shopper's own categories and of the overall ranking.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,80 +20,73 @@ from marketloom.reporting import Report, report
 from marketloom.sources.stores import save
 from marketloom.workspace import materialize, materialize_counted
 
+PAIR = ["user_id", "brand"]
 SUGGESTIONS = 5
 # How many of a shopper's own wishes the crowd's interests weigh as.
 CROWD_WEIGHT = 1.0
 
 
+@dataclass(frozen=True)
 class AffinityModel:
-    """What was learnt from wishes with ``user_id``, ``brand`` and an optional ``category``."""
-
-    def __init__(self, wishes: DataFrame, suggestions: int = SUGGESTIONS) -> None:
-        self._suggestions = suggestions
-        self._known, self._pairs = materialize_counted(wishes.select("user_id", "brand").distinct())
-        together = wishes.groupBy("brand", "category").agg(F.count_distinct("user_id").alias("users"))
-        home = F.max(F.when(F.col("category").isNotNull(), F.struct("users", "category")))["category"]
-        homes = together.groupBy("brand").agg(or_empty(home).alias("home"))
-        brands = self._known.groupBy("brand").agg(F.count("*").alias("fans")).join(homes, "brand")
-        brands = materialize(join_on(brands, brands.groupBy("home").agg(F.sum("fans").alias("home_fans")), ["home"]))
-        self._rankings = numbered(
-            brands.withColumn("ranking", self._own_and_overall()), [F.desc("fans"), "brand"], "place", ["ranking"]
-        )
-        implied = join_on(self._known, brands.select("brand", "home"), ["brand"])
+    """What was learnt from the shoppers' wishes.
+
+    ``known`` has the brands that each shopper asked for, and ``pairs`` is its size. ``rankings`` has each brand's
+    ``place`` by ``fans`` in its home category and overall. ``interests`` has, for each shopper and category, their
+    ``interest`` in it and how many of its brands they know.
+    """
+
+    known: DataFrame
+    pairs: int
+    rankings: DataFrame
+    interests: DataFrame
+
+    @classmethod
+    def fit(cls, wishes: DataFrame) -> "AffinityModel":
+        """Learn from rows with ``user_id``, ``brand`` and an optional ``category``."""
+        known, pairs = materialize_counted(wishes.select(*PAIR).distinct())
+        brands = materialize(_brands(known, wishes))
+        in_rankings = brands.withColumn("ranking", _home_and_overall())
+        rankings = numbered(in_rankings, [F.desc("fans"), "brand"], "place", keys=["ranking"])
+
+        implied = join_on(known, brands.select("brand", "home"), ["brand"])
         stated = wishes.select("user_id", F.col("category").alias("home")).dropna()
         signals = union_all([implied, stated]).groupBy("user_id", "home")
-        self._interests = materialize(signals.agg(F.count("*").alias("interest"), F.count("brand").alias("known")))
+        interests = materialize(signals.agg(F.count("*").alias("interest"), F.count("brand").alias("known")))
+        return cls(known, pairs, rankings, interests)
 
-    def suggest(self) -> DataFrame:
+    def suggest(self, count: int = SUGGESTIONS) -> DataFrame:
         """Each shopper's best new brands, with ``rank_no`` and ``affinity``."""
-        totals = self._interests.groupBy("user_id").agg(F.sum("interest").alias("total"))
-        candidates = join_on(self._candidates(self._own_and_overall()), self._interests, ["user_id", "home"], "left")
-        interest = (
-            (
-                or_zero("interest") + CROWD_WEIGHT * F.col("home_fans") / max(self._pairs, 1)
-            ) / (F.col("total") + CROWD_WEIGHT)
-        )
-        return self._best(join_on(candidates, totals, ["user_id"]), interest * F.col("fans") / F.col("home_fans"))
+        candidates = join_on(self._candidates(_home_and_overall(), count), self.interests, ["user_id", "home"], "left")
+        totals = self.interests.groupBy("user_id").agg(F.sum("interest").alias("total"))
+        crowd_interest = F.col("home_fans") / max(self.pairs, 1)
+        interest = (or_zero("interest") + CROWD_WEIGHT * crowd_interest) / (F.col("total") + CROWD_WEIGHT)
+        return _best(join_on(candidates, totals, ["user_id"]), interest * F.col("fans") / F.col("home_fans"), count)
 
-    def most_popular(self) -> DataFrame:
+    def most_popular(self, count: int = SUGGESTIONS) -> DataFrame:
         """The baseline: each shopper's new brands that most shoppers wish for."""
-        return self._best(self._candidates(F.lit(None).cast("string")), F.col("fans"))
+        return _best(self._candidates(F.lit(None).cast("string"), count), F.col("fans"), count)
 
     def hit_rates(self, suggested: DataFrame, later_wishes: DataFrame) -> Report:
         """Of the known shoppers who later wish for a new brand, the share who were offered one such brand."""
-        pair = ["user_id", "brand"]
-        new = later_wishes.select(*pair).distinct().join(self._known, pair, "left_anti")
-        tests = join_on(new, self._known.select("user_id").distinct(), ["user_id"], "left_semi")
+        new = later_wishes.select(*PAIR).distinct().join(self.known, PAIR, "left_anti")
+        tests = join_on(new, self.known.select("user_id").distinct(), ["user_id"], "left_semi")
         methods = {"hit_rate": suggested, "popularity_hit_rate": self.most_popular()}
         for name, offered in methods.items():
-            tests = tests.join(offered.select(*pair, F.lit(1).alias(name)), pair, "left")
+            tests = tests.join(offered.select(*PAIR, F.lit(1).alias(name)), PAIR, "left")
         hits = tests.groupBy("user_id").agg(*(or_zero(F.max(name)).alias(name) for name in methods))
-        return hits.agg(
-            F.count("*").alias("test_users"), *(F.avg(name).alias(name) for name in methods)
-        ).first().asDict()
+        rates = hits.agg(F.count("*").alias("test_users"), *(F.avg(name).alias(name) for name in methods))
+        return rates.first().asDict()
 
-    @staticmethod
-    def _own_and_overall() -> Column:
-        """A generator of the rankings that a brand is in: that of its home, and the overall one, which is null."""
-        return F.explode(F.array("home", F.lit(None)))
-
-    def _candidates(self, ranking: Column) -> DataFrame:
+    def _candidates(self, ranking: Column, count: int) -> DataFrame:
         """The new brands among the first of each ranking, going as much deeper as the shopper knows brands in it."""
-        depths = (
-            self._interests.withColumn("ranking", ranking)
+        places = (
+            self.interests.withColumn("ranking", ranking)
             .groupBy("user_id", "ranking")
             .agg(F.sum("known").alias("known"))
+            .select("user_id", "ranking", F.explode(F.sequence(F.lit(1), F.col("known") + count)).alias("place"))
         )
-        places = depths.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + self._suggestions)))
-        found = join_on(places, self._rankings, ["ranking", "place"]).drop("ranking", "place", "known").distinct()
-        return found.join(self._known, ["user_id", "brand"], "left_anti")
-
-    def _best(self, candidates: DataFrame, affinity: Column) -> DataFrame:
-        rank_no = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("affinity"), "brand"))
-        ranked = (
-            candidates.withColumn("affinity", affinity).select("user_id", rank_no.alias("rank_no"), "brand", "affinity")
-        )
-        return ranked.where(F.col("rank_no") <= self._suggestions)
+        found = join_on(places, self.rankings, ["ranking", "place"]).drop("ranking", "place").distinct()
+        return found.join(self.known, PAIR, "left_anti")
 
 
 def suggest_brands(requests: DataFrame, train_before: str, table: str) -> DataFrame:
@@ -106,7 +101,27 @@ def suggest_brands(requests: DataFrame, train_before: str, table: str) -> DataFr
         )
         .distinct()
     )
-    model = AffinityModel(wishes.where("trains"))
+    model = AffinityModel.fit(wishes.where("trains"))
     suggested = save(model.suggest(), table)
     report("brand affinity", **model.hit_rates(suggested, wishes.where(~F.col("trains"))))
     return suggested
+
+
+def _brands(known: DataFrame, wishes: DataFrame) -> DataFrame:
+    """Each brand's ``fans``, its ``home`` category, empty if it has none, and the fans of all brands there."""
+    together = wishes.groupBy("brand", "category").agg(F.count_distinct("user_id").alias("users"))
+    home = F.max(F.when(F.col("category").isNotNull(), F.struct("users", "category")))["category"]
+    homes = together.groupBy("brand").agg(or_empty(home).alias("home"))
+    brands = known.groupBy("brand").agg(F.count("*").alias("fans")).join(homes, "brand")
+    return join_on(brands, brands.groupBy("home").agg(F.sum("fans").alias("home_fans")), ["home"])
+
+
+def _home_and_overall() -> Column:
+    """A generator of two rankings: that of the row's home category, and the overall one, which is named null."""
+    return F.explode(F.array("home", F.lit(None)))
+
+
+def _best(candidates: DataFrame, affinity: Column, count: int) -> DataFrame:
+    rank_no = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("affinity"), "brand"))
+    scored = candidates.withColumn("affinity", affinity)
+    return scored.select("user_id", rank_no.alias("rank_no"), "brand", "affinity").where(F.col("rank_no") <= count)

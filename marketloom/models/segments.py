@@ -24,42 +24,25 @@ def segment_shoppers(requests: DataFrame, centres_table: str, segments: int = SE
     counts = materialize(asked.groupBy("user_id", folded("category").alias("category")).count())
     totals = counts.groupBy("user_id").agg(F.sum("count").alias("requests"))
     shares = materialize(join_on(counts, totals, ["user_id"]).withColumn("share", F.col("count") / F.col("requests")))
-
     members = materialize(_cluster(shares, segments))
     placed = join_on(shares, members, ["user_id"])
-    sizes = members.groupBy("segment").agg(F.count("*").alias("shoppers"))
-    sums = placed.groupBy("segment", "category").agg(F.sum("share").alias("shares")).join(F.broadcast(sizes), "segment")
-    centres = save(
-        sums.select("segment", "shoppers", "category", (F.col("shares") / F.col("shoppers")).alias("centre")),
-        centres_table,
-    )
-
-    # |u - c|^2 = u.(u - 2c) + |c|^2, which needs only the categories that the shopper asked for.
-    norms = centres.groupBy("segment").agg(F.sum(F.col("centre") ** 2).alias("norm"))
-    return (
-        join_on(placed, centres, ["segment", "category"])
-        .groupBy("user_id", "requests", "segment")
-        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre"))).alias("own"))
-        .join(F.broadcast(norms), "segment")
-        .select(
-            "user_id", "requests", "segment", F.greatest(F.col("own") + F.col("norm"), F.lit(0.0)).alias("distance")
-        )
-    )
+    return _distances(placed, save(_centres(placed, members), centres_table))
 
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
-    """Each shopper's ``segment`` by k-means, run until it settles.
-
-    The centres are dense, so the most asked-for categories get a dimension each and any others share those by hash.
-    """
+    """Each shopper's ``segment`` by k-means, run until it settles."""
     common = shares.groupBy("category").count().orderBy(F.desc("count"), "category").limit(MAX_DIMENSIONS)
-    vocabulary, size = materialize_counted(
-        common.agg(
-            F.sort_array(F.collect_list("category")).alias("names")
-        ).select(F.posexplode("names").alias("dimension", "category"))
-    )
+    names = common.agg(F.sort_array(F.collect_list("category")).alias("names"))
+    vocabulary, size = materialize_counted(names.select(F.posexplode("names").alias("dimension", "category")))
     if not size:
         return shares.select("user_id", F.lit(0).alias("segment"))
+    vectors = materialize(_vectors(shares, vocabulary, size))
+    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-9, seed=1).fit(vectors)
+    return model.transform(vectors).select("user_id", "segment")
+
+
+def _vectors(shares: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
+    """Each shopper's sparse ``features``. Categories beyond the vocabulary share its dimensions by hash."""
     dimension = F.coalesce("dimension", F.pmod(F.hash("category"), F.lit(size))).alias("dimension")
     entries = (
         shares.join(F.broadcast(vocabulary), "category", "left")
@@ -70,11 +53,31 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     )
     # JSON is the one way to build a sparse vector without leaving the JVM.
     sparse = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), F.col(
-            "entries.dimension"
-        ).alias("indices"), F.col("entries.share").alias("values")
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("entries.dimension").alias("indices"),
+        F.col("entries.share").alias("values"),
+    )
+    vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), record(features=VectorUDT()))
+    return entries.select("user_id", vector["features"].alias("features"))
+
+
+def _centres(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each segment's mean share of each category."""
+    sizes = members.groupBy("segment").agg(F.count("*").alias("shoppers"))
+    sums = placed.groupBy("segment", "category").agg(F.sum("share").alias("shares"))
+    centre = (F.col("shares") / F.col("shoppers")).alias("centre")
+    return sums.join(F.broadcast(sizes), "segment").select("segment", "shoppers", "category", centre)
+
+
+def _distances(placed: DataFrame, centres: DataFrame) -> DataFrame:
+    """|u - c|^2 as u.(u - 2c) + |c|^2, which needs only the categories that the shopper asked for."""
+    norms = centres.groupBy("segment").agg(F.sum(F.col("centre") ** 2).alias("norm"))
+    distance = F.greatest(F.col("own") + F.col("norm"), F.lit(0.0))
+    return (
+        join_on(placed, centres, ["segment", "category"])
+        .groupBy("user_id", "requests", "segment")
+        .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre"))).alias("own"))
+        .join(F.broadcast(norms), "segment")
+        .select("user_id", "requests", "segment", distance.alias("distance"))
     )
-    vector = F.from_json(F.to_json(F.struct(sparse.alias("features"))), record(features=VectorUDT()))["features"]
-    vectors = materialize(entries.select("user_id", vector.alias("features")))
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-9, seed=1).fit(vectors)
-    return model.transform(vectors).select("user_id", "segment")

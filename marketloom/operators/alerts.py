@@ -76,6 +76,24 @@ def rule_report(all_runs: DataFrame, rules: RuleSet) -> DataFrame:
     return rules.table.select("rule_name").join(totals, "rule_name", "left").fillna(0)
 
 
+def incidents(fired_alerts: DataFrame) -> DataFrame:
+    """Merge the alerts of an instance that fire at the same or at adjacent ticks, so that one fault is one incident."""
+    in_time = Window.partitionBy("instance").orderBy("fired_at")
+    reached = F.max("last_tick").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("fired_at") <= clock.shifted(reached, TICK_SECONDS)
+    return (
+        fired_alerts.withColumn("opened", F.when(continues, None).otherwise(F.col("fired_at")))
+        .withColumn("started_at", F.max("opened").over(in_time))
+        .groupBy("instance", "started_at")
+        .agg(
+            F.max("last_tick").alias("last_tick"),
+            F.count("*").alias("alerts"),
+            F.count_if(F.col("severity") == "critical").alias("critical_alerts"),
+            F.array_join(F.sort_array(F.collect_set("rule_name")), ",").alias("rules"),
+        )
+    )
+
+
 def firing_ticks(all_runs: DataFrame, since: Column | None = None) -> DataFrame:
     """One row for each rule, instance and tick at which the instance fires, optionally only from a tick on."""
     first = F.col("fired_at") if since is None else F.greatest("fired_at", since)

@@ -86,9 +86,23 @@ def first_copies(whole: DataFrame, *values: Column) -> DataFrame:
     return chosen.select(*ARCHIVE_POSITION, "first.*", "copies")
 
 
+def writer_lag(opened: DataFrame) -> DataFrame:
+    """For each topic and day, how long after they were sent its records were first archived."""
+    lag = clock.millis_between(_sent_at(), clock.from_iso_text("written_at"))
+    records = first_copies(whole_lines(opened), clock.utc_day(_sent_at()).alias("record_day"), lag.alias("lag_ms"))
+    return records.groupBy("topic", "record_day").agg(
+        F.count("*").alias("records"),
+        F.sum(F.col("copies") - 1).alias("rewritten_lines"),
+        F.avg("lag_ms").alias("avg_lag_ms"),
+        F.max("lag_ms").alias("max_lag_ms"),
+    )
+
+
 def restore(opened: DataFrame) -> DataFrame:
     """The archived records as a topic log again, each once."""
-    micros = F.try_multiply("timestamp_ms", F.lit(1000))
     value = F.when(DATA.has_value(), DATA.json_text())
-    values = [F.timestamp_micros(micros).alias("msg_ts"), F.col("msg_key"), value.alias("msg_value")]
-    return first_copies(whole_lines(opened), *values)
+    return first_copies(whole_lines(opened), _sent_at().alias("msg_ts"), F.col("msg_key"), value.alias("msg_value"))
+
+
+def _sent_at() -> Column:
+    return F.timestamp_micros(F.try_multiply("timestamp_ms", F.lit(1000)))

@@ -102,8 +102,8 @@ def with_hit_counts(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     return counted.drop("phrase", "phrase_id").fillna({"hit_count": 0})
 
 
-def unanswered(searches: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The lower-cased queries that match no product, with how often, by how many and when they were searched."""
+def query_outcomes(searches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each lower-cased query: how often, by how many and when it was searched, and whether it is ``answered``."""
     phrases = Phrases.of(
         _by_phrase(searches).agg(
             F.count("*").alias("search_count"),
@@ -111,12 +111,9 @@ def unanswered(searches: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("msg_ts").alias("last_searched"),
         )
     )
-    answered = phrases.occurrences(_texts(catalog), needed=F.lit(1)).select("phrase_id").distinct()
-    return (
-        phrases.rows.join(answered, "phrase_id", "left_anti")
-        .drop("phrase_id")
-        .withColumnRenamed("phrase", "query_text")
-    )
+    found = phrases.occurrences(_texts(catalog), needed=F.lit(1)).select("phrase_id", F.lit(True).alias("answered"))
+    outcomes = phrases.rows.join(found.distinct(), "phrase_id", "left").fillna(False)
+    return outcomes.drop("phrase_id").withColumnRenamed("phrase", "query_text")
 
 
 def product_popularity(searches: DataFrame, catalog: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock
-from marketloom.functions.scalars import folded, non_empty, or_zero, size_or_null
+from marketloom.functions.scalars import folded, or_zero, size_or_null
 from marketloom.operators.joins import join_on, union_all
 from marketloom.operators.ordering import Sliced, as_of, sum_of
 from marketloom.schemas import POSITION, RECORD_ORDER
@@ -123,26 +123,33 @@ def profiles(searches: DataFrame, requests: DataFrame) -> DataFrame:
     """Each shopper's activity, most frequent wishes and median budget."""
     wishes = [folded("category").alias("category"), folded("brand").alias("brand"), "max_price"]
     asked = materialize(requests.where(F.col("user_id") != "").select("user_id", "msg_ts", *wishes))
-    favourites = asked.unpivot(
-        "user_id", ["category", "brand"], "wish", "value"
-    ).dropna().groupBy("user_id", "wish", "value").count()
-    facts = [
-        searches.select(non_empty("user_id").alias("user_id"), "msg_ts", F.lit(1).alias("search")).dropna(),
-        asked.select("user_id", "msg_ts", F.lit(1).alias("request")),
-    ]
-    activity = union_all(facts).groupBy("user_id").agg(
-        F.count("search").alias("searches"), F.count("request").alias("requests"), F.max("msg_ts").alias("last_seen")
+    searched = searches.where(F.col("user_id") != "").select("user_id", "msg_ts", F.lit(1).alias("search"))
+    activity = (
+        union_all([searched, asked.select("user_id", "msg_ts", F.lit(1).alias("request"))])
+        .groupBy("user_id")
+        .agg(
+            F.count("search").alias("searches"),
+            F.count("request").alias("requests"),
+            F.max("msg_ts").alias("last_seen"),
+        )
     )
+    return (
+        activity.join(_favourites(asked), "user_id", "left")
+        .join(_median_budgets(asked), "user_id", "left")
+        .select("user_id", "searches", "requests", "top_category", "top_brand", "median_budget", "last_seen")
+    )
+
+
+def _favourites(requests: DataFrame) -> DataFrame:
+    """Each user's most frequent category and brand; ties go to the smallest text."""
 
     def favourite(wish: str) -> Column:
         most_frequent = F.min(F.when(F.col("wish") == wish, F.struct(-F.col("count"), "value")))
         return most_frequent["value"].alias(f"top_{wish}")
 
-    return (
-        activity.join(favourites.groupBy("user_id").agg(favourite("category"), favourite("brand")), "user_id", "left")
-        .join(_median_budgets(asked), "user_id", "left")
-        .select("user_id", "searches", "requests", "top_category", "top_brand", "median_budget", "last_seen")
-    )
+    wishes = requests.unpivot("user_id", ["category", "brand"], "wish", "value").dropna()
+    counts = wishes.groupBy("user_id", "wish", "value").count()
+    return counts.groupBy("user_id").agg(favourite("category"), favourite("brand"))
 
 
 def _median_budgets(requests: DataFrame) -> DataFrame:

@@ -72,6 +72,11 @@ def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return restored.select(*archive.ARCHIVE_POSITION, "msg_ts", "msg_key", "msg_value", field_count, "copies")
 
 
+def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the archive writer ran behind each topic on each day, and how much it wrote twice."""
+    return archive.writer_lag(archive.open_envelopes(Tables(spark, data_dir).read("archive_lines")))
+
+
 def archive_remoderation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived approved products that today's denylist bans."""
     tables = Tables(spark, data_dir)

@@ -49,6 +49,13 @@ SELECT topic, partition_no, msg_offset, make_timestamptz(millis * 1000) AS msg_t
 FROM first_copies
 """
 
+WRITER_LAG = f"""
+WITH {FIRST_COPIES}
+SELECT topic, epoch_ms(millis)::DATE AS record_day, count(*) AS records, sum(copies - 1)::BIGINT AS rewritten_lines,
+    avg(epoch_us(written_at) // 1000 - millis) AS avg_lag_ms, max(epoch_us(written_at) // 1000 - millis) AS max_lag_ms
+FROM first_copies GROUP BY ALL
+"""
+
 RECALLS = f"""
 WITH {FIRST_COPIES},
 archived AS (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketloom.functions.scalars import finite
 from marketloom.jobs.catalog import upsert_catalog
-from marketloom.operators import catalog, decode
+from marketloom.operators import catalog, decode, versions
 from marketloom.sources.stores import VersionedTable, save
 from marketloom.sources.tables import Tables
 from marketloom.workspace import new_folder
@@ -28,7 +28,19 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's prices with the periods in which they were valid."""
     products = decode.products(Tables(spark, data_dir).read("product_log"))
-    return save(catalog.price_history(products), new_folder(spark, "price-history"))
+    return save(versions.price_history(products), new_folder(spark, "price-history"))
+
+
+def stock_out_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product was sold out, and when it was restocked."""
+    return versions.stock_outs(decode.products(Tables(spark, data_dir).read("product_log")))
+
+
+def offer_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how many recommended products had a stale price, were sold out or had never been announced."""
+    tables = Tables(spark, data_dir)
+    offers = decode.offers(tables.read("response_log"), "product_id", "price")
+    return versions.offer_freshness(offers, decode.products(tables.read("product_log")))
 
 
 def publish_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The catalog queries in DuckDB SQL."""
 
-from marketloom.plans.common_sql import CATALOG, PRODUCTS
+from marketloom.plans.common_sql import CATALOG, PRODUCTS, RESPONSES
 
 LAST_VERSIONS = f"""{PRODUCTS}, {CATALOG},
 listed AS (
@@ -36,6 +36,29 @@ SELECT product_id, version_no, amount, currency, min(msg_ts) AS valid_from,
 FROM versioned GROUP BY product_id, version_no, amount, currency
 """
 
+STOCK_OUTS = f"""
+WITH {PRODUCTS}
+SELECT product_id, min(msg_ts) FILTER (available <= 0) AS sold_out_at,
+    min(msg_ts) FILTER (available > 0) AS restocked_at, count(*) FILTER (available <= 0) AS records
+FROM (
+    SELECT *, count(*) FILTER (available > 0) OVER (
+        PARTITION BY product_id ORDER BY msg_ts DESC, partition_no DESC, msg_offset DESC) AS restocks_to_come
+    FROM sent WHERE product_id <> '')
+GROUP BY product_id, restocks_to_come HAVING records > 0
+"""
+
+OFFER_FRESHNESS = f"""
+WITH {PRODUCTS}, {RESPONSES},
+announced AS (
+    SELECT * FROM sent WHERE product_id <> ''
+    QUALIFY row_number() OVER (PARTITION BY product_id, msg_ts ORDER BY partition_no DESC, msg_offset DESC) = 1)
+SELECT (offers.msg_ts AT TIME ZONE 'UTC')::DATE AS offer_day, count(*) AS offers,
+    count(*) FILTER (announced.msg_ts IS NULL) AS unannounced,
+    count(*) FILTER (offers.amount <> announced.amount) AS stale_price, count(*) FILTER (available <= 0) AS sold_out
+FROM offers ASOF LEFT JOIN announced ON offers.product_id = announced.product_id AND offers.msg_ts >= announced.msg_ts
+GROUP BY ALL
+"""
+
 RECONCILIATION = f"""
 WITH {LAST_VERSIONS}
 SELECT product_id, coalesce(listed.copies, 0) AS catalog_rows, coalesce(latest.copies, 0) AS log_records,

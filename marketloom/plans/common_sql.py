@@ -66,7 +66,8 @@ RESPONSES = f"""responses AS (
     SELECT *, doc ->> 'user_id' AS user_id, json_extract(doc, '$.recommendations[*]') AS items
     FROM {readable("response_log")}),
 offers AS (
-    SELECT user_id, msg_ts, place, item ->> 'product_id' AS product_id, item ->> 'sku' AS sku
+    SELECT user_id, msg_ts, place, item ->> 'product_id' AS product_id, item ->> 'sku' AS sku,
+        TRY_CAST(item ->> '$.price.amount' AS DOUBLE) AS amount
     FROM (SELECT user_id, msg_ts, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM responses))"""
 
 CATALOG = f"""catalog AS (
@@ -78,7 +79,8 @@ CATALOG = f"""catalog AS (
 WHOLE_LINES = """whole_lines AS (
     SELECT file_name, line_no, meta ->> 'topic' AS topic, (meta ->> 'partition')::INT AS partition_no,
         (meta ->> 'offset')::BIGINT AS msg_offset, (meta ->> 'timestamp')::BIGINT AS millis, meta ->> 'key' AS msg_key,
-        CASE WHEN json_type(doc, '$.data') <> 'NULL' THEN json_extract(doc, '$.data') END AS data
+        CASE WHEN json_type(doc, '$.data') <> 'NULL' THEN json_extract(doc, '$.data') END AS data,
+        TRY_CAST(doc ->> 'written_at' AS TIMESTAMP) AS written_at
     FROM (SELECT *, TRY_CAST(line_text AS JSON) AS doc, json_extract(doc, '$.broker_metadata') AS meta
         FROM archive_lines)
     WHERE (meta ->> 'topic') IS NOT NULL AND json_type(meta, '$.partition') LIKE '%BIGINT'

@@ -62,6 +62,12 @@ def alert_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.rule_report(alerts.runs(conditions.holding(ticks, rules), rules), rules)
 
 
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instance's overlapping alerts, merged into incidents."""
+    ticks, rules = _ticks_and_rules(spark, data_dir)
+    return alerts.incidents(alerts.fired(alerts.runs(conditions.holding(ticks, rules), rules), rules))
+
+
 def capacity_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend of disk and heap use, and the targets that it takes over their limit within a day."""
     return conditions.capacity_forecast(*_ticks_and_rules(spark, data_dir, conditions.RATIO))

@@ -106,6 +106,18 @@ SELECT rule_name, job, instance, runs.area, active_since, fired_at, last_tick, s
 FROM runs JOIN alert_rules USING (rule_name) WHERE fired_at IS NOT NULL
 """
 
+INCIDENTS = f"""
+WITH {RUNS}
+SELECT instance, min(tick) AS started_at, max(tick) AS last_tick, count(DISTINCT run) AS alerts,
+    count(DISTINCT run) FILTER (severity = 'critical') AS critical_alerts,
+    string_agg(DISTINCT rule_name, ',' ORDER BY rule_name) AS rules
+FROM (
+    SELECT *, (rule_name, job, area, stretch) AS run,
+        sec - 15 * dense_rank() OVER (PARTITION BY instance ORDER BY sec) AS incident
+    FROM states WHERE firing)
+GROUP BY instance, incident
+"""
+
 NOTIFICATIONS = f"""
 WITH {RUNS},
 sets AS (

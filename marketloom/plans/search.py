@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from marketloom.functions import clock
 from marketloom.functions.scalars import non_empty
 from marketloom.jobs import shopping
-from marketloom.operators import decode, events, search
+from marketloom.operators import decode, events, search, spelling
 from marketloom.operators.moderation import allowed_catalog
 from marketloom.sources import topics
 from marketloom.sources.tables import Tables
 from marketloom.sources.topics import FolderTopic
 from marketloom.streaming import searches as streams
-from marketloom.workspace import new_folder, new_run
+from marketloom.workspace import materialize, new_folder, new_run
 
 
 def search_catalog(spark: SparkSession, data_dir: str, query: str = "НАДЁЖН") -> DataFrame:
@@ -59,8 +59,12 @@ def search_with_filters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zero_hit_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What shoppers search for that the catalog does not have."""
-    tables = Tables(spark, data_dir)
-    return search.unanswered(decode.searches(tables.read("search_log")), tables.read("catalog_products"))
+    return _query_outcomes(Tables(spark, data_dir)).where(~F.col("answered")).drop("answered")
+
+
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each search that finds nothing, the most popular one that is a single edit away and finds something."""
+    return spelling.corrections(materialize(_query_outcomes(Tables(spark, data_dir))))
 
 
 def product_search_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +91,7 @@ def stream_search_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     searches = decode.searches(Tables(spark, data_dir).stream("search_log"))
     streams.start_sessions(searches, table.path, f"{work}/checkpoint").awaitTermination()
     return table.read()
+
+
+def _query_outcomes(tables: Tables) -> DataFrame:
+    return search.query_outcomes(decode.searches(tables.read("search_log")), tables.read("catalog_products"))

@@ -48,6 +48,20 @@ WITH {MATCHES}
 SELECT phrase AS query_text, search_count, unique_users, last_searched FROM phrases ANTI JOIN matches USING (phrase)
 """
 
+CORRECTIONS = f"""
+WITH {MATCHES}
+SELECT typed.phrase AS query_text, typed.search_count, meant.phrase AS correction,
+    meant.search_count AS correction_searches
+FROM (FROM phrases ANTI JOIN matches USING (phrase)) typed, (FROM phrases SEMI JOIN matches USING (phrase)) meant
+WHERE abs(length(typed.phrase) - length(meant.phrase)) <= 1 AND EXISTS (
+    SELECT 1 FROM range(length(typed.phrase) + 1) places(n)
+    WHERE typed.phrase[:n] = meant.phrase[:n]
+        AND (typed.phrase[n + 2:] IN (meant.phrase[n + 1:], meant.phrase[n + 2:])
+            OR typed.phrase[n + 1:] = meant.phrase[n + 2:]
+            OR typed.phrase[n + 2] || typed.phrase[n + 1] || typed.phrase[n + 3:] = meant.phrase[n + 1:]))
+QUALIFY row_number() OVER (PARTITION BY typed.phrase ORDER BY meant.search_count DESC, meant.phrase) = 1
+"""
+
 PRODUCT_POPULARITY = f"""
 WITH {MATCHES},
 placed AS (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY ordinal) AS place FROM matches)

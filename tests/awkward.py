@@ -33,26 +33,8 @@ WORDS = [
     "",
     None,
 ]
-QUERIES = [
-    None,
-    "",
-    " ",
-    "e",
-    "ё",
-    "RED",
-    "red ",
-    "d c",
-    "%",
-    "_",
-    "cup red",
-    "надёжн",
-    "e\nb",
-    "🙂",
-    "red cup red",
-    "zz",
-    "toys",
-    "b a",
-]
+FRAGMENTS = [None, "", " ", "e", "ё", "d c", "%", "_", "e\nb", "🙂", "b a"]
+QUERIES = [*FRAGMENTS, "RED", "red ", "cup red", "red cup red", "надёжн", "toys", "zz", "tyos", "tos", "rex", "reed"]
 AMOUNTS = [None, 0.0, -5.0, 10.0, 99.5, 100.0, 2999.99, 3000.0, 1e7]
 BUDGETS = [None, 0, -5, 10, 99.5, 3000, "100", "99.5", "cheap", "1e3", " 7", "", True, [1]]
 MALFORMED = [
@@ -175,7 +157,7 @@ class Draw(Random):
                 {"filter_passed_at": 1.5},
             ]
         )
-        stock = self.choice([None, "many", {"available": 3}, {"available": "3"}])
+        stock = self.choice([None, "many", {"available": 3}, {"available": 0}, {"available": "3"}])
         return self.sparse(**{**self.listing(), **odd}, price=self.choice([price] * 8 + ["10", [1]]), stock=stock)
 
     def filters(self) -> dict:
@@ -241,7 +223,7 @@ class Draw(Random):
             "key": self.choice(IDS),
         }
         data = self.choice([self.product()] * 6 + [None, 7, [1], {}])
-        text = json.dumps(self.sparse(broker_metadata=metadata, data=data))
+        text = json.dumps(self.sparse(broker_metadata=metadata, data=data, written_at="2025-03-10T00:00:00.000500"))
         text = self.choice([text] * 9 + [text[:-1], text + text, ""])
         return {"file_name": self.choice(["b.jsonl", "a.jsonl"]), "line_no": number, "line_text": text}
 

@@ -47,6 +47,8 @@ QUERIES = [
     (moderation.ban_propagation, moderation_sql.EVADING_KEYS),
     (catalog.catalog_upsert, catalog_sql.MERGED_CATALOG),
     (catalog.product_price_history, catalog_sql.PRICE_HISTORY),
+    (catalog.stock_out_periods, catalog_sql.STOCK_OUTS),
+    (catalog.offer_freshness, catalog_sql.OFFER_FRESHNESS),
     (catalog.publish_reconciliation, catalog_sql.RECONCILIATION),
     (catalog.catalog_validation, catalog_sql.CATALOG_PROBLEMS),
     (statistics.category_stats, statistics_sql.CATEGORY_STATS),
@@ -62,6 +64,7 @@ QUERIES = [
     (search.shopper_search, search_sql.SEARCH_HITS),
     (search.search_with_filters, search_sql.FILTERED_HITS),
     (search.zero_hit_queries, search_sql.UNANSWERED_QUERIES),
+    (search.search_corrections, search_sql.CORRECTIONS),
     (search.product_search_popularity, search_sql.PRODUCT_POPULARITY),
     (search.stream_search_hits, search_sql.HIT_COUNTS),
     (search.stream_search_sessions, search_sql.SESSIONS),
@@ -82,6 +85,7 @@ QUERIES = [
     (archive.archive_all_topics, archive_sql.DELIVERIES),
     (archive.archive_replay, archive_sql.RESTORED_RECORDS),
     (archive.archive_remoderation, archive_sql.RECALLS),
+    (archive.archive_lag, archive_sql.WRITER_LAG),
     (monitoring.metric_align, monitoring_sql.ALIGNED_SAMPLES),
     (monitoring.target_uptime, monitoring_sql.UPTIME),
     (monitoring.alert_availability, monitoring_sql.DOWN_TICKS),
@@ -92,6 +96,7 @@ QUERIES = [
     (monitoring.alert_sustained, monitoring_sql.ALERT_RUNS),
     (monitoring.alert_annotate, monitoring_sql.ALERT_STATES),
     (monitoring.alert_rule_report, monitoring_sql.RULE_REPORT),
+    (monitoring.alert_incidents, monitoring_sql.INCIDENTS),
     (monitoring.capacity_forecast, monitoring_sql.CAPACITY_TRENDS),
     (monitoring.stream_alerts, monitoring_sql.FIRED_ALERTS),
     (monitoring.stream_alert_notifications, monitoring_sql.NOTIFICATIONS),
