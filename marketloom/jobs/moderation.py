@@ -66,6 +66,8 @@ def edit_denylist(location: str, edits: DataFrame, start_from: str | None = None
     """
     spark = edits.sparkSession
     table = denylist_table(spark, location)
+    if table.folder.is_file():
+        raise ValueError(f"Versions cannot be saved in the file {location}; name a folder and start from the file")
     version = table.version()
     current = (
         load_denylist(spark, start_from) if start_from and not version else load_denylist(spark, location, version)

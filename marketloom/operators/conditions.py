@@ -24,29 +24,38 @@ from marketloom.schemas import TARGET
 
 EQUAL, ABOVE, RATIO, BELOW, RATE = KINDS = ("equal", "above", "ratio", "below", "rate")
 RATE_WINDOW_SECONDS = 5 * clock.MINUTE
-MAX_RULES = 10_000
+MAX_LISTED_RULES = 10_000
 ALERT = ("rule_name", *TARGET)
 
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Alert rules that are few enough to broadcast, and the metrics that each kind of them reads."""
+    """Alert rules, and the metrics that each kind of them ``reads``.
+
+    Up to ``MAX_LISTED_RULES`` rules are broadcast. More are joined like any table, and ``reads`` is then ``None``.
+    """
 
     table: DataFrame
-    reads: dict[str, set[str]]
+    reads: dict[str, set[str]] | None
 
     @classmethod
     def of(cls, rules: DataFrame, *kinds: str) -> "RuleSet":
-        """The rules of the given kinds, or all rules. Rules are configuration, so their number is checked."""
-        table = rules.where(F.col("kind").isin(*kinds)) if kinds else rules
-        listed = table.select("kind", "metric", "other_metric").head(MAX_RULES + 1)
-        if len(listed) > MAX_RULES:
-            raise ValueError(f"A rule set holds at most {MAX_RULES} rules; evaluate more in several sets")
+        """The rules of the given kinds, or all rules."""
+        table = (rules.where(_is(*kinds)) if kinds else rules).withColumn("threshold", finite("threshold"))
+        listed = table.select("kind", "metric", "other_metric").head(MAX_LISTED_RULES + 1)
+        if len(listed) > MAX_LISTED_RULES:
+            return cls(table, None)
         reads = {kind: {name for rule in listed if rule.kind == kind for name in rule[1:]} - {None} for kind in KINDS}
-        return cls(table.withColumn("threshold", finite("threshold")), reads)
+        return cls(table, reads)
+
+    def may_have(self, *kinds: str) -> bool:
+        """False if there is certainly no rule of these kinds."""
+        return self.reads is None or any(self.reads[kind] for kind in kinds)
 
     def reading(self, *kinds: str) -> Column:
-        """A filter for the metrics that rules of these kinds read. Spark pushes it down to the scan."""
+        """A filter that keeps the metrics which rules of these kinds read. Spark pushes it down to the scan."""
+        if self.reads is None:
+            return F.lit(True)
         return F.col("metric").isin(sorted({name for kind in kinds or KINDS for name in self.reads[kind]}))
 
     def ticks(self, samples: DataFrame) -> DataFrame:
@@ -55,7 +64,17 @@ class RuleSet:
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add columns of each row's rule."""
-        return rows.join(F.broadcast(self.table.select("rule_name", *columns)), "rule_name")
+        return rows.join(self._joinable(self.table.select("rule_name", *columns)), "rule_name")
+
+    def operands(self) -> DataFrame:
+        """One row for each ``metric`` that a rule compares; ``is_own`` is false for its other metric."""
+        kept = ["rule_name", "kind", "threshold", "job_pattern", F.col("area").alias("rule_area")]
+        operands = self.table.unpivot(kept, ["metric", "other_metric"], "operand", "metric")
+        marked = operands.withColumn("is_own", F.col("operand") == "metric")
+        return self._joinable(marked.where(F.col("is_own") | _is(RATIO, BELOW)))
+
+    def _joinable(self, rules: DataFrame) -> DataFrame:
+        return rules if self.reads is None else F.broadcast(rules)
 
 
 def holding(ticks: DataFrame, rules: RuleSet) -> DataFrame:
@@ -64,7 +83,7 @@ def holding(ticks: DataFrame, rules: RuleSet) -> DataFrame:
     All kinds of rule share one pass over the ticks and at most one shuffle, by rule and target.
     """
     rows = readings(ticks, rules)
-    if rules.reads[RATE]:
+    if rules.may_have(RATE):
         rows = _with_rates(rows.where(_is(RATE) | _holds()))
     return rows.where(_holds()).select(*ALERT, "tick", "observed", "other_value")
 
@@ -74,13 +93,10 @@ def readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
 
     Ticks at which an ``equal`` or ``above`` rule does not hold are dropped first, before any pattern is matched.
     """
-    operands = rules.table.withColumnRenamed("area", "rule_area").unpivot(
-        ["rule_name", "kind", "threshold", "job_pattern", "rule_area"], ["metric", "other_metric"], "operand", "metric"
-    )
-    is_own, is_pair = F.col("operand") == "metric", _is(RATIO, BELOW)
+    is_own, is_pair = F.col("is_own"), _is(RATIO, BELOW)
     whole_job = F.concat(F.lit(r"\A(?:"), "job_pattern", F.lit(r")\z"))
     rows = (
-        ticks.join(F.broadcast(operands.where(is_own | is_pair)), "metric")
+        ticks.join(rules.operands(), "metric")
         .withColumns(
             {"observed": F.when(is_own, F.col("tick_value")), "other_value": F.when(~is_own, F.col("tick_value"))}
         )
@@ -88,7 +104,7 @@ def readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
         .where(F.col("rule_area").isNull() | (F.col("rule_area") == F.col("area")))
         .where(F.col("job_pattern").isNull() | F.regexp_like("job", whole_job))
     )
-    if not (rules.reads[RATIO] or rules.reads[BELOW]):
+    if not rules.may_have(RATIO, BELOW):
         return rows
     value, other = F.max("observed"), F.max("other_value")
     observed = F.when(_is(RATIO), finite(F.try_divide(value, other))).otherwise(value)

@@ -85,15 +85,19 @@ def route(log: DataFrame, screen: Screen, now: Column | None = None) -> DataFram
         F.lit(REJECTION_REASON).alias("reason"),
     )
     approval = payload.with_fields("msg_value", PAYLOAD, filter_passed_at=stamp, filter_status=F.lit(APPROVED))
-
-    def by_outcome(malformed: Column, rejected: Column, approved: Column) -> Column:
-        return F.when(~F.col("readable"), malformed).when(F.col("banned"), rejected).otherwise(approved)
-
-    return screen.flag(decode.products(log, keep_malformed=True)).select(
+    readable, banned = F.col("readable"), F.col("banned")
+    # Stamping comes first, so that a salted join need not carry the parsed payload beside its text.
+    stamped = decode.products(log, keep_malformed=True).withColumns(
+        {
+            "msg_key": F.when(readable, non_empty("msg_key")).otherwise(F.col("msg_key")),
+            "msg_value": F.when(readable, approval).otherwise(F.col("msg_value")),
+        }
+    )
+    return screen.flag(stamped).select(
         *RECORD_ORDER,
-        by_outcome(F.lit(MALFORMED), F.lit(REJECTED), F.lit(APPROVED)).alias("outcome"),
-        by_outcome(F.col("msg_key"), product_id, non_empty("msg_key")).alias("msg_key"),
-        by_outcome(F.col("msg_value"), rejection, approval).alias("msg_value"),
+        F.when(banned, REJECTED).when(readable, APPROVED).otherwise(MALFORMED).alias("outcome"),
+        F.when(banned, product_id).otherwise(F.col("msg_key")).alias("msg_key"),
+        F.when(banned, rejection).otherwise(F.col("msg_value")).alias("msg_value"),
     )
 
 

@@ -66,13 +66,12 @@ class Sliced:
     def with_preceding(self, **totals: Total) -> "Sliced":
         """Add each total, taken over the earlier rows of the same key."""
         earlier = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self.rows.withColumns(
-            {name: total.aggregate(total.value).over(earlier) for name, total in totals.items()}
-        )
-        if self.count <= 1:
-            return replace(self, rows=rows.withColumns({n: t.merge(n, F.lit(None)) for n, t in totals.items()}))
-        rows = join_on(rows, F.broadcast(self._carried(totals)), [SLICE, *self.keys], "left")
-        merged = {name: total.merge(name, f"_carried.{name}") for name, total in totals.items()}
+        own = {name: total.aggregate(total.value).over(earlier) for name, total in totals.items()}
+        rows, carried = self.rows.withColumns(own), dict.fromkeys(totals, F.lit(None))
+        if self.count > 1:
+            rows = join_on(rows, F.broadcast(self._carried(totals)), [SLICE, *self.keys], "left")
+            carried = {name: F.col("_carried")[name] for name in totals}
+        merged = {name: total.merge(name, carried[name]) for name, total in totals.items()}
         return replace(self, rows=rows.withColumns(merged).drop("_carried"))
 
     def result(self) -> DataFrame:
@@ -80,7 +79,13 @@ class Sliced:
 
     def _carried(self, totals: dict[str, Total]) -> DataFrame:
         """What each slice takes over. Only its first key can have begun earlier, so this is one row per slice."""
-        own = self.rows.groupBy(SLICE, *self.keys).agg(*(t.aggregate(t.value).alias(n) for n, t in totals.items()))
+        rows = self.rows
+        if self.keys:
+            first_keys = rows.groupBy(SLICE).agg(F.min(F.struct(*self.keys)).alias("key")).select("key.*")
+            rows = join_on(rows, F.broadcast(first_keys), self.keys, "left_semi")
+        own = rows.groupBy(SLICE, *self.keys).agg(
+            *(total.aggregate(total.value).alias(name) for name, total in totals.items())
+        )
         slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(total.aggregate(name).over(earlier).alias(name) for name, total in totals.items()))

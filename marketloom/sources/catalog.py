@@ -13,12 +13,13 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     location = Folder(spark, path)
     if not location.exists() or not location.size():
         raise FileNotFoundError(f"There is no catalog at {path}")
-    return _as_table(json_arrays.read_elements(spark, path, schemas.PRODUCT, "ordinal"))
+    reader = spark.read.option("recursiveFileLookup", True)
+    return _as_table(json_arrays.read_elements(reader, path, schemas.PRODUCT, "ordinal"))
 
 
 def stream_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """The catalog files that arrive below ``path`` as a stream, one row for each; see :func:`products_in`."""
-    return json_arrays.arrays(spark.readStream, path, schemas.PRODUCT)
+    return json_arrays.arrays(spark.readStream.option("recursiveFileLookup", True), path, schemas.PRODUCT)
 
 
 def products_in(files: DataFrame) -> DataFrame:

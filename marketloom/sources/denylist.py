@@ -24,4 +24,4 @@ def load_denylist(spark: SparkSession, location: str, version: int | None = None
         return table.read(version)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.DENYLIST).parquet(location)
-    return json_arrays.read_elements(spark, location, schemas.DENYLIST_ENTRY, "entry_seq")
+    return json_arrays.read_elements(spark.read, location, schemas.DENYLIST_ENTRY, "entry_seq")

@@ -28,6 +28,14 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
+    def create(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
     def size(self) -> int:
         """Bytes in all files at or below the path."""
         system, path = self._resolve()

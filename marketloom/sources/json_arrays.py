@@ -3,7 +3,7 @@
 Such a file cannot be split, so it is read by one task. Large data must come as many files.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
@@ -18,7 +18,7 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def arrays(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
     """One row per ``file`` with its typed ``elements``. Evaluating it fails on a file that holds anything else."""
-    files = reader.format("text").option("wholetext", True).option("recursiveFileLookup", True).load(path)
+    files = reader.format("text").option("wholetext", True).load(path)
     # The parser ignores what follows the first value. Only after a file that ends cleanly does it reach the seal.
     seal = F.xxhash64("value")
     text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
@@ -43,9 +43,9 @@ def elements(files: DataFrame, place: str) -> DataFrame:
     return listed.select((F.col("start") + F.col("pos") + 1).alias(place), "col.*")
 
 
-def read_elements(spark: SparkSession, path: str, schema: StructType, place: str) -> DataFrame:
+def read_elements(reader: DataFrameReader, path: str, schema: StructType, place: str) -> DataFrame:
     """The :func:`elements` of a file or folder. A missing, blank or corrupt file is an error, raised right here."""
-    unread = arrays(spark.read, path, schema)
+    unread = arrays(reader, path, schema)
     files, filled = materialize_counted(unread)
     if filled < len(unread.inputFiles()):
         raise ValueError(f"{path} has an empty file where a JSON array is expected")

@@ -65,4 +65,4 @@ def load_rules(spark: SparkSession, location: str | None) -> DataFrame:
         return standard_rules(spark)
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.ALERT_RULES).parquet(location)
-    return json_arrays.read_elements(spark, location, schemas.ALERT_RULES, "place").drop("place")
+    return json_arrays.read_elements(spark.read, location, schemas.ALERT_RULES, "place").drop("place")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,8 +76,8 @@ class KeyedTable:
     """A table with one current row for each key, kept up to date by one stream.
 
     A micro-batch writes only the rows it changes, to a folder named after the batches it covers, and readers lay
-    those over the older rows. Once ``max_folders`` are in use the next write takes the changes in with it, and the
-    base too if the changes have grown to half its size.
+    those over the older rows. Once ``max_folders`` are in use the next write takes the newest in with it, going
+    back until it meets one that is more than twice as large. So a large base is seldom rewritten.
     """
 
     spark: SparkSession
@@ -134,8 +134,10 @@ class KeyedTable:
     def _due_for_folding(self, chain: list[tuple[int, int]]) -> list[tuple[int, int]]:
         if len(chain) < self.max_folders:
             return []
-        base, *changes = (self._folder(span).size() for span in chain)
-        return chain if 2 * sum(changes) >= base else chain[1:]
+        kept, size = len(chain) - 1, self._folder(chain[-1]).size()
+        while kept and (older := self._folder(chain[kept - 1]).size()) <= 2 * size:
+            kept, size = kept - 1, size + older
+        return chain[kept:]
 
     def _read(self, chain: list[tuple[int, int]]) -> DataFrame:
         schema = f"{self.schema}, _removed boolean, _batch_no long"
@@ -147,7 +149,7 @@ class KeyedTable:
     def _newest(self, changes: DataFrame) -> DataFrame:
         return self._pick(changes, F.col("_batch_no"))
 
-    def _pick(self, rows: DataFrame, preference) -> DataFrame:
+    def _pick(self, rows: DataFrame, preference: Column) -> DataFrame:
         values = [name for name in rows.columns if name not in self.keys]
         chosen = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), preference).alias("_row"))
         return chosen.select(*self.keys, "_row.*")

@@ -47,13 +47,21 @@ def start_moderation(
 ) -> StreamingQuery:
     """Send each record of the product stream to the topic for its outcome: approved, rejected or malformed.
 
-    Each batch is screened against the denylist as it is then. A corrupt list fails before the stream starts.
+    Each batch is screened against the denylist as it is then. A replayed batch gets the version of its first
+    attempt, since some of its outputs may already be written. A corrupt list fails before the stream starts.
     """
-    watched = watch_denylist(log.sparkSession, denylist)
+    spark = log.sparkSession
+    watched = watch_denylist(spark, denylist)
     watched.current()
 
     def screen_batch(records: DataFrame, batch: Batch) -> None:
-        moderate(records, watched.current().screen, outputs, batch.delivery)
+        newest, screen = watched.current()
+        noted = Folder(spark, checkpoint) / "denylist-versions" / str(batch.number)
+        version = int(min(noted.names("*"), default=newest))
+        (noted / str(version)).create()
+        if version != newest:
+            screen = Screen.of(load_denylist(spark, denylist, version))
+        moderate(records, screen, outputs, batch.delivery)
 
     return for_each_batch(log, screen_batch, checkpoint, every)
 

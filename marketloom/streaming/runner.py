@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.session import overriding
+from marketloom.session import is_local, overriding
 from marketloom.workspace import materialize
 
 STREAM_SETTINGS = {
@@ -39,7 +39,11 @@ def start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every: s
     """Start a writer of ``stream``. Settings that the session has made itself are left alone."""
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with overriding(spark, {name: spark.conf.get(name, None) or value for name, value in STREAM_SETTINGS.items()}):
+    settings = dict(STREAM_SETTINGS)
+    if is_local(spark):
+        # Each partition gets a state store, and on one machine 200 of them cost more than the work itself.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with overriding(spark, {name: spark.conf.get(name, None) or value for name, value in settings.items()}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

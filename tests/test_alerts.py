@@ -8,10 +8,11 @@ import pytest
 from marketloom import schemas
 from marketloom.operators import alerts, conditions
 from marketloom.operators.conditions import RuleSet
-from marketloom.plans.monitoring import alert_annotate
+from marketloom.plans.monitoring import alert_annotate, alert_sustained
+from marketloom.plans.monitoring_sql import ALERT_RUNS
 from marketloom.streaming import monitoring
 from tests.awkward import rule
-from tests.support import arrow_table, at, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, frame, rows_of
 
 
 def series(values, metric="m", instance="one"):
@@ -57,6 +58,11 @@ def test_a_series_that_rests_on_its_threshold_is_not_at_risk(spark):
     assert rows_of(forecast, "trend_next_day", "at_risk") == [(0.9, False)]
 
 
+def test_rules_too_many_to_broadcast_give_the_same_runs(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(conditions, "MAX_LISTED_RULES", 2)
+    assert_matches_sql(alert_sustained(spark, awkward_dir), ALERT_RUNS, awkward_dir)
+
+
 def test_a_description_quotes_the_value_and_takes_the_instance_literally(spark, awkward_dir):
     described = alert_annotate(spark, awkward_dir).dropna(subset="description")
     for description, observed, instance in rows_of(described, "description", "observed", "instance"):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from marketloom import schemas
@@ -91,12 +92,12 @@ def test_editing_saves_a_version_and_reports_what_it_did(spark, tmp_path):
     commands = edits(spark, ("unban", "1"), ("ban", "2"), ("ban", "2"), ("ban", "", None), ("block", "3"))
     report = jobs.edit_denylist(location, commands, start_from=str(tmp_path / "start.json"))
     assert report == {"version": 1, "entries": 3, "added": 2, "removed": 1, "refused": 2}
-    assert sorted(
-        rows_of(load_denylist(spark, location), "entry_seq", "product_id", "sku")
-    ) == [(1, None, "B"), (2, "2", None), (3, "2", None)]
-    assert rows_of(
-        VersionedTable(spark, f"{location}/refused").read(), "edit_id", "refusal"
-    ) == [(3, "no_key"), (4, "unknown_command")]
+    saved = sorted(rows_of(load_denylist(spark, location), "entry_seq", "product_id", "sku"))
+    assert saved == [(1, None, "B"), (2, "2", None), (3, "2", None)]
+    refused = VersionedTable(spark, f"{location}/refused").read()
+    assert rows_of(refused, "edit_id", "refusal") == [(3, "no_key"), (4, "unknown_command")]
+    with pytest.raises(ValueError, match="name a folder"):
+        jobs.edit_denylist(str(tmp_path / "start.json"), commands)
 
 
 def test_a_running_stream_picks_up_a_ban_without_revising_verdicts(spark, tmp_path, caplog):
@@ -118,6 +119,23 @@ def test_a_running_stream_picks_up_a_ban_without_revising_verdicts(spark, tmp_pa
     assert "old_keys=0, new_keys=1" in caplog.text
 
 
+def test_a_half_written_batch_is_finished_with_the_denylist_it_began_with(spark, tmp_path):
+    topic, location = partial(FolderTopic, spark, str(tmp_path)), str(tmp_path / "list")
+    topic("products").append(log(spark, {"product_id": "1"}, {"product_id": "2"}), "all")
+    outputs = jobs.outcome_topics(topic)
+
+    def run(destinations):
+        start_moderation(
+            topic("products").stream(), destinations, location, str(tmp_path / "checkpoint")
+        ).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run({"approved": outputs["approved"]})
+    jobs.edit_denylist(location, edits(spark, ("ban", "1")))
+    run(outputs)
+    assert [output.read().count() for output in outputs.values()] == [2, 0, 0]
+
+
 def test_moderation_does_not_start_on_a_corrupt_denylist(spark, tmp_path):
     # Made-up, deliberately cut-off file.
     (tmp_path / "list.json").write_text('[{"product_id": ')
