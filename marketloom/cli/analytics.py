@@ -49,6 +49,12 @@ def query(context, given):
     return QUERIES[given.name](context.spark, given.data)
 
 
+@command()
+def list_queries(context, given):
+    """Say what each ready-made query is for."""
+    return {name: inspect.getdoc(function).partition("\n")[0] for name, function in QUERIES.items()}
+
+
 @command(CATALOG, OUTPUT, CHECKPOINT, option("--drain", "process what is there and stop", action="store_true"))
 def analytics(context, given):
     """Write dashboard figures for approved products and answer recommendation requests, as one service."""

@@ -1,18 +1,19 @@
 """The best items that each of many budgets can afford, without pairing budgets with items.
 
 Items lie on *shelves*. Each has a ``shelf``, an ``amount`` and a rank given by ``(tier, ordinal)``, lowest first.
-``depth`` says how many items are wanted from the shelf. If a shelf's items and the budgets that ask for them are put
-in one order by amount, a single pass that remembers the best ``depth`` items so far answers every budget.
+Its ``depth`` is the most items that any ask wants of the shelf. If a shelf's items and the budgets that ask for
+them are put in one order by amount, a single pass that remembers the best items so far answers every budget.
 """
 
 from bisect import insort
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from marketloom.functions.scalars import INFINITY, finite, folded
 from marketloom.operators.joins import union_all
 from marketloom.operators.ordering import SLICE, Sliced
 from marketloom.schemas import INT, LONG, record
@@ -23,6 +24,12 @@ ORDER = ("amount", "is_ask", "tier", "ordinal")
 BEST = ArrayType(record(tier=INT, ordinal=LONG))
 
 
+def shelf_labels() -> list[Column]:
+    """A catalog row's folded category and brand, and its amount. Only an unlimited budget affords an unpriced one."""
+    amount = F.coalesce(finite("price.amount"), F.lit(INFINITY))
+    return [folded("category").alias("category"), folded("brand").alias("brand"), amount.alias("amount")]
+
+
 def within_scope(rows: DataFrame) -> DataFrame:
     """Keep ``category`` only where ``by_category`` is set and ``brand`` only where ``by_brand`` is.
 
@@ -43,10 +50,9 @@ def contenders(items: DataFrame) -> DataFrame:
 
 
 def best_affordable(items: DataFrame, asks: DataFrame) -> DataFrame:
-    """Add to each ask the array ``best``: the best items of its ``shelf`` that cost at most its ``amount``.
+    """Add to each ask the array ``best``: the ``depth`` best items of its ``shelf`` within its ``amount``.
 
-    Asks carry the ``depth`` of their shelf, as items do. A large shelf is cut into slices by amount, and each slice
-    starts from the best items of those before it.
+    A large shelf is cut into slices by amount, and each slice starts from the best items of those before it.
     """
     line = union_all([items.withColumn("is_ask", F.lit(False)), asks.withColumn("is_ask", F.lit(True))])
     sliced = Sliced.of(line, ["shelf"], [*ORDER, F.xxhash64(*asks.columns)])
@@ -64,12 +70,12 @@ def _inherited(rows: DataFrame) -> DataFrame:
     best_first = Window.partitionBy(SLICE, "shelf").orderBy("tier", "ordinal")
     ranked = rows.where(~F.col("is_ask")).withColumn("place", F.row_number().over(best_first))
     leaders = ranked.where(F.col("place") <= F.col("depth")).select(*ITEM, "is_ask", SLICE)
-    heirs = rows.where("is_ask").select("shelf", "depth", "is_ask", SLICE).distinct()
+    heirs = rows.where("is_ask").groupBy("shelf", "is_ask", SLICE).agg(F.max("depth").alias("depth"))
     line = union_all([leaders, heirs]).withColumn("amount", F.col(SLICE) - F.col("is_ask").cast("double"))
     return _sweep(line.repartition("shelf"), answering=True).select(
         SLICE,
         "shelf",
-        F.lit(float("-inf")).alias("amount"),
+        F.lit(-INFINITY).alias("amount"),
         F.lit(False).alias("is_ask"),
         "depth",
         F.inline("best"),
@@ -97,7 +103,7 @@ def _sweep(line: DataFrame, answering: bool) -> DataFrame:
                     current, best = shelf, []
                 if is_ask:
                     kept.append(row)
-                    answers.append(best.copy())
+                    answers.append(best[:depth])
                 elif len(best) < depth or (tier, ordinal) < best[-1]:
                     insort(best, (tier, ordinal))
                     del best[depth:]

@@ -9,9 +9,9 @@ methods, chosen by the measured size of the phrases:
   those candidates are then checked in full.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 from operator import itemgetter
 
 import ahocorasick
@@ -75,12 +75,13 @@ def _scan_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         finder, phrase_ids, needed = shared.value
         for unsorted in batches:
             batch = unsorted.sort_by("ordinal")
-            found = [
-                {*everywhere, *map(itemgetter(1), finder.iter(text) if len(finder) else ())}
-                for text in batch["text"].to_numpy(zero_copy_only=False)
-            ]
-            rows = np.repeat(np.arange(len(found)), [len(indexes) for indexes in found])
-            indexes = np.fromiter(chain.from_iterable(found), np.int64, len(rows))
+            found, sizes = array("q"), []
+            for text in batch["text"].to_numpy(zero_copy_only=False):
+                distinct = {*everywhere, *map(itemgetter(1), finder.iter(text) if len(finder) else ())}
+                found.extend(distinct)
+                sizes.append(len(distinct))
+            rows, indexes = np.repeat(np.arange(len(batch)), sizes), np.asarray(found)
+            # A phrase's first texts overall are among its first texts in some batch.
             by_phrase = np.argsort(indexes, kind="stable")
             rows, indexes = rows[by_phrase], indexes[by_phrase]
             kept = np.arange(len(indexes)) - np.searchsorted(indexes, indexes) < needed[indexes]

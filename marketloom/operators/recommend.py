@@ -62,13 +62,8 @@ class Recommender:
     @classmethod
     def of(cls, catalog: DataFrame, scoring: Scoring = Scoring()) -> "Recommender":
         """Put each product on four shelves: everything, its category, its brand, and both of these."""
-        items = catalog.select(
-            "ordinal",
-            folded("category").alias("category"),
-            folded("brand").alias("brand"),
-            F.coalesce(finite("price.amount"), F.lit(INFINITY)).alias("amount"),
-            (-scoring.bonus()).alias("tier"),
-        ).select("*", _combinations("by_category", "by_brand"))
+        products = catalog.select("ordinal", *budget.shelf_labels(), (-scoring.bonus()).alias("tier"))
+        items = products.select("*", _combinations("by_category", "by_brand"))
         return cls(catalog, budget.contenders(_shelved(items, scoring)), scoring)
 
     def offers(self, requests: DataFrame) -> DataFrame:

@@ -4,17 +4,19 @@ A product matches a query if the lower-cased, untrimmed query is a literal subst
 The empty query matches everything and a null one nothing. There is no ranking: hits come in catalog order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import INFINITY, finite, folded, or_empty, plain_decimal
 from marketloom.operators import budget
-from marketloom.operators.joins import SALTS, join_on
+from marketloom.operators.joins import join_on, lookup_table
 from marketloom.operators.matching import Phrases
+from marketloom.operators.ordering import numbered
 from marketloom.schemas import POSITION
 from marketloom.workspace import materialize
 
 PAGE_SIZE = 10
+LONGEST_PAGE = 100_000
 
 
 def search_text() -> Column:
@@ -54,34 +56,10 @@ def serve_filtered(calls: DataFrame, catalog: DataFrame) -> DataFrame:
         folded(filters["brand"]).alias("brand"),
         F.coalesce(plain_decimal(filters["max_price"]), F.lit(INFINITY)).alias("amount"),
     )
-    labels = ["phrase", "category", "brand"]
-    shelves = materialize(
-        asked.groupBy(*labels)
-        .agg(F.max("hit_limit").alias("depth"), F.min("amount").alias("tightest"))
-        .withColumn("shelf", F.monotonically_increasing_id())
-    )
-    scope = F.struct(F.col("category").isNotNull().alias("by_category"), F.col("brand").isNotNull().alias("by_brand"))
-    unfiltered = F.bool_and(F.coalesce("category", "brand").isNull() & (F.col("tightest") == INFINITY))
-    phrases = Phrases.of(
-        shelves.groupBy("phrase").agg(
-            F.collect_set(scope).alias("scopes"), F.when(unfiltered, F.max("depth")).alias("needed")
-        )
-    )
-
-    texts = _texts(
-        catalog,
-        folded("category").alias("category"),
-        folded("brand").alias("brand"),
-        F.coalesce(finite("price.amount"), F.lit(INFINITY)).alias("amount"),
-    )
-    matches = phrases.attach(phrases.occurrences(texts, F.col("needed")), "phrase", "scopes")
-    scoped = budget.within_scope(matches.select("*", F.inline("scopes")))
-    items = budget.contenders(join_on(scoped, shelves, labels).withColumn("tier", F.lit(0)))
-
-    shelved = join_on(asked, shelves, labels)
-    answers = budget.best_affordable(items, shelved.select("shelf", "amount", "depth").distinct())
-    listed = answers.select("shelf", "amount", F.posexplode("best.ordinal").alias("place", "ordinal"))
-    return _hand_out(shelved, listed.withColumn("hit_no", F.col("place") + 1), ["shelf", "amount"])
+    is_export = F.col("hit_limit") > LONGEST_PAGE
+    hits = _pages(*_shelve(asked.where(~is_export), catalog))
+    exports = asked.where(is_export)
+    return hits if exports.isEmpty() else hits.unionByName(_exports(*_shelve(exports, catalog)))
 
 
 def with_listing(hits: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -141,7 +119,7 @@ def _texts(catalog: DataFrame, *carried: Column) -> DataFrame:
     return catalog.select("ordinal", search_text().alias("text"), *carried)
 
 
-def _by_phrase(searches: DataFrame):
+def _by_phrase(searches: DataFrame) -> GroupedData:
     return searches.where(F.col("query_text").isNotNull()).groupBy(F.lower("query_text").alias("phrase"))
 
 
@@ -154,12 +132,45 @@ def _asked(calls: DataFrame) -> DataFrame:
 
 
 def _first_hits(catalog: DataFrame, phrases: Phrases, depth: Column) -> DataFrame:
-    """The first ``depth`` matches of each phrase. A common phrase is cut down in salted parts before they meet."""
-    hits = phrases.attach(phrases.occurrences(_texts(catalog), needed=depth), depth.alias("depth"))
-    for part in (["phrase_id", F.pmod(F.xxhash64("ordinal"), F.lit(SALTS**2))], ["phrase_id"]):
-        hit_no = F.row_number().over(Window.partitionBy(*part).orderBy("ordinal"))
-        hits = hits.withColumn("hit_no", hit_no).where(F.col("hit_no") <= F.col("depth"))
-    return hits.drop("depth")
+    """The first ``depth`` matches of each phrase, numbered by ``hit_no``."""
+    found = materialize(phrases.occurrences(_texts(catalog), needed=depth))
+    hits = phrases.attach(numbered(found, ["ordinal"], "hit_no", keys=["phrase_id"]), depth.alias("depth"))
+    return hits.where(F.col("hit_no") <= F.col("depth")).drop("depth")
+
+
+def _shelve(asked: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls with their ``shelf``, and the products on each shelf."""
+    labels = ["phrase", "category", "brand"]
+    shelves = lookup_table(
+        asked.groupBy(*labels)
+        .agg(F.max("hit_limit").alias("depth"), F.min("amount").alias("tightest"))
+        .withColumn("shelf", F.monotonically_increasing_id())
+    )
+    scope = F.struct(F.col("category").isNotNull().alias("by_category"), F.col("brand").isNotNull().alias("by_brand"))
+    # Of a phrase that nobody filters, only the first matches are needed.
+    unfiltered = F.bool_and(F.coalesce("category", "brand").isNull() & (F.col("tightest") == INFINITY))
+    needs = F.collect_set(scope).alias("scopes"), F.when(unfiltered, F.max("depth")).alias("needed")
+    phrases = Phrases.of(shelves.groupBy("phrase").agg(*needs))
+
+    matches = phrases.occurrences(_texts(catalog, *budget.shelf_labels()), F.col("needed"))
+    scoped = budget.within_scope(phrases.attach(matches, "phrase", "scopes").select("*", F.inline("scopes")))
+    return join_on(asked, shelves, labels), join_on(scoped, shelves, labels)
+
+
+def _pages(calls: DataFrame, products: DataFrame) -> DataFrame:
+    """The hits of shelved calls, from one sweep that keeps a page of them in memory."""
+    asks = calls.groupBy("shelf", "amount").agg(F.max("hit_limit").alias("depth"))
+    answers = budget.best_affordable(budget.contenders(products.withColumn("tier", F.lit(0))), asks)
+    listed = answers.select("shelf", "amount", F.posexplode("best.ordinal").alias("place", "ordinal"))
+    return _hand_out(calls, listed.withColumn("hit_no", F.col("place") + 1), ["shelf", "amount"])
+
+
+def _exports(calls: DataFrame, products: DataFrame) -> DataFrame:
+    """The hits of shelved calls that want more than fits in memory, from sorting all that they can afford."""
+    search = ["shelf", "amount"]
+    priced = products.select("shelf", "ordinal", F.col("amount").alias("price"))
+    affordable = join_on(priced, calls.select(*search).distinct(), ["shelf"], where=F.col("price") <= F.col("amount"))
+    return _hand_out(calls, numbered(materialize(affordable), ["ordinal"], "hit_no", keys=search), search)
 
 
 def _hand_out(calls: DataFrame, hits: DataFrame, keys: list[str]) -> DataFrame:
@@ -177,4 +188,4 @@ def _hand_out(calls: DataFrame, hits: DataFrame, keys: list[str]) -> DataFrame:
     )
     within_limit = F.col("hit_no") <= F.col("hit_limit")
     given = join_on(wanted, hits.withColumn("digits", digits("hit_no")), [*keys, "digits"], where=within_limit)
-    return given.select("call_id", "hit_no", "ordinal")
+    return given.select("call_id", F.col("hit_no").cast("int"), "ordinal")

@@ -3,6 +3,8 @@
 Sessions, alert runs and reply lookups depend on the order of events. A watermark would settle them by dropping
 whatever comes too late. These jobs instead keep their condensed input in a table split by day and work out again
 only the keys and times that a batch touches, so every record counts and no state builds up in memory.
+
+The first batch, which holds the whole backlog, has nothing to revise and goes straight to the batch operator.
 """
 
 from collections.abc import Sequence

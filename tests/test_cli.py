@@ -104,6 +104,11 @@ def test_a_query_is_printed_or_saved(run, tmp_path, awkward_dir):
     assert list(tmp_path.glob("saved/version-*/part-*"))
 
 
+def test_every_query_says_what_it_is_for(run):
+    (purposes,) = run("list-queries")
+    assert "category_stats" in purposes and all(purpose.endswith(".") for purpose in purposes.values())
+
+
 def test_a_ban_needs_a_key(run):
     with pytest.raises(SystemExit, match="--product-id"):
         run("ban --denylist @list --reason none")

@@ -84,7 +84,7 @@ def test_each_budget_gets_the_best_items_it_affords(spark, either_size, dearer_i
         for ordinal, shelf in enumerate(draw.choices(["big", "small"], [10, 1], k=300))
     ]
     asks = [
-        (number, shelf, float(draw.randrange(-9, 310)), depths[shelf])
+        (number, shelf, float(draw.randrange(-9, 310)), draw.randint(1, depths[shelf]))
         for number, shelf in enumerate(draw.choices(list(depths), k=90))
     ]
     answers = budget.best_affordable(
