@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import clock
 from marketloom.functions.scalars import ColumnOrName, column
 from marketloom.operators.conditions import ALERT, RuleSet
-from marketloom.operators.joins import join_on
+from marketloom.operators.joins import join_on, lookup_table
 from marketloom.operators.metrics import TICK_SECONDS, with_stretch
 
 # A notice goes out 10 seconds after the tick that causes it, and again after each unchanged hour.
@@ -139,7 +139,7 @@ def notifications(firing: DataFrame, rules: RuleSet, sent: DataFrame | None = No
     cause = F.coalesce("change", F.when(is_open & (unchanged_for % REMINDER_SECONDS == 0), "repeat"))
     due = groups.withColumn("change", change).select("rule_name", "tick", cause.alias("cause")).dropna()
 
-    listed = join_on(firing, due, ["rule_name", "tick"]).groupBy("rule_name", "tick", "cause").agg(
+    listed = join_on(firing, lookup_table(due), ["rule_name", "tick"]).groupBy("rule_name", "tick", "cause").agg(
         F.sort_array(F.collect_list("instance")).alias("names")
     )
     return rules.attach(listed, "severity").select(

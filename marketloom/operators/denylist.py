@@ -1,4 +1,4 @@
-"""Editing and analysing the denylist.
+"""Editing the denylist, and what edits do to verdicts.
 
 Edits apply in ``(edited_at, edit_id)`` order, after all stored entries. A ban appends an entry. An unban deletes
 every entry then present that shares its id or its SKU, together with that entry's other key. So an entry lives
@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock
-from marketloom.functions.scalars import finite, non_empty, or_zero
-from marketloom.operators.joins import join_on, union_all
+from marketloom.functions.scalars import finite, non_empty
+from marketloom.operators.joins import join_on
 from marketloom.operators.moderation import Screen
 from marketloom.operators.ordering import as_of, numbered
 from marketloom.schemas import POSITION, PRODUCT_KEYS
@@ -96,66 +96,6 @@ def verdicts_as_of(products: DataFrame, denylist: DataFrame, edits: DataFrame) -
     return records.select(*POSITION, "product_id").join(verdicts, list(POSITION), "left").fillna(False)
 
 
-def entry_hits(denylist: DataFrame, products: DataFrame) -> DataFrame:
-    """For each entry, the records and stores it blocks, and whether earlier entries make it ``redundant``.
-
-    Records are counted per key and combined as *by id + by SKU - by both*, so entries that share a popular key are
-    never paired with its records.
-    """
-    entries = denylist.select("entry_seq", *(non_empty(key).alias(key) for key in PRODUCT_KEYS))
-    blocked = materialize(
-        Screen.of(denylist)
-        .banned(products)
-        .groupBy(*PRODUCT_KEYS, "store_id")
-        .agg(F.count("*").alias("hits"), F.max("msg_ts").alias("last_hit"))
-    )
-    pairs = entries.select(*PRODUCT_KEYS).distinct()
-    for key in PRODUCT_KEYS:
-        totals = F.struct(
-            or_zero(F.sum("hits")).alias("hits"),
-            F.count_distinct("store_id").alias("stores"),
-            F.max("last_hit").alias("last_hit"),
-            F.min("entry_seq").alias("first_entry"),
-        )
-        per_key = union_all([blocked, entries]).where(F.col(key) != "").groupBy(key).agg(totals.alias(f"by_{key}"))
-        pairs = join_on(pairs, per_key, [key], "left")
-    pairs = materialize(pairs)
-    shared_hits = blocked.groupBy(*PRODUCT_KEYS).agg(F.sum("hits").alias("shared_hits"))
-    overlaps = pairs.join(shared_hits, list(PRODUCT_KEYS), "left").join(
-        _shared_stores(pairs, blocked), list(PRODUCT_KEYS), "left"
-    )
-
-    def either(measure: str) -> Column:
-        return or_zero(f"by_product_id.{measure}") + or_zero(f"by_sku.{measure}") - or_zero(f"shared_{measure}")
-
-    newest_key_since = F.greatest("by_product_id.first_entry", "by_sku.first_entry")
-    return join_on(entries, overlaps, PRODUCT_KEYS).select(
-        "entry_seq",
-        either("hits").alias("hits"),
-        either("stores").alias("stores"),
-        F.greatest("by_product_id.last_hit", "by_sku.last_hit").alias("last_hit"),
-        (~newest_key_since.eqNullSafe(F.col("entry_seq"))).alias("redundant"),
-    )
-
-
-def _shared_stores(pairs: DataFrame, blocked: DataFrame) -> DataFrame:
-    """How many stores both keys of a pair block. The key with fewer stores is expanded and the other is probed."""
-    stores = by_key(blocked.where(F.col("store_id").isNotNull()), "store_id").distinct()
-    sides = F.array_sort(
-        F.array(
-            *(F.struct(f"by_{key}.stores", F.lit(key).alias("kind"), F.col(key).alias("key")) for key in PRODUCT_KEYS)
-        )
-    )
-    both = pairs.where((F.col("by_product_id.stores") > 0) & (F.col("by_sku.stores") > 0)).withColumn("sides", sides)
-
-    def side(index: int) -> dict[str, Column]:
-        return {name: F.col("sides")[index][name] for name in ("kind", "key")}
-
-    expanded = join_on(both.withColumns(side(0)), stores, ["kind", "key"])
-    shared = join_on(expanded.withColumns(side(1)), stores, ["kind", "key", "store_id"], "left_semi")
-    return shared.groupBy(*PRODUCT_KEYS).agg(F.count("*").alias("shared_stores"))
-
-
 def _step(at: Column, number: str) -> Column:
     return F.struct(at.alias("at"), F.col(number).alias("number")).alias("step")
 

@@ -1,19 +1,19 @@
 """Connected components and shortest distances over undirected edges ``(a, b)`` between string nodes.
 
-Every pass ends in a reliable checkpoint, so plans stay short and a lost executor repeats at most one pass.
+Every pass ends in a written table, so plans stay short and a lost executor repeats at most one pass.
 """
 
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.functions.scalars import INFINITY
 from marketloom.operators.joins import join_on, union_all
-from marketloom.workspace import materialize, materialize_counted
+from marketloom.workspace import as_table
 
 LARGEST_LOCAL_COMPONENT = 100_000
 WORTHWHILE_SHRINKAGE = 0.95
@@ -26,23 +26,15 @@ def components(edges: DataFrame) -> DataFrame:
     to. That removes a constant share of the nodes, so a chain of any length takes a logarithmic number of passes,
     and a node with very many edges is handled by many tasks.
     """
-    passes = []
-    edges, remaining = materialize_counted(edges.select("a", "b"))
-    while remaining or not passes:
-        merges = materialize(_merge_targets(edges, seed=len(passes)))
-        passes.append(merges)
-        for end in ("a", "b"):
-            edges = join_on(edges, merges.withColumnRenamed("node", end), [end])
-            edges = edges.withColumn(end, F.col("component")).drop("component")
-        between = edges.where(F.col("a") != F.col("b"))
-        edges, remaining = materialize_counted(
-            between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
+    passes, edges = [], as_table(edges.select("a", "b"))
+    while not passes or not edges.isEmpty():
+        passes.append(as_table(_merge_targets(edges, seed=len(passes))))
+        edges = as_table(_contracted(edges, passes[-1]))
     labels = passes.pop()
     for merges in reversed(passes):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         followed = join_on(merges, later, ["component"], "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
+        labels = as_table(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
@@ -54,9 +46,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, local_limit: int = LAR
     """
     for end in ("a", "b"):
         edges = join_on(edges, sources.toDF(end, f"{end}_source"), [end], "left")
-    edges = materialize(edges)
+    edges = as_table(edges)
     sourced = F.bool_or(F.coalesce("a_source", "b_source").isNotNull())
-    sizes = materialize(
+    sizes = as_table(
         edges.groupBy("component").agg(F.count("*").alias("size"), sourced.alias("sourced")).where("sourced")
     )
     small, large = sizes.where(F.col("size") <= local_limit), sizes.where(F.col("size") > local_limit)
@@ -67,10 +59,13 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, local_limit: int = LAR
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` that each node merges into, from a union-find over each batch of edges."""
+
     def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def root(node):
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = node = parent[above]
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
             return node
 
         for batch in batches:
@@ -88,7 +83,18 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return united.groupBy("node").agg(F.min(F.struct(rank("root"), "root"))["root"].alias("component"))
 
 
+def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct edges that are left between merged nodes."""
+    for end in ("a", "b"):
+        merged = join_on(edges, merges.withColumnRenamed("node", end), [end])
+        edges = merged.withColumn(end, F.col("component")).drop("component")
+    between = edges.where(F.col("a") != F.col("b"))
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _search_in_tasks(edges: DataFrame) -> DataFrame:
+    """Gather the edges of each component, which must be small, and search outwards from all its sources at once."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("node", pa.string()), ("hops", pa.int32()), ("source", pa.int64())])
         for batch in batches:
@@ -123,25 +129,21 @@ def _search_with_joins(edges: DataFrame) -> DataFrame:
     )
     at_source = F.struct(F.lit(0).alias("hops"), "source").alias("label")
     labels = _best_labels(both_ways.where(F.col("source").isNotNull()).select("node", at_source))
-    arcs, size = materialize_counted(both_ways.select("node", "to", F.lit(1).alias("length")).distinct())
+    arcs = as_table(both_ways.select("node", "to", F.lit(1).alias("length")).distinct())
 
-    bypassed = []
-    for seed in count():
-        leaving = materialize(join_on(arcs, _bypassable(arcs, seed), ["node"], "left_semi"))
+    bypassed, sizes = [], [INFINITY, arcs.count()]
+    while 0 < sizes[-1] <= WORTHWHILE_SHRINKAGE * sizes[-2]:
+        leaving = as_table(join_on(arcs, _bypassable(arcs, seed=len(bypassed)), ["node"], "left_semi"))
         labels = _best_labels(labels, _passed_on(labels, leaving))
         bypassed.append(leaving.select(F.col("to").alias("node"), F.col("node").alias("to"), "length"))
-        before = size
-        arcs, size = materialize_counted(_bypassing(arcs, leaving))
-        if not size or size > WORTHWHILE_SHRINKAGE * before:
-            break
+        arcs = as_table(_bypassing(arcs, leaving))
+        sizes.append(arcs.count())
 
-    frontier, improved = labels, size
-    while improved:
+    frontier = labels
+    while not frontier.isEmpty():
         offered = _passed_on(frontier, arcs).groupBy("node").agg(F.min("label").alias("label"))
-        known = labels.withColumnRenamed("label", "known")
-        frontier, improved = materialize_counted(
-            join_on(offered, known, ["node"], "left_anti", where=F.col("known") <= F.col("label"))
-        )
+        known, no_better = labels.withColumnRenamed("label", "known"), F.col("known") <= F.col("label")
+        frontier = as_table(join_on(offered, known, ["node"], "left_anti", where=no_better))
         labels = _best_labels(labels, frontier)
     for entering in reversed(bypassed):
         labels = _best_labels(labels, _passed_on(labels, entering))
@@ -178,4 +180,4 @@ def _passed_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def _best_labels(*offers: DataFrame) -> DataFrame:
-    return materialize(union_all(offers).groupBy("node").agg(F.min("label").alias("label")))
+    return as_table(union_all(offers).groupBy("node").agg(F.min("label").alias("label")))

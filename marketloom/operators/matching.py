@@ -98,19 +98,20 @@ def _fragments(text: str, width: Column) -> Column:
 
 
 def _join_on_fragments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """The joins are hinted because size estimates ignore ``explode`` and could have the fragments broadcast."""
     texts = materialize(texts)
     every_width = F.concat(F.array(F.lit("")), *(_fragments("text", F.lit(width)) for width in FRAGMENT_WIDTHS))
     postings = texts.select("ordinal", F.explode(every_width).alias("fragment"))
 
     widest = F.array_max(F.filter(F.lit(list(FRAGMENT_WIDTHS)), lambda width: width <= F.length("phrase")))
     choices = phrases.withColumn("fragment", F.explode(F.coalesce(_fragments("phrase", widest), F.array(F.lit("")))))
-    frequencies = postings.groupBy("fragment").count()
+    frequencies = postings.groupBy("fragment").count().hint("merge")
     # A fragment that no text has counts as null, which sorts first, so its phrase gets no candidates.
     anchors = (
         join_on(choices, frequencies, ["fragment"], "left")
         .groupBy("phrase_id", "phrase")
         .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
     )
-    candidates = join_on(postings, anchors, ["fragment"]).drop("fragment")
-    checked = candidates.join(texts, "ordinal").where(F.contains("text", "phrase"))
+    candidates = join_on(postings, anchors.hint("merge"), ["fragment"]).drop("fragment")
+    checked = candidates.join(texts.hint("merge"), "ordinal").where(F.contains("text", "phrase"))
     return checked.select(*texts.drop("text").columns, "phrase_id")

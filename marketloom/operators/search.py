@@ -187,5 +187,6 @@ def _hand_out(calls: DataFrame, hits: DataFrame, keys: list[str]) -> DataFrame:
         "call_id", "hit_limit", *keys, F.explode(F.sequence(F.lit(1), digits("hit_limit"))).alias("digits")
     )
     within_limit = F.col("hit_no") <= F.col("hit_limit")
-    given = join_on(wanted, hits.withColumn("digits", digits("hit_no")), [*keys, "digits"], where=within_limit)
+    pages = lookup_table(hits.select(*keys, "hit_no", "ordinal", digits("hit_no").alias("digits")))
+    given = join_on(wanted, pages, [*keys, "digits"], where=within_limit)
     return given.select("call_id", F.col("hit_no").cast("int"), "ordinal")

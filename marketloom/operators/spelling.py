@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketloom.operators.joins import lookup_table
+
 
 def corrections(queries: DataFrame) -> DataFrame:
     """For each query that is not ``answered``, the most-searched answered one that is a single slip away.
@@ -17,7 +19,7 @@ def corrections(queries: DataFrame) -> DataFrame:
     return (
         _cuts(unanswered)
         .unionByName(_swaps(unanswered))
-        .join(best, "cut")
+        .join(lookup_table(best), "cut")
         .groupBy("query_text", "search_count")
         .agg(F.min("best")["text"].alias("correction"), (-F.min("best.rarity")).alias("correction_searches"))
     )

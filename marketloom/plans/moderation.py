@@ -9,7 +9,7 @@ from marketloom import schemas
 from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import or_zero
 from marketloom.jobs import moderation as jobs
-from marketloom.operators import decode, denylist, moderation, relisting
+from marketloom.operators import decode, denylist, entry_usage, moderation, relisting
 from marketloom.operators.joins import union_all
 from marketloom.operators.moderation import APPROVED, MALFORMED, REJECTED, Screen
 from marketloom.schemas import POSITION
@@ -110,7 +110,7 @@ def denylist_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def denylist_entry_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each entry blocks something, to find dead and redundant ones."""
     tables = Tables(spark, data_dir)
-    return denylist.entry_hits(tables.read("denylist"), decode.products(tables.read("product_log")))
+    return entry_usage.entry_hits(tables.read("denylist"), decode.products(tables.read("product_log")))
 
 
 def denylist_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:

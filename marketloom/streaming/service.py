@@ -31,15 +31,16 @@ class Service:
         A batch that a stop interrupts has published nothing or all of its output, and the next start replays it.
         """
         try:
-            while not self._stop_requested.wait(POLL_SECONDS):
-                running = any(query.isActive for query in self.queries.values())
+            while not self._stop_requested.wait(POLL_SECONDS) and self._is_running():
                 self._raise_failure()
-                if not running:
-                    return
+            self._raise_failure()
         finally:
             for query in self.queries.values():
                 query.stop()
 
+    def _is_running(self) -> bool:
+        return any(query.isActive for query in self.queries.values())
+
     def _raise_failure(self) -> None:
         for name, query in self.queries.items():
             if (error := query.exception()) is not None:

@@ -50,3 +50,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows in the same pass."""
     stored, measured = materialize_measured(rows, rows_seen=F.count("*"))
     return stored, measured["rows_seen"]
+
+
+def as_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a new table in the shared folder and read that back.
+
+    Loops need this rather than :func:`materialize`. A checkpoint keeps the size estimate of the plan it came from,
+    joins multiply those estimates, and after a dozen passes planning alone takes minutes. A table has its true size.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "pass")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

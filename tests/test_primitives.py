@@ -5,9 +5,11 @@ from itertools import accumulate
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom.operators import budget, graph, matching
 from marketloom.operators.ordering import SLICE, Sliced, as_of, max_of, numbered, sum_of
+from marketloom.session import overriding
 from tests.support import frame, rows_of
 
 
@@ -137,6 +139,21 @@ def test_components_of_edges_spread_over_many_tasks(spark, as_if_large):
     assert all(nodes == distances(edges, component).keys() for component, nodes in members.items())
 
 
+def test_a_long_chain_takes_few_passes_whose_plans_stay_small(spark, monkeypatch):
+    estimates, as_table = [], graph.as_table
+
+    def recording(rows):
+        stored = as_table(rows)
+        estimates.append(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return stored
+
+    monkeypatch.setattr(graph, "as_table", recording)
+    chain = spark.range(5000).selectExpr("string(id) AS a", "string(id + 1) AS b").orderBy(F.hash("a"))
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
+        assert graph.components(chain).select("component").distinct().count() == 1
+    assert len(estimates) < 30 and max(estimates) < 1_000_000
+
+
 @pytest.mark.parametrize("local_limit", [1, 1000], ids=["with_joins", "in_tasks"])
 def test_nearest_sources(spark, local_limit):
     edges, sources = tangled_edges()
