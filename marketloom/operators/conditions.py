@@ -117,24 +117,26 @@ def readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
 
 def capacity_forecast(ticks: DataFrame, rules: RuleSet) -> DataFrame:
     """Fit a least-squares line to what each ``ratio`` rule observes, and flag targets over the limit in a day."""
-    time = F.unix_seconds("tick")
+    # Time counts from the last tick, as a fit against epoch seconds would lose half of its digits.
+    time = clock.seconds_between(F.max("tick").over(Window.partitionBy(*ALERT)), "tick")
     # Without the bound, adding up floats could lift a series that rests on its threshold just above it.
     mean = F.least(F.avg("observed"), F.max("observed"))
     fits = (
         readings(ticks, rules)
         .where(_is(RATIO) & F.col("observed").isNotNull())
+        .withColumn("time", time)
         .groupBy(*ALERT, "threshold")
         .agg(
             F.count("*").alias("ticks"),
             F.max("tick").alias("last_tick"),
             mean.alias("mean"),
-            F.regr_slope("observed", time).alias("slope"),
-            (F.max(time) - F.avg(time)).alias("ahead"),
+            F.regr_slope("observed", "time").alias("slope"),
+            F.avg("time").alias("mean_time"),
         )
     )
 
     def trend(seconds_later: int) -> Column:
-        return F.col("mean") + F.col("slope") * (F.col("ahead") + seconds_later)
+        return F.col("mean") + F.col("slope") * (seconds_later - F.col("mean_time"))
 
     return fits.where(F.col("ticks") >= 2).select(
         *ALERT,

@@ -12,6 +12,7 @@ from marketloom.workspace import materialize_measured
 BROADCAST_LIMIT_SETTING = "spark.marketloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 128 << 20
 FIELD_OVERHEAD_BYTES = 16
+VARIABLE_WIDTH = ("string", "binary", "array", "map", "struct")
 SALTS = 32
 
 
@@ -26,12 +27,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def total_bytes(table: DataFrame) -> Column:
-    """The aggregate that measures the uncompressed size of a table of plain columns and arrays of text."""
-    texts = [
-        F.array_join(name, " " * FIELD_OVERHEAD_BYTES) if kind == "array<string>" else F.col(name)
-        for name, kind in table.dtypes
-        if "string" in kind
-    ]
+    """The aggregate that measures the uncompressed size of a table. Nested values count as their text."""
+    texts = [F.col(name).cast("string") for name, kind in table.dtypes if kind.startswith(VARIABLE_WIDTH)]
     fixed = F.lit(FIELD_OVERHEAD_BYTES * len(table.columns)).cast("long")
     return or_zero(F.sum(sum((or_zero(F.octet_length(text)) for text in texts), fixed)))
 
