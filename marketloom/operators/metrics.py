@@ -75,15 +75,11 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 
 def rollup(samples: DataFrame, window_seconds: int = ROLLUP_SECONDS) -> DataFrame:
-    """Count, range, mean and latest value of each series in each window. Repeated samples count once."""
-    return (
-        distinct_samples(samples)
-        .groupBy(*SERIES, clock.floor_to("ts", window_seconds).alias("window_start"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.min("sample_value").alias("min_value"),
-            F.max("sample_value").alias("max_value"),
-            F.avg("sample_value").alias("avg_value"),
-            F.max_by("sample_value", "ts").alias("latest_value"),
-        )
+    """Count, range, mean and latest value of each series in each window, from its :func:`distinct_samples`."""
+    return samples.groupBy(*SERIES, clock.floor_to("ts", window_seconds).alias("window_start")).agg(
+        F.count("*").alias("samples"),
+        F.min("sample_value").alias("min_value"),
+        F.max("sample_value").alias("max_value"),
+        F.avg("sample_value").alias("avg_value"),
+        F.max_by("sample_value", "ts").alias("latest_value"),
     )

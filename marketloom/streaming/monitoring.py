@@ -33,17 +33,17 @@ def rollup_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_rollup(samples: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep a five-minute summary of each series."""
     table = rollup_table(samples.sparkSession, path)
+    window_start = clock.floor_to("ts", metrics.ROLLUP_SECONDS)
 
     def summarize(rows: DataFrame, batch: Batch) -> None:
-        windowed = (
-            metrics.distinct_samples(rows).withColumn("window_start", clock.floor_to("ts", metrics.ROLLUP_SECONDS))
-        )
+        windowed = metrics.distinct_samples(rows).withColumn("window_start", window_start)
         history = History.extended(f"{checkpoint}/history", windowed, "window_start")
-        if history is not None:
-            known = (
-                history.within(Spans.of(history.touched(*table.keys), table.keys)) if batch.number else history.fresh
-            )
-            table.upsert(metrics.rollup(known), batch.number)
+        if history is None:
+            return
+        known = history.fresh
+        if batch.number:
+            known = metrics.distinct_samples(history.within(Spans.of(history.touched(*table.keys), table.keys)))
+        table.upsert(metrics.rollup(known), batch.number)
 
     return for_each_batch(samples, summarize, checkpoint, every)
 
