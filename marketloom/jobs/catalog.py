@@ -46,7 +46,6 @@ def upsert_catalog(catalog: DataFrame, log: DataFrame, denylist: DataFrame, tabl
         refused=F.count_if(banned & (outcome == catalogs.INSERTED)),
         last_ordinal=or_zero(F.max("ordinal")),
     )
-    rows = catalogs.place_inserted(
-        merged.where(~banned).select(*schemas.CATALOG.names, outcome), figures.pop("last_ordinal")
-    )
+    allowed = merged.where(~banned).select(*schemas.CATALOG.names, outcome)
+    rows = catalogs.place_inserted(allowed, after=figures.pop("last_ordinal"))
     return report("upsert catalog", version=VersionedTable(log.sparkSession, table).publish(rows), **figures)

@@ -1,4 +1,4 @@
-"""From the ticks at which rules hold to alerts and notifications.
+"""From the ticks at which rules hold to alerts and incidents.
 
 A *run* is a longest stretch of consecutive ticks at which one rule holds for one target. It is pending at first and
 *fires* once it has lasted the rule's ``hold_seconds``.
@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 from marketloom.functions import clock
 from marketloom.functions.scalars import ColumnOrName, column
 from marketloom.operators.conditions import ALERT, RuleSet
-from marketloom.operators.joins import join_on, lookup_table
-from marketloom.operators.metrics import TICK_SECONDS, with_stretch
-
-# A notice goes out 10 seconds after the tick that causes it, and again after each unchanged hour.
-NOTICE_DELAY_SECONDS = 10
-REMINDER_SECONDS = clock.HOUR
+from marketloom.operators.metrics import TICK_SECONDS, follows_previous_tick, with_stretch
 
 
 def runs(held: DataFrame, rules: RuleSet, since: str = "tick") -> DataFrame:
@@ -48,7 +43,7 @@ def fired(all_runs: DataFrame, rules: RuleSet) -> DataFrame:
 def annotate(held: DataFrame, rules: RuleSet) -> DataFrame:
     """Give each tick at which a rule holds its state, ``pending`` or ``firing``, and the rule's filled-in texts."""
     in_time = Window.partitionBy(*ALERT).orderBy("tick")
-    opened = held.withColumn("opened", F.when(_follows_previous_tick(in_time), None).otherwise(F.col("tick")))
+    opened = held.withColumn("opened", F.when(follows_previous_tick(in_time), None).otherwise(F.col("tick")))
     lasted = opened.withColumn("lasted", clock.seconds_between(F.max("opened").over(in_time), "tick"))
     value = F.expr("format_number(observed, '0.###')")
     return rules.attach(lasted, "hold_seconds", "severity", "service", "summary", "description").select(
@@ -94,67 +89,5 @@ def incidents(fired_alerts: DataFrame) -> DataFrame:
     )
 
 
-def firing_ticks(all_runs: DataFrame, since: Column | None = None) -> DataFrame:
-    """One row for each rule, instance and tick at which the instance fires, optionally only from a tick on."""
-    first = F.col("fired_at") if since is None else F.greatest("fired_at", since)
-    seconds = F.sequence(F.unix_seconds(first), F.unix_seconds("last_tick"), F.lit(TICK_SECONDS))
-    return (
-        all_runs.where(F.col("fired_at").isNotNull() & (first <= F.col("last_tick")))
-        .repartition("rule_name", "instance")
-        .select("rule_name", "instance", F.explode(seconds).alias("second"))
-        .select("rule_name", "instance", F.timestamp_seconds("second").alias("tick"))
-        .distinct()
-    )
-
-
-def notifications(firing: DataFrame, rules: RuleSet, sent: DataFrame | None = None) -> DataFrame:
-    """One notice per rule when its set of firing instances starts or changes, and a reminder each unchanged hour.
-
-    A set has changed if an instance joined or its size differs, so instances are listed only for the ticks that
-    send a notice. To carry on from earlier work, ``sent`` gives for each rule its ``last_notice`` and the tick up
-    to which it is ``settled``; ``firing`` must then begin at that tick.
-    """
-    per_instance = Window.partitionBy("rule_name", "instance").orderBy("tick")
-    groups = (
-        firing.withColumn("stayed", _follows_previous_tick(per_instance))
-        .groupBy("rule_name", "tick")
-        .agg(F.count("*").alias("size"), F.bool_and("stayed").alias("all_stayed"))
-    )
-    if sent is None:
-        groups = groups.withColumns(dict.fromkeys(["last_notice", "settled"], F.lit(None).cast("timestamp")))
-    else:
-        groups = groups.join(sent, "rule_name", "left")
-
-    per_rule = Window.partitionBy("rule_name").orderBy("tick")
-    change = (
-        F.when(F.col("tick") <= F.col("settled"), None)
-        .when(~_follows_previous_tick(per_rule), "start")
-        .when(~F.col("all_stayed") | (F.col("size") != F.lag("size").over(per_rule)), "change")
-    )
-    changed_at = F.max(F.when(F.col("change").isNotNull(), F.col("tick"))).over(per_rule)
-    unchanged_for = clock.seconds_between(
-        F.coalesce(changed_at, clock.shifted("last_notice", -NOTICE_DELAY_SECONDS)), "tick"
-    )
-    is_open = F.col("settled").isNull() | (F.col("tick") > F.col("settled"))
-    cause = F.coalesce("change", F.when(is_open & (unchanged_for % REMINDER_SECONDS == 0), "repeat"))
-    due = groups.withColumn("change", change).select("rule_name", "tick", cause.alias("cause")).dropna()
-
-    listed = join_on(firing, lookup_table(due), ["rule_name", "tick"]).groupBy("rule_name", "tick", "cause").agg(
-        F.sort_array(F.collect_list("instance")).alias("names")
-    )
-    return rules.attach(listed, "severity").select(
-        "rule_name",
-        clock.shifted("tick", NOTICE_DELAY_SECONDS).alias("notify_at"),
-        "cause",
-        "severity",
-        F.size("names").alias("firing_count"),
-        F.array_join("names", ",").alias("instances"),
-    )
-
-
-def _follows_previous_tick(in_time: Window) -> Column:
-    return clock.shifted(F.lag("tick").over(in_time), TICK_SECONDS).eqNullSafe(F.col("tick"))
-
-
 def _naming_instance(template: ColumnOrName) -> Column:
     return F.replace(column(template), F.lit("{instance}"), "instance")

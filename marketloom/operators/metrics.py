@@ -6,7 +6,7 @@ per tick, so the windows that follow are bounded by the length of the history an
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock
@@ -42,6 +42,11 @@ def realign(ticks: DataFrame) -> DataFrame:
     return align(ticks.select(*SERIES, F.col("sampled_at").alias("ts"), F.col("tick_value").alias("sample_value")))
 
 
+def follows_previous_tick(in_time: WindowSpec) -> Column:
+    """Whether the row before this one in a window ordered by ``tick`` is exactly one tick earlier."""
+    return clock.shifted(F.lag("tick").over(in_time), TICK_SECONDS).eqNullSafe(F.col("tick"))
+
+
 def with_stretch(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``stretch``, which is equal in the rows of a key exactly as long as their ticks are consecutive."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("tick"))

@@ -73,9 +73,8 @@ def hot_keys(log: DataFrame, share: float = 0.01) -> DataFrame:
     """
     keys = log.select(non_empty("msg_key").alias("msg_key"))
     candidates = keys.freqItems(["msg_key"], share / 2).select(F.explode("msg_key_freqItems").alias("candidate"))
-    counts = keys.join(
-        F.broadcast(candidates), F.col("msg_key") == F.col("candidate"), "left"
-    ).groupBy("candidate").count()
+    is_candidate = F.col("msg_key") == F.col("candidate")
+    counts = keys.join(F.broadcast(candidates), is_candidate, "left").groupBy("candidate").count()
     found = F.collect_list(F.struct(F.col("candidate").alias("msg_key"), F.col("count").alias("approx_records")))
     return (
         counts.agg(F.sum("count").alias("log_records"), found.alias("found"))

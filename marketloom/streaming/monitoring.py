@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions import clock
-from marketloom.operators import alerts, conditions, metrics
+from marketloom.operators import alerts, conditions, metrics, notifications
 from marketloom.operators.conditions import ALERT, RATE, RATE_WINDOW_SECONDS, RuleSet
 from marketloom.operators.joins import join_on, union_all
 from marketloom.operators.metrics import TICK_SECONDS
@@ -136,18 +136,11 @@ def _revise_notices(
 ) -> None:
     """Work out the notices from a tick on, or all of them, and store those that are not stored yet."""
     if revised_from is None:
-        table.upsert(alerts.notifications(materialize(alerts.firing_ticks(fired)), rules), batch_no)
+        table.upsert(notifications.notices(fired, rules), batch_no)
         return
     settled = clock.shifted(clock.at_micros(revised_from), -TICK_SECONDS)
-    last_settled_notice = clock.shifted(settled, alerts.NOTICE_DELAY_SECONDS)
-    stored = materialize(
-        table.read(before=batch_no).where(F.col("notify_at") >= clock.shifted(settled, -alerts.REMINDER_SECONDS))
-    )
-    is_settled = F.col("notify_at") <= last_settled_notice
-    sent = (
-        stored.where(is_settled)
-        .groupBy("rule_name")
-        .agg(F.max("notify_at").alias("last_notice"), settled.alias("settled"))
-    )
-    due = materialize(alerts.notifications(materialize(alerts.firing_ticks(fired, settled)), rules, sent))
+    is_recent = F.col("notify_at") >= clock.shifted(settled, -notifications.REMINDER_SECONDS)
+    is_settled = F.col("notify_at") <= clock.shifted(settled, notifications.DELAY_SECONDS)
+    stored = materialize(table.read(before=batch_no).where(is_recent))
+    due = materialize(notifications.notices_after(settled, stored.where(is_settled), fired, rules))
     table.upsert(due.subtract(stored), batch_no, replacing=stored.where(~is_settled).subtract(due))

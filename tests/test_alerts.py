@@ -30,9 +30,8 @@ def test_a_missing_tick_restarts_a_run(spark):
     held, rules = evaluate(
         spark, series(dict.fromkeys([0, 15, 45, 60, 75, 90], 0)), rule("down", "equal", "m", 30, threshold=0.0)
     )
-    assert rows_of(
-        alerts.runs(held, rules), "active_since", "ticks", "fired_at"
-    ) == [(at(45), 4, at(75)), (at(0), 2, None)]
+    runs = alerts.runs(held, rules)
+    assert rows_of(runs, "active_since", "ticks", "fired_at") == [(at(45), 4, at(75)), (at(0), 2, None)]
 
 
 def test_a_zero_divisor_and_a_value_on_the_threshold_do_not_hold(spark):

@@ -69,9 +69,8 @@ def test_records_cross_the_wire_as_utf8_with_full_acknowledgement(spark, tmp_pat
     options, sent = writes[0][0], [row for _, rows in writes for row in rows]
     assert {row["key"] for row in sent} == {"ключ".encode(), None}
     assert {row["headers"][0]["value"] for row in sent} == {b"run/0/0", b"run/0/1"}
-    assert [
-        options[f"kafka.{name}"] for name in ("acks", "retries", "security.protocol", "ssl.keystore.location")
-    ] == ["all", "3", "SSL", "me.pem"]
+    expected = {"acks": "all", "retries": "3", "security.protocol": "SSL", "ssl.keystore.location": "me.pem"}
+    assert {name: options[f"kafka.{name}"] for name in expected} == expected
 
 
 def test_all_logs_arrive_whole(spark, awkward_dir, tmp_path):

@@ -41,9 +41,8 @@ def test_from_catalog_to_archive(run):
     assert run("publish --catalog @catalog.json") == [{"read": 2, "sent": 2}]
     run("moderate --denylist @list --checkpoint @moderating")
     run("archive --output @lines --checkpoint @archiving")
-    assert [
-        (line["name"], line["filter_status"]) for line in run("extract --archive @lines")
-    ] == [("Умные часы", "approved")]
+    (extracted,) = run("extract --archive @lines")
+    assert (extracted["name"], extracted["filter_status"]) == ("Умные часы", "approved")
     assert run("replay --archive @lines --output @restored") == [{"topic": "filtered-products", "count": 1}]
     assert {line["count"] for line in run("archive-heads --limit 1 --output @heads")} == {1}
     assert sum(line["lines_written"] for line in run("archive-all --output @all")) == 3

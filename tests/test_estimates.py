@@ -41,6 +41,5 @@ def test_daily_summaries_of_many_users_stay_small_and_answer_any_range(spark):
     events = spark.range(400_000).select(user.alias("user_id"), F.timestamp_seconds(day * 86400).alias("msg_ts"))
     summaries = sketches.daily_user_summaries(events)
     assert summaries.agg(F.max(F.length("users"))).first()[0] < 20_000
-    assert sketches.users_between(
-        summaries, "1970-01-02", "1970-01-04"
-    ).first().users == pytest.approx(200_000, rel=0.03)
+    three_days = sketches.users_between(summaries, "1970-01-02", "1970-01-04")
+    assert three_days.first().users == pytest.approx(200_000, rel=0.03)

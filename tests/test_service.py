@@ -40,9 +40,8 @@ def test_a_service_stopped_in_mid_batch_resumes_without_loss(spark, awkward_dir,
 
     start(catalog, drain=True).wait()
     figures = statistics.dashboard_table(spark, str(tmp_path / "dashboard")).read()
-    assert rows_of(
-        figures, "label", "total_products", "brands_count"
-    ) == [("toys", 2, 2), ("a", 1, None), ("b", 1, None)]
+    expected = [("toys", 2, 2), ("a", 1, None), ("b", 1, None)]
+    assert rows_of(figures, "label", "total_products", "brands_count") == expected
     assert topic("responses").read().count() == 1
 
 

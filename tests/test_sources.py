@@ -26,9 +26,8 @@ def test_catalog_files_are_read_in_order_of_name_and_position(spark, tmp_path, e
     (tmp_path / "a.json").write_text('[\n{"product_id": "2"},\n{"product_id": 1}\n]\n', encoding="utf-8-sig")
     catalog = load_catalog(spark, str(tmp_path))
     assert catalog.columns == schemas.CATALOG.names
-    assert sorted(
-        rows_of(catalog, "ordinal", "product_id", "index_name")
-    ) == [(1, "2", None), (2, "1", None), (3, "3", "goods")]
+    expected = [(1, "2", None), (2, "1", None), (3, "3", "goods")]
+    assert sorted(rows_of(catalog, "ordinal", "product_id", "index_name")) == expected
 
 
 def test_a_missing_catalog_is_an_error_but_a_missing_denylist_is_empty(spark, tmp_path):
