@@ -1,49 +1,73 @@
-"""Connected components and shortest distances over undirected edges ``(a, b)`` between string nodes.
+"""Connected components and shortest distances over undirected edges ``(a, b)``.
 
 Every pass ends in a written table, so plans stay short and a lost executor repeats at most one pass.
 """
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import INFINITY
 from marketloom.operators.joins import join_on, union_all
-from marketloom.workspace import as_table
+from marketloom.workspace import Scratch, as_table, ship_library
 
+EDGES_PER_BLOCK = 1_000_000
 LARGEST_LOCAL_COMPONENT = 100_000
 WORTHWHILE_SHRINKAGE = 0.95
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """The ``component`` of each ``node`` that has an edge, named after one of its members.
+def components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
+    """The ``component`` of each ``node`` that has an edge, named after its least member.
 
-    Each pass merges every node into the first node, in a fresh random order, that a batch of its edges connects it
-    to. That removes a constant share of the nodes, so a chain of any length takes a logarithmic number of passes,
-    and a node with very many edges is handled by many tasks.
+    Each pass merges every node into the first node, in a fresh random order, that a block of edges connects it to.
+    That removes a constant share of the nodes, so a chain of any length takes a logarithmic number of passes, and a
+    node with very many edges is handled by many tasks. The last pass is the one whose edges make a single block. No
+    task ever holds more than ``block_size`` edges.
     """
-    passes, edges = [], as_table(edges.select("a", "b"))
-    while not passes or not edges.isEmpty():
-        passes.append(as_table(_merge_targets(edges, seed=len(passes))))
-        edges = as_table(_contracted(edges, passes[-1]))
-    labels = passes.pop()
-    for merges in reversed(passes):
-        later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        followed = join_on(merges, later, ["component"], "left")
-        labels = as_table(followed.select("node", F.coalesce("final", "component").alias("component")))
-    return labels
+    ship_library(edges.sparkSession)
+    with Scratch() as scratch:
+        passes: list[DataFrame] = []
+        edges, count = scratch.counted_table(edges.select("a", "b"))
+        while count > block_size:
+            rank = partial(F.xxhash64, F.lit(len(passes)))
+            roots = _united(edges, rank, block_size).groupBy("node")
+            first = F.min(F.struct(rank("component"), "component"))["component"]
+            passes.append(scratch.table(roots.agg(first.alias("component"))))
+            edges, count = scratch.counted_table(_contracted(edges, passes[-1]))
+        labels = _united(edges.coalesce(1), F.col, block_size)
+        for merges in reversed(passes):
+            followed = join_on(merges, labels.toDF("component", "final"), ["component"], "left")
+            labels = scratch.table(followed.select("node", F.coalesce("final", "component").alias("component")))
+        if passes:
+            least = labels.groupBy("component").agg(F.min("node").alias("least"))
+            labels = join_on(labels, least, ["component"]).select("node", F.col("least").alias("component"))
+        return as_table(labels)
+
+
+def least_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the least node that the edges from ``a`` to ``b`` connect it to."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame, local_limit: int = LARGEST_LOCAL_COMPONENT) -> DataFrame:
     """For each ``node`` that a source reaches, the ``hops`` to the nearest one and the least ``source`` that near.
 
-    ``edges`` also names each edge's ``component``; ``sources`` has a unique ``node`` and a long ``source``. A
+    ``edges`` also names each edge's ``component``; ``sources`` has a unique string ``node`` and a long ``source``. A
     component of at most ``local_limit`` edges is searched inside one task, and a larger one with joins.
     """
+    ship_library(edges.sparkSession)
     for end in ("a", "b"):
         edges = join_on(edges, sources.toDF(end, f"{end}_source"), [end], "left")
     edges = as_table(edges)
@@ -52,35 +76,44 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, local_limit: int = LAR
         edges.groupBy("component").agg(F.count("*").alias("size"), sourced.alias("sourced")).where("sourced")
     )
     small, large = sizes.where(F.col("size") <= local_limit), sizes.where(F.col("size") > local_limit)
-    reached = _search_in_tasks(join_on(edges, small, ["component"], "left_semi"))
+    gathered = (
+        join_on(edges, small, ["component"], "left_semi")
+        .groupBy("component")
+        .agg(F.collect_list(F.struct("a", "b", "a_source", "b_source")).alias("edges"))
+    )
+    reached = gathered.mapInArrow(_search_components, "node string, hops int, source long")
     if large.isEmpty():
         return reached
     return reached.unionByName(_search_with_joins(join_on(edges, large, ["component"], "left_semi")))
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``component`` that each node merges into, from a union-find over each batch of edges."""
+def _united(edges: DataFrame, rank: Callable[[str], Column], block_size: int) -> DataFrame:
+    """For each block of edges, its nodes and the first node by ``rank`` that the block connects each to."""
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", rank("a").alias("a_rank"), rank("b").alias("b_rank"))
+    return ranked.mapInArrow(partial(_unite_blocks, block_size), f"node {kind}, component {kind}")
 
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
 
-        for batch in batches:
-            parent = {}
-            for a_rank, a, b_rank, b in zip(*(values.to_pylist() for values in batch.columns)):
-                first, second = sorted((root((a_rank, a)), root((b_rank, b))))
-                parent[second] = first
-            yield pa.record_batch({"node": [name for _, name in parent], "root": [root(node)[1] for node in parent]})
+def _unite_blocks(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches, block_size):
+        ends = pa.concat_tables(block.select([f"{end}_rank", end]).rename_columns(["rank", "node"]) for end in "ab")
+        distinct = ends.group_by(["rank", "node"], use_threads=False).aggregate([])
+        nodes = distinct.sort_by([("rank", "ascending"), ("node", "ascending")])["node"].combine_chunks()
+        a, b = (pc.index_in(block[end], nodes).to_numpy() for end in "ab")
+        yield pa.record_batch({"node": nodes, "component": nodes.take(least_connected(len(nodes), a, b))})
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(seed))
 
-    ranked = edges.select(rank("a").alias("a_rank"), "a", rank("b").alias("b_rank"), "b")
-    united = ranked.mapInArrow(unite, "node string, root string")
-    return united.groupBy("node").agg(F.min(F.struct(rank("root"), "root"))["root"].alias("component"))
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The rows of the batches, ``size`` at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*waiting, batch])
+        while len(rows) > size:
+            yield rows.slice(0, size)
+            rows = rows.slice(size)
+        waiting = rows.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
@@ -92,34 +125,32 @@ def _contracted(edges: DataFrame, merges: DataFrame) -> DataFrame:
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _search_in_tasks(edges: DataFrame) -> DataFrame:
-    """Gather the edges of each component, which must be small, and search outwards from all its sources at once."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("node", pa.string()), ("hops", pa.int32()), ("source", pa.int64())])
-        for batch in batches:
-            settled = {}
-            for component in batch["edges"]:
-                neighbours, queue = defaultdict(list), []
-                for edge in component.as_py():
-                    for near, far in ("ab", "ba"):
-                        neighbours[edge[near]].append(edge[far])
-                        if edge[f"{near}_source"] is not None:
-                            heapq.heappush(queue, (0, edge[f"{near}_source"], edge[near]))
-                while queue:
-                    hops, source, node = heapq.heappop(queue)
-                    if node not in settled:
-                        settled[node] = {"node": node, "hops": hops, "source": source}
-                        for neighbour in neighbours[node]:
-                            heapq.heappush(queue, (hops + 1, source, neighbour))
-            yield pa.RecordBatch.from_pylist(list(settled.values()), schema)
-
-    gathered = edges.groupBy("component").agg(F.collect_list(F.struct("a", "b", "a_source", "b_source")).alias("edges"))
-    return gathered.mapInArrow(search, "node string, hops int, source long")
+def _search_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search outwards from all sources of a batch of small components at once, one hop at a time."""
+    for batch in batches:
+        a, b, a_source, b_source = batch["edges"].flatten().flatten()
+        ends, sources = pa.concat_arrays([a, b]).dictionary_encode(), pa.concat_arrays([a_source, b_source])
+        near, size = ends.indices.to_numpy(), len(ends.dictionary)
+        by_node = np.argsort(near, kind="stable")
+        bounds = np.searchsorted(near[by_node], np.arange(size + 1))
+        neighbours = pa.LargeListArray.from_arrays(bounds, np.roll(near, len(a))[by_node])
+
+        hops, nearest = np.full(size, -1, np.int32), np.full(size, np.iinfo(np.int64).max)
+        reached, offered = near[sources.is_valid().to_numpy(zero_copy_only=False)], sources.drop_null().to_numpy()
+        distance = 0
+        while len(reached):
+            np.minimum.at(nearest, reached, offered)
+            frontier = np.unique(reached)
+            hops[frontier], distance = distance, distance + 1
+            around = neighbours.take(frontier)
+            reached, offered = around.flatten().to_numpy(), np.repeat(nearest[frontier], around.value_lengths())
+            unseen = hops[reached] < 0
+            reached, offered = reached[unseen], offered[unseen]
+        yield pa.record_batch({"node": ends.dictionary, "hops": hops, "source": nearest}).filter(hops >= 0)
 
 
 def _search_with_joins(edges: DataFrame) -> DataFrame:
-    """Relax labels ``(hops, source)`` along arcs until none improves.
+    """Relax labels ``(hops, source)`` along arcs until none improves. A pass writes only the labels it improved.
 
     That alone takes one pass per hop. So chains and trees are first shortened by bypassing nodes with at most two
     neighbours, a constant share of them in each pass, and the bypassed nodes are labelled afterwards in reverse.
@@ -128,26 +159,29 @@ def _search_with_joins(edges: DataFrame) -> DataFrame:
         edges.select(near, far, f"{near}_source").toDF("node", "to", "source") for near, far in ("ab", "ba")
     )
     at_source = F.struct(F.lit(0).alias("hops"), "source").alias("label")
-    labels = _best_labels(both_ways.where(F.col("source").isNotNull()).select("node", at_source))
-    arcs = as_table(both_ways.select("node", "to", F.lit(1).alias("length")).distinct())
-
-    bypassed, sizes = [], [INFINITY, arcs.count()]
-    while 0 < sizes[-1] <= WORTHWHILE_SHRINKAGE * sizes[-2]:
-        leaving = as_table(join_on(arcs, _bypassable(arcs, seed=len(bypassed)), ["node"], "left_semi"))
-        labels = _best_labels(labels, _passed_on(labels, leaving))
-        bypassed.append(leaving.select(F.col("to").alias("node"), F.col("node").alias("to"), "length"))
-        arcs = as_table(_bypassing(arcs, leaving))
-        sizes.append(arcs.count())
-
-    frontier = labels
-    while not frontier.isEmpty():
-        offered = _passed_on(frontier, arcs).groupBy("node").agg(F.min("label").alias("label"))
-        known, no_better = labels.withColumnRenamed("label", "known"), F.col("known") <= F.col("label")
-        frontier = as_table(join_on(offered, known, ["node"], "left_anti", where=no_better))
-        labels = _best_labels(labels, frontier)
-    for entering in reversed(bypassed):
-        labels = _best_labels(labels, _passed_on(labels, entering))
-    return labels.select("node", "label.*")
+    with Scratch() as scratch:
+        labels = [scratch.table(_best(both_ways.where(F.col("source").isNotNull()).select("node", at_source)))]
+        arcs, count = scratch.counted_table(both_ways.select("node", "to", F.lit(1).alias("length")).distinct())
+
+        def relax(known: DataFrame, along: DataFrame) -> DataFrame:
+            held, no_better = union_all(labels).toDF("node", "held"), F.col("held") <= F.col("label")
+            improved = join_on(_best(_passed_on(known, along)), held, ["node"], "left_anti", where=no_better)
+            labels.append(scratch.table(improved))
+            return labels[-1]
+
+        bypassed, previous = [], INFINITY
+        while 0 < count <= WORTHWHILE_SHRINKAGE * previous:
+            leaving = scratch.table(join_on(arcs, _bypassable(arcs, seed=len(bypassed)), ["node"], "left_semi"))
+            relax(union_all(labels), leaving)
+            bypassed.append(leaving.select(F.col("to").alias("node"), F.col("node").alias("to"), "length"))
+            previous, (arcs, count) = count, scratch.counted_table(_bypassing(arcs, leaving))
+
+        frontier = union_all(labels)
+        while not frontier.isEmpty():
+            frontier = relax(frontier, arcs)
+        for entering in reversed(bypassed):
+            relax(union_all(labels), entering)
+        return as_table(_best(union_all(labels)).select("node", "label.*"))
 
 
 def _bypassable(arcs: DataFrame, seed: int) -> DataFrame:
@@ -179,5 +213,5 @@ def _passed_on(labels: DataFrame, arcs: DataFrame) -> DataFrame:
     return join_on(arcs, labels, ["node"]).select(F.col("to").alias("node"), farther.alias("label"))
 
 
-def _best_labels(*offers: DataFrame) -> DataFrame:
-    return as_table(union_all(offers).groupBy("node").agg(F.min("label").alias("label")))
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("label").alias("label"))

@@ -8,6 +8,8 @@ from typing import Generic, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketloom.workspace import hadoop_path
+
 Value = TypeVar("Value")
 
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -72,8 +74,7 @@ class Folder:
         return True
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
 
 
 class Watched(Generic[Value]):

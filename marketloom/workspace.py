@@ -1,14 +1,20 @@
 """Intermediate results, kept on shared storage so that losing an executor loses none of them."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.session import is_local
 
+_CONTEXTS_WITH_LIBRARY: WeakSet = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -53,12 +59,64 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def as_table(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new table in the shared folder and read that back.
+    """Write ``rows`` to a new table in the shared folder and read that back. It lasts as long as the application.
 
     Loops need this rather than :func:`materialize`. A checkpoint keeps the size estimate of the plan it came from,
     joins multiply those estimates, and after a dozen passes planning alone takes minutes. A table has its true size.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "pass")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch().table(rows)
+
+
+class Scratch:
+    """The working tables of one computation. Used in a ``with`` block, it removes them when the block ends."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[Any, Any]] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        for system, path in self._made:
+            system.cancelDeleteOnExit(path)
+            system.delete(path, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` to a new table in the shared folder and read that back."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "pass")
+        rows.write.parquet(folder)
+        system, path = hadoop_path(spark, folder)
+        system.deleteOnExit(path)
+        self._made.append((system, path))
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    def counted_table(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like :meth:`table`, with the number of rows, which the files' footers tell."""
+        stored = self.table(rows)
+        return stored, stored.count()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the executors' Python workers, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    if context in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
+        return
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    location = f"{new_folder(spark, 'library')}.zip"
+    system, path = hadoop_path(spark, location)
+    stream = system.create(path)
+    stream.write(packed.getvalue())
+    stream.close()
+    system.deleteOnExit(path)
+    context.addPyFile(location)
+    _CONTEXTS_WITH_LIBRARY.add(context)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a location, and the location as a path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,9 @@
 """The skew-proof building blocks give the same answers as brute force."""
 
 from collections import defaultdict, deque
+from pathlib import Path
+from types import SimpleNamespace
+from urllib.parse import urlparse
 from itertools import accumulate
 from random import Random
 
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketloom.operators import budget, graph, matching
 from marketloom.operators.ordering import SLICE, Sliced, as_of, max_of, numbered, sum_of
-from marketloom.session import overriding
+from marketloom.workspace import Scratch
 from tests.support import frame, rows_of
 
 
@@ -130,28 +133,49 @@ def distances(edges, start):
     return hops
 
 
-def test_components_of_edges_spread_over_many_tasks(spark, as_if_large):
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The columns, rows, estimated size and files of each working table, in the order of writing."""
+    written, table = [], Scratch.table
+
+    def recording(scratch, rows):
+        stored = table(scratch, rows)
+        estimate = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        written.append(SimpleNamespace(columns=stored.columns, rows=stored.count(), estimate=estimate))
+        written[-1].files = [Path(urlparse(name).path) for name in stored.inputFiles()]
+        return stored
+
+    monkeypatch.setattr(Scratch, "table", recording)
+    return written
+
+
+@pytest.mark.parametrize("block_size", [20, 10_000])
+def test_components_of_edges_spread_over_many_tasks(spark, as_if_large, block_size):
     edges, _ = tangled_edges()
-    members = defaultdict(set)
-    for node, component in rows_of(graph.components(frame(spark, "a string, b string", edges).repartition(8))):
+    members, spread = defaultdict(set), frame(spark, "a string, b string", edges).repartition(8)
+    for node, component in rows_of(graph.components(spread, block_size)):
         members[component].add(node)
     assert sum(map(len, members.values())) == len({node for edge in edges for node in edge})
-    assert all(nodes == distances(edges, component).keys() for component, nodes in members.items())
+    assert all(nodes == distances(edges, name).keys() and name == min(nodes) for name, nodes in members.items())
 
 
-def test_a_long_chain_takes_few_passes_whose_plans_stay_small(spark, monkeypatch):
-    estimates, as_table = [], graph.as_table
+def test_a_long_chain_takes_few_passes_whose_plans_stay_small_and_whose_tables_go(spark, written_tables):
+    chain = spark.range(5000).selectExpr("id AS a", "id + 1 AS b").orderBy(F.hash("a"))
+    assert rows_of(graph.components(chain, block_size=200).groupBy("component").count()) == [(0, 5001)]
+    assert 3 < len(written_tables) < 30 and max(table.estimate for table in written_tables) < 1_000_000
+    assert not any(path.exists() for table in written_tables[:-1] for path in table.files)
 
-    def recording(rows):
-        stored = as_table(rows)
-        estimates.append(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-        return stored
 
-    monkeypatch.setattr(graph, "as_table", recording)
-    chain = spark.range(5000).selectExpr("string(id) AS a", "string(id + 1) AS b").orderBy(F.hash("a"))
-    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "200"}):
-        assert graph.components(chain).select("component").distinct().count() == 1
-    assert len(estimates) < 30 and max(estimates) < 1_000_000
+def test_a_search_writes_only_its_frontier_in_each_pass(spark, written_tables):
+    rungs = 10
+    ladder = [(f"{a}{step}", f"{b}{step + 1}", "ladder") for step in range(rungs - 1) for a in "xyz" for b in "xyz"]
+    reached = graph.nearest_sources(
+        frame(spark, "a string, b string, component string", ladder),
+        frame(spark, "node string, source long", [("x0", 7), ("y0", 7), ("z0", 7)]),
+        local_limit=1,
+    )
+    assert rows_of(reached) == sorted((f"{side}{step}", step, 7) for step in range(rungs) for side in "xyz")
+    assert sum(table.rows for table in written_tables if table.columns == ["node", "label"]) == 3 * rungs
 
 
 @pytest.mark.parametrize("local_limit", [1, 1000], ids=["with_joins", "in_tasks"])
