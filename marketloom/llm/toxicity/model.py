@@ -28,8 +28,7 @@ from marketloom.workspace import Scratch
 # Patterns of votes are counted on the executors; this bounds how many there can be.
 MAX_VOTERS = 20
 # A lexicon wants terms that are nearly sure signs. The classifier can also use weaker ones, since it weighs them.
-LEXICON_TERMS = {"min_precision": 0.5, "min_evidence": 12.0}
-CLASSIFIER_TERMS = {"min_precision": 0.4, "min_evidence": 10.0}
+LEXICON_PRECISION, CLASSIFIER_PRECISION = 0.5, 0.4
 PENALTY = 0.3
 
 
@@ -93,7 +92,7 @@ class ToxicityModel:
         with Scratch() as scratch:
             known = scratch.table(bounded_sample(clean_labels(labels), max_examples))
             labelled = _examples(texts, known.select("doc_id", F.col("label").cast("double").alias("target")), scratch)
-            panel = [*voters, *learnt_voters(telling_terms(labelled, limit=max_terms, **LEXICON_TERMS))]
+            panel = [*voters, *learnt_voters(telling_terms(labelled, LEXICON_PRECISION, max_terms))]
             if len(panel) > MAX_VOTERS:
                 raise ValueError(f"At most {MAX_VOTERS} voters can be modelled, the learnt ones included")
 
@@ -104,7 +103,7 @@ class ToxicityModel:
             targets = scratch.table(votes.select("doc_id", posterior("votes").alias("target")))
             halves = targets.where("target < 0.5"), targets.where("target >= 0.5")
             examples = _examples(texts, union_all(bounded_sample(half, max_examples // 2) for half in halves), scratch)
-            vocabulary = [term for term, _ in telling_terms(examples, limit=max_terms, **CLASSIFIER_TERMS)]
+            vocabulary = [term for term, _ in telling_terms(examples, CLASSIFIER_PRECISION, max_terms)]
             features = Features(vocabulary, voters)
             return cls(panel, label_model, features, _fit_classifier(examples, features, label_model.toxic_share))
 

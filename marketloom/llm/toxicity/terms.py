@@ -1,5 +1,6 @@
 """Terms, which are words and word stems such as ``insul*``, and finding those that tell toxic texts from others."""
 
+import math
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ from marketloom.llm.words import Words
 STEM_LENGTHS = range(3, 9)
 # One text vouches for a stem with at most this many different words, so that no term rests on a single text.
 MOST_WORDS_PER_TEXT = 3
+LEAST_EVIDENCE = 6.0
 TALLY_BYTES = 2 << 20
 SKETCH_SIZE, SHINGLE_LENGTH = 5, 5
 
@@ -71,14 +73,16 @@ class TellingTerm(NamedTuple):
     precision: float
 
 
-def telling_terms(examples: DataFrame, min_precision: float, min_evidence: float, limit: int) -> list[TellingTerm]:
+def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list[TellingTerm]:
     """The ``limit`` terms with the most evidence of marking toxic texts, as a log-likelihood ratio.
 
-    ``examples`` has a ``text``, a ``weight`` and, as ``target``, the probability that the text is toxic.
+    ``examples`` has a ``text``, a ``weight`` and, as ``target``, the probability that the text is toxic. More texts
+    have more terms that look toxic by chance, so the evidence required grows with the logarithm of their number.
     """
-    base = examples.agg(F.try_divide(F.sum(F.col("weight") * F.col("target")), F.sum("weight"))).first()[0]
-    if base is None or not 0 < base < 1:
+    texts, toxic_texts = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("target"))).first()
+    if not texts or not 0 < toxic_texts < texts:
         return []
+    base, min_evidence = toxic_texts / texts, max(math.log(texts) + 1, LEAST_EVIDENCE)
 
     def tally(batch: pa.RecordBatch) -> Columns:
         return Terms(batch["text"]).tally(batch["weight"].to_numpy(), batch["target"].to_numpy())

@@ -57,14 +57,17 @@ DENSE_SHARE = 0.005
 
 
 def learnt_voters(terms: Sequence[TellingTerm]) -> list[Voter]:
-    """Voters of several strictnesses over the terms that labelled texts have shown to be toxic."""
+    """Voters over the terms that labelled texts have shown to be toxic.
+
+    Each is stricter than the one before, a chain of dependencies that the label model can represent exactly.
+    """
     lexicon = frozenset(term for term, _ in terms)
     sure = frozenset(term for term, precision in terms if precision >= SURE_PRECISION)
     voters = [
         LexiconVoter("learnt_any", lexicon),
-        LexiconVoter("learnt_sure", sure),
         LexiconVoter("learnt_dense", lexicon, min_share=DENSE_SHARE),
         LexiconVoter("learnt_varied", lexicon, min_words=2, min_share=DENSE_SHARE),
+        LexiconVoter("learnt_sure", sure, min_words=2, min_share=DENSE_SHARE),
     ]
     return [voter for voter in voters if voter.terms]
 
