@@ -150,7 +150,8 @@ def _candidates(text: str, hinted: dict[str, bool]) -> list[Candidate]:
 
 
 def usual_form(candidate: Candidate) -> int:
-    return FOR if re.fullmatch(candidate.kind.usual_form, candidate.value) else ABSTAIN
+    is_usual = re.fullmatch(candidate.kind.usual_form, candidate.value) and check_digits(candidate) != AGAINST
+    return FOR if is_usual else ABSTAIN
 
 
 def check_digits(candidate: Candidate) -> int:
