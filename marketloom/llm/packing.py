@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.llm.batches import Columns, as_columns, map_partitions, text_batches, texts_of
-from marketloom.llm.tokenizing import BATCH_BYTES, TOKEN, Encoder
+from marketloom.llm.tokenizing import BATCH_BYTES, TOKEN, shared_encoder
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, sequence_id long, offset long"
 WINDOWS_PER_PARTITION = 1 << 32
@@ -156,7 +156,7 @@ def _closed(windows: list[Window], size: int, allowed_padding: float) -> Iterato
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int) -> Iterator[Piece]:
-    encoder, end = Encoder(tokenizer_path), np.array(end_id, TOKEN).tobytes()
+    encoder, end = shared_encoder(tokenizer_path), np.array(end_id, TOKEN).tobytes()
     for batch in text_batches(batches, BATCH_BYTES):
         ids, bounds = encoder.ids(batch["text"])
         for doc_id, first, last in zip(batch["doc_id"].to_pylist(), bounds.tolist(), bounds[1:].tolist()):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import ColumnOrName
 from marketloom.llm.batches import text_slices, whole_text
-from marketloom.llm.tokenizing import BATCH_BYTES, Encoder
+from marketloom.llm.tokenizing import BATCH_BYTES, shared_encoder
 from marketloom.workspace import ship_library
 
 
@@ -16,7 +16,7 @@ def token_count(tokenizer_path: str, text: ColumnOrName = "text", batch_bytes: i
     """The number of tokens in a whole text. Only the lengths return from the Python workers, never the ids."""
 
     def lengths(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(tokenizer_path, batch_bytes)
+        encoder = shared_encoder(tokenizer_path, batch_bytes)
         for texts in arrays:
             yield pa.concat_arrays([pa.array(encoder.lengths(texts[part])) for part in text_slices(texts, batch_bytes)])
 

@@ -1,22 +1,26 @@
 """Encoding texts with a published tokenizer, in batches balanced by bytes.
 
 Texts are split at boundaries that no token crosses, so a long text is spread over many batches. The pieces are short
-and repeat often, and a task encodes each distinct piece once. The ids are those that the library gives a whole text.
+and repeat often, and a worker remembers their ids in a bounded cache. The ids are those that the library gives the
+whole text.
 """
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain, compress
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from marketloom.llm.arrays import balanced_slices, bounds_of
 
 TOKEN = np.dtype("<u4")
 BATCH_BYTES = 2 << 20
-CALL_BYTES = 32 << 10
+# The library is fastest with calls whose results fit the processor's cache.
+CALL_BYTES = 1 << 10
 CACHE_BYTES = 128 << 20
 CACHE_ENTRY_OVERHEAD = 130
 
@@ -77,20 +81,30 @@ class Encoder:
         """For each batch, the packed ids of its distinct pieces and the order in which those occur."""
         for part in balanced_slices(np.diff(_offsets(pieces)), self._batch_bytes):
             if self._known_bytes > CACHE_BYTES:
-                self._known, self._known_bytes = {}, 0
+                # Common pieces turn up early, so the older half is the one worth keeping.
+                self._known = dict(islice(self._known.items(), len(self._known) // 2))
+                self._known_bytes = _footprint(self._known)
             coded = pieces[part].dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-            new = [piece not in self._known for piece in distinct]
-            self._learn(list(compress(distinct, new)), np.diff(_offsets(coded.dictionary))[new])
-            yield pa.array([self._known[piece] for piece in distinct], pa.large_binary()), coded.indices.to_numpy()
-
-    def _learn(self, pieces: list[str], sizes: np.ndarray) -> None:
+            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+            ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+            new = ids.is_null().to_numpy(zero_copy_only=False)
+            learnt = self._learn(distinct[new].tolist(), np.diff(_offsets(coded.dictionary))[new])
+            yield pc.replace_with_mask(ids, new, pa.array(learnt, ids.type)), coded.indices.to_numpy()
+
+    def _learn(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
+        packed = []
         for part in balanced_slices(sizes + 1, CALL_BYTES):
-            ids = self._encode(pieces[part])
-            packed = np.fromiter(chain.from_iterable(ids), TOKEN).tobytes()
-            bounds = (bounds_of(np.fromiter(map(len, ids), np.int64)) * TOKEN.itemsize).tolist()
-            self._known.update(zip(pieces[part], [packed[start:end] for start, end in zip(bounds, bounds[1:])]))
-            self._known_bytes += int(sizes[part].sum()) + len(packed) + CACHE_ENTRY_OVERHEAD * len(ids)
+            packed += [array("I", ids).tobytes() for ids in self._encode(pieces[part])]
+        learnt = dict(zip(pieces, packed))
+        self._known |= learnt
+        self._known_bytes += _footprint(learnt)
+        return packed
+
+
+@cache
+def shared_encoder(path: str, batch_bytes: int = BATCH_BYTES) -> Encoder:
+    """This process's encoder for a file, whose cache serves one task after another."""
+    return Encoder(path, batch_bytes)
 
 
 def safe_boundaries(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -128,6 +142,10 @@ def _load(path: str) -> tuple[Encode, bool, bool]:
     return encode, False, not any(" " in token.content or token.rstrip for token in added)
 
 
+def _footprint(known: dict[str, bytes]) -> int:
+    return sum(map(len, known)) + sum(map(len, known.values())) + CACHE_ENTRY_OVERHEAD * len(known)
+
+
 def _offsets(values: pa.Array) -> np.ndarray:
     """The byte offsets of a large string or large binary array."""
     return np.frombuffer(values.buffers()[1], np.int64, len(values) + 1, values.offset * 8)
