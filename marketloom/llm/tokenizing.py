@@ -25,8 +25,8 @@ CACHE_BYTES = 128 << 20
 CACHE_ENTRY_OVERHEAD = 130
 
 SPACE = 0x20
-# The last byte but one of every white space character outside ASCII is among these.
-BEFORE_LAST_OF_WHITE_SPACE = (0xC2, 0x80, 0x81, 0x9A, 0xA0)
+# The last byte but one of each white space character outside ASCII, and of SentencePiece's sign for a space.
+BEFORE_LAST_OF_WHITE_SPACE = (0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2)
 # A tokenizer must give this text the same ids whole and in pieces, or texts are not split for it.
 PROBE = "It's one of the best,  isn't it? New York\n is 1 000 km .\tAway   été 東京 á ΟΔΟΣ of the end "
 
