@@ -11,31 +11,27 @@ from marketloom.models import features
 from marketloom.reporting import report
 from marketloom.workspace import materialize_measured
 
-MAX_MODEL_WEIGHTS = 1 << 25
 
-
-def fit(labelled: DataFrame) -> PipelineModel:
+def fit(labelled: DataFrame, width: int = features.WIDTH) -> PipelineModel:
     """Learn ``label`` from product text with complement naive Bayes.
 
-    That needs one aggregation and copes with categories of very different sizes. The hash width shrinks for a very
-    large taxonomy, so that the model stays within ``MAX_MODEL_WEIGHTS``.
+    That needs one aggregation and copes with categories of very different sizes. Tokens are hashed to ``width``
+    features, and the model has that many weights for each label.
     """
     indexer = StringIndexer(inputCol="label", outputCol="label_no").fit(labelled)
-    featurizing = features.featurizer(
-        features.TEXT_TOKENS, min(features.WIDTH, MAX_MODEL_WEIGHTS // len(indexer.labels))
-    )
+    featurizing = features.featurizer(features.TEXT_TOKENS, width)
     learner = NaiveBayes(labelCol="label_no", modelType="complement")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel([*featurizing.stages, learner.fit(featurizing.transform(indexer.transform(labelled))), naming])
 
 
-def suggest_categories(catalog: DataFrame, model_path: str) -> DataFrame:
+def suggest_categories(catalog: DataFrame, model_path: str, width: int = features.WIDTH) -> DataFrame:
     """Train and save the model, and return its ``predicted`` category for the held-out and the unlabelled rows."""
     rows = catalog.select("ordinal", F.trim(folded("category")).alias("label"), *features.TEXT_COLUMNS)
     trains = F.col("label").isNotNull() & ~features.is_held_out()
     if rows.where(trains).isEmpty():
         return rows.select("ordinal", "label", F.lit(None).cast("string").alias("predicted"))
-    model = fit(rows.where(trains))
+    model = fit(rows.where(trains), width)
     model.save(model_path)
     predictions, quality = materialize_measured(
         model.transform(rows.where(~trains)).select("ordinal", "label", "predicted"),

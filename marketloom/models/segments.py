@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import folded
-from marketloom.operators.joins import join_on
+from marketloom.operators.joins import join_on, lookup_table
+from marketloom.operators.ordering import numbered
 from marketloom.schemas import record
 from marketloom.sources.stores import save
-from marketloom.workspace import materialize, materialize_counted
+from marketloom.workspace import materialize
 
 SEGMENTS = 8
-MAX_DIMENSIONS = 100_000
 
 
 def segment_shoppers(requests: DataFrame, centres_table: str, segments: int = SEGMENTS) -> DataFrame:
@@ -31,9 +31,8 @@ def segment_shoppers(requests: DataFrame, centres_table: str, segments: int = SE
 
 def _cluster(shares: DataFrame, segments: int) -> DataFrame:
     """Each shopper's ``segment`` by k-means, run until it settles."""
-    common = shares.groupBy("category").count().orderBy(F.desc("count"), "category").limit(MAX_DIMENSIONS)
-    names = common.agg(F.sort_array(F.collect_list("category")).alias("names"))
-    vocabulary, size = materialize_counted(names.select(F.posexplode("names").alias("dimension", "category")))
+    vocabulary = lookup_table(numbered(shares.select("category").distinct(), ["category"], "number"))
+    size = vocabulary.count()
     if not size:
         return shares.select("user_id", F.lit(0).alias("segment"))
     vectors = materialize(_vectors(shares, vocabulary, size))
@@ -42,12 +41,10 @@ def _cluster(shares: DataFrame, segments: int) -> DataFrame:
 
 
 def _vectors(shares: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    """Each shopper's sparse ``features``. Categories beyond the vocabulary share its dimensions by hash."""
-    dimension = F.coalesce("dimension", F.pmod(F.hash("category"), F.lit(size))).alias("dimension")
+    """Each shopper's sparse ``features``, with one dimension for each category."""
     entries = (
-        shares.join(F.broadcast(vocabulary), "category", "left")
-        .groupBy("user_id", dimension)
-        .agg(F.sum("share").alias("share"))
+        join_on(shares, vocabulary, ["category"])
+        .withColumn("dimension", F.col("number") - 1)
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list(F.struct("dimension", "share"))).alias("entries"))
     )

@@ -102,6 +102,23 @@ def test_segments_are_tight_and_shoppers_sit_with_their_nearest_centre(spark, ta
         assert centre == pytest.approx(centres.loc[segment, name])
 
 
+def test_shoppers_sit_with_their_nearest_centre_on_a_long_tail_of_categories(spark, tmp_path, as_if_large):
+    draw = np.random.default_rng(1)
+    users = draw.integers(300, size=3000)
+    wished = pd.DataFrame({"user_id": users, "category": users % 8 + 8 * draw.zipf(1.3, size=3000)}).astype(str)
+    result = segments.segment_shoppers(spark.createDataFrame(wished), str(tmp_path)).toPandas().set_index("user_id")
+    vectors = pd.crosstab(wished.user_id, wished.category, normalize="index").loc[result.index]
+    distances = ((vectors.to_numpy()[:, None] - vectors.groupby(result.segment).mean().to_numpy()) ** 2).sum(axis=2)
+    assert vectors.shape[1] > 1000 and (result.distance <= distances.min(axis=1) + 1e-6).mean() >= 0.98
+
+
+def test_the_number_of_labels_does_not_change_the_features(spark):
+    rows = spark.range(600, numPartitions=1).selectExpr(
+        "string(id) AS label", "'cup' AS name", "'' AS description", "array('') AS tags", "'' AS brand"
+    )
+    assert category.fit(rows).stages[-2].numFeatures == features.WIDTH
+
+
 def test_a_single_shopper_is_a_segment(spark, tmp_path):
     requests = decode.requests(log(spark, {"user_id": "u", "preferences": {"category": "toys"}}))
     assert rows_of(segments.segment_shoppers(requests, str(tmp_path))) == [("u", 1, 0, 0.0)]
