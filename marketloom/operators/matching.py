@@ -1,117 +1,180 @@
-"""Finding which of many phrases occur in each of many texts, without comparing every pair.
+"""Running many substring searches over many texts, without comparing every pair.
 
-Matching is by literal substring, so it may start mid-word and a word index cannot answer it. There are two exact
-methods, chosen by the measured size of the phrases:
-
-* Phrases that fit in memory become an Aho-Corasick automaton that is broadcast. Each task reads its texts once and
-  nothing is shuffled.
-* Beyond that, each phrase is anchored on its rarest fragment and equi-joined with the fragments of the texts. Only
-  those candidates are then checked in full.
+A match may start mid-word, so a word index cannot answer it. The phrases become an Aho-Corasick automaton instead,
+with which each task reads its texts once. A task condenses its matches as it finds them, so no row is ever made for a
+pair of search and text that the result does not need. Searches that are too many for one broadcast are dealt into
+shards, each of which has a scan of its own.
 """
 
-from array import array
-from collections.abc import Iterator
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.functions.scalars import ColumnOrName
-from marketloom.operators.joins import broadcast_limit, join_on, total_bytes
-from marketloom.schemas import LONG, record
-from marketloom.workspace import materialize, materialize_measured
+from marketloom.operators.joins import broadcast_limit, total_bytes, union_all
+from marketloom.workspace import materialize, materialize_measured, ship_library
 
 AUTOMATON_GROWTH = 8
-FRAGMENT_WIDTHS = (1, 2, 3, 5, 8)
+SMALLEST_SHARD_BYTES = 64 << 10
+TEXTS_AT_ONCE = 256
+LABELS = ("category", "brand")
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
-class Phrases:
-    """Rows with a distinct ``phrase`` and a ``phrase_id``, and whether an automaton of them may be broadcast."""
+class Searches:
+    """Distinct searches, each with a ``search_id`` and a ``phrase``. The empty phrase is in every text.
+
+    Texts have a unique ``ordinal`` and a non-null ``text``. If the searches have the columns in LABELS, a text must
+    also equal those of them that are not null.
+    """
 
     rows: DataFrame
-    small: bool
+    shards: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Phrases":
-        """Number and measure the phrases. The checkpoint keeps their ids fixed."""
-        numbered = rows.withColumn("phrase_id", F.monotonically_increasing_id())
-        stored, measured = materialize_measured(numbered, size=total_bytes(rows.select("phrase")))
-        return cls(stored, measured["size"] * AUTOMATON_GROWTH <= broadcast_limit(rows.sparkSession))
-
-    def occurrences(self, texts: DataFrame, needed: Column | None = None) -> DataFrame:
-        """One row for each text and phrase in it: the text's other columns and the ``phrase_id``.
-
-        ``texts`` has a unique ``ordinal`` and a non-null ``text``. The empty phrase is in every text. ``needed``
-        says for each phrase how many of its first texts by ordinal the caller will use, or null for all. Those are
-        always returned, while later ones may be left out.
+    def of(cls, rows: DataFrame) -> "Searches":
+        """Number and measure the searches. The checkpoint keeps their ids fixed."""
+        numbered = rows.withColumn("search_id", F.monotonically_increasing_id())
+        stored, measured = materialize_measured(numbered, size=total_bytes(rows))
+        limit = max(broadcast_limit(rows.sparkSession), SMALLEST_SHARD_BYTES)
+        return cls(stored, max(math.ceil(measured["size"] * AUTOMATON_GROWTH / limit), 1))
+
+    def totals(self, texts: DataFrame) -> DataFrame:
+        """For each search that finds anything, its ``hit_count`` and ``first_ordinal``."""
+        partial = self._scan(texts, [], _count_by_search, "search_id long, hit_count long, first_ordinal long")
+        return partial.groupBy("search_id").agg(
+            F.sum("hit_count").alias("hit_count"), F.min("first_ordinal").alias("first_ordinal")
+        )
+
+    def demand(self, texts: DataFrame) -> DataFrame:
+        """For each text that is found, by how many ``searches`` and the sum of their ``weight``."""
+        partial = self._scan(texts, ["weight"], _count_by_text, "ordinal long, searches long, weight long")
+        return partial.groupBy("ordinal").agg(F.sum("searches").alias("searches"), F.sum("weight").alias("weight"))
+
+    def contenders(self, texts: DataFrame) -> DataFrame:
+        """The matches that can be among the first ``depth`` of a search, for a budget of ``tightest`` to ``loosest``.
+
+        Texts have an ``amount``. Each partition leaves out a match once ``depth`` earlier ones cost no more.
         """
-        wanted = self.rows.select("phrase_id", "phrase", F.lit(needed).cast("long").alias("needed"))
-        return _scan_with_automaton(texts, wanted) if self.small else _join_on_fragments(texts, wanted)
-
-    def attach(self, found: DataFrame, *columns: ColumnOrName) -> DataFrame:
-        """Add small columns of the phrase to rows that have a ``phrase_id``."""
-        details = self.rows.select("phrase_id", *columns)
-        return found.join(F.broadcast(details), "phrase_id") if self.small else join_on(found, details, ["phrase_id"])
-
-
-def _scan_with_automaton(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    table = phrases.toArrow()
-    automaton, everywhere = ahocorasick.Automaton(ahocorasick.STORE_INTS), []
-    for index, phrase in enumerate(table["phrase"].to_pylist()):
-        if phrase:
-            automaton.add_word(phrase, index)
-        else:
-            everywhere.append(index)
-    automaton.make_automaton()
-    quotas = table["needed"].fill_null(np.iinfo(np.int64).max).to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast((automaton, table["phrase_id"].to_numpy(), quotas))
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder, phrase_ids, needed = shared.value
-        for unsorted in batches:
-            batch = unsorted.sort_by("ordinal")
-            found, sizes = array("q"), []
-            for text in batch["text"].to_numpy(zero_copy_only=False):
-                distinct = {*everywhere, *map(itemgetter(1), finder.iter(text) if len(finder) else ())}
-                found.extend(distinct)
-                sizes.append(len(distinct))
-            rows, indexes = np.repeat(np.arange(len(batch)), sizes), np.asarray(found)
-            # A phrase's first texts overall are among its first texts in some batch.
-            by_phrase = np.argsort(indexes, kind="stable")
-            rows, indexes = rows[by_phrase], indexes[by_phrase]
-            kept = np.arange(len(indexes)) - np.searchsorted(indexes, indexes) < needed[indexes]
-            matches = batch.drop_columns("text").take(rows[kept])
-            yield matches.append_column("phrase_id", pa.array(phrase_ids[indexes[kept]]))
-
-    return texts.mapInArrow(scan, record(*texts.drop("text").schema, phrase_id=LONG))
-
-
-def _fragments(text: str, width: Column) -> Column:
-    """The distinct substrings of ``width`` characters. A lookahead finds them in one pass over the text."""
-    pattern = F.concat(F.lit("(?s)(?=(.{"), width.cast("string"), F.lit("}))."))
-    return F.array_distinct(F.regexp_extract_all(text, pattern))
-
-
-def _join_on_fragments(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The joins are hinted because size estimates ignore ``explode`` and could have the fragments broadcast."""
-    texts = materialize(texts)
-    every_width = F.concat(F.array(F.lit("")), *(_fragments("text", F.lit(width)) for width in FRAGMENT_WIDTHS))
-    postings = texts.select("ordinal", F.explode(every_width).alias("fragment"))
-
-    widest = F.array_max(F.filter(F.lit(list(FRAGMENT_WIDTHS)), lambda width: width <= F.length("phrase")))
-    choices = phrases.withColumn("fragment", F.explode(F.coalesce(_fragments("phrase", widest), F.array(F.lit("")))))
-    frequencies = postings.groupBy("fragment").count().hint("merge")
-    # A fragment that no text has counts as null, which sorts first, so its phrase gets no candidates.
-    anchors = (
-        join_on(choices, frequencies, ["fragment"], "left")
-        .groupBy("phrase_id", "phrase")
-        .agg(F.min(F.struct("count", "fragment"))["fragment"].alias("fragment"))
-    )
-    candidates = join_on(postings, anchors.hint("merge"), ["fragment"]).drop("fragment")
-    checked = candidates.join(texts.hint("merge"), "ordinal").where(F.contains("text", "phrase"))
-    return checked.select(*texts.drop("text").columns, "phrase_id")
+        schema = "search_id long, ordinal long, amount double, depth int"
+        return self._scan(texts.sortWithinPartitions("ordinal"), ["depth", "tightest", "loosest"], _contend, schema)
+
+    def _scan(
+        self, texts: DataFrame, needs: list[str], condense: Callable[["Matcher", Batches], Batches], schema: str
+    ) -> DataFrame:
+        def scan_shard(shard: int) -> DataFrame:
+            own = self.rows.where(F.pmod(F.xxhash64("search_id"), F.lit(self.shards)) == shard)
+            labels = [label for label in LABELS if label in own.columns]
+            matcher = Matcher(own.select("search_id", "phrase", *labels, *needs).toArrow())
+            shared = texts.sparkSession.sparkContext.broadcast(matcher)
+            try:
+                return materialize(texts.mapInArrow(lambda batches: condense(shared.value, batches), schema))
+            finally:
+                shared.destroy()
+
+        ship_library(texts.sparkSession)
+        return union_all(map(scan_shard, range(self.shards)))
+
+
+class Matcher:
+    """One shard of searches as an automaton. ``columns`` holds their other columns as arrays."""
+
+    def __init__(self, searches: pa.Table) -> None:
+        phrases = searches["phrase"].combine_chunks().dictionary_encode()
+        self._automaton, self._everywhere = ahocorasick.Automaton(ahocorasick.STORE_INTS), []
+        for number, phrase in enumerate(phrases.dictionary.to_pylist()):
+            if phrase:
+                self._automaton.add_word(phrase, number)
+            else:
+                self._everywhere.append(number)
+        self._automaton.make_automaton()
+
+        self._labels = {name: searches[name].drop_null().unique() for name in LABELS if name in searches.column_names}
+        codes = self._label_codes(searches)
+        self._scopes = np.unique(codes > 0, axis=0)
+        keys = self._keys(phrases.indices.to_numpy(), codes)
+        order = np.argsort(keys)
+        self._known = keys[order]
+        others = searches.drop_columns(["phrase", *self._labels])
+        self.columns = {name: others[name].to_numpy()[order] for name in others.column_names}
+
+    def matches(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few texts at a time, with the number of the text and of the search of each match, in order of text."""
+        for batch in batches if len(self._known) else ():
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch.slice(start, TEXTS_AT_ONCE)
+                found = list(map(self._phrases_in, texts["text"].to_numpy(zero_copy_only=False)))
+                rows = np.repeat(np.arange(len(texts)), list(map(len, found)))
+                phrases, codes = np.fromiter(chain.from_iterable(found), np.int64), self._label_codes(texts)[rows]
+                keys = np.column_stack([self._keys(phrases, codes * scope) for scope in self._scopes])
+                in_scope = np.column_stack([codes[:, scope].all(1) for scope in self._scopes])
+                searches = np.searchsorted(self._known, keys).clip(max=len(self._known) - 1)
+                wanted = in_scope & (self._known[searches] == keys)
+                yield texts, rows[np.nonzero(wanted)[0]], searches[wanted]
+
+    def _phrases_in(self, text: str) -> set[int]:
+        return {*self._everywhere, *map(itemgetter(1), self._automaton.iter(text) if len(self._automaton) else ())}
+
+    def _label_codes(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """For each row and label, its number from 1 among those that searches ask for, or else 0."""
+        codes = np.zeros((len(rows), len(self._labels)), np.int64)
+        for place, (name, asked) in enumerate(self._labels.items()):
+            codes[:, place] = pc.index_in(rows[name], asked).fill_null(-1).to_numpy() + 1
+        return codes
+
+    def _keys(self, phrases: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        keys = phrases.astype(np.int64)
+        for place, asked in enumerate(self._labels.values()):
+            keys = keys * (len(asked) + 1) + codes[:, place]
+        return keys
+
+
+def _count_by_search(matcher: Matcher, batches: Batches) -> Batches:
+    search_ids = matcher.columns["search_id"]
+    counts, firsts = np.zeros_like(search_ids), np.full_like(search_ids, np.iinfo(np.int64).max)
+    for texts, rows, searches in matcher.matches(batches):
+        np.add.at(counts, searches, 1)
+        np.minimum.at(firsts, searches, texts["ordinal"].to_numpy()[rows])
+    yield pa.record_batch({"search_id": search_ids, "hit_count": counts, "first_ordinal": firsts}).filter(counts > 0)
+
+
+def _count_by_text(matcher: Matcher, batches: Batches) -> Batches:
+    for texts, rows, searches in matcher.matches(batches):
+        counts, weights = np.bincount(rows, minlength=len(texts)), np.zeros(len(texts), np.int64)
+        np.add.at(weights, rows, matcher.columns["weight"][searches])
+        yield pa.record_batch({"ordinal": texts["ordinal"], "searches": counts, "weight": weights}).filter(counts > 0)
+
+
+def _contend(matcher: Matcher, batches: Batches) -> Batches:
+    """For each search, keep the ``depth`` lowest amounts so far in a heap; a match must be below the highest."""
+    search_ids, depths, tightest, loosest = itemgetter("search_id", "depth", "tightest", "loosest")(matcher.columns)
+    lowest, bars = defaultdict(list), np.full(len(search_ids), np.nan)
+    for texts, rows, searches in matcher.matches(batches):
+        # Amounts that every budget affords are as good as equal.
+        amounts = np.maximum(texts["amount"].to_numpy()[rows], tightest[searches])
+        hopeful, kept = np.flatnonzero((amounts <= loosest[searches]) & ~(amounts >= bars[searches])), []
+        for match, search, amount in zip(hopeful.tolist(), searches[hopeful].tolist(), amounts[hopeful].tolist()):
+            heap, depth = lowest[search], int(depths[search])
+            if len(heap) < depth:
+                heapq.heappush(heap, -amount)
+            elif heapq.heappushpop(heap, -amount) == -amount:
+                continue
+            kept.append(match)
+            if len(heap) == depth:
+                bars[search] = -heap[0]
+        ordinals, searches = texts["ordinal"].to_numpy()[rows[kept]], searches[kept]
+        yield pa.record_batch(
+            {"search_id": search_ids[searches], "ordinal": ordinals, "amount": amounts[kept], "depth": depths[searches]}
+        )

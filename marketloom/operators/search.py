@@ -4,19 +4,17 @@ A product matches a query if the lower-cased, untrimmed query is a literal subst
 The empty query matches everything and a null one nothing. There is no ranking: hits come in catalog order.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import INFINITY, finite, folded, or_empty, plain_decimal
 from marketloom.operators import budget
 from marketloom.operators.joins import join_on, lookup_table
-from marketloom.operators.matching import Phrases
-from marketloom.operators.ordering import numbered
+from marketloom.operators.matching import LABELS, Searches
 from marketloom.schemas import POSITION
 from marketloom.workspace import materialize
 
 PAGE_SIZE = 10
-LONGEST_PAGE = 100_000
 
 
 def search_text() -> Column:
@@ -36,8 +34,8 @@ def serve(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     Each distinct query is searched once, as deep as its most demanding call needs.
     """
     asked = _asked(calls).select("call_id", "phrase", "hit_limit")
-    phrases = Phrases.of(asked.groupBy("phrase").agg(F.max("hit_limit").alias("depth")))
-    hits = phrases.attach(_first_hits(catalog, phrases, F.col("depth")), "phrase")
+    searches = Searches.of(asked.groupBy("phrase").agg(F.max("hit_limit").alias("depth"), *_any_price()))
+    hits = _first_hits(searches, catalog).join(searches.rows.select("search_id", "phrase"), "search_id")
     return _hand_out(asked, hits, ["phrase"])
 
 
@@ -47,7 +45,7 @@ def serve_filtered(calls: DataFrame, catalog: DataFrame) -> DataFrame:
     The products that match a query and its two text filters form a shelf, from which each budget takes the first
     that it can afford. A call without a budget affords everything, even a product without a price.
     """
-    filters = F.col("filters")
+    filters, labels = F.col("filters"), ["phrase", *LABELS]
     asked = _asked(calls).select(
         "call_id",
         "phrase",
@@ -56,10 +54,15 @@ def serve_filtered(calls: DataFrame, catalog: DataFrame) -> DataFrame:
         folded(filters["brand"]).alias("brand"),
         F.coalesce(plain_decimal(filters["max_price"]), F.lit(INFINITY)).alias("amount"),
     )
-    is_export = F.col("hit_limit") > LONGEST_PAGE
-    hits = _pages(*_shelve(asked.where(~is_export), catalog))
-    exports = asked.where(is_export)
-    return hits if exports.isEmpty() else hits.unionByName(_exports(*_shelve(exports, catalog)))
+    needs = F.max("hit_limit").alias("depth"), F.min("amount").alias("tightest"), F.max("amount").alias("loosest")
+    searches = Searches.of(asked.groupBy(*labels).agg(*needs))
+    shelved = join_on(asked, searches.rows.select(*labels, F.col("search_id").alias("shelf")), labels)
+    products = searches.contenders(_texts(catalog, *budget.shelf_labels())).withColumnRenamed("search_id", "shelf")
+
+    asks = shelved.groupBy("shelf", "amount").agg(F.max("hit_limit").alias("depth"))
+    answers = budget.best_affordable(products.withColumn("tier", F.lit(0)), asks)
+    listed = answers.select("shelf", "amount", F.posexplode("best.ordinal").alias("place", "ordinal"))
+    return _hand_out(shelved, listed.withColumn("hit_no", F.col("place") + 1), ["shelf", "amount"])
 
 
 def with_listing(hits: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,40 +75,37 @@ def with_listing(hits: DataFrame, catalog: DataFrame) -> DataFrame:
 def with_hit_counts(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each search record, how many products it finds and which comes first."""
     asked = materialize(searches.select(*POSITION, "query_text")).withColumn("phrase", F.lower("query_text"))
-    phrases = Phrases.of(asked.select("phrase").dropna().distinct())
-    totals = phrases.occurrences(_texts(catalog)).groupBy("phrase_id").agg(
-        F.count("*").alias("hit_count"), F.min("ordinal").alias("first_ordinal")
-    )
-    counted = join_on(asked, phrases.rows.join(totals, "phrase_id"), ["phrase"], "left")
-    return counted.drop("phrase", "phrase_id").fillna({"hit_count": 0})
+    distinct = Searches.of(asked.select("phrase").dropna().distinct())
+    counted = join_on(asked, distinct.rows.join(distinct.totals(_texts(catalog)), "search_id"), ["phrase"], "left")
+    return counted.drop("phrase", "search_id").fillna({"hit_count": 0})
 
 
 def query_outcomes(searches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each lower-cased query: how often, by how many and when it was searched, and whether it is ``answered``."""
-    phrases = Phrases.of(
+    distinct = Searches.of(
         _by_phrase(searches).agg(
             F.count("*").alias("search_count"),
             F.count_distinct("user_id").alias("unique_users"),
             F.max("msg_ts").alias("last_searched"),
         )
     )
-    found = phrases.occurrences(_texts(catalog), needed=F.lit(1)).select("phrase_id", F.lit(True).alias("answered"))
-    outcomes = phrases.rows.join(found.distinct(), "phrase_id", "left").fillna(False)
-    return outcomes.drop("phrase_id").withColumnRenamed("phrase", "query_text")
+    found = distinct.totals(_texts(catalog)).select("search_id", F.lit(True).alias("answered"))
+    outcomes = distinct.rows.join(found, "search_id", "left").fillna(False)
+    return outcomes.drop("search_id").withColumnRenamed("phrase", "query_text")
 
 
 def product_popularity(searches: DataFrame, catalog: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each catalog row, the searches and queries that match it and the searches that show it on page one."""
-    phrases = Phrases.of(_by_phrase(searches).agg(F.count("*").alias("searches")))
-    matched = (
-        phrases.attach(phrases.occurrences(_texts(catalog)), "searches")
-        .groupBy("ordinal")
-        .agg(F.sum("searches").alias("matched_searches"), F.count("*").alias("matched_queries"))
+    needs = F.count("*").alias("weight"), F.lit(page_size).alias("depth"), *_any_price()
+    distinct = Searches.of(_by_phrase(searches).agg(*needs))
+    matched = distinct.demand(_texts(catalog)).select(
+        "ordinal", F.col("weight").alias("matched_searches"), F.col("searches").alias("matched_queries")
     )
     shown = (
-        phrases.attach(_first_hits(catalog, phrases, F.lit(page_size)), "searches")
+        _first_hits(distinct, catalog)
+        .join(distinct.rows.select("search_id", "weight"), "search_id")
         .groupBy("ordinal")
-        .agg(F.sum("searches").alias("shown_searches"))
+        .agg(F.sum("weight").alias("shown_searches"))
     )
     return (
         catalog.select("ordinal", "product_id")
@@ -131,46 +131,15 @@ def _asked(calls: DataFrame) -> DataFrame:
     return filled.where(F.col("phrase").isNotNull() & (F.col("hit_limit") > 0))
 
 
-def _first_hits(catalog: DataFrame, phrases: Phrases, depth: Column) -> DataFrame:
-    """The first ``depth`` matches of each phrase, numbered by ``hit_no``."""
-    found = materialize(phrases.occurrences(_texts(catalog), needed=depth))
-    hits = phrases.attach(numbered(found, ["ordinal"], "hit_no", keys=["phrase_id"]), depth.alias("depth"))
-    return hits.where(F.col("hit_no") <= F.col("depth")).drop("depth")
-
-
-def _shelve(asked: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The calls with their ``shelf``, and the products on each shelf."""
-    labels = ["phrase", "category", "brand"]
-    shelves = lookup_table(
-        asked.groupBy(*labels)
-        .agg(F.max("hit_limit").alias("depth"), F.min("amount").alias("tightest"))
-        .withColumn("shelf", F.monotonically_increasing_id())
-    )
-    scope = F.struct(F.col("category").isNotNull().alias("by_category"), F.col("brand").isNotNull().alias("by_brand"))
-    # Of a phrase that nobody filters, only the first matches are needed.
-    unfiltered = F.bool_and(F.coalesce("category", "brand").isNull() & (F.col("tightest") == INFINITY))
-    needs = F.collect_set(scope).alias("scopes"), F.when(unfiltered, F.max("depth")).alias("needed")
-    phrases = Phrases.of(shelves.groupBy("phrase").agg(*needs))
-
-    matches = phrases.occurrences(_texts(catalog, *budget.shelf_labels()), F.col("needed"))
-    scoped = budget.within_scope(phrases.attach(matches, "phrase", "scopes").select("*", F.inline("scopes")))
-    return join_on(asked, shelves, labels), join_on(scoped, shelves, labels)
-
-
-def _pages(calls: DataFrame, products: DataFrame) -> DataFrame:
-    """The hits of shelved calls, from one sweep that keeps a page of them in memory."""
-    asks = calls.groupBy("shelf", "amount").agg(F.max("hit_limit").alias("depth"))
-    answers = budget.best_affordable(budget.contenders(products.withColumn("tier", F.lit(0))), asks)
-    listed = answers.select("shelf", "amount", F.posexplode("best.ordinal").alias("place", "ordinal"))
-    return _hand_out(calls, listed.withColumn("hit_no", F.col("place") + 1), ["shelf", "amount"])
+def _any_price() -> list[Column]:
+    return [F.lit(INFINITY).alias("tightest"), F.lit(INFINITY).alias("loosest")]
 
 
-def _exports(calls: DataFrame, products: DataFrame) -> DataFrame:
-    """The hits of shelved calls that want more than fits in memory, from sorting all that they can afford."""
-    search = ["shelf", "amount"]
-    priced = products.select("shelf", "ordinal", F.col("amount").alias("price"))
-    affordable = join_on(priced, calls.select(*search).distinct(), ["shelf"], where=F.col("price") <= F.col("amount"))
-    return _hand_out(calls, numbered(materialize(affordable), ["ordinal"], "hit_no", keys=search), search)
+def _first_hits(searches: Searches, catalog: DataFrame) -> DataFrame:
+    """The first ``depth`` matches of each search, numbered by ``hit_no``. Each partition offers only its own first."""
+    found = searches.contenders(_texts(catalog, F.lit(INFINITY).alias("amount")))
+    hits = found.withColumn("hit_no", F.row_number().over(Window.partitionBy("search_id").orderBy("ordinal")))
+    return hits.where(F.col("hit_no") <= F.col("depth")).select("search_id", "hit_no", "ordinal")
 
 
 def _hand_out(calls: DataFrame, hits: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,9 +1,13 @@
 """Suggesting corrections for searches that find nothing."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketloom.operators.joins import lookup_table
+from marketloom.operators.joins import join_on
+from marketloom.operators.ordering import numbered
+from marketloom.workspace import materialize
 
 
 def corrections(queries: DataFrame) -> DataFrame:
@@ -11,42 +15,53 @@ def corrections(queries: DataFrame) -> DataFrame:
 
     A slip is a missing, extra or wrong character, or two neighbours swapped. Texts differ by one of the first three
     exactly if cutting at most one character out of each leaves the same start and end. So queries meet in an
-    equi-join on their cuts, after the answered ones have been reduced to the best for each cut.
+    equi-join on their cuts, after the answered ones have been reduced to the best for each cut. A cut is a hash and a
+    query is its rank, so the work is linear in the length of the queries.
     """
-    rank = F.struct((-F.col("search_count")).alias("rarity"), F.col("query_text").alias("text"))
-    best = _cuts(queries.where("answered")).groupBy("cut").agg(F.min(rank).alias("best"))
-    unanswered = queries.where(~F.col("answered"))
+    asked = queries.select("query_text", "search_count", "answered")
+    ranked = materialize(numbered(asked, [F.desc("search_count"), "query_text"], "rank"))
+    cuts = materialize(_cuts(ranked))
+    # Size estimates ignore ``explode`` and could have the cuts broadcast.
+    best = cuts.where("answered").groupBy("cut").agg(F.min("rank").alias("best")).hint("merge")
+    chosen = join_on(cuts.where("NOT answered"), best, ["cut"]).groupBy("rank").agg(F.min("best").alias("best"))
+    suggestions = ranked.select("rank", "query_text", "search_count").toDF("best", "correction", "correction_searches")
     return (
-        _cuts(unanswered)
-        .unionByName(_swaps(unanswered))
-        .join(lookup_table(best), "cut")
-        .groupBy("query_text", "search_count")
-        .agg(F.min("best")["text"].alias("correction"), (-F.min("best.rarity")).alias("correction_searches"))
+        join_on(ranked.join(chosen, "rank"), suggestions, ["best"])
+        .where(F.levenshtein("query_text", "correction", 2) >= 0)
+        .select("query_text", "search_count", "correction", "correction_searches")
     )
 
 
 def _cuts(queries: DataFrame) -> DataFrame:
-    """Each way to cut no or one character out of a query."""
-    places = _places(queries.withColumn("width", F.explode(F.lit([0, 1]))), F.col("width"))
-    return _keyed(places, F.left("query_text", "place"), _from(F.col("place") + F.col("width")))
-
-
-def _swaps(queries: DataFrame) -> DataFrame:
-    """Each query with two neighbours swapped, as a cut of nothing at its start."""
-    place = F.col("place")
-    swapped = F.concat(F.left("query_text", place), F.reverse(F.left(_from(place), F.lit(2))), _from(place + 2))
-    return _keyed(_places(queries, F.lit(2)), F.lit(""), swapped)
-
+    """Each way to cut no or one character out of a query.
 
-def _places(queries: DataFrame, width: Column) -> DataFrame:
-    last = F.length("query_text") - width
-    return queries.where(last >= 0).withColumn("place", F.explode(F.sequence(F.lit(0), last)))
+    A cut is the XOR of a hash of each character before it, placed from the start, and of each one after it, placed
+    from the end. Running XORs give all cuts of a query in one pass. An answered query also gets the complement of its
+    whole hash, which only a swap of an unanswered one can meet.
+    """
+    characters = F.array_append(F.regexp_extract_all("query_text", F.lit("(?s)(.)")), F.lit(None).cast("string"))
+    length = F.length("query_text").alias("length")
+    places = queries.select("*", length).select(
+        "rank", "answered", "length", F.posexplode(characters).alias("place", "character")
+    )
 
+    def from_end(character: Column, shift: int = 0) -> Column:
+        return F.xxhash64(F.col("place") + shift - F.col("length") - 1, character)
 
-def _from(place: Column) -> Column:
-    return F.substr("query_text", place + 1)
+    query, own = Window.partitionBy("rank"), F.col("character")
+    so_far, from_start = query.orderBy("place"), F.xxhash64("place", own)
+    following, whole = F.lead(own).over(so_far), F.bit_xor(from_end(own)).over(query)
+    without = _xor(F.bit_xor(_xor(from_start, from_end(own))).over(so_far), from_start, whole)
+    swapped = _xor(whole, from_end(own), from_end(following, 1), from_end(following), from_end(own, 1))
+    kinds = F.array(
+        _xor(without, from_end(own)),
+        F.when(own.isNotNull(), without),
+        F.when(F.col("answered") & own.isNull(), F.bitwise_not(whole)),
+        F.when(~F.col("answered") & following.isNotNull(), F.bitwise_not(swapped)),
+    )
+    listed = places.select("rank", "answered", kinds.alias("cuts"))
+    return listed.select("rank", "answered", F.explode("cuts").alias("cut")).dropna()
 
 
-def _keyed(places: DataFrame, start: Column, end: Column) -> DataFrame:
-    cut = F.unhex(F.md5(F.concat_ws(":", F.length(start), start, end)))
-    return places.select("query_text", "search_count", cut.alias("cut"))
+def _xor(*values: Column) -> Column:
+    return reduce(lambda first, second: first.bitwiseXOR(second), values)

@@ -1,6 +1,7 @@
 """The skew-proof building blocks give the same answers as brute force."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +16,8 @@ from marketloom.operators.ordering import SLICE, Sliced, as_of, max_of, numbered
 from marketloom.workspace import Scratch
 from tests.support import frame, rows_of
 
+SEARCHES = "phrase string, weight long, depth int, tightest double, loosest double"
+
 
 def test_a_hot_key_is_cut_into_slices_and_its_totals_carry_over(spark, as_if_large):
     draw = Random(1)
@@ -56,7 +59,8 @@ def test_as_of_finds_the_nearest_event(spark, as_if_large, forward):
     assert dict(rows_of(found, "number", "match")) == {number: nearest(key, time) for key, time, number in probes}
 
 
-def test_every_occurrence_of_every_phrase_is_found_once(spark, either_size):
+@pytest.mark.parametrize("shards", [1, 3])
+def test_every_occurrence_of_every_phrase_is_found_once(spark, shards):
     draw = Random(4)
     texts = [
         "",
@@ -69,10 +73,28 @@ def test_every_occurrence_of_every_phrase_is_found_once(spark, either_size):
         "absent",
         *(text[start : start + draw.randrange(12)] for text in texts for start in (0, 7)),
     }
-    numbered_phrases = matching.Phrases.of(frame(spark, "phrase string", zip(phrases)))
-    found = numbered_phrases.occurrences(frame(spark, "ordinal long, text string", enumerate(texts)))
+    asked = frame(spark, SEARCHES, ((phrase, 2, 1000, 0.0, 0.0) for phrase in phrases))
+    searches = replace(matching.Searches.of(asked), shards=shards)
+    table = frame(spark, "ordinal long, text string", enumerate(texts)).withColumn("amount", F.lit(0.0))
     expected = sorted((ordinal, phrase) for ordinal, text in enumerate(texts) for phrase in phrases if phrase in text)
-    assert rows_of(numbered_phrases.attach(found, "phrase"), "ordinal", "phrase") == expected
+    assert rows_of(searches.rows.join(searches.contenders(table), "search_id"), "ordinal", "phrase") == expected
+
+    by_text, by_phrase = (Counter(side) for side in zip(*expected))
+    firsts = {phrase: ordinal for ordinal, phrase in reversed(expected)}
+    totals = rows_of(searches.rows.join(searches.totals(table), "search_id"), "phrase", "hit_count", "first_ordinal")
+    assert totals == sorted((phrase, count, firsts[phrase]) for phrase, count in by_phrase.items())
+    assert rows_of(searches.demand(table)) == sorted((ordinal, count, 2 * count) for ordinal, count in by_text.items())
+
+
+@pytest.mark.parametrize("size", [100, 1000])
+def test_the_rows_that_leave_a_scan_grow_linearly_though_everything_matches(spark, monkeypatch, size):
+    searches = matching.Searches.of(frame(spark, SEARCHES, (("a" * n, 1, 3, 0.0, 0.0) for n in range(size // 10))))
+    texts = spark.range(size, numPartitions=2).selectExpr("id AS ordinal", "repeat('a', 100) AS text", "0D AS amount")
+    leaving = []
+    monkeypatch.setattr(matching, "materialize", lambda rows: leaving.append(rows.count()) or rows)
+    for scan in (searches.totals, searches.demand, searches.contenders):
+        scan(texts)
+    assert leaving == [2 * size // 10, size, 2 * 3 * size // 10]
 
 
 @pytest.mark.parametrize("dearer_is_better", [False, True], ids=["random", "nothing_can_be_pruned"])
