@@ -4,15 +4,19 @@ A payload is parsed once into a variant and fields are then picked from that, so
 without spoiling its neighbours, and fields that a query does not use cost nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructType
 
 from marketloom.functions.scalars import ColumnOrName, column, plain_decimal
 
 WHITESPACE = " \t\r\n"
+# In JSON text: all up to the next number and then that number; and the signs of a number that a variant would round.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+INEXACT_NUMBER = r"[0-9](?:[eE][-+]?[0-9]|[0-9.]{37})"
 
 
 @dataclass(frozen=True)
@@ -93,11 +97,14 @@ class Json:
         if isinstance(kind, StructType):
             parts = ", ".join(f"'{field.name}', {self[field.name]._reading(field.dataType)}" for field in kind)
             return f"IF({self._get('struct<>')} IS NOT NULL, named_struct({parts}), NULL)"
+        if isinstance(kind, ArrayType) and not isinstance(kind.elementType, StringType):
+            return f"transform({self._get('array<variant>')}, item -> {Json('item')._reading(kind.elementType)})"
         value = self._get(kind.simpleString())
         if isinstance(kind, DoubleType):
             return f"IF(abs({value}) < double('inf') AND {self._type()} NOT IN ('STRING', 'BOOLEAN'), {value}, NULL)"
         if isinstance(kind, IntegralType):
-            return f"IF({self._type()} = 'BIGINT', {value}, NULL)"
+            is_whole = f"{value} = {self._get('decimal(38, 18)')}"
+            return f"IF({is_whole} AND {self._type()} NOT IN ('STRING', 'BOOLEAN'), {value}, NULL)"
         return value
 
 
@@ -110,9 +117,8 @@ def with_parsed(rows: DataFrame, text: str) -> DataFrame:
 
     Spark's parser stops after the first value and would accept ``{} junk``. So the text is parsed as the first
     element of an array whose second element, a hash of the text, is reached only if the text ended cleanly. Of
-    repeated names in an object, the last one counts.
+    repeated names in an object the last one counts, given the session's ``REQUIRED_SETTINGS``.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     intact = f"try_variant_get(payload, '$[1]', 'long') = xxhash64({text})"
     # Catalyst would copy a plain projection into every filter on it and parse several times, but not a generator.
@@ -131,20 +137,37 @@ def merged_objects(first: Column, second: Column) -> Column:
     return F.concat(F.substring(head, 1, F.length(head) - 1), F.lit(b","), F.substr(tail, F.lit(2))).cast("string")
 
 
-def with_fields(text: ColumnOrName, parsed: Json, **stamps: Column) -> Column:
+def reencoded(text: str, place: Json, encode: Callable[[Json], Column] = Json.json_text) -> Column:
+    """What ``encode`` makes of a place in the PAYLOAD parsed from the column ``text``, with no number changed.
+
+    A variant holds at most 38 digits. Where a text may have a longer number, all its numbers make the round trip as
+    marked strings.
+    """
+    mark = f"""concat('"#', xxhash64({text}), '#')"""
+    quoted = f"""regexp_replace({text}, r'{NEXT_NUMBER}', concat('$1', {mark}, '$2"'))"""
+    guarded = encode(Json(f"try_parse_json(concat('[', {quoted}, ']'))", place.path))
+    exact = F.regexp_replace(guarded, F.concat(F.expr(mark), F.lit('([^"]+)"')), "$1")
+    return F.when(F.col(text).rlike(INEXACT_NUMBER), exact).otherwise(encode(place))
+
+
+def with_fields(text: str, parsed: Json, **stamps: Column) -> Column:
     """The JSON object ``text`` with the given fields set and all others kept.
 
-    The new fields are spliced into the text. Only an object that already has one of them is encoded afresh.
+    The new fields are spliced into the text. Only an object that already has one of them, or that has ``\\u`` escapes
+    to undo, is encoded afresh.
     """
-    present = F.coalesce(*(parsed[name].variant() for name in stamps)).isNotNull()
-    others = F.to_json(F.map_filter(parsed.members(), lambda name, _: ~name.isin(*stamps)))
+    afresh = F.coalesce(*(parsed[name].variant() for name in stamps)).isNotNull() | F.col(text).contains("\\u")
     added = json_object(*(stamp.alias(name) for name, stamp in stamps.items()))
 
+    def unstamped(old: Json) -> Column:
+        return F.to_json(F.map_filter(old.members(), lambda name, _: ~name.isin(*stamps)))
+
     def splice(kept: Column) -> Column:
         return F.when(kept.contains('"'), merged_objects(kept, added)).otherwise(added)
 
+    others = reencoded(text, parsed, unstamped)
     is_trimmed = column(text).startswith("{") & column(text).endswith("}")
-    kept = F.when(present, others).when(is_trimmed, column(text)).otherwise(F.btrim(text, F.lit(WHITESPACE)))
+    kept = F.when(afresh, others).when(is_trimmed, column(text)).otherwise(F.btrim(text, F.lit(WHITESPACE)))
     return F.transform(F.array(kept), splice)[0]
 
 

@@ -90,6 +90,9 @@ SHOPPER_CALLS = record(
 )
 ARCHIVE_LINES = record(line_no=LONG, file_name=TEXT, line_text=TEXT)
 METRIC_SAMPLES = record(metric=TEXT, job=TEXT, instance=TEXT, area=TEXT, ts=TIME, sample_value=NUMBER)
+CONSUMER_OFFSETS = record(
+    commit_id=LONG, group_id=TEXT, topic=TEXT, partition_no=INT, committed_offset=LONG, committed_at=TIME
+)
 ALERT_RULES = record(
     rule_name=TEXT,
     kind=TEXT,

@@ -6,7 +6,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# What results depend on. Without it a payload that repeats a name would count as malformed.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,9 +26,26 @@ SETTINGS = {
 def build_session(
     name: str = "marketloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Master, memory and shuffle width are left to ``spark-submit``."""
+    """A session with the recommended settings. Master, memory and shuffle width are left to ``spark-submit``.
+
+    On one machine the width defaults to the number of cores, since a stream keeps a state store for each partition.
+    """
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.conf.get("spark.sql.shuffle.partitions", None):
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def prepare(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the settings that results depend on."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
+def running_stream(spark: SparkSession) -> str | None:
+    """The id of the stream whose batch this thread is handling. It stays the same as long as the checkpoint does."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.operators.joins import union_all
+from marketloom.session import prepare
 from marketloom.sources.folders import spread
 
 LOGS = ("product_log", "search_log", "request_log", "response_log")
@@ -18,6 +19,7 @@ SCHEMAS = {
     "archive_lines": schemas.ARCHIVE_LINES,
     "metric_samples": schemas.METRIC_SAMPLES,
     "alert_rules": schemas.ALERT_RULES,
+    "consumer_offsets": schemas.CONSUMER_OFFSETS,
     **dict.fromkeys(LOGS, schemas.LOG),
 }
 SPREAD_BY = {
@@ -35,6 +37,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepare(self.spark)
+
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
@@ -43,7 +48,7 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table, with enough partitions for costly work on each row to use all cores."""
+        """A table, which the session may have :func:`spread` over the cores if it is small."""
         return self._spread(name, self.scan(name))
 
     def stream(self, name: str) -> DataFrame:

@@ -72,6 +72,8 @@ def write_tables(folder: Path, seed: int = 7) -> str:
         "metric_samples": draw.samples(),
         "alert_rules": RULES,
     }
+    records = tables["product_log"] + tables["search_log"]
+    tables["consumer_offsets"] = [draw.commit(number, draw.choice(records)) for number in draw.sample(range(900), 300)]
     for name, rows in tables.items():
         pq.write_table(arrow_table(SCHEMAS[name], rows), folder / f"{name}.parquet")
     return str(folder)
@@ -227,6 +229,16 @@ class Draw(Random):
         text = self.choice([text] * 9 + [text[:-1], text + text, ""])
         return {"file_name": self.choice(["b.jsonl", "a.jsonl"]), "line_no": number, "line_text": text}
 
+    def commit(self, number: int, near: dict) -> dict:
+        return {
+            "commit_id": number,
+            "group_id": self.choice(["", "a", "a", "A"]),
+            "topic": self.choice([near["topic"]] * 9 + ["unknown"]),
+            "partition_no": near["partition_no"],
+            "committed_offset": self.choice([None, -1, 0, 10**6, *[near["msg_offset"]] * 4]),
+            "committed_at": at(self.seconds()),
+        }
+
     def samples(self) -> list[dict]:
         targets = [("web", "w$1", None), ("db-1", "d\\1", "heap"), ("db-1", "d\\1", None), ("db-2", "d\\1", "")]
         levels = {

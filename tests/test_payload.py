@@ -52,6 +52,20 @@ def test_a_mistyped_field_spoils_no_other(spark):
     ]
 
 
+def test_type_rules_hold_inside_arrays(spark):
+    amounts = ["12.5", True, 12.5]
+    replies = log(spark, {"recommendations": [*({"price": {"amount": amount}} for amount in amounts), 7]})
+    offers = decode.offers(replies, "price")
+    assert rows_of(offers, "rank_no", "price.amount") == [(3, 12.5), (1, None), (2, None), (4, None)]
+
+
+def test_an_integer_may_be_spelled_as_any_whole_number(spark):
+    readings = {"5": 5, "5.0": 5, "5e2": 500, str(2**63 - 1): 2**63 - 1}
+    readings |= dict.fromkeys(["5.5", '"5"', "true", "1e30", str(2**63)])
+    products = decode.products(log(spark, *(f'{{"stock": {{"available": {text}}}}}' for text in readings)))
+    assert dict(rows_of(products, "msg_offset", "stock.available")) == dict(enumerate(readings.values()))
+
+
 def test_a_budget_is_a_number_or_plain_decimal_text(spark):
     budgets = [30000.0, "99.5", 0, "-5", "abc", "1e3", " 7", "7\n", "NaN", True]
     requests = decode.requests(log(spark, *({"preferences": {"max_price": budget}} for budget in budgets)))
