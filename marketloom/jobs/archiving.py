@@ -10,7 +10,7 @@ from marketloom.functions.scalars import or_empty
 from marketloom.operators import archive
 from marketloom.operators.joins import union_all
 from marketloom.reporting import report
-from marketloom.schemas import RECORD_ORDER
+from marketloom.schemas import LOG, RECORD_ORDER
 from marketloom.sources import topics
 from marketloom.sources.folders import Folder
 from marketloom.sources.lines import read_lines
@@ -22,11 +22,15 @@ HEAD_RECORDS = 50
 def write_archive(records: DataFrame, path: str) -> DataFrame:
     """Archive records under ``path``, in one folder per topic, and return the written lines opened again.
 
-    Each file is in order of time and position. The archive appears as a whole, and if it is already there nothing
-    is written.
+    Each file is in order of time and position. The archive appears as a whole. Archiving the same records there again
+    writes nothing, and a folder that holds anything else is an error.
     """
-    lines = archive.envelopes(records).sortWithinPartitions("topic", *RECORD_ORDER).select("topic", "line_text")
-    Folder(records.sparkSession, path).write_once(lines.write.partitionBy("topic").text)
+
+    def write(rows: DataFrame, staged: str) -> None:
+        lines = archive.envelopes(rows).sortWithinPartitions("topic", *RECORD_ORDER).select("topic", "line_text")
+        lines.write.partitionBy("topic").text(staged)
+
+    Folder(records.sparkSession, path).write_result(records, LOG.names, write)
     return archive.open_envelopes(read_lines(records.sparkSession, path))
 
 
@@ -74,16 +78,17 @@ def extract_products(lines: DataFrame) -> DataFrame:
 def replay(lines: DataFrame, path: str) -> DataFrame:
     """Restore archived records, each once, to ``path/records`` by topic and day, and return them as stored.
 
-    Lines that are not whole go to ``path/quarantine``. A rerun completes what is missing and repeats nothing.
+    Lines that are not whole go to ``path/quarantine``. A rerun over the same lines completes what is missing and
+    repeats nothing; over other lines it is an error.
     """
     spark = lines.sparkSession
-    folder = Folder(spark, path)
-    opened = materialize(
-        archive.open_envelopes(lines).withColumn("line_text", F.when(~F.col("whole"), F.col("line_text")))
-    )
-    (folder / "quarantine").write_once(opened.where(~F.col("whole")).select(*lines.columns).write.parquet)
+    folder, opened = Folder(spark, path), materialize(archive.unwrap(archive.open_envelopes(lines)))
+    broken = opened.where(~F.col("whole")).select(*lines.columns)
+    (folder / "quarantine").write_result(broken, ["line_text"], lambda rows, staged: rows.write.parquet(staged))
     records = archive.restore(opened).withColumn("day", clock.utc_day("msg_ts")).hint("rebalance", "topic", "day")
-    (folder / "records").write_once(records.write.partitionBy("topic", "day").parquet)
+    (folder / "records").write_result(
+        records, LOG.names, lambda rows, staged: rows.write.partitionBy("topic", "day").parquet(staged)
+    )
     stored = spark.read.schema(records.schema).parquet((folder / "records").path)
     # A folder name cannot tell an empty topic from a null one, and a whole line has a topic.
     return stored.withColumn("topic", or_empty("topic"))

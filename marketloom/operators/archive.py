@@ -39,7 +39,7 @@ def envelopes(log: DataFrame, now: Column | None = None) -> DataFrame:
     )
     data = (
         F.when(F.col("payload").isNull(), "null")
-        .when(F.col("msg_value").contains("\\u"), PAYLOAD.json_text())
+        .when(F.col("msg_value").contains("\\u"), payload.reencoded("msg_value", PAYLOAD))
         .otherwise(payload.one_line("msg_value"))
     )
     written_at = clock.iso_text(clock.now_or(now))
@@ -98,10 +98,16 @@ def writer_lag(opened: DataFrame) -> DataFrame:
     )
 
 
-def restore(opened: DataFrame) -> DataFrame:
+def unwrap(opened: DataFrame) -> DataFrame:
+    """Give each whole line its data as ``msg_value``, in place of its text."""
+    value = F.when(F.col("whole") & DATA.has_value(), payload.reencoded("line_text", DATA))
+    leftover = F.when(~F.col("whole"), F.col("line_text"))
+    return opened.withColumn("msg_value", value).withColumn("line_text", leftover).drop("payload")
+
+
+def restore(unwrapped: DataFrame) -> DataFrame:
     """The archived records as a topic log again, each once."""
-    value = F.when(DATA.has_value(), DATA.json_text())
-    return first_copies(whole_lines(opened), _sent_at().alias("msg_ts"), F.col("msg_key"), value.alias("msg_value"))
+    return first_copies(whole_lines(unwrapped), _sent_at().alias("msg_ts"), F.col("msg_key"), F.col("msg_value"))
 
 
 def _sent_at() -> Column:

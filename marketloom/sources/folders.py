@@ -5,15 +5,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketloom.workspace import hadoop_path
+from marketloom.workspace import hadoop_path, new_folder
 
 Value = TypeVar("Value")
 
 SMALLEST_SPLIT_BYTES = 4 << 20
-BYTES_WORTH_A_TASK = 128 << 10
+BYTES_PER_TASK_SETTING = "spark.marketloom.smallInputBytesPerTask"
+COPY_BUFFER_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -34,6 +36,11 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path) and system.getFileStatus(path).isFile()
 
+    def is_vacant(self) -> bool:
+        """Whether there is nothing at the path, or just an empty folder."""
+        system, path = self._resolve()
+        return not system.exists(path) or not system.listStatusIterator(path).hasNext()
+
     def create(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)
@@ -57,22 +64,89 @@ class Folder:
         return sorted(status.getPath().getName() for status in system.globStatus(path) or [])
 
     def write_once(self, write: Callable[[str], object]) -> bool:
-        """Create this folder by calling ``write`` with a path, unless it exists. Return whether it was created.
+        """Fill this folder by calling ``write`` with a path, unless it holds something. Return whether it was filled.
 
         The data goes to a hidden sibling that is renamed when complete. Readers therefore never see a part of it,
-        and repeating a finished write changes nothing. Like a streaming checkpoint, this needs atomic renames.
+        and repeating a finished write changes nothing. Like a streaming checkpoint, this needs atomic renames. An
+        empty folder that is already there gets the entries one by one, with the marks of completion last.
         """
         system, path = self._resolve()
-        if system.exists(path):
+        if not self.is_vacant():
             return False
         hidden = f"_staged-{uuid.uuid4().hex}"
         staged = Folder(self.spark, path.getParent().toString()) / hidden
         write(staged.path)
+        if self.exists() and self.is_vacant():
+            self._move_in(staged)
+            return True
         # A rename onto a folder that appeared in the meantime moves the data into it, where it stays hidden.
         if not system.rename(staged._resolve()[1], path) or (self / hidden).exists():
             raise FileExistsError(f"Another writer created {self.path} first")
         return True
 
+    def write_result(self, rows: DataFrame, content: Sequence[str], write: Callable[[DataFrame, str], object]) -> bool:
+        """Like :meth:`write_once`, but a folder that holds anything other than these same rows is an error.
+
+        A finished write is marked with a digest of the ``content`` columns, which is taken while the rows pass by.
+        """
+        hashes = F.xxhash64(*content).cast("decimal(38, 0)")
+        mark, seen = F.concat_ws("-", F.lit("_input"), F.count("*"), F.sum(hashes)).alias("mark"), Observation()
+
+        def write_and_mark(path: str) -> None:
+            write(rows.observe(seen, mark), path)
+            (Folder(self.spark, path) / seen.get["mark"]).create()
+
+        if self.write_once(write_and_mark):
+            return True
+        if not (self / rows.agg(mark).first()[0]).exists():
+            raise FileExistsError(f"{self.path} holds something other than the result of this input")
+        return False
+
+    def claim(self, owner: str) -> None:
+        """Mark the folder as the output of one stream. Another stream would take its batch numbers for its own."""
+        if not self.names("_owner-*"):
+            (self / f"_owner-{owner}").create()
+        if self.names("_owner-*") != [f"_owner-{owner}"]:
+            raise FileExistsError(f"{self.path} is the output of a stream with another checkpoint")
+
+    def replace_file(self, head: str, lines: DataFrame, tail: str) -> None:
+        """Make this path one file of the lines, in order, between two texts. Readers see the old file or the new.
+
+        The executors write the lines; their files are then copied end to end, a buffer at a time.
+        """
+        system, path = self._resolve()
+        parts = Folder(self.spark, new_folder(self.spark, "lines"))
+        lines.write.text(parts.path)
+        staged = Folder(self.spark, path.getParent().toString() or ".") / f"_staged-{uuid.uuid4().hex}"
+        # A checksum file beside a local one would make it unreadable after an edit by hand.
+        writer = system.getRaw() if system.getScheme() == "file" else system
+        output = writer.create(staged._resolve()[1])
+        output.write(head.encode())
+        for name in sorted(parts.names("part-*"), key=lambda name: int(name.split("-")[1])):
+            holder, part = (parts / name)._resolve()
+            source = holder.open(part)
+            self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, output, COPY_BUFFER_BYTES)
+            source.close()
+        output.write(tail.encode())
+        output.close()
+        if not system.rename(staged._resolve()[1], path):
+            self._rename_over(staged)
+        holder, written = parts._resolve()
+        holder.delete(written, True)
+
+    def _move_in(self, staged: "Folder") -> None:
+        system, emptied = staged._resolve()
+        for name in sorted(staged.names("[^.]*"), key=lambda name: name.startswith("_")):
+            if not system.rename((staged / name)._resolve()[1], (self / name)._resolve()[1]):
+                raise FileExistsError(f"Another writer is filling {self.path}")
+        system.delete(emptied, True)
+
+    def _rename_over(self, staged: "Folder") -> None:
+        hadoop, (system, path) = self.spark._jvm.org.apache.hadoop.fs, self._resolve()
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(staged._resolve()[1], path, options)
+
     def _resolve(self):
         return hadoop_path(self.spark, self.path)
 
@@ -92,13 +166,15 @@ class Watched(Generic[Value]):
 
 
 def spread(rows: DataFrame, path: str, by: Sequence[str]) -> DataFrame:
-    """Share out the rows read from ``path`` if its files are too small for their scan to occupy the cores.
+    """Share out the rows of files that are too small for their scan to occupy the cores, if the session asks for it.
 
-    Parsing or searching a row costs far more than shuffling it. An input of any real size is left as it is.
+    It does so by setting BYTES_PER_TASK_SETTING to the bytes of input that are worth a task of their own.
     """
     spark = rows.sparkSession
+    if not (bytes_per_task := spark.conf.get(BYTES_PER_TASK_SETTING, None)):
+        return rows
     size, cores = Folder(spark, path).size(), spark.sparkContext.defaultParallelism
-    tasks, scan_tasks = min(cores, size // BYTES_WORTH_A_TASK), size // SMALLEST_SPLIT_BYTES + 1
+    tasks, scan_tasks = min(cores, size // int(bytes_per_task)), size // SMALLEST_SPLIT_BYTES + 1
     return rows.repartition(tasks, *by) if tasks >= 2 * scan_tasks else rows
 
 

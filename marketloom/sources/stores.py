@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketloom.operators.joins import join_on
+from marketloom.session import running_stream
 from marketloom.sources.folders import Folder, read_parquet
 
 
@@ -57,10 +58,16 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return table.read(table.publish(rows))
 
 
+def _claim_for_running_stream(folder: Folder) -> None:
+    if stream := running_stream(folder.spark):
+        folder.claim(stream)
+
+
 class BatchTable(_Table):
     """A table to which one stream appends its micro-batches. Appending a batch again adds nothing."""
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
+        _claim_for_running_stream(self.folder)
         (self.folder / f"batch-{batch_no:012d}").write_once(rows.write.parquet)
 
     def read(self) -> DataFrame:
@@ -103,6 +110,7 @@ class KeyedTable:
 
         A batch that was applied before changes nothing.
         """
+        _claim_for_running_stream(self.folder)
         chain = self._chain()
         if chain and chain[-1][1] >= batch_no:
             return

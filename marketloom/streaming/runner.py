@@ -2,7 +2,7 @@
 
 Every job takes a ``checkpoint`` folder and an interval ``every``, such as ``"10 seconds"``. With ``every=None`` it
 processes what has arrived and stops. An error in a batch fails the query; a restart then replays that batch, which
-the outputs recognise by its number.
+the outputs recognise by its number. So an output belongs to one checkpoint, and refuses a stream with another.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketloom.session import is_local, overriding
-from marketloom.workspace import materialize
+from marketloom.session import overriding, running_stream
+from marketloom.sources.folders import Folder
+from marketloom.workspace import materialize, new_run
 
 STREAM_SETTINGS = {
     # State lives on disk rather than on the heap, and only its changes are uploaded after a batch.
@@ -39,11 +40,7 @@ def start(stream: DataFrame, writer: DataStreamWriter, checkpoint: str, every: s
     """Start a writer of ``stream``. Settings that the session has made itself are left alone."""
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    settings = dict(STREAM_SETTINGS)
-    if is_local(spark):
-        # Each partition gets a state store, and on one machine 200 of them cost more than the work itself.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with overriding(spark, {name: spark.conf.get(name, None) or value for name, value in settings.items()}):
+    with overriding(spark, {name: spark.conf.get(name, None) or value for name, value in STREAM_SETTINGS.items()}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
@@ -53,8 +50,7 @@ def for_each_batch(
     """Call ``handle`` with the rows of each micro-batch."""
 
     def call(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, Batch(number, f"{stream_id}-{number:012d}"))
+        handle(rows, Batch(number, f"{running_stream(rows.sparkSession)}-{number:012d}"))
 
     return start(stream, stream.writeStream.outputMode(mode).foreachBatch(call), checkpoint, every)
 
@@ -69,4 +65,8 @@ def for_each_update(aggregate: DataFrame, handle: Handler, checkpoint: str, ever
 
 def write_lines(lines: DataFrame, path: str, checkpoint: str, every: str | None) -> StreamingQuery:
     """Append a stream of one text column to files. Spark's file sink makes this exactly-once."""
+    identity = Folder(lines.sparkSession, checkpoint) / "identity"
+    if identity.is_vacant():
+        (identity / new_run()).create()
+    Folder(lines.sparkSession, path).claim(*identity.names("*"))
     return start(lines, lines.writeStream.format("text").option("path", path), checkpoint, every)
