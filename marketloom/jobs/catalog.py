@@ -1,5 +1,7 @@
 """Loading, publishing and updating the catalog."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from marketloom.operators import catalog as catalogs
 from marketloom.operators import decode, events
 from marketloom.operators.moderation import Screen
 from marketloom.reporting import Report, report
-from marketloom.sources.catalog import load_catalog, read_catalog_files
+from marketloom.sources.catalog import is_table, load_catalog, read_catalog_files, read_feed
 from marketloom.sources.stores import VersionedTable, save
 from marketloom.sources.topics import Topic
 from marketloom.workspace import materialize, materialize_measured
@@ -22,11 +24,23 @@ def import_catalog(spark: SparkSession, files: str, table: str) -> DataFrame:
 
 def publish_catalog(location: str, topic: Topic, run: str) -> Report:
     """Send every product of a catalog to a topic. Nothing is sent if the catalog is missing or corrupt."""
+    if not is_table(topic.spark, location):
+        return publish_feed([location], topic, run)
     catalog = load_catalog(topic.spark, location)
     sent = topic.append(events.product_records(catalog, topic.free_offset()), run)
     return report("publish catalog", read=catalog.count(), sent=sent)
 
 
+def publish_feed(paths: Sequence[str], topic: Topic, run: str, job: str = "publish catalog") -> Report:
+    """Send each object of some JSON array files as it is, whatever fields it lacks, adds or mistypes.
+
+    Other elements are skipped, and show as the difference between ``read`` and ``sent``. Nothing is sent if a file is
+    missing, empty or corrupt.
+    """
+    elements, count = read_feed(topic.spark, *paths)
+    return report(job, read=count, sent=topic.append(events.feed_records(elements, topic.free_offset()), run))
+
+
 def upsert_catalog(catalog: DataFrame, log: DataFrame, denylist: DataFrame, table: str, set_aside: str) -> Report:
     """Merge the product topic into the catalog, delete what is then banned, and save the result as a new version.
 

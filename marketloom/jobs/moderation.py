@@ -5,15 +5,17 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marketloom import schemas
 from marketloom.operators import decode, moderation
 from marketloom.operators import denylist as denylists
 from marketloom.operators.moderation import APPROVED, MALFORMED, REJECTED, Screen
 from marketloom.reporting import Report, report
-from marketloom.sources import topics
+from marketloom.sources import json_arrays, topics
 from marketloom.sources.denylist import denylist_table, load_denylist
 from marketloom.sources.folders import Folder
 from marketloom.sources.stores import save
 from marketloom.sources.topics import Topic
+from marketloom.workspace import materialize_measured
 
 GOOD, QUARANTINE = "good", "quarantine"
 
@@ -52,7 +54,8 @@ def split_malformed(logs: DataFrame, path: str) -> DataFrame:
     )
     counts = Observation()
     observed = judged.observe(counts, F.count("*").alias("records"), F.count("fault").alias("quarantined"))
-    if Folder(logs.sparkSession, path).write_once(observed.write.partitionBy("verdict").parquet):
+    folder = Folder(logs.sparkSession, path)
+    if folder.write_result(observed, logs.columns, lambda rows, to: rows.write.partitionBy("verdict").parquet(to)):
         report("split malformed", **counts.get)
     stored = logs.sparkSession.read.schema(judged.schema).parquet(path)
     return stored.where(F.col("verdict") == QUARANTINE).drop("verdict")
@@ -72,12 +75,31 @@ def edit_denylist(location: str, edits: DataFrame, start_from: str | None = None
     current = (
         load_denylist(spark, start_from) if start_from and not version else load_denylist(spark, location, version)
     )
-    origins = Observation()
-    edited = denylists.apply_edits(current, edits).observe(
-        origins, F.count("*").alias("entries"), F.count_if(F.col("origin") == denylists.EDIT).alias("added")
-    )
+    edited, figures = _edited(current, edits)
     version = table.publish(edited, replacing=version)
-    entries, added = origins.get["entries"], origins.get["added"]
     refused = save(denylists.refused_edits(edits), f"{location}/refused").count()
-    removed = current.count() - (entries - added)
-    return report("edit denylist", version=version, entries=entries, added=added, removed=removed, refused=refused)
+    return report("edit denylist", version=version, **figures, refused=refused)
+
+
+def edit_denylist_file(path: str, edits: DataFrame) -> Report:
+    """Apply ban and unban commands to the denylist in one JSON file, and replace that file with the result.
+
+    A missing file is an empty list, and a corrupt one is an error that leaves it as it is. Moderation that watches the
+    file sees the old list or the new, never a part. Commands that cannot be applied are counted and skipped.
+    """
+    file = Folder(edits.sparkSession, path)
+    if file.exists() and not file.is_file():
+        raise ValueError(f"{path} is a folder, not a JSON file")
+    as_read = file.fingerprint()
+    edited, figures = _edited(load_denylist(file.spark, path), edits)
+    if file.fingerprint() != as_read:
+        raise FileExistsError(f"{path} was changed by someone else during the edit")
+    json_arrays.write_elements(edited, "entry_seq", schemas.DENYLIST_ENTRY.names, path)
+    return report("edit denylist", **figures, refused=denylists.refused_edits(edits).count())
+
+
+def _edited(current: DataFrame, edits: DataFrame) -> tuple[DataFrame, Report]:
+    edited, figures = materialize_measured(
+        denylists.apply_edits(current, edits), entries=F.count("*"), added=F.count_if(F.col("origin") == denylists.EDIT)
+    )
+    return edited, {**figures, "removed": current.count() - (figures["entries"] - figures["added"])}

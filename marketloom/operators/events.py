@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.functions import clock, payload
+from marketloom.functions.payload import PAYLOAD
 from marketloom.functions.scalars import ColumnOrName, column, derived_id, finite, non_empty
 
 SEARCH, RECOMMENDATIONS = "search", "recommendations"
@@ -28,6 +29,15 @@ def product_records(catalog: DataFrame, first_offset: int = 0, now: Column | Non
     return _records(catalog, "product_id", value, sent_at, F.col("ordinal") + first_offset, PRODUCT_PARTITIONS)
 
 
+def feed_records(elements: DataFrame, first_offset: int = 0, now: Column | None = None) -> DataFrame:
+    """Like :func:`product_records`, for each element's ``text`` that is a JSON object. All its other fields stay."""
+    sent_at = clock.now_or(now)
+    objects = payload.with_parsed(elements, "text").where(PAYLOAD.is_object())
+    keyed = objects.withColumn("product_id", PAYLOAD["product_id"].text())
+    value = payload.with_fields("text", PAYLOAD, broker_sent_at=clock.iso_text(sent_at))
+    return _records(keyed, "product_id", value, sent_at, F.col("place") + first_offset, PRODUCT_PARTITIONS)
+
+
 def calls_of(calls: DataFrame, command: str) -> DataFrame:
     """The calls with the given command."""
     return calls.where(F.col("command") == command)

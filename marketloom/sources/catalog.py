@@ -1,6 +1,6 @@
 """Reading the product catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from marketloom import schemas
 from marketloom.sources import json_arrays
@@ -10,32 +10,32 @@ from marketloom.sources.stores import VersionedTable
 
 def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     """The products in JSON array files, with their order as ``ordinal``. A missing or corrupt catalog is an error."""
-    location = Folder(spark, path)
-    if not location.exists() or not location.size():
-        raise FileNotFoundError(f"There is no catalog at {path}")
-    reader = spark.read.option("recursiveFileLookup", True)
-    return _as_table(json_arrays.read_elements(reader, path, schemas.PRODUCT, "ordinal"))
-
-
-def stream_catalog_files(spark: SparkSession, path: str) -> DataFrame:
-    """The catalog files that arrive below ``path`` as a stream, one row for each; see :func:`products_in`."""
-    return json_arrays.arrays(spark.readStream.option("recursiveFileLookup", True), path, schemas.PRODUCT)
+    products = json_arrays.read_elements(_reader(spark, path), path, schemas.PRODUCT, "ordinal")
+    return products.withColumnRenamed("index", "index_name")
 
 
-def products_in(files: DataFrame) -> DataFrame:
-    """The catalog rows in a materialized batch of :func:`stream_catalog_files`."""
-    return _as_table(json_arrays.elements(files, "ordinal"))
+def read_feed(spark: SparkSession, *paths: str) -> tuple[DataFrame, int]:
+    """Like :func:`read_catalog_files`, but each element as its ``place`` and untouched ``text``, and their number."""
+    return json_arrays.read_texts(_reader(spark, *paths), list(paths))
 
 
 def load_catalog(spark: SparkSession, location: str) -> DataFrame:
     """The catalog at a location: a ``.parquet`` table, the newest version of a versioned table, or JSON files."""
+    if not is_table(spark, location):
+        return read_catalog_files(spark, location)
     table = VersionedTable(spark, location, schemas.CATALOG)
     if version := table.version():
         return table.read(version)
-    if location.rstrip("/").endswith(".parquet"):
-        return spread(spark.read.schema(schemas.CATALOG).parquet(location), location, ["ordinal"])
-    return read_catalog_files(spark, location)
+    return spread(spark.read.schema(schemas.CATALOG).parquet(location), location, ["ordinal"])
 
 
-def _as_table(products: DataFrame) -> DataFrame:
-    return products.withColumnRenamed("index", "index_name")
+def is_table(spark: SparkSession, location: str) -> bool:
+    """Whether a location holds a typed catalog rather than JSON files."""
+    return location.rstrip("/").endswith(".parquet") or VersionedTable(spark, location).version() > 0
+
+
+def _reader(spark: SparkSession, *paths: str) -> DataFrameReader:
+    for location in (Folder(spark, path) for path in paths):
+        if not location.exists() or not location.size():
+            raise FileNotFoundError(f"There is no catalog at {location.path}")
+    return spark.read.option("recursiveFileLookup", True)

@@ -1,52 +1,195 @@
 """Files that each hold one JSON array, in which the order of the elements matters.
 
-Such a file cannot be split, so it is read by one task. Large data must come as many files.
+A file of any size is read by many tasks, and no row ever holds one. It is cut into chunks at commas. A chunk cannot
+tell whether it begins inside a string, so it is summarised both ways, and running totals over the summaries settle
+where each one begins. The chunks are then split at the array's own commas, and the few elements that span chunks are
+put together again.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader
+import re
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from marketloom.functions.payload import PAYLOAD, WHITESPACE, with_parsed
+from marketloom.functions.scalars import or_zero
 from marketloom.operators.ordering import Sliced, sum_of
-from marketloom.schemas import LONG, record
-from marketloom.workspace import materialize_counted
-
-STRICT = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-
-
-def arrays(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
-    """One row per ``file`` with its typed ``elements``. Evaluating it fails on a file that holds anything else."""
-    files = reader.format("text").option("wholetext", True).load(path)
-    # The parser ignores what follows the first value. Only after a file that ends cleanly does it reach the seal.
-    seal = F.xxhash64("value")
-    text = F.ltrim("value", F.lit(BYTE_ORDER_MARK))
-    sealed = F.concat(F.lit('{"elements":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    document = F.from_json(sealed, record(elements=ArrayType(schema), seal=LONG), STRICT)
-    opened = files.select(
-        F.col("_metadata.file_path").alias("file"), seal.alias("expected"), F.inline(F.array(document))
-    )
-    is_array = F.col("elements").isNotNull() & (F.col("seal") == F.col("expected"))
-    complaint = F.raise_error(F.concat("file", F.lit(" does not hold exactly one JSON array")))
-    return opened.select("file", F.when(is_array, F.col("elements")).otherwise(complaint).alias("elements"))
+from marketloom.schemas import LONG, TEXT, record
+from marketloom.sources.folders import Folder
+from marketloom.workspace import materialize, materialize_measured, ship_library
 
+# How a chunk changes the depth of nesting, the lowest depth of any comma before its last, and how many have that.
+SHAPE = record(change=LONG, comma_depth=LONG, commas=LONG)
+CHUNK = record(file=TEXT, size=LONG, start=LONG, text=TEXT, visible=LONG, quotes=LONG, outside=SHAPE, inside=SHAPE)
+BYTE_ORDER_MARK_BYTES = 3
+BLANKS, NOT_JSON = WHITESPACE.encode(), b"\0"
+NESTING = np.zeros(256, np.int8)
+NESTING[[*b"[{"]], NESTING[[*b"]}"]] = 1, -1
 
-def elements(files: DataFrame, place: str) -> DataFrame:
-    """One row per element of materialized :func:`arrays`, counted from 1 by file name and position in the file.
 
-    Only the files' sizes are ordered and broadcast, which is no more than the listing that Spark already holds.
+def read_texts(reader: DataFrameReader, paths: str | list[str], objects_only: bool = False) -> tuple[DataFrame, int]:
+    """The JSON ``text`` of each element with its ``place``, from 1 by file name and position, and their number.
+
+    A missing or empty file, or one that is not exactly one valid JSON array, is an error, raised right here.
     """
-    sizes = files.select("file", F.size("elements").alias("size"))
-    starts = Sliced.of(sizes, [], ["file"]).with_preceding(start=sum_of("size")).result()
-    listed = files.join(F.broadcast(starts), "file").select("start", F.posexplode("elements"))
-    return listed.select((F.col("start") + F.col("pos") + 1).alias(place), "col.*")
+    fragments = reader.text(paths, lineSep=",")
+    ship_library(fragments.sparkSession)
+    located = fragments.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_block_start", "value")
+    chunks = materialize(located.mapInArrow(_chunks, CHUNK))
+    beginnings, files = materialize_measured(
+        _beginnings(chunks), filled=F.count_if("is_last"), corrupt=F.min(F.when(F.col("corrupt"), F.col("file")))
+    )
+    if files["filled"] < len(fragments.inputFiles()):
+        raise ValueError(f"{paths} has an empty file where a JSON array is expected")
+    _refuse(files["corrupt"], "does not hold exactly one JSON array")
+
+    numbered = Sliced.of(beginnings, [], ["file", "start"]).with_preceding(earlier=sum_of("elements")).result()
+    pieces = materialize(
+        chunks.select("file", "start", "text")
+        .join(numbered, ["file", "start"])
+        .mapInArrow(_pieces, "file string, start long, place long, text string, whole boolean")
+    )
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "")
+    spanning = pieces.where("NOT whole").groupBy("file", "place").agg(joined.alias("text"))
+    elements = pieces.where("whole").select(*spanning.columns).unionByName(spanning)
+
+    valid = PAYLOAD.is_object() if objects_only else F.col("payload").isNotNull()
+    count, corrupt = with_parsed(elements, "text").agg(F.count("*"), F.min(F.when(~valid, F.col("file")))).first()
+    _refuse(corrupt, f"does not hold exactly one JSON array{' of objects' if objects_only else ''}")
+    return elements.select("place", "text"), count
 
 
 def read_elements(reader: DataFrameReader, path: str, schema: StructType, place: str) -> DataFrame:
-    """The :func:`elements` of a file or folder. A missing, blank or corrupt file is an error, raised right here."""
-    unread = arrays(reader, path, schema)
-    files, filled = materialize_counted(unread)
-    if filled < len(unread.inputFiles()):
-        raise ValueError(f"{path} has an empty file where a JSON array is expected")
-    return elements(files, place)
+    """The elements of :func:`read_texts`, which must be objects, as typed rows. A mistyped field reads as null."""
+    texts, _ = read_texts(reader, path, objects_only=True)
+    return with_parsed(texts, "text").select(F.col("place").alias(place), *PAYLOAD.fields(schema))
+
+
+def write_elements(rows: DataFrame, place: str, fields: Sequence[str], path: str) -> None:
+    """Replace the file at ``path`` with one indented array of the rows' non-null fields. ``place`` counts from 1."""
+
+    def member(name: str) -> Column:
+        value = F.regexp_extract(F.to_json(F.array(name)), r"(?s)\[(.*)\]", 1)
+        return F.when(F.col(name).isNotNull(), F.concat(F.lit(f'    "{name}": '), value))
+
+    members = F.nullif(F.concat_ws(",\n", *map(member, fields)), F.lit(""))
+    element = F.coalesce(F.concat(F.lit("  {\n"), members, F.lit("\n  }")), F.lit("  {}"))
+    count = rows.count()
+    lines = rows.orderBy(place).select(F.concat(element, F.when(F.col(place) < count, ",").otherwise("")))
+    Folder(rows.sparkSession, path).replace_file("[\n" if count else "[", lines, "]\n")
+
+
+def _refuse(file: str | None, complaint: str) -> None:
+    if file is not None:
+        raise ValueError(f"{file} {complaint}")
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each batch's fragments of one split again, each with its comma. ``start`` orders the chunks of a file."""
+    split, start = None, 0
+    for batch in batches:
+        files, sizes, splits, fragments = batch.columns
+        changes = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(splits[1:], splits[:-1]))
+        bounds = [0, *(pc.indices_nonzero(changes).to_numpy() + 1).tolist(), len(batch)]
+        rows = []
+        for first, joined in zip(bounds, pc.binary_join(pa.ListArray.from_arrays(bounds, fragments), ",")):
+            if split != (own := (files[first].as_py(), splits[first].as_py())):
+                # A fragment that begins exactly where a split does belongs to the split before.
+                split, start = own, own[1] and own[1] + 1
+            text = joined.as_buffer().to_pybytes() + b","
+            symbols, quoted = _symbols(text)
+            measures = {"visible": len(text.translate(None, BLANKS)), "quotes": int(quoted[-1])}
+            shapes = {"outside": _shape(symbols, ~quoted), "inside": _shape(symbols, quoted)}
+            origin = {"file": own[0], "size": sizes[first].as_py(), "start": start}
+            rows.append({**origin, "text": text, **measures, **shapes})
+            start += len(text)
+        yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(CHUNK))
+
+
+def _symbols(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a chunk with its escapes blanked out, and for each whether an odd number of quotes has passed."""
+    symbols = np.frombuffer(re.sub(rb"\\[^,]", b"__", text), np.uint8)
+    return symbols, np.logical_xor.accumulate(symbols == ord('"'))
+
+
+def _commas(symbols: np.ndarray, unquoted: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The positions and depths of the commas outside strings, and the depth at the end, both from the chunk's start."""
+    depths = np.cumsum(NESTING[symbols] * unquoted, dtype=np.int32)
+    commas = np.flatnonzero((symbols == ord(",")) & unquoted)
+    return commas, depths[commas], int(depths[-1])
+
+
+def _shape(symbols: np.ndarray, unquoted: np.ndarray) -> dict[str, int]:
+    commas, depths, change = _commas(symbols, unquoted)
+    depths = depths[commas < len(symbols) - 1]
+    lowest = int(depths.min()) if len(depths) else 0
+    return {"change": change, "comma_depth": lowest, "commas": int((depths == lowest).sum())}
+
+
+def _beginnings(chunks: DataFrame) -> DataFrame:
+    """For each chunk the state in which it begins, how many ``elements`` end in it, and if its file is ``corrupt``."""
+    file, in_order = Window.partitionBy("file"), Window.partitionBy("file").orderBy("start")
+
+    def before(value: str) -> Column:
+        return or_zero(F.sum(value).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+
+    placed = (
+        chunks.withColumn("bytes", F.octet_length("text"))
+        .withColumn("in_string", before("quotes") % 2 == 1)
+        .withColumn("shape", F.when(F.col("in_string"), F.col("inside")).otherwise(F.col("outside")))
+        .withColumn("depth", before("shape.change"))
+    )
+    is_last, is_empty = F.lead("start").over(in_order).isNull(), F.sum("visible").over(file) == len("[],")
+    separators = F.when(F.col("depth") + F.col("shape.comma_depth") == 1, F.col("shape.commas")).otherwise(0)
+    ends_in_a_separator = F.expr("depth + shape.change = 1 AND int(in_string) = quotes")
+    ends_an_element = F.when(is_last, ~is_empty).otherwise(ends_in_a_separator)
+    # The reader swallows a comma at the very end of a file, which only the count of bytes reveals.
+    unread = F.col("size") - F.sum("bytes").over(file) + 1
+    return placed.select(
+        "file",
+        "start",
+        "in_string",
+        "depth",
+        F.lag("start").over(in_order).isNull().alias("is_first"),
+        is_last.alias("is_last"),
+        is_empty.alias("is_empty"),
+        (separators + ends_an_element.cast("long")).alias("elements"),
+        (~unread.isin(0, BYTE_ORDER_MARK_BYTES)).alias("corrupt"),
+    )
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Split each chunk at the array's commas. Its first and last piece may be just a part of an element.
+
+    A file that lacks one of its brackets gets a piece that is not valid JSON.
+    """
+    for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        text, (state,) = chunk["text"][0].as_buffer().to_pybytes(), chunk.drop_columns("text").to_pylist()
+        symbols, quoted = _symbols(text)
+        commas, depths, _ = _commas(symbols, quoted == state["in_string"])
+        cuts = commas[depths + state["depth"] == 1].tolist()
+        pieces = [text[after + 1 : before] for after, before in zip([-1, *cuts], [*cuts, len(text)])]
+        if state["is_first"]:
+            opening = pieces[0].lstrip(BLANKS)
+            pieces[0] = opening[1:] if opening.startswith(b"[") else NOT_JSON
+        if state["is_last"]:
+            closing = pieces[-1][:-1].rstrip(BLANKS)
+            pieces[-1] = closing[:-1] if closing.endswith(b"]") else NOT_JSON
+        if state["is_empty"] and NOT_JSON not in pieces:
+            continue
+        numbers = np.arange(len(pieces))
+        yield pa.record_batch(
+            {
+                "file": pa.repeat(state["file"], len(pieces)),
+                "start": pa.repeat(state["start"], len(pieces)),
+                "place": state["earlier"] + 1 + numbers,
+                "text": pa.array(pieces, pa.string()),
+                "whole": (numbers > 0) & (numbers < len(cuts)),
+            }
+        )

@@ -1,26 +1,45 @@
 """Publishing the catalog continuously."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from itertools import groupby
 
-from marketloom.operators import events
-from marketloom.reporting import report
-from marketloom.sources.catalog import products_in, stream_catalog_files
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+
+from marketloom.jobs.catalog import publish_feed
 from marketloom.sources.topics import Topic
 from marketloom.streaming.runner import Batch, for_each_batch
-from marketloom.workspace import materialize_measured
+from marketloom.workspace import hadoop_path
+
+FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def start_publishing(snapshots: str, topic: Topic, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Send all products of each catalog snapshot that arrives below ``snapshots``, changed or not.
 
-    A snapshot is a JSON array file or a folder of them, moved into place when complete.
+    A snapshot is a JSON array file or a folder of them, moved into place when complete. Each is a delivery and a report
+    of its own, in order of name if several are waiting. An empty or corrupt file fails the stream.
     """
+    system, path = hadoop_path(topic.spark, snapshots)
+    root = f"{system.makeQualified(path).toString()}/"
+
+    def snapshot_of(file: str) -> str:
+        return file.removeprefix(root).partition("/")[0]
 
     def publish(arrived: DataFrame, batch: Batch) -> None:
-        files, figures = materialize_measured(arrived, files=F.count("*"), read=F.sum(F.size("elements")))
-        sent = topic.append(events.product_records(products_in(files), topic.free_offset()), batch.delivery)
-        report("publish snapshot", batch=batch.number, **figures, sent=sent)
+        _refuse_empty_files(topic.spark, snapshots)
+        files = sorted((row.path for row in arrived.collect()), key=snapshot_of)
+        for number, (snapshot, own) in enumerate(groupby(files, snapshot_of)):
+            publish_feed(list(own), topic, f"{batch.delivery}-{number}", f"publish snapshot {snapshot}")
+
+    return for_each_batch(_file_names(topic.spark.readStream, snapshots), publish, checkpoint, every)
+
+
+def _file_names(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    return reader.load(folder, "binaryFile", FILES, recursiveFileLookup=True).select("path")
+
 
-    return for_each_batch(stream_catalog_files(topic.spark, snapshots), publish, checkpoint, every)
+def _refuse_empty_files(spark: SparkSession, folder: str) -> None:
+    """Spark lists an empty file but gives no row for it."""
+    listed = _file_names(spark.read, folder)
+    if listed.count() < len(listed.inputFiles()):
+        raise ValueError(f"{folder} has an empty file where a JSON array is expected")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.jobs import archiving
+from marketloom.jobs.moderation import split_malformed
 from marketloom.operators import archive
 from marketloom.sources.lines import read_lines
 from marketloom.sources.tables import Tables
@@ -50,9 +51,29 @@ def test_archiving_and_replaying_twice_gives_back_each_payload_once(spark, awkwa
 
 
 def test_an_archive_that_lacks_records_fails_the_check(spark, tmp_path):
-    archiving.write_archive(log(spark, {}), str(tmp_path / "archive"))
+    records = log(spark, {}, {})
+    archiving.write_archive(records, str(tmp_path / "archive"))
+    next(tmp_path.glob("archive/topic=*/part-*")).unlink()
     with pytest.raises(RuntimeError, match="does not match"):
-        archiving.archive_and_verify(log(spark, {}, {}), str(tmp_path / "archive"))
+        archiving.archive_and_verify(records, str(tmp_path / "archive"))
+
+
+def replay_records(records, path):
+    lines = archive.envelopes(records).select(F.col("msg_offset").alias("line_no"), "line_text")
+    return archiving.replay(lines.withColumn("file_name", F.lit("a.jsonl")), path)
+
+
+@pytest.mark.parametrize("job", [archiving.write_archive, replay_records, split_malformed])
+def test_a_job_fills_an_empty_folder_repeats_nothing_and_refuses_other_input(spark, tmp_path, job):
+    assert [job(log(spark, "1", "2"), str(tmp_path)).count() for _ in range(2)] == [2, 2]
+    for other in (log(spark, "1", "2", "3"), log(spark, "1", "3")):
+        with pytest.raises(FileExistsError, match="other than the result"):
+            job(other, str(tmp_path))
+
+
+def test_long_numbers_survive_the_archive_and_its_replay(spark, tmp_path):
+    text = '{"a":"\\u0451 \\"1e5\\" 7","b":' + "1234567" * 6 + ',"c":[1e400,-0.5]}'
+    assert rows_of(replay_records(log(spark, text), str(tmp_path)), "msg_value") == [(text.replace("\\u0451", "ё"),)]
 
 
 def test_lines_that_are_not_whole_are_quarantined(spark, tmp_path):

@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marketloom import schemas
 from marketloom.jobs.catalog import import_catalog, publish_catalog, upsert_catalog
@@ -19,7 +20,7 @@ KETTLE = {
     "product_id": "1",
     "name": 'Чайник "Ёж" 🙂',
     "description": "two\nlines",
-    "price": {"amount": 4999.99, "currency": "RUB"},
+    "price": {"amount": 1830.25, "currency": "RUB"},
     "category": "",
     "brand": None,
     "stock": {"available": 3, "reserved": None},
@@ -52,6 +53,31 @@ def test_a_published_product_is_unchanged_but_for_its_stamp(spark, tmp_path, cat
     assert published == KETTLE
 
 
+def test_unknown_and_mistyped_fields_are_published_and_a_bad_element_is_skipped(spark, tmp_path):
+    odd = {"product_id": 17, "price": "free", "promo": {"code": "Ё", "ends": None}, "specifications": {"w": 10**45}}
+    (tmp_path / "feed.json").write_text(json.dumps([7, odd | {"broker_sent_at": 1}, None, [{}], odd]))
+    topic = FolderTopic(spark, str(tmp_path), "products")
+    assert publish_catalog(str(tmp_path / "feed.json"), topic, "run") == {"read": 5, "sent": 2}
+    for key, text in rows_of(topic.read(), "msg_key", "msg_value"):
+        published = json.loads(text)
+        assert datetime.fromisoformat(published.pop("broker_sent_at")) and text.count("broker_sent_at") == 1
+        assert (key, published) == ("17", odd) and "Ё" in text
+
+
+def test_waiting_snapshots_are_reported_one_by_one_and_an_empty_one_fails(spark, tmp_path, caplog):
+    topic, snapshots = FolderTopic(spark, str(tmp_path), "products"), tmp_path / "snap shots"
+    (snapshots / "tuesday").mkdir(parents=True)
+    for name, size in (("monday.json", 1), ("tuesday/a.json", 2), ("tuesday/b.json", 3)):
+        (snapshots / name).write_text(json.dumps([KETTLE] * size))
+    with caplog.at_level("INFO", "marketloom"):
+        start_publishing(str(snapshots), topic, str(tmp_path / "checkpoint")).awaitTermination()
+    reports = [message.removeprefix("publish snapshot ") for message in caplog.messages]
+    assert reports == ["monday.json: read=1, sent=1", "tuesday: read=5, sent=5"]
+    (snapshots / "wednesday.json").touch()
+    with pytest.raises(StreamingQueryException, match="empty file"):
+        start_publishing(str(snapshots), topic, str(tmp_path / "checkpoint")).awaitTermination()
+
+
 def test_an_imported_catalog_equals_its_files(spark, tmp_path, catalog_file):
     import_catalog(spark, str(catalog_file), str(tmp_path / "table"))
     table, files = (

@@ -1,11 +1,14 @@
 """Files, folders and result tables. The corrupt files here are made up for the tests."""
 
 import json
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketloom import schemas
 from marketloom.session import overriding
+from marketloom.sources import json_arrays
 from marketloom.sources.catalog import load_catalog
 from marketloom.sources.denylist import load_denylist
 from marketloom.sources.folders import Folder
@@ -18,6 +21,7 @@ from marketloom.workspace import new_folder
 from tests.support import frame, log, rows_of
 
 CORRUPT = ["", " \n", '[{"product_id": "1"}', '{"product_id": "1"}', "null", "[] []", "[7]"]
+NO_ARRAY = ["{}", "[,]", "[1,]", "[,1]", "[1],", "[1],[2]", "[1}", "[[1]", "[1]]", '["a]', "[1 2]", "x[1]", "[{]}]"]
 
 
 def test_catalog_files_are_read_in_order_of_name_and_position(spark, tmp_path, either_size):
@@ -42,10 +46,46 @@ def test_a_missing_catalog_is_an_error_but_a_missing_denylist_is_empty(spark, tm
 def test_one_corrupt_file_fails_the_load(spark, tmp_path, load, text):
     (tmp_path / "good.json").write_text('[{"product_id": "1"}]')
     (tmp_path / "other.json").write_text(text)
-    with pytest.raises(Exception, match="MALFORMED_RECORD|JSON array"):
+    with pytest.raises(Exception, match="JSON array"):
         load(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("text", NO_ARRAY)
+def test_only_one_valid_array_is_accepted(spark, tmp_path, text):
+    (tmp_path / "file.json").write_text(text)
+    with pytest.raises(ValueError, match="exactly one JSON array"):
+        json_arrays.read_texts(spark.read, str(tmp_path))
+
+
+@pytest.mark.parametrize(("split_bytes", "batch_rows"), [(1500, 7), (10**6, 1), (10**6, 10_000)])
+def test_an_array_is_read_whole_wherever_splits_and_batches_cut_it(spark, tmp_path, split_bytes, batch_rows):
+    draw = Random(1)
+
+    def value(depth):
+        text = "".join(draw.choices(',,"\\[]{}ё🙂\n ', k=draw.randrange(9)))
+        if depth == 0 or draw.random() < 0.3:
+            return draw.choice([text, text, 1.5, None])
+        members = [value(depth - 1) for _ in range(draw.randrange(4))]
+        return draw.choice([members, {f"{text}{place}": member for place, member in enumerate(members)}])
+
+    elements = [*(value(4) for _ in range(100)), "a," * 2000, *(value(2) for _ in range(20))]
+    (tmp_path / "file.json").write_text(json.dumps(elements, ensure_ascii=False, indent=1), encoding="utf-8-sig")
+    (tmp_path / "next.json").write_text('["last"]')
+    elements.append("last")
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, **batches}):
+        texts, count = json_arrays.read_texts(spark.read, str(tmp_path))
+    assert [(place, json.loads(text)) for place, text in rows_of(texts)] == list(enumerate(elements, 1))
+    assert count == len(elements)
+
+
+def test_one_large_file_is_shared_among_tasks(spark, tmp_path, as_if_large):
+    (tmp_path / "file.json").write_text(json.dumps([{"product_id": number} for number in range(2000)]))
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        shares = rows_of(load_catalog(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(share for (share,) in shares) == 2000 and max(shares) < (1000,)
+
+
 def test_lines_keep_their_order_across_splits(spark, tmp_path):
     (tmp_path / "lines.jsonl").write_text("".join(f"{number}\n" for number in range(500)))
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
