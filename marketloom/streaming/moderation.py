@@ -12,29 +12,37 @@ from marketloom.operators import catalog, decode, moderation
 from marketloom.operators.denylist import by_key
 from marketloom.operators.moderation import Screen
 from marketloom.reporting import report
-from marketloom.schemas import POSITION
+from marketloom.schemas import POSITION, PRODUCT_KEYS
 from marketloom.sources.denylist import denylist_table, load_denylist
 from marketloom.sources.folders import Folder, Watched
-from marketloom.sources.stores import BatchTable, KeyedTable
+from marketloom.sources.stores import BatchTable, KeyedTable, VersionedTable
 from marketloom.sources.topics import Topic
 from marketloom.streaming.runner import Batch, for_each_batch, for_each_update
 
 
 class LoadedDenylist(NamedTuple):
-    """A denylist's saved ``version``, or 0 if it has none, and its screen."""
+    """A denylist's ``version``, or 0 if it has none, and its screen."""
 
     version: int
     screen: Screen
 
 
-def watch_denylist(spark: SparkSession, location: str) -> Watched[LoadedDenylist]:
-    """The newest complete denylist at a location. Each load reports the old and the new number of banned keys."""
+def watch_denylist(
+    spark: SparkSession, location: str, snapshots: VersionedTable | None = None
+) -> Watched[LoadedDenylist]:
+    """The newest complete denylist at a location. Each load reports the old and the new number of banned keys.
+
+    With ``snapshots``, each load is first copied there, and its version is that of the copy.
+    """
     keys = 0
 
     def load() -> LoadedDenylist:
         nonlocal keys
         version = denylist_table(spark, location).version()
         entries = load_denylist(spark, location, version)
+        if snapshots:
+            version = snapshots.publish(entries.select("entry_seq", *PRODUCT_KEYS))
+            entries = snapshots.read(version)
         old_keys, keys = keys, by_key(entries).distinct().count()
         report("load denylist", version=version, old_keys=old_keys, new_keys=keys)
         return LoadedDenylist(version, Screen.of(entries))
@@ -47,21 +55,21 @@ def start_moderation(
 ) -> StreamingQuery:
     """Send each record of the product stream to the topic for its outcome: approved, rejected or malformed.
 
-    Each batch is screened against the denylist as it is then. A replayed batch gets the version of its first
-    attempt, since some of its outputs may already be written. A corrupt list fails before the stream starts.
+    Each batch is screened against the denylist as it is then. A replayed batch gets the list of its first attempt,
+    since some of its outputs may already be written. A file can be edited in place, so that list is a snapshot kept
+    with the checkpoint. A corrupt list fails before the stream starts.
     """
     spark = log.sparkSession
-    watched = watch_denylist(spark, denylist)
+    snapshots = denylist_table(spark, f"{checkpoint}/denylist-snapshots")
+    watched = watch_denylist(spark, denylist, snapshots)
     watched.current()
 
     def screen_batch(records: DataFrame, batch: Batch) -> None:
         newest, screen = watched.current()
-        noted = Folder(spark, checkpoint) / "denylist-versions" / str(batch.number)
+        noted = snapshots.folder / "used" / str(batch.number)
         version = int(min(noted.names("*"), default=newest))
         (noted / str(version)).create()
-        if version != newest:
-            screen = Screen.of(load_denylist(spark, denylist, version))
-        moderate(records, screen, outputs, batch.delivery)
+        moderate(records, screen if version == newest else Screen.of(snapshots.read(version)), outputs, batch.delivery)
 
     return for_each_batch(log, screen_batch, checkpoint, every)
 

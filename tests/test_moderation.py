@@ -19,7 +19,7 @@ from marketloom.sources.stores import VersionedTable
 from marketloom.sources.tables import Tables
 from marketloom.sources.topics import FolderTopic
 from marketloom.streaming.moderation import start_moderation, start_verdicts, verdict_table
-from tests.support import at, frame, log, rows_of
+from tests.support import arrow_table, at, frame, log, rows_of
 
 
 def entries(spark, *keys):
@@ -136,11 +136,53 @@ def test_a_half_written_batch_is_finished_with_the_denylist_it_began_with(spark,
     assert [output.read().count() for output in outputs.values()] == [2, 0, 0]
 
 
+@pytest.mark.parametrize("name", ["list.json", "list.parquet"])
+@pytest.mark.parametrize("last_written", moderation.OUTCOMES)
+def test_a_list_edited_in_place_before_a_replay_loses_and_doubles_nothing(spark, tmp_path, name, last_written):
+    class Failing(FolderTopic):
+        def append(self, records, delivery):
+            super().append(records, delivery)
+            raise ConnectionError
+
+    topic = partial(FolderTopic, spark, str(tmp_path))
+    topic("products").append(log(spark, {"product_id": "a"}, {"product_id": "b"}, "[]"), "all")
+    outputs = jobs.outcome_topics(topic)
+
+    def run(banned, destinations):
+        listed = [{"entry_seq": 1, "product_id": banned}]
+        (tmp_path / "list.json").write_text(json.dumps(listed))
+        pq.write_table(arrow_table(schemas.DENYLIST, listed), tmp_path / "list.parquet")
+        stream = topic("products").stream()
+        start_moderation(stream, destinations, str(tmp_path / name), str(tmp_path / "checkpoint")).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run("a", outputs | {last_written: Failing(spark, str(tmp_path), outputs[last_written].name)})
+    run("b", outputs)
+    assert [rows_of(output.read(), "msg_offset") for output in outputs.values()] == [[(1,)], [(0,)], [(2,)]]
+
+
+def test_a_denylist_file_is_saved_as_indented_unescaped_json(spark, tmp_path, either_size):
+    path, kept = tmp_path / "list.json", [{}, {"product_id": "", "name": 'Ёж "🙂"\n', "added_at": 1.5}]
+    path.write_text(json.dumps([{"sku": "A"}, *kept]))
+    report = jobs.edit_denylist_file(str(path), edits(spark, ("unban", None, "A"), ("block", "3")))
+    assert report == {"entries": 2, "added": 0, "removed": 1, "refused": 1}
+    assert path.read_text() == json.dumps(kept, ensure_ascii=False, indent=2) + "\n"
+    assert list(tmp_path.iterdir()) == [path]
+
+
+def test_a_corrupt_denylist_file_is_left_untouched(spark, tmp_path):
+    # Made-up, deliberately cut-off file.
+    (tmp_path / "list.json").write_text('[{"sku": ')
+    with pytest.raises(ValueError, match="JSON array"):
+        jobs.edit_denylist_file(str(tmp_path / "list.json"), edits(spark, ("ban", "1")))
+    assert (tmp_path / "list.json").read_text() == '[{"sku": '
+
+
 def test_moderation_does_not_start_on_a_corrupt_denylist(spark, tmp_path):
     # Made-up, deliberately cut-off file.
     (tmp_path / "list.json").write_text('[{"product_id": ')
     topic = partial(FolderTopic, spark, str(tmp_path))
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="JSON array"):
         start_moderation(
             topic("products").stream(),
             jobs.outcome_topics(topic),
