@@ -19,6 +19,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--bus", help="where topics are: kafka://host:port[,host:port] or a folder")
     parser.add_argument("--tls-authority", help="PEM file of the brokers' certificate authority; turns on encryption")
     parser.add_argument("--tls-identity", help="PEM file with this client's key and certificate")
+    parser.add_argument("--client-settings", help="file of further Kafka client properties, one name=value per line")
+    parser.add_argument("--batch-size", type=int, help="most records from a broker, or files, in one micro-batch")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for module in (products, shoppers, archives, analytics):
         for run, options in module.command.registered:

@@ -4,7 +4,17 @@ import inspect
 from collections.abc import Callable
 
 from marketloom import schemas
-from marketloom.cli.context import CATALOG, CHECKPOINT, OUTPUT, SAVE_TO, STREAM, Commands, option, topic_option
+from marketloom.cli.context import (
+    CATALOG,
+    CHECKPOINT,
+    OUTPUT,
+    SAVE_TO,
+    STREAM,
+    Commands,
+    assignments,
+    option,
+    topic_option,
+)
 from marketloom.operators import decode
 from marketloom.plans import (
     archive,
@@ -36,17 +46,17 @@ QUERIES: dict[str, Callable] = {
 }
 
 SAMPLES = option("--samples", "folder in which Parquet files of metric samples arrive", required=True)
-LATENESS = option("--max-lateness", 'expire state and ignore records later than this, such as "1 day"')
 
 
 @command(
     option("name", "one of: %(choices)s", choices=sorted(QUERIES), metavar="name"),
     option("--data", "folder of the tables", required=True),
+    option("--set", "a parameter of the query as name=value, such as query=kettle", action="append"),
     SAVE_TO,
 )
 def query(context, given):
     """Run a ready-made query over a folder of tables."""
-    return QUERIES[given.name](context.spark, given.data)
+    return QUERIES[given.name](context.spark, given.data, **assignments(given.set or ()))
 
 
 @command()
@@ -63,17 +73,17 @@ def analytics(context, given):
     return start_analytics(products, requests, given.catalog, given.output, responses, given.checkpoint, given.drain)
 
 
-@command(OUTPUT, LATENESS, *STREAM)
+@command(OUTPUT, *STREAM)
 def window_stats(context, given):
     """Keep category figures for each 30 seconds of approved products."""
     products = decode.products(context.topic(topics.APPROVED).stream())
-    return statistic_streams.start_window_stats(products, *_destination(given), given.max_lateness)
+    return statistic_streams.start_window_stats(products, *_destination(given))
 
 
-@command(OUTPUT, LATENESS, *STREAM)
+@command(OUTPUT, *STREAM)
 def search_popularity(context, given):
     """Keep hourly searches and distinct users for each query."""
-    return statistic_streams.start_search_popularity(_searches(context), *_destination(given), given.max_lateness)
+    return statistic_streams.start_search_popularity(_searches(context), *_destination(given))
 
 
 @command(OUTPUT, *STREAM)
@@ -101,13 +111,11 @@ def match_replies(context, given):
     return request_streams.start_response_lookup(requests, responses, *_destination(given))
 
 
-@command(
-    topic_option(topics.REQUESTS), option("--output-topic", "topic to forward to", required=True), LATENESS, *STREAM
-)
+@command(topic_option(topics.REQUESTS), option("--output-topic", "topic to forward to", required=True), *STREAM)
 def drop_resends(context, given):
     """Forward a topic without the copies that producer retries put on it."""
     log, output = context.topic(given.topic).stream(), context.topic(given.output_topic)
-    return request_streams.start_dropping_resends(log, output, given.checkpoint, given.every, given.max_lateness)
+    return request_streams.start_dropping_resends(log, output, given.checkpoint, given.every)
 
 
 @command(

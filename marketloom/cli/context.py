@@ -3,8 +3,9 @@
 import json
 import signal
 from argparse import Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,12 @@ def topic_option(default: str) -> Option:
     return option("--topic", "name of the topic", default=default)
 
 
+def assignments(lines: Iterable[str]) -> dict[str, str]:
+    """The values that lines of the form ``name=value`` give. Blank lines and comments are skipped."""
+    pairs = (line.partition("=") for line in map(str.strip, lines) if line and not line.startswith("#"))
+    return {name.strip(): value.strip() for name, _, value in pairs}
+
+
 CATALOG = option("--catalog", "JSON array files, a .parquet table or a versioned table", required=True)
 DENYLIST = option("--denylist", "JSON array files, a .parquet table or a folder of saved versions", required=True)
 OUTPUT = option("--output", "folder to write to", required=True)
@@ -66,7 +73,9 @@ class Context:
         if not given.bus:
             raise SystemExit("This command needs --bus")
         client = tls_properties(given.tls_authority, given.tls_identity) if given.tls_authority else {}
-        return open_topic(self.spark, given.bus, name, client)
+        if given.client_settings:
+            client |= assignments(Path(given.client_settings).read_text().splitlines())
+        return open_topic(self.spark, given.bus, name, client, given.batch_size)
 
     def run_name(self) -> str:
         return self.arguments.run or new_run()

@@ -30,7 +30,7 @@ def import_catalog(context, given):
 
 @command(CATALOG, PRODUCT_TOPIC, RUN)
 def publish(context, given):
-    """Send every product of the catalog to the product topic."""
+    """Send every product of the catalog to the product topic; those in JSON files go out just as they are."""
     return catalog_jobs.publish_catalog(given.catalog, context.topic(given.topic), context.run_name())
 
 
@@ -109,7 +109,7 @@ def unban(context, given):
 def edit_denylist(context, given):
     """Apply a table of ban and unban commands in order."""
     edits = context.spark.read.schema(schemas.DENYLIST_EDITS).parquet(given.edits)
-    return moderation_jobs.edit_denylist(given.denylist, edits, given.start_from)
+    return _edit(given, edits)
 
 
 @command(DENYLIST, SAVE_TO)
@@ -123,4 +123,10 @@ def _edit_once(context, given, action, name=None, reason=None):
         raise SystemExit("Give --product-id, --sku or both")
     edit = (0, datetime.now(UTC), action, given.product_id, given.sku, name, reason)
     edits = context.spark.createDataFrame([edit], schemas.DENYLIST_EDITS)
+    return _edit(given, edits)
+
+
+def _edit(given, edits):
+    if given.denylist.endswith(".json"):
+        return moderation_jobs.edit_denylist_file(given.denylist, edits)
     return moderation_jobs.edit_denylist(given.denylist, edits, given.start_from)

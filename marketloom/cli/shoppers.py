@@ -3,13 +3,14 @@
 from datetime import UTC, datetime
 
 from marketloom import schemas
-from marketloom.cli.context import CATALOG, OUTPUT, RUN, Commands, option
+from marketloom.cli.context import CATALOG, OUTPUT, RUN, STREAM, Commands, option, topic_option
 from marketloom.jobs import shopping
 from marketloom.operators import events, recommend, shoppers
 from marketloom.operators import search as searching
 from marketloom.sources import topics
 from marketloom.sources.catalog import load_catalog
 from marketloom.sources.stores import save
+from marketloom.streaming.requests import start_new_replies
 
 command = Commands()
 
@@ -43,16 +44,24 @@ def request(context, given):
         context, given, events.RECOMMENDATIONS, category=given.category, brand=given.brand, max_price=given.max_price
     )
     run = context.run_name()
+    # A named run may have been answered before.
+    replies = context.topic(topics.RESPONSES).subscribe(newest=not given.run)
     sent = shopping.send_requests(call, context.topic(topics.REQUESTS), run)
     if not given.wait:
         return sent
-    offers = shopping.await_offers(call, context.topic(topics.RESPONSES), run, shoppers.REPLY_TIMEOUT_SECONDS)
+    offers = shopping.await_offers(call, replies, run, shoppers.REPLY_TIMEOUT_SECONDS)
     return (
         offers.select("rank_no", "product_id", "name", "price.*", "recommendation_score", "recommendation_reason")
         .orderBy("rank_no")
     )
 
 
+@command(topic_option(topics.RESPONSES), option("--user", "id of the shopper; without it, all"), OUTPUT, *STREAM)
+def new_replies(context, given):
+    """Hand shoppers the replies that arrive from the first start on."""
+    return start_new_replies(context.topic(given.topic), given.output, given.checkpoint, given.every, given.user)
+
+
 @command(CATALOG, USER, *WISHES)
 def preview(context, given):
     """Show what a shopper would be recommended, and why, without sending anything."""

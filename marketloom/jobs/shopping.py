@@ -1,11 +1,13 @@
 """Serving shoppers' calls. ``run`` names a set of calls: serving it again makes the same ids and repeats nothing."""
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.operators import decode, events, search
+from marketloom.operators.joins import union_all
 from marketloom.operators.recommend import Recommender
 from marketloom.reporting import Report, report
 from marketloom.sources.stores import save
@@ -40,26 +42,30 @@ def serve_recommendations(
 ) -> DataFrame:
     """Send the calls' requests, answer them from the request topic and return the :func:`received_offers`."""
     send_requests(calls, requests, run)
-    own = decode.requests(requests.read()).join(_request_ids(calls, run), "request_id", "left_semi")
+    own = decode.requests(requests.read_delivery(run))
     report("answer requests", sent=responses.append(Recommender.of(catalog).responses(own), run))
-    return received_offers(calls, responses, run)
+    return received_offers(calls, responses.read_delivery(run), run)
 
 
-def received_offers(calls: DataFrame, responses: Topic, run: str) -> DataFrame:
+def received_offers(calls: DataFrame, replies: DataFrame, run: str) -> DataFrame:
     """The offers in the reply to each recommendation call. A call without any has one row with just its ``call_id``."""
-    offers = decode.offers(responses.read(), *SHOWN)
-    return _request_ids(calls, run).join(offers, "request_id", "left").drop("request_id")
+    return _request_ids(calls, run).join(decode.offers(replies, *SHOWN), "request_id", "left").drop("request_id")
 
 
-def await_offers(calls: DataFrame, responses: Topic, run: str, timeout_seconds: float) -> DataFrame:
-    """Wait for a running service to answer the calls, and return the offers that came in time."""
-    deadline = time.monotonic() + timeout_seconds
+def await_offers(calls: DataFrame, poll: Callable[[], DataFrame], run: str, timeout_seconds: float) -> DataFrame:
+    """Wait for a running service to answer the calls, and return the offers that came in time.
+
+    ``poll`` is a subscription to the reply topic from before the requests were sent, so older replies are never read.
+    """
+    deadline, waiting, received = time.monotonic() + timeout_seconds, calls, []
     while True:
         offers, state = materialize_measured(
-            received_offers(calls, responses, run), waiting=F.count_if(F.col("rank_no").isNull())
+            received_offers(waiting, poll(), run), unanswered=F.count_if(F.col("rank_no").isNull())
         )
-        if not state["waiting"] or time.monotonic() >= deadline:
-            return offers.dropna(subset="rank_no")
+        received.append(offers.dropna(subset="rank_no"))
+        if not state["unanswered"] or time.monotonic() >= deadline:
+            return union_all(received)
+        waiting = calls.join(offers.where(F.col("rank_no").isNull()), "call_id", "left_semi")
         time.sleep(POLL_SECONDS)
 
 

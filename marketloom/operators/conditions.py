@@ -20,42 +20,37 @@ from pyspark.sql import functions as F
 from marketloom.functions import clock
 from marketloom.functions.scalars import finite
 from marketloom.operators import metrics
+from marketloom.operators.joins import broadcast_limit, total_bytes
 from marketloom.schemas import TARGET
 
 EQUAL, ABOVE, RATIO, BELOW, RATE = KINDS = ("equal", "above", "ratio", "below", "rate")
 RATE_WINDOW_SECONDS = 5 * clock.MINUTE
-MAX_LISTED_RULES = 10_000
 ALERT = ("rule_name", *TARGET)
 
 
 @dataclass(frozen=True)
 class RuleSet:
-    """Alert rules, and the metrics that each kind of them ``reads``.
-
-    Up to ``MAX_LISTED_RULES`` rules are broadcast. More are joined like any table, and ``reads`` is then ``None``.
-    """
+    """Alert rules, the metrics that each kind of them ``reads``, and if they are ``small`` enough to broadcast."""
 
     table: DataFrame
-    reads: dict[str, set[str]] | None
+    reads: dict[str, set[str]]
+    small: bool
 
     @classmethod
     def of(cls, rules: DataFrame, *kinds: str) -> "RuleSet":
         """The rules of the given kinds, or all rules."""
         table = (rules.where(_is(*kinds)) if kinds else rules).withColumn("threshold", finite("threshold"))
-        listed = table.select("kind", "metric", "other_metric").head(MAX_LISTED_RULES + 1)
-        if len(listed) > MAX_LISTED_RULES:
-            return cls(table, None)
-        reads = {kind: {name for rule in listed if rule.kind == kind for name in rule[1:]} - {None} for kind in KINDS}
-        return cls(table, reads)
+        operands = (F.collect_set(F.struct("kind", F.col(name).alias("metric"))) for name in ("metric", "other_metric"))
+        named, size = table.agg(F.concat(*operands), total_bytes(table)).first()
+        reads = {kind: {operand.metric for operand in named if operand.kind == kind} - {None} for kind in KINDS}
+        return cls(table, reads, size <= broadcast_limit(rules.sparkSession))
 
-    def may_have(self, *kinds: str) -> bool:
-        """False if there is certainly no rule of these kinds."""
-        return self.reads is None or any(self.reads[kind] for kind in kinds)
+    def has(self, *kinds: str) -> bool:
+        """Whether there is a rule of these kinds."""
+        return any(self.reads[kind] for kind in kinds)
 
     def reading(self, *kinds: str) -> Column:
         """A filter that keeps the metrics which rules of these kinds read. Spark pushes it down to the scan."""
-        if self.reads is None:
-            return F.lit(True)
         return F.col("metric").isin(sorted({name for kind in kinds or KINDS for name in self.reads[kind]}))
 
     def ticks(self, samples: DataFrame) -> DataFrame:
@@ -74,7 +69,7 @@ class RuleSet:
         return self._joinable(marked.where(F.col("is_own") | _is(RATIO, BELOW)))
 
     def _joinable(self, rules: DataFrame) -> DataFrame:
-        return rules if self.reads is None else F.broadcast(rules)
+        return F.broadcast(rules) if self.small else rules
 
 
 def holding(ticks: DataFrame, rules: RuleSet) -> DataFrame:
@@ -83,7 +78,7 @@ def holding(ticks: DataFrame, rules: RuleSet) -> DataFrame:
     All kinds of rule share one pass over the ticks and at most one shuffle, by rule and target.
     """
     rows = readings(ticks, rules)
-    if rules.may_have(RATE):
+    if rules.has(RATE):
         rows = _with_rates(rows.where(_is(RATE) | _holds()))
     return rows.where(_holds()).select(*ALERT, "tick", "observed", "other_value")
 
@@ -104,7 +99,7 @@ def readings(ticks: DataFrame, rules: RuleSet) -> DataFrame:
         .where(F.col("rule_area").isNull() | (F.col("rule_area") == F.col("area")))
         .where(F.col("job_pattern").isNull() | F.regexp_like("job", whole_job))
     )
-    if not rules.may_have(RATIO, BELOW):
+    if not rules.has(RATIO, BELOW):
         return rows
     value, other = F.max("observed"), F.max("other_value")
     observed = F.when(_is(RATIO), finite(F.try_divide(value, other))).otherwise(value)

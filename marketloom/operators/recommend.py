@@ -53,7 +53,10 @@ class Scoring:
 
 @dataclass(frozen=True)
 class Recommender:
-    """A catalog that is prepared for answering requests. Build it once and use it until the catalog changes."""
+    """A catalog that is prepared for answering requests. Build it once and use it until the catalog changes.
+
+    It keeps only the products that some request could be offered, so answering never reads the catalog again.
+    """
 
     catalog: DataFrame
     contenders: DataFrame
@@ -64,7 +67,9 @@ class Recommender:
         """Put each product on four shelves: everything, its category, its brand, and both of these."""
         products = catalog.select("ordinal", *budget.shelf_labels(), (-scoring.bonus()).alias("tier"))
         items = products.select("*", _combinations("by_category", "by_brand"))
-        return cls(catalog, budget.contenders(_shelved(items, scoring)), scoring)
+        contenders = budget.contenders(_shelved(items, scoring))
+        offerable = catalog.join(lookup_table(contenders.select("ordinal").distinct()), "ordinal", "left_semi")
+        return cls(materialize(offerable), contenders, scoring)
 
     def offers(self, requests: DataFrame) -> DataFrame:
         """One row for each offer to each request: the request's columns, ``rank_no``, the product and its score."""
@@ -126,8 +131,9 @@ class Recommender:
             .where(self.scoring.points() + self.scoring.variety - 1 > self.scoring.threshold)
             .select("wishes", *MET, "shelf", "amount", "depth")
         )
+        asked_for = self.contenders.join(lookup_table(asks.select("shelf").distinct()), "shelf", "left_semi")
         candidates = (
-            budget.best_affordable(self.contenders, asks)
+            budget.best_affordable(asked_for, asks)
             .select("wishes.*", *MET, F.inline("best"))
             .withColumn("score", self.scoring.points() - F.col("tier"))
             .where(F.col("score") > self.scoring.threshold)

@@ -16,10 +16,12 @@ from marketloom.streaming import requests as streams
 from marketloom.workspace import new_folder, new_run
 
 
-def recommend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best products for one example set of wishes, explained."""
+def recommend_preview(
+    spark: SparkSession, data_dir: str, category: str = "посуда", brand: str = "VORLULEQO", max_price: float = 3000
+) -> DataFrame:
+    """The five best products for one set of wishes, explained."""
     catalog = Tables(spark, data_dir).read("catalog_products")
-    return recommend.preview(catalog, category="посуда", brand="VORLULEQO", max_price=3000).drop("user_id")
+    return recommend.preview(catalog, category=category, brand=brand, max_price=max_price).drop("user_id")
 
 
 def request_events(spark: SparkSession, data_dir: str) -> DataFrame:

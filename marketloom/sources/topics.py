@@ -3,7 +3,8 @@
 Both kinds read as the columns of ``schemas.LOG`` and take records in that shape, so a job runs on either.
 """
 
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -46,9 +47,18 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """All records that the topic holds now."""
 
+    def read_delivery(self, delivery: str) -> DataFrame:
+        """The records of one named delivery, each once."""
+
+    def subscribe(self, newest: bool = True) -> Callable[[], DataFrame]:
+        """A poll for the records from now on, or from the earliest. It may repeat what an earlier call returned."""
+
     def stream(self) -> DataFrame:
         """The records as a stream, from the earliest."""
 
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        """The records as a stream, without those that the topic held when the checkpoint was first used."""
+
     def append(self, records: DataFrame, delivery: str) -> int:
         """Add the records as the named delivery and return how many the delivery holds."""
 
@@ -74,8 +84,20 @@ class FolderTopic:
         return Folder(self.spark, self.root) / self.name
 
     def read(self) -> DataFrame:
-        segments = [(self.folder / name).path for name in self.folder.names("segment-*")]
-        return read_parquet(self.spark, schemas.LOG, segments)
+        return self._read(self.folder.names("segment-*"))
+
+    def read_delivery(self, delivery: str) -> DataFrame:
+        return self._read([f"segment-{delivery}"])
+
+    def subscribe(self, newest: bool = True) -> Callable[[], DataFrame]:
+        seen = set(self.folder.names("segment-*") if newest else ())
+
+        def poll() -> DataFrame:
+            arrived = set(self.folder.names("segment-*")) - seen
+            seen.update(arrived)
+            return self._read(arrived)
+
+        return poll
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(schemas.LOG)
@@ -83,17 +105,29 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet((self.folder / "segment-*").path)
 
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        backlog = Folder(self.spark, checkpoint) / "backlog" / self.name
+        held = self.spark.createDataFrame(zip(self.folder.names("segment-*")), "segment string")
+        backlog.write_once(held.write.parquet)
+        skipped = [row.segment for row in read_parquet(self.spark, held.schema, [backlog.path]).collect()]
+        # A filter on the path drops whole files before they are opened.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return self.stream().where(~F.split_part(path, F.lit("/"), F.lit(-2)).isin(skipped))
+
     def append(self, records: DataFrame, delivery: str) -> int:
         segment = self.folder / f"segment-{delivery}"
         sent = Observation()
         counted = records.withColumn("topic", F.lit(self.name)).select(*schemas.LOG.names)
         if segment.write_once(counted.observe(sent, F.count("*").alias("records")).write.parquet):
             return sent.get["records"]
-        return read_parquet(self.spark, schemas.LOG, [segment.path]).count()
+        return self.read_delivery(delivery).count()
 
     def free_offset(self) -> int:
         return len(self.folder.names("segment-*")) * OFFSETS_PER_SEGMENT
 
+    def _read(self, segments: Iterable[str]) -> DataFrame:
+        return read_parquet(self.spark, schemas.LOG, [(self.folder / name).path for name in segments])
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -101,7 +135,7 @@ class KafkaTopic:
 
     ``client`` holds Kafka client properties, such as those from :func:`tls_properties`. The broker assigns positions
     and cannot recognise a repeated delivery, so writes are at-least-once; the header ``source`` is the same in all
-    copies of a record, so that consumers can drop them.
+    copies of a record. :meth:`read_delivery` drops them by it, and the other ways to read return them.
     """
 
     spark: SparkSession
@@ -111,13 +145,22 @@ class KafkaTopic:
     records_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        return _as_log(self._wire(self.spark.read))
+
+    def read_delivery(self, delivery: str) -> DataFrame:
+        source = F.get(F.filter("headers", lambda header: header["key"] == "source"), 0)["value"].cast("string")
+        wire = self._wire(self.spark.read, includeHeaders=True).withColumn("source", source)
+        return _as_log(wire.where(F.col("source").startswith(f"{delivery}/")).dropDuplicates(["source"]))
+
+    def subscribe(self, newest: bool = True) -> Callable[[], DataFrame]:
+        since = {"startingTimestamp": time.time_ns() // 1_000_000, "startingOffsetsByTimestampStrategy": "latest"}
+        return lambda: _as_log(self._wire(self.spark.read, **since)) if newest else self.read()
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream
-        if self.records_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.records_per_batch)
-        return self._load(reader)
+        return _as_log(self._wire(self.spark.readStream))
+
+    def stream_new(self, checkpoint: str) -> DataFrame:
+        return _as_log(self._wire(self.spark.readStream, startingOffsets="latest"))
 
     def append(self, records: DataFrame, delivery: str) -> int:
         source = F.concat_ws("/", F.lit(delivery), *schemas.POSITION).cast("binary")
@@ -138,23 +181,34 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, **{f"kafka.{k}": v for k, v in self.client.items()}}
 
-    def _load(self, reader) -> DataFrame:
-        wire = reader.format(CONNECTOR).options(**self._connection(), subscribe=self.name, startingOffsets="earliest")
-        return wire.load().select(
-            F.col("offset").alias("msg_offset"),
-            F.col("partition").alias("partition_no"),
-            "topic",
-            F.col("timestamp").alias("msg_ts"),
-            F.col("key").cast("string").alias("msg_key"),
-            F.col("value").cast("string").alias("msg_value"),
-        )
+    def _wire(self, reader, **options: object) -> DataFrame:
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest"}
+        if self.records_per_batch:
+            defaults["maxOffsetsPerTrigger"] = str(self.records_per_batch)
+        return reader.format(CONNECTOR).options(**self._connection() | defaults | options).load()
 
 
-def open_topic(spark: SparkSession, bus: str, name: str, client: Mapping[str, str] | None = None) -> Topic:
-    """The topic ``name`` on a bus, which is ``kafka://host:port[,host:port]`` or a folder."""
+def _as_log(wire: DataFrame) -> DataFrame:
+    return wire.select(
+        F.col("offset").alias("msg_offset"),
+        F.col("partition").alias("partition_no"),
+        "topic",
+        F.col("timestamp").alias("msg_ts"),
+        F.col("key").cast("string").alias("msg_key"),
+        F.col("value").cast("string").alias("msg_value"),
+    )
+
+
+def open_topic(
+    spark: SparkSession, bus: str, name: str, client: Mapping[str, str] | None = None, batch_size: int | None = None
+) -> Topic:
+    """The topic ``name`` on a bus, which is ``kafka://host:port[,host:port]`` or a folder.
+
+    ``batch_size`` bounds a micro-batch of its stream, in records from a broker and in files from a folder.
+    """
     if bus.startswith(BROKER_SCHEME):
-        return KafkaTopic(spark, bus.removeprefix(BROKER_SCHEME), name, client or {})
-    return FolderTopic(spark, bus, name)
+        return KafkaTopic(spark, bus.removeprefix(BROKER_SCHEME), name, client or {}, batch_size)
+    return FolderTopic(spark, bus, name, batch_size)
 
 
 def tls_properties(authority_file: str, identity_file: str | None = None) -> dict[str, str]:

@@ -1,45 +1,46 @@
 """What a stream has seen so far, for results that a late record can revise.
 
 Sessions, alert runs and reply lookups depend on the order of events. A watermark would settle them by dropping
-whatever comes too late. These jobs instead keep their condensed input in a table split by day and work out again
-only the keys and times that a batch touches, so every record counts and no state builds up in memory.
+whatever comes too late. These jobs instead keep their condensed input in a table and work out again only the keys and
+times that a batch touches, so every record counts and no state builds up in memory.
+
+The table has a folder for each hour, whose files are sorted by a hash bucket of the key. A batch opens only the hours
+that it touches, and Parquet's statistics skip the buckets that it does not touch there.
 
 The first batch, which holds the whole backlog, has nothing to revise and goes straight to the batch operator.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions import clock
+from marketloom.functions.scalars import ColumnOrName
 from marketloom.operators.joins import join_on
+from marketloom.schemas import LONG, record
 from marketloom.sources.folders import Folder, read_parquet
 from marketloom.workspace import materialize_counted, materialize_measured
 
-DAY_MICROS = clock.DAY * clock.MICROS
+BUCKETS = 256
 
 
 @dataclass(frozen=True)
 class Spans:
-    """A period ``since``..``until`` for each key, and the bounds of all periods in epoch microseconds.
+    """A period ``since``..``until`` for each key, and the ``first`` instant of all in epoch microseconds.
 
-    Without an ``until`` column the periods are open-ended and ``last`` is ``None``.
+    Without an ``until`` column the periods are open-ended.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     first: int
-    last: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Spans":
-        bounds = {"first": F.min(F.unix_micros("since"))}
-        if "until" in rows.columns:
-            bounds["last"] = F.max(F.unix_micros("until"))
-        stored, measured = materialize_measured(rows, **bounds)
-        return cls(stored, keys, measured["first"], measured.get("last"))
+        stored, measured = materialize_measured(rows, first=F.min(F.unix_micros("since")))
+        return cls(stored, keys, measured["first"])
 
 
 @dataclass(frozen=True)
@@ -51,31 +52,18 @@ class History:
 
     fresh: DataFrame
     folder: Folder
+    keys: Sequence[str]
     time: str
 
     @classmethod
-    def extended(cls, path: str, rows: DataFrame, time: str) -> "History | None":
+    def extended(cls, path: str, rows: DataFrame, keys: Sequence[str], time: str) -> "History | None":
         """Add a batch to the history at ``path``. Returns ``None`` if the batch has no rows."""
         fresh, count = materialize_counted(rows)
         if not count:
             return None
-        epoch_day = F.unix_date(clock.utc_day(time))
-        fresh.withColumn("epoch_day", epoch_day).write.mode("append").partitionBy("epoch_day").parquet(path)
-        return cls(fresh, Folder(rows.sparkSession, path), time)
-
-    def between(self, first: int | None, last: int | None) -> DataFrame:
-        """The rows between two instants in epoch microseconds, either of which may be open."""
-        days = [int(name.removeprefix("epoch_day=")) for name in self.folder.names("epoch_day=*")]
-        if first is not None:
-            days = [day for day in days if day >= first // DAY_MICROS]
-        if last is not None:
-            days = [day for day in days if day <= last // DAY_MICROS]
-        rows = read_parquet(
-            self.folder.spark, self.fresh.schema, [(self.folder / f"epoch_day={day}").path for day in days]
-        )
-        if first is not None:
-            rows = rows.where(F.col(self.time) >= clock.at_micros(first))
-        return rows if last is None else rows.where(F.col(self.time) <= clock.at_micros(last))
+        placed = fresh.withColumn("hour", _hour(time)).withColumn("cell", _cell(keys)).hint("rebalance", "hour")
+        placed.sortWithinPartitions("hour", "cell").write.mode("append").partitionBy("hour").parquet(path)
+        return cls(fresh, Folder(rows.sparkSession, path), keys, time)
 
     def touched(self, *keys: str) -> DataFrame:
         """For each key in the current batch, the period ``since``..``until`` that its rows cover."""
@@ -83,9 +71,29 @@ class History:
 
     def within(self, spans: Spans, margin_seconds: int = 0) -> DataFrame:
         """The rows that lie in the period of their key, widened by a margin, with that period."""
-        margin = margin_seconds * clock.MICROS
-        inside = F.col(self.time) >= clock.shifted("since", -margin_seconds)
-        if spans.last is not None:
-            inside &= F.col(self.time) <= clock.shifted("until", margin_seconds)
-        rows = self.between(spans.first - margin, None if spans.last is None else spans.last + margin)
-        return join_on(rows, spans.rows, spans.keys, where=inside)
+        stored = {int(name.removeprefix("hour=")) for name in self.folder.names("hour=*")}
+        since = clock.shifted("since", -margin_seconds)
+        inside, last_hour = F.col(self.time) >= since, F.lit(max(stored))
+        if "until" in spans.rows.columns:
+            until = clock.shifted("until", margin_seconds)
+            inside, last_hour = inside & (F.col(self.time) <= until), _hour(until)
+
+        # Each pair of hour and bucket is one number, so this is at most BUCKETS of them for each stored hour.
+        hours = spans.rows.withColumn("hour", F.explode(F.sequence(_hour(since), last_hour)))
+        cells = [cell for (cell,) in hours.where(_is_in("hour", stored)).select(_cell(self.keys)).distinct().collect()]
+        folders = [(self.folder / f"hour={hour}").path for hour in {cell // BUCKETS for cell in cells}]
+        rows = read_parquet(self.folder.spark, record(*self.fresh.schema, cell=LONG), folders)
+        return join_on(rows.where(_is_in("cell", cells)).drop("cell"), spans.rows, spans.keys, where=inside)
+
+
+def _hour(instant: ColumnOrName) -> Column:
+    return F.floor(F.unix_seconds(instant) / clock.HOUR)
+
+
+def _cell(keys: Sequence[str]) -> Column:
+    return F.col("hour") * BUCKETS + F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
+
+
+def _is_in(name: str, numbers: Iterable[int]) -> Column:
+    """As SQL text, since ``isin`` would make a call to the JVM for each number."""
+    return F.expr(f"{name} IN ({', '.join(f'{number}L' for number in numbers) or 'NULL'})")

@@ -1,6 +1,6 @@
 """Jobs on the metric stream. A late sample revises what was derived from the samples around it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,13 +13,16 @@ from marketloom.schemas import SERIES, TARGET
 from marketloom.sources.stores import KeyedTable
 from marketloom.streaming.history import History, Spans
 from marketloom.streaming.runner import Batch, for_each_batch
-from marketloom.workspace import materialize, materialize_counted
+from marketloom.workspace import materialize
 
 RUN_KEY = (*ALERT, "active_since")
 RUN_COLUMNS = (
     "rule_name string, job string, instance string, area string, "
     "active_since timestamp, fired_at timestamp, last_tick timestamp"
 )
+TICK_COLUMNS = (
+    "metric string, job string, instance string, area string, tick timestamp, tick_value double, sampled_at timestamp"
+)
 LOOKBACK_SECONDS = 2 * RATE_WINDOW_SECONDS
 
 
@@ -37,7 +40,7 @@ def start_rollup(samples: DataFrame, path: str, checkpoint: str, every: str | No
 
     def summarize(rows: DataFrame, batch: Batch) -> None:
         windowed = metrics.distinct_samples(rows).withColumn("window_start", window_start)
-        history = History.extended(f"{checkpoint}/history", windowed, "window_start")
+        history = History.extended(f"{checkpoint}/history", windowed, SERIES, "window_start")
         if history is None:
             return
         known = history.fresh
@@ -74,17 +77,20 @@ def start_alerting(
     """
     spark, rules = samples.sparkSession, RuleSet.of(rule_table)
     run_table = KeyedTable(spark, f"{checkpoint}/runs", RUN_COLUMNS, RUN_KEY)
+    pauses = KeyedTable(spark, f"{checkpoint}/pauses", TICK_COLUMNS, [*SERIES, "tick"])
     fired = alert_table(spark, path)
 
     def evaluate(rows: DataFrame, batch: Batch) -> None:
-        history = History.extended(f"{checkpoint}/history", metrics.align(rows), "tick")
+        history = History.extended(f"{checkpoint}/history", metrics.align(rows), TARGET, "tick")
         if history is None:
             return
         if batch.number:
             spans = Spans.of(history.touched(*TARGET).drop("until"), TARGET)
             reopened = _reopened_runs(run_table.read(before=batch.number), spans)
-            runs, revised_from = _continued_runs(history, spans, reopened, rules), spans.first
+            ticks = _needed_ticks(history, spans, rules, pauses, batch.number)
+            runs, revised_from = _continued_runs(ticks, spans, reopened, rules), spans.first
         else:
+            pauses.upsert(_before_pauses(history.fresh, rules), batch.number)
             runs, reopened, revised_from = alerts.runs(conditions.holding(history.fresh, rules), rules), None, None
         runs = materialize(runs.drop("ticks", "max_observed"))
         run_table.upsert(runs, batch.number, replacing=reopened)
@@ -102,9 +108,9 @@ def _reopened_runs(runs: DataFrame, spans: Spans) -> DataFrame:
     return materialize(join_on(recent, spans.rows, TARGET, where=reaches))
 
 
-def _continued_runs(history: History, spans: Spans, reopened: DataFrame, rules: RuleSet) -> DataFrame:
+def _continued_runs(needed: DataFrame, spans: Spans, reopened: DataFrame, rules: RuleSet) -> DataFrame:
     """Evaluate each target from its new samples on, and join that to the settled beginnings of its reopened runs."""
-    ticks = metrics.realign(_needed_ticks(history, spans, rules))
+    ticks = metrics.realign(needed)
     held = join_on(
         conditions.holding(ticks, rules), spans.rows, TARGET, "left_semi", where=F.col("tick") >= F.col("since")
     )
@@ -114,23 +120,29 @@ def _continued_runs(history: History, spans: Spans, reopened: DataFrame, rules:
     return alerts.runs(union_all([held.withColumn("held_since", F.col("tick")), beginnings]), rules, since="held_since")
 
 
-def _needed_ticks(history: History, spans: Spans, rules: RuleSet) -> DataFrame:
-    """The recent ticks of the touched targets, and for each counter a tick from before its first rate window.
+def _needed_ticks(history: History, spans: Spans, rules: RuleSet, pauses: KeyedTable, batch_no: int) -> DataFrame:
+    """The recent ticks of the touched targets, and for each counter the tick before its first rate window.
 
-    That tick is nearly always recent too. Older history is searched only for counters that are new or were silent.
+    If that tick is not recent, the counter paused after it. So ``pauses`` keeps the last tick before each pause, which
+    includes each counter's latest, and older history is never searched.
     """
     recent = materialize(history.within(spans, LOOKBACK_SECONDS))
-    anchored = F.bool_or(F.col("tick") <= clock.shifted("since", -RATE_WINDOW_SECONDS))
-    counters = recent.where(rules.reading(RATE)).groupBy(*SERIES, "since").agg(anchored.alias("anchored"))
-    adrift, count = materialize_counted(counters.where(~F.col("anchored")))
-    if not count:
+    if not rules.has(RATE):
         return recent
+    known = materialize(join_on(pauses.read(before=batch_no), spans.rows, TARGET))
     is_older = F.col("tick") < clock.shifted("since", -LOOKBACK_SECONDS)
-    older = join_on(history.between(None, None).where(rules.reading(RATE)), adrift, SERIES, where=is_older)
-    anchors = older.groupBy(*SERIES).agg(F.max(F.struct("sampled_at", "tick_value")).alias("last"))
+    pauses.upsert(_before_pauses(metrics.realign(recent), rules), batch_no, replacing=known.where(~is_older))
+    anchors = known.where(is_older).groupBy(*SERIES).agg(F.max(F.struct("sampled_at", "tick_value")).alias("last"))
     return union_all([recent, anchors.select(*SERIES, "last.*")])
 
 
+def _before_pauses(ticks: DataFrame, rules: RuleSet) -> DataFrame:
+    """The ticks of counters that no other tick follows within a rate window."""
+    following = F.lead("tick").over(Window.partitionBy(*SERIES).orderBy("tick"))
+    counters = ticks.where(rules.reading(RATE)).withColumn("gap", clock.seconds_between("tick", following))
+    return counters.where(F.col("gap").isNull() | (F.col("gap") > RATE_WINDOW_SECONDS)).drop("gap")
+
+
 def _revise_notices(
     table: KeyedTable, fired: DataFrame, rules: RuleSet, revised_from: int | None, batch_no: int
 ) -> None:

@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from marketloom.operators import decode, shoppers
 from marketloom.operators.joins import union_all
 from marketloom.operators.recommend import Recommender, Scoring
 from marketloom.reporting import report
-from marketloom.schemas import POSITION, RECORD_ORDER
+from marketloom.schemas import LOG, OFFER, POSITION, RECORD_ORDER, TEXT, record
 from marketloom.sources.catalog import load_catalog
 from marketloom.sources.folders import Folder, Watched
-from marketloom.sources.stores import KeyedTable
+from marketloom.sources.stores import BatchTable, KeyedTable
 from marketloom.sources.topics import Topic
-from marketloom.streaming import state
 from marketloom.streaming.history import History, Spans
-from marketloom.streaming.runner import Batch, for_each_batch, for_each_update
+from marketloom.streaming.runner import Batch, for_each_batch
+from marketloom.workspace import materialize
 
 RECOMMENDATION_INTERVAL = "10 seconds"
 
@@ -39,18 +40,49 @@ def start_recommendations(
     return for_each_batch(log, answer, checkpoint, every)
 
 
-def start_dropping_resends(
-    log: DataFrame, output: Topic, checkpoint: str, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Forward each readable record once. Records are copies if their key, time and payload are all equal."""
-    readable = state.expiring(decode.decode(log), max_lateness)
-    groups = state.sightings(readable, ["msg_ts", "msg_key", "msg_value"], F.min(F.struct(*POSITION)).alias("position"))
+def start_dropping_resends(log: DataFrame, output: Topic, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Forward each readable record once. Records are copies if their key, time and payload are all equal.
 
-    def forward(updates: DataFrame, batch: Batch) -> None:
-        originals = updates.where("is_new").select("position.*", "msg_ts", "msg_key", "msg_value")
+    Only a digest of each record is kept. Copies share their time, so a batch looks at just the hours that it touches.
+    """
+    content = F.concat_ws(":", F.unix_micros("msg_ts"), F.to_json(F.array("msg_key", "msg_value")))
+    digested = decode.decode(log).select(F.unhex(F.sha2(content, 256)).alias("digest"), *LOG.names)
+
+    def forward(arrived: DataFrame, batch: Batch) -> None:
+        first = F.min(F.struct(*POSITION, "msg_ts", "msg_key", "msg_value")).alias("first")
+        originals = materialize(arrived.groupBy("digest").agg(first).select("digest", "first.*"))
+        seen = originals.select("digest", "msg_ts", F.lit(batch.number).cast("long").alias("batch_no"))
+        history = History.extended(f"{checkpoint}/history", seen, ["digest"], "msg_ts")
+        if history is None:
+            return
+        if batch.number:
+            known = history.within(Spans.of(history.touched("digest"), ["digest"]))
+            originals = originals.join(known.where(F.col("batch_no") < batch.number), "digest", "left_anti")
         report("drop resends", batch=batch.number, sent=output.append(originals, batch.delivery))
 
-    return for_each_update(groups, forward, checkpoint, every)
+    return for_each_batch(digested, forward, checkpoint, every)
+
+
+def delivery_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table that :func:`start_new_replies` writes."""
+    position = (LOG[name] for name in RECORD_ORDER)
+    return BatchTable(spark, path, record(*position, user_id=TEXT, recommendations=ArrayType(OFFER)))
+
+
+def start_new_replies(
+    responses: Topic, path: str, checkpoint: str, every: str | None = None, user_id: str | None = None
+) -> StreamingQuery:
+    """Hand over the replies that arrive after the first start with this checkpoint, to one user or to all.
+
+    A reply's addressee is its record's key; one without a key reaches nobody.
+    """
+    table = delivery_table(responses.spark, path)
+    addressed = responses.stream_new(checkpoint).where(F.col("msg_key") != "")
+    if user_id is not None:
+        addressed = addressed.where(F.col("msg_key") == user_id)
+    replies = decode.responses(addressed, *OFFER.names)
+    deliveries = replies.select(*RECORD_ORDER, F.col("msg_key").alias("user_id"), "recommendations")
+    return for_each_batch(deliveries, lambda rows, batch: table.append(rows, batch.number), checkpoint, every)
 
 
 def outcome_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -79,7 +111,7 @@ def start_response_lookup(
     is_reply = F.col("offers").isNotNull()
 
     def match(arrived: DataFrame, batch: Batch) -> None:
-        history = History.extended(f"{checkpoint}/history", arrived, "msg_ts")
+        history = History.extended(f"{checkpoint}/history", arrived, ["user_id"], "msg_ts")
         if history is None:
             return
         events, affected = history.fresh, ~is_reply

@@ -54,7 +54,8 @@ def start_sessions(
     table = session_table(searches.sparkSession, path)
 
     def revise(rows: DataFrame, batch: Batch) -> None:
-        history = History.extended(f"{checkpoint}/history", shoppers.search_cells(rows, gap_seconds), "slot")
+        arrived = shoppers.search_cells(rows, gap_seconds)
+        history = History.extended(f"{checkpoint}/history", arrived, ["user_id"], "slot")
         if history is None:
             return
         cells, reopened = history.fresh, None

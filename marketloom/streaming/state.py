@@ -15,11 +15,6 @@ from marketloom.operators.joins import join_on
 from marketloom.sources.stores import KeyedTable
 
 
-def expiring(stream: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Let state expire, at the price of ignoring records later than ``max_lateness``. With ``None`` all count."""
-    return stream.withWatermark("msg_ts", max_lateness) if max_lateness else stream
-
-
 def sightings(stream: DataFrame, keys: Sequence[ColumnOrName], *measures: Column) -> DataFrame:
     """A streaming aggregate whose updates say by ``is_new`` whether this batch is the first to have the group."""
     is_new = F.min("_batch_time") == F.max("_batch_time")

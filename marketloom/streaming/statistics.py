@@ -39,14 +39,12 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["window_start", "category"])
 
 
-def start_window_stats(
-    products: DataFrame, path: str, checkpoint: str, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
+def start_window_stats(products: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Keep the category figures of each 30 seconds of record time, which a replay reproduces exactly."""
     table = window_table(products.sparkSession, path)
     keys = [F.window("msg_ts", DASHBOARD_INTERVAL), "category"]
     measures = {"total_products": F.count("*"), "avg_price": F.avg("amount")}
-    groups = state.with_members(state.expiring(products, max_lateness), keys, "brand", measures)
+    groups = state.with_members(products, keys, "brand", measures)
     return _keep_member_counts(groups, table, "brands_count", checkpoint, every)
 
 
@@ -57,11 +55,11 @@ def hourly_search_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_search_popularity(
-    searches: DataFrame, path: str, checkpoint: str, every: str | None = None, max_lateness: str | None = None
+    searches: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep the searches and the exact distinct users of each query and hour."""
     table = hourly_search_table(searches.sparkSession, path)
-    asked = state.expiring(searches.where(F.col("query_text").isNotNull()), max_lateness)
+    asked = searches.where(F.col("query_text").isNotNull())
     groups = state.with_members(
         asked, [F.window("msg_ts", "1 hour"), "query_text"], "user_id", {"search_count": F.count("*")}
     )

@@ -10,7 +10,8 @@ from marketloom.operators import alerts, conditions
 from marketloom.operators.conditions import RuleSet
 from marketloom.plans.monitoring import alert_annotate, alert_sustained
 from marketloom.plans.monitoring_sql import ALERT_RUNS
-from marketloom.streaming import monitoring
+from marketloom.sources.tables import Tables
+from marketloom.streaming import history, monitoring
 from tests.awkward import rule
 from tests.support import arrow_table, assert_matches_sql, at, frame, rows_of
 
@@ -57,8 +58,8 @@ def test_a_series_that_rests_on_its_threshold_is_not_at_risk(spark):
     assert rows_of(forecast, "trend_next_day", "at_risk") == [(0.9, False)]
 
 
-def test_rules_too_many_to_broadcast_give_the_same_runs(spark, awkward_dir, as_if_large, monkeypatch):
-    monkeypatch.setattr(conditions, "MAX_LISTED_RULES", 2)
+def test_rules_too_many_to_broadcast_give_the_same_runs(spark, awkward_dir, as_if_large):
+    assert not RuleSet.of(Tables(spark, awkward_dir).read("alert_rules")).small
     assert_matches_sql(alert_sustained(spark, awkward_dir), ALERT_RUNS, awkward_dir)
 
 
@@ -109,3 +110,23 @@ def test_a_counter_is_continued_after_days_of_silence(deliver):
     errors, later = rule("errors", "rate", "m", 0, threshold=1.0), 3 * 86400
     deliver(errors, series({0: 0}))
     assert deliver(errors, series({later: 2 * later}))[0] == [(at(later), at(later))]
+
+
+def test_a_late_sample_in_a_pause_continues_from_the_tick_before_it(deliver):
+    errors = rule("errors", "rate", "m", 0, threshold=1.0)
+    deliver(errors, series({0: 0, 15: 0, 9000: 7000, 20_000: 7000}))
+    assert deliver(errors, series({3000: 6000}))[0] == [(at(3000), at(3000))]
+    assert deliver(errors, series({4500: 6500}))[0] == [(at(3000), at(3000))]
+
+
+def test_a_new_counter_does_not_reopen_old_history(deliver, monkeypatch):
+    errors, opened, read_parquet = rule("errors", "rate", "m", 0, threshold=1.0), [], history.read_parquet
+
+    def recording(spark, schema, folders):
+        opened.extend(folders)
+        return read_parquet(spark, schema, folders)
+
+    deliver(errors, series({hour * 3600: hour for hour in range(12)}))
+    monkeypatch.setattr(history, "read_parquet", recording)
+    deliver(errors, [sample | {"instance": "new"} for sample in series({12 * 3600 + 1800: 5})])
+    assert len(opened) == 1

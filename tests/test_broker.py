@@ -39,7 +39,7 @@ def stand_in_connector(spark, monkeypatch):
                 sorted(folder(self.options, topic).iterdir()) if self.options["startingoffsets"] == "earliest" else []
             )
             for offset, row in enumerate(row for path in files for row in pickle.loads(path.read_bytes())[1]):
-                yield row["key"], row["value"], topic, 0, offset, START
+                yield row["key"], row["value"], topic, 0, offset, START, row["headers"]
 
     class Connector(DataSource):
         @classmethod
@@ -47,7 +47,8 @@ def stand_in_connector(spark, monkeypatch):
             return "stand_in"
 
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+            position = "topic string, partition int, offset long, timestamp timestamp"
+            return f"key binary, value binary, {position}, headers array<struct<key: string, value: binary>>"
 
         def reader(self, schema):
             return Reader(self.options)
@@ -73,6 +74,13 @@ def test_records_cross_the_wire_as_utf8_with_full_acknowledgement(spark, tmp_pat
     assert {name: options[f"kafka.{name}"] for name in expected} == expected
 
 
+def test_a_repeated_delivery_is_read_once(spark, tmp_path):
+    topic = open_topic(spark, f"kafka://{tmp_path}", "events")
+    for delivery in ("run", "run", "rerun"):
+        topic.append(frame(spark, schemas.LOG, [record(0, delivery)]), delivery)
+    assert topic.read().count() == 3 and rows_of(topic.read_delivery("run"), "msg_value") == [("run",)]
+
+
 def test_all_logs_arrive_whole(spark, awkward_dir, tmp_path):
     counts = " UNION ALL ".join(
         f"SELECT topic, count(*) AS records_sent, count(*) AS records_held, 0 AS records_missing "

@@ -7,14 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from marketloom.cli import build_parser, main
+from marketloom.cli.context import Context
 from marketloom.sources.tables import Tables
 
 CATALOG = [
     {
         "product_id": "1",
-        "name": "Умные часы",
-        "category": "Электроника",
-        "price": {"amount": 4999.99, "currency": "RUB"},
+        "name": "Песочные часы",
+        "category": "Сувениры",
+        "price": {"amount": 640.5, "currency": "RUB"},
     },
     {"product_id": "2", "name": "Часы с кукушкой", "sku": "FAKE-2"},
 ]
@@ -42,12 +43,32 @@ def test_from_catalog_to_archive(run):
     run("moderate --denylist @list --checkpoint @moderating")
     run("archive --output @lines --checkpoint @archiving")
     (extracted,) = run("extract --archive @lines")
-    assert (extracted["name"], extracted["filter_status"]) == ("Умные часы", "approved")
+    assert (extracted["name"], extracted["filter_status"]) == ("Песочные часы", "approved")
     assert run("replay --archive @lines --output @restored") == [{"topic": "filtered-products", "count": 1}]
     assert {line["count"] for line in run("archive-heads --limit 1 --output @heads")} == {1}
     assert sum(line["lines_written"] for line in run("archive-all --output @all")) == 3
 
 
+def test_bans_are_saved_back_to_a_json_file(run, tmp_path):
+    assert run("ban --denylist @list.json --sku FAKE-2 --reason подделка")[0]["entries"] == 1
+    run("publish --catalog @catalog.json")
+    assert run("backfill --denylist @list.json")[0]["filtered"] == 1
+    run("unban --denylist @list.json --sku FAKE-2")
+    assert (tmp_path / "list.json").read_text() == "[]\n"
+
+
+def test_client_settings_and_the_batch_size_reach_the_topic(spark, tmp_path):
+    # A made-up password.
+    (tmp_path / "client").write_text("# comment\n\nssl.key.password = a=b\n")
+    line = f"--bus kafka://broker:9093 --client-settings {tmp_path}/client --batch-size 50 list-queries"
+    topic = Context(spark, build_parser().parse_args(line.split())).topic("events")
+    assert (topic.client, topic.records_per_batch) == ({"ssl.key.password": "a=b"}, 50)
+
+
+def test_a_query_takes_parameters(run, awkward_dir):
+    assert {row["brand"] for row in run(f"query search_catalog --data {awkward_dir} --set query=ЁЖ")} == {"Ёж"}
+
+
 def test_catalog_maintenance(run):
     assert run("import-catalog --catalog @catalog.json --output @table") == [{"products": 2}]
     run("publish --catalog @table")
@@ -58,10 +79,10 @@ def test_catalog_maintenance(run):
 
 def test_a_shopper_searches_and_gets_recommendations(run):
     assert [hit["product_id"] for hit in run("search ЧАСЫ --catalog @catalog.json --limit 1")] == ["1"]
-    assert run("request --user u --category электроника --run first") == [{"sent": 1}]
+    assert run("request --user u --category сувениры --run first") == [{"sent": 1}]
     run("analytics --catalog @catalog.json --output @dashboard --checkpoint @analytics --drain")
-    (offer,) = run("request --user u --category электроника --run first --wait")
-    (previewed,) = run("preview --catalog @catalog.json --user u --category электроника")
+    (offer,) = run("request --user u --category сувениры --run first --wait")
+    (previewed,) = run("preview --catalog @catalog.json --user u --category сувениры")
     assert (offer["product_id"], offer["recommendation_score"]) == ("1", previewed["score"])
 
 

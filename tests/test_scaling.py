@@ -7,6 +7,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 from marketloom.operators.joins import join_on, lookup_table, salted_lookup
 from marketloom.plans import moderation, monitoring, recommendations, search, statistics
 from marketloom.session import overriding
+from marketloom.streaming.history import History, Spans
+from tests.support import at, frame, rows_of
 
 
 @pytest.fixture
@@ -71,10 +73,21 @@ def test_a_computed_table_is_measured_before_it_is_broadcast(spark, skewed, plan
             assert ("Broadcast" in plan_of(join_on(skewed, lookup_table(table), ["key"]))) == broadcast
 
 
-def test_rules_reach_the_scan_as_a_filter_on_metrics(spark, awkward_dir, plan_of):
+def test_rules_reach_the_scan_as_a_filter_on_metrics(spark, awkward_dir, plan_of, either_size):
     assert "EqualTo(metric,errors)" in plan_of(monitoring.alert_rate(spark, awkward_dir))
 
 
+def test_a_late_record_opens_only_its_own_hour_and_bucket_of_history(spark, tmp_path, plan_of):
+    def extended(*rows):
+        return History.extended(str(tmp_path), frame(spark, "key string, time timestamp", rows), ["key"], "time")
+
+    extended(*((key, at(hour * 3600)) for key in "abc" for hour in range(8)))
+    history = extended(("a", at(3600)), ("b", at(7 * 3600)))
+    known = history.within(Spans.of(history.touched("key"), ["key"]))
+    assert rows_of(known, "key", "time") == [("a", at(3600))] * 2 + [("b", at(7 * 3600))] * 2
+    assert len({name.split("/")[-2] for name in known.inputFiles()}) == 2 and "In(cell" in plan_of(known)
+
+
 def test_salting_evens_out_a_hot_key_without_adaptive_execution(spark, skewed):
     with overriding(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
         joined = salted_lookup(skewed, spark.range(5).toDF("key").withColumn("found", F.lit(1)), "key", ["id"])

@@ -1,4 +1,4 @@
-"""Running the dashboard and the recommender as one service, and letting state expire."""
+"""Running the dashboard and the recommender as one service, and what all streams promise."""
 
 from functools import partial
 
@@ -10,6 +10,7 @@ from marketloom.operators import decode
 from marketloom.sources.tables import Tables
 from marketloom.sources.topics import FolderTopic
 from marketloom.streaming import statistics
+from marketloom.streaming.archiving import start_archive
 from marketloom.streaming.requests import start_dropping_resends
 from marketloom.streaming.service import start_analytics
 from tests.support import frame, log, record, rows_of
@@ -60,8 +61,7 @@ def test_the_dashboard_writes_nothing_for_an_empty_batch(spark, tmp_path, topic)
     assert not (tmp_path / "dashboard").exists()
 
 
-@pytest.mark.parametrize(("max_lateness", "kept"), [(None, 4), ("1 hour", 3)])
-def test_late_records_are_ignored_only_on_request(spark, tmp_path, topic, max_lateness, kept):
+def test_no_record_is_too_late(spark, tmp_path, topic):
     table = statistics.hourly_search_table(spark, str(tmp_path / "hours"))
     for offset, day in enumerate([5, 6, 7, 0]):
         topic("searches").append(
@@ -69,10 +69,17 @@ def test_late_records_are_ignored_only_on_request(spark, tmp_path, topic, max_la
         )
     stream = topic("searches", files_per_batch=1).stream()
     for query in (
-        statistics.start_search_popularity(
-            decode.searches(stream), table.path, str(tmp_path / "counting"), max_lateness=max_lateness
-        ),
-        start_dropping_resends(stream, topic("once"), str(tmp_path / "dropping"), max_lateness=max_lateness),
+        statistics.start_search_popularity(decode.searches(stream), table.path, str(tmp_path / "counting")),
+        start_dropping_resends(stream, topic("once"), str(tmp_path / "dropping")),
     ):
         query.awaitTermination()
-    assert table.read().count() == topic("once").read().count() == kept
+    assert table.read().count() == topic("once").read().count() == 4
+
+
+@pytest.mark.parametrize("start", [statistics.start_dashboard, statistics.start_window_stats, start_archive])
+def test_an_output_refuses_a_stream_with_another_checkpoint(spark, tmp_path, topic, start):
+    topic("products").append(log(spark, {"category": "toys"}), "all")
+    run = partial(start, decode.products(topic("products").stream()), str(tmp_path / "output"), every=None)
+    run(str(tmp_path / "first")).awaitTermination()
+    with pytest.raises((StreamingQueryException, FileExistsError), match="another checkpoint"):
+        run(str(tmp_path / "second")).awaitTermination()

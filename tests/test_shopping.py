@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketloom import schemas
+from marketloom.jobs.shopping import await_offers
 from marketloom.operators import decode, events, recommend, search, shoppers
 from marketloom.operators.recommend import Recommender, Scoring
 from marketloom.sources.stores import save
 from marketloom.sources.topics import FolderTopic
-from marketloom.streaming.requests import start_recommendations
-from tests.support import at, frame, log, record, rows_of
+from marketloom.streaming.requests import delivery_table, start_new_replies, start_recommendations
+from tests.support import at, forget_last_commit, frame, log, record, rows_of
 
 WISHES = "number int, category string, brand string, max_price double"
 
@@ -127,6 +128,41 @@ def test_a_running_recommender_follows_the_catalog(spark, tmp_path):
     assert rows_of(decode.offers(responses.read(), "product_id"), "msg_offset", "product_id") == [(0, "p0"), (1, "p1")]
 
 
+def test_answering_does_not_read_the_catalog_again(spark, tmp_path):
+    rows = [listing(number, "toys", amount=float(number % 7)) for number in range(2000)]
+    recommender = Recommender.of(save(frame(spark, schemas.CATALOG, rows).coalesce(1), str(tmp_path)))
+    assert recommender.catalog.count() < 100
+    assert recommender.catalog.inputFiles() == recommender.contenders.inputFiles() == []
+
+
+def test_a_poll_reads_only_the_replies_since_the_last(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path), "responses")
+    topic.append(log(spark, {}, {}, {}), "old")
+    poll = topic.subscribe()
+    topic.append(log(spark, {}), "new")
+    assert [poll().count(), poll().count()] == [1, 0]
+
+
+def test_replies_from_several_polls_are_gathered(spark):
+    calls = frame(spark, schemas.SHOPPER_CALLS, [(number, at(0), "u", "recommendations") for number in range(2)])
+    replies = (
+        log(spark, {"request_id": request_id, "recommendations": [{"ordinal": 10 + call_id}]})
+        for call_id, request_id in rows_of(events.identified(calls, "run"), "call_id", "request_id")
+    )
+    offers = await_offers(calls, replies.__next__, "run", timeout_seconds=60)
+    assert rows_of(offers, "call_id", "ordinal") == [(0, 10), (1, 11)]
+
+
+def test_a_subscriber_gets_only_their_own_later_replies_once(spark, tmp_path):
+    topic, table = FolderTopic(spark, str(tmp_path), "responses"), delivery_table(spark, str(tmp_path / "deliveries"))
+    for number, delivery in enumerate(["back log+1", "second", "third"]):
+        replies = [record(3 * number + place, {}, key=key) for place, key in enumerate(["u", "other", None])]
+        topic.append(frame(spark, schemas.LOG, replies), delivery)
+        start_new_replies(topic, table.path, str(tmp_path / "checkpoint"), user_id="u").awaitTermination()
+        forget_last_commit(tmp_path / "checkpoint")
+    assert rows_of(table.read(), "msg_offset", "user_id") == [(3, "u"), (6, "u")]
+
+
 def test_new_ids_are_unique_and_repeat_only_within_a_run(spark):
     calls = frame(spark, schemas.SHOPPER_CALLS, [(0, at(0), None), (1, at(0), ""), (2, at(0), "known")])
     first, again, other = (rows_of(events.identified(calls, run), "user_id", "request_id") for run in "aab")
