@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketloom.operators import alerts, conditions, metrics
+from marketloom.operators import alerts, conditions, lag, metrics
 from marketloom.operators.conditions import RuleSet
-from marketloom.sources.tables import Tables
+from marketloom.operators.joins import union_all
+from marketloom.sources.tables import LOGS, Tables
 from marketloom.streaming import monitoring as streams
 from marketloom.workspace import new_folder
 
@@ -103,6 +104,17 @@ def stream_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each consumer group's lag in each partition over time."""
+    tables = Tables(spark, data_dir)
+    return lag.group_lag(union_all(map(tables.scan, LOGS)), tables.read("consumer_offsets"))
+
+
+def consumer_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumer groups that stayed more than 1,000 records behind on a topic for five minutes."""
+    return lag.lag_alerts(consumer_group_lag(spark, data_dir))
+
+
 def _ticks_and_rules(spark: SparkSession, data_dir: str, *kinds: str) -> tuple[DataFrame, RuleSet]:
     tables = Tables(spark, data_dir)
     rules = RuleSet.of(tables.read("alert_rules"), *kinds)

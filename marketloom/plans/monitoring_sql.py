@@ -143,3 +143,41 @@ FROM (
     FROM metric_samples WHERE isfinite(sample_value) GROUP BY ALL)
 GROUP BY ALL
 """
+
+LAGS = """arrivals AS (
+    SELECT topic, partition_no, (epoch_us(arrived) + 14999999) // 15000000 * 15 AS sec,
+        max(msg_offset) + 1 AS end_offset
+    FROM (SELECT *, max(msg_ts) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset) AS arrived
+        FROM (FROM product_log UNION ALL FROM search_log UNION ALL FROM request_log UNION ALL FROM response_log))
+    GROUP BY ALL),
+commits AS (
+    SELECT *, (epoch_us(committed_at) + 14999999) // 15000000 * 15 AS sec FROM consumer_offsets
+    WHERE committed_offset >= 0
+    QUALIFY row_number() OVER (PARTITION BY group_id, topic, partition_no, sec
+        ORDER BY committed_at DESC, commit_id DESC) = 1),
+moments AS (
+    SELECT group_id, topic, partition_no, sec FROM commits
+    UNION SELECT group_id, topic, partition_no, sec
+    FROM arrivals JOIN (SELECT DISTINCT group_id, topic, partition_no FROM commits) USING (topic, partition_no)),
+lags AS (
+    SELECT moments.*, end_offset, committed_offset, greatest(end_offset - committed_offset, 0) AS offset_lag
+    FROM moments ASOF JOIN arrivals USING (topic, partition_no, sec)
+    ASOF JOIN commits USING (group_id, topic, partition_no, sec))"""
+
+GROUP_LAG = f"WITH {LAGS} SELECT * EXCLUDE (sec), to_timestamp(sec) AS tick FROM lags"
+
+LAG_ALERTS = f"""
+WITH {LAGS},
+held AS (
+    SELECT *, max(sec) OVER () AS final,
+        lead(sec) OVER (PARTITION BY group_id, topic, partition_no ORDER BY sec) AS next_sec
+    FROM lags),
+behind AS (
+    SELECT group_id, topic, final, tick, max(offset_lag) AS worst
+    FROM (SELECT *, unnest(range(sec, coalesce(next_sec, final + 15), 15)) AS tick FROM held WHERE offset_lag > 1000)
+    GROUP BY ALL)
+SELECT group_id, topic, to_timestamp(min(tick)) AS active_since, to_timestamp(min(tick) + 300) AS fired_at,
+    to_timestamp(max(tick)) AS last_tick, max(worst) AS peak_lag, max(tick) = final AS ongoing
+FROM (SELECT *, tick - 15 * row_number() OVER (PARTITION BY group_id, topic ORDER BY tick) AS run FROM behind)
+GROUP BY group_id, topic, final, run HAVING max(tick) - min(tick) >= 300
+"""

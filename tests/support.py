@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketloom import schemas
-from marketloom.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
 
@@ -74,15 +73,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result has the rows of the SQL, in the columns that the SQL states."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, unstated: Sequence[str] | None = None) -> None:
+    """The result has the rows of the SQL. With ``unstated``, those are its only columns that the SQL leaves out."""
     expected = run_sql(sql, data_dir)
+    assert len(expected), "the SQL gives no rows, so the comparison would prove nothing"
+    assert unstated is None or set(result.columns) - set(expected.column_names) == set(unstated)
     assert_same_rows(rows_of(result, *expected.column_names), rows_of(expected))
 
 

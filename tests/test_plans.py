@@ -101,9 +101,22 @@ QUERIES = [
     (monitoring.stream_alerts, monitoring_sql.FIRED_ALERTS),
     (monitoring.stream_alert_notifications, monitoring_sql.NOTIFICATIONS),
     (monitoring.stream_metric_rollup, monitoring_sql.ROLLUP),
+    (monitoring.consumer_group_lag, monitoring_sql.GROUP_LAG),
 ]
+# Columns with the clock, a new id or a free wording, which no SQL can state. Other tests cover them.
+UNSTATED = {
+    moderation.approve_products: ["payload"],
+    moderation.rejection_events: ["filtered_at"],
+    statistics.stream_dashboard_stats: ["batches"],
+    search.search_events: ["user_id"],
+    recommendations.recommend_preview: ["recommendation_reason"],
+    recommendations.request_events: ["user_id", "request_id"],
+    archive.stream_archive: ["written_at"],
+    archive.archive_replay: ["msg_value"],
+    monitoring.alert_annotate: ["description"],
+}
 
 
 @pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
 def test_query_equals_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    assert_matches_sql(query(spark, data_dir), sql, data_dir, unstated=UNSTATED.get(query, ()))
