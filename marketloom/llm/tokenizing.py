@@ -8,21 +8,19 @@ whole text.
 import os
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache
-from itertools import islice
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketloom.llm.arrays import balanced_slices, bounds_of
+from marketloom.llm.arrays import balanced_slices, bounds_of, scrambled
 
 TOKEN = np.dtype("<u4")
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # The library is fastest with calls whose results fit the processor's cache.
 CALL_BYTES = 1 << 10
-CACHE_BYTES = 128 << 20
-CACHE_ENTRY_OVERHEAD = 130
+CACHE_SLOTS = 800_000
 
 SPACE = 0x20
 # The last byte but one of each white space character outside ASCII, and of SentencePiece's sign for a space.
@@ -45,18 +43,16 @@ class Encoder:
     library does by default.
     """
 
-    def __init__(self, path: str, batch_bytes: int = BATCH_BYTES) -> None:
+    def __init__(self, path: str, batch_bytes: int = BATCH_BYTES, cache_slots: int = CACHE_SLOTS) -> None:
         self._encode, self._restores_space, self._splittable = _load(path)
-        self._batch_bytes = batch_bytes
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._batch_bytes, self._cache = batch_bytes, PieceCache(cache_slots)
         if self._splittable:
             self._splittable = self.ids(pa.array([PROBE]))[0].tolist() == self._encode([PROBE])[0]
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, firsts = self._split(texts)
-        counts = [np.diff(_offsets(ids))[order] for ids, order in self._encoded_batches(pieces)]
+        counts = [_sizes(ids)[order] for ids, order in self._encoded_batches(pieces)]
         return np.diff(_token_bounds(counts)[firsts])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +60,7 @@ class Encoder:
         pieces, firsts = self._split(texts)
         batches = [ids.take(order) for ids, order in self._encoded_batches(pieces)]
         tokens = np.frombuffer(b"".join(_contents(batch) for batch in batches), TOKEN)
-        return tokens, _token_bounds([np.diff(_offsets(batch)) for batch in batches])[firsts]
+        return tokens, _token_bounds(list(map(_sizes, batches)))[firsts]
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The pieces of all texts, and the bounds of each text among them."""
@@ -75,30 +71,61 @@ class Encoder:
         firsts = np.arange(len(text_bounds)) + np.searchsorted(spaces, text_bounds)
         if self._restores_space:
             data, bounds = np.delete(data, spaces), bounds - np.searchsorted(spaces, bounds)
-        return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)), firsts
+        return _from_bytes(pa.large_string(), bounds, data), firsts
 
     def _encoded_batches(self, pieces: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         """For each batch, the packed ids of its distinct pieces and the order in which those occur."""
-        for part in balanced_slices(np.diff(_offsets(pieces)), self._batch_bytes):
-            if self._known_bytes > CACHE_BYTES:
-                # Common pieces turn up early, so the older half is the one worth keeping.
-                self._known = dict(islice(self._known.items(), len(self._known) // 2))
-                self._known_bytes = _footprint(self._known)
+        for part in balanced_slices(_sizes(pieces), self._batch_bytes):
             coded = pieces[part].dictionary_encode()
-            distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-            ids = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-            new = ids.is_null().to_numpy(zero_copy_only=False)
-            learnt = self._learn(distinct[new].tolist(), np.diff(_offsets(coded.dictionary))[new])
-            yield pc.replace_with_mask(ids, new, pa.array(learnt, ids.type)), coded.indices.to_numpy()
-
-    def _learn(self, pieces: list[str], sizes: np.ndarray) -> list[bytes]:
-        packed = []
-        for part in balanced_slices(sizes + 1, CALL_BYTES):
-            packed += [array("I", ids).tobytes() for ids in self._encode(pieces[part])]
-        learnt = dict(zip(pieces, packed))
-        self._known |= learnt
-        self._known_bytes += _footprint(learnt)
-        return packed
+            known, ids = self._cache.look_up(coded.dictionary)
+            new = coded.dictionary.filter(~known)
+            new_ids = self._packed_ids(new)
+            self._cache.store(new, new_ids)
+            yield pc.replace_with_mask(ids, ~known, new_ids), coded.indices.to_numpy()
+
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        texts, packed = pieces.to_numpy(zero_copy_only=False).tolist(), []
+        for part in balanced_slices(_sizes(pieces) + 1, CALL_BYTES):
+            packed += [array("I", ids).tobytes() for ids in self._encode(texts[part])]
+        return pa.array(packed, pa.large_binary())
+
+
+class PieceCache:
+    """The packed ids of short pieces, in arrays of a fixed size.
+
+    A new piece takes over the slot that its hash names, unless that has been used since the last one tried to.
+    """
+
+    PIECE_BYTES, ID_BYTES = 24, 8 * TOKEN.itemsize
+
+    def __init__(self, slots: int) -> None:
+        self._keys, self._sizes = np.zeros((slots, self.PIECE_BYTES // 8), np.uint64), np.zeros(slots, np.uint8)
+        self._ids, self._used = np.zeros((slots, self.ID_BYTES), np.uint8), np.zeros(slots, bool)
+
+    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which pieces are known, and packed ids that are right for those."""
+        keys, slots = self._locate(pieces)
+        known = (_sizes(pieces) <= self.PIECE_BYTES) & (self._keys.take(slots, 0) == keys).all(1)
+        self._used[slots[known]] = True
+        sizes = self._sizes[slots]
+        ids = self._ids.take(slots, 0)[np.arange(self.ID_BYTES, dtype=np.uint8) < sizes[:, None]]
+        return known, _from_bytes(pa.large_binary(), bounds_of(sizes), ids)
+
+    def store(self, pieces: pa.Array, ids: pa.Array) -> None:
+        keys, slots = self._locate(pieces)
+        fitting = np.flatnonzero((_sizes(pieces) <= self.PIECE_BYTES) & (_sizes(ids) <= self.ID_BYTES))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        free, self._used[slots] = ~self._used[slots], False
+        slots, stored = slots[free], fitting[firsts[free]]
+        self._keys[slots], self._sizes[slots] = keys[stored], _sizes(ids)[stored]
+        self._ids[slots] = _leading_bytes(ids, self.ID_BYTES)[stored]
+
+    def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # UTF-8 has no byte 255, so after adding 1 a zero can only be padding. An unused slot holds the empty piece.
+        inside = np.arange(self.PIECE_BYTES) < _sizes(pieces)[:, None]
+        keys = ((_leading_bytes(pieces, self.PIECE_BYTES) + 1) * inside).view(np.uint64)
+        hashes = reduce(lambda mixed, part: scrambled(mixed + part), keys.T, np.uint64(0))
+        return keys, (hashes % len(self._keys)).astype(np.int64)
 
 
 @cache
@@ -142,8 +169,18 @@ def _load(path: str) -> tuple[Encode, bool, bool]:
     return encode, False, not any(" " in token.content or token.rstrip for token in added)
 
 
-def _footprint(known: dict[str, bytes]) -> int:
-    return sum(map(len, known)) + sum(map(len, known.values())) + CACHE_ENTRY_OVERHEAD * len(known)
+def _from_bytes(kind: pa.DataType, offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _leading_bytes(values: pa.Array, width: int) -> np.ndarray:
+    """A row for each value with the ``width`` bytes from its start on, which may run past its end."""
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(_contents(values), (0, width)), width)
+    return windows[_offsets(values)[:-1] - _offsets(values)[0]]
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    return np.diff(_offsets(values))
 
 
 def _offsets(values: pa.Array) -> np.ndarray:
