@@ -17,12 +17,23 @@ from marketloom.workspace import ship_library
 
 # Array code needs some tens of bytes for each byte of text, and is fastest while those fit the processor's cache.
 BATCH_BYTES = 512 << 10
+TRANSFER_BYTES_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 VALUES_PER_CHUNK = 8192
 TASKS_PER_SUBTOTAL = 1024
 
 Columns = Mapping[str, Any]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the Python workers this package, and bound the batches sent to them unless the session has its own bound.
+
+    Spark's default of 64 MB is held several times over, outside the heap, for each running task.
+    """
+    ship_library(spark)
+    if spark.conf.get(TRANSFER_BYTES_SETTING, None) is None:
+        spark.conf.set(TRANSFER_BYTES_SETTING, TRANSFER_BYTES)
+
+
 def whole_text(text: ColumnOrName = "text") -> Column:
     """A text as the operators read it: empty for null, and with U+FFFD in place of invalid UTF-8."""
     return or_empty(F.make_valid_utf8(column(text).cast("string")))
@@ -49,7 +60,7 @@ def per_text(compute: Callable[[pa.Array], Any], returns: str, text: ColumnOrNam
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array(compute(texts[part])) for part in text_slices(texts)])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, returns)(whole_text(text))
 
 
@@ -62,7 +73,7 @@ def map_partitions(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in compute(batches))
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -80,7 +91,7 @@ def map_groups(groups: GroupedData, compute: Callable[[pa.Table], Columns], sche
     def apply(group: pa.Table) -> pa.Table:
         return pa.Table.from_pydict(compute(group), arrow_schema)
 
-    ship_library(groups.session)
+    prepare_workers(groups.session)
     return groups.applyInArrow(apply, schema)
 
 

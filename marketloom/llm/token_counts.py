@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import ColumnOrName
-from marketloom.llm.batches import text_slices, whole_text
+from marketloom.llm.batches import prepare_workers, text_slices, whole_text
 from marketloom.llm.tokenizing import BATCH_BYTES, shared_encoder
-from marketloom.workspace import ship_library
 
 
 def token_count(tokenizer_path: str, text: ColumnOrName = "text", batch_bytes: int = BATCH_BYTES) -> Column:
@@ -20,7 +19,7 @@ def token_count(tokenizer_path: str, text: ColumnOrName = "text", batch_bytes: i
         for texts in arrays:
             yield pa.concat_arrays([pa.array(encoder.lengths(texts[part])) for part in text_slices(texts, batch_bytes)])
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(lengths, "long")(whole_text(text))
 
 
