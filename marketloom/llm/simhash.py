@@ -128,7 +128,9 @@ def _fingerprint(text: bytes, shingle_length: int) -> bytes:
 
 
 def _keyed(prints: DataFrame, masks: Column) -> DataFrame:
-    masked = prints.select("fingerprint", F.explode(masks).alias("mask"))
+    """A row for each fingerprint and mask. The rows multiply, so they are dealt out over more tasks than read them."""
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    masked = prints.repartition(tasks, "fingerprint").select("fingerprint", F.explode(masks).alias("mask"))
     return masked.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
 
 
