@@ -11,7 +11,7 @@ from weakref import WeakSet
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.session import is_local
+from marketloom.session import is_local, overriding
 
 _CONTEXTS_WITH_LIBRARY: WeakSet = WeakSet()
 
@@ -85,7 +85,9 @@ class Scratch:
         """Write ``rows`` to a new table in the shared folder and read that back."""
         spark = rows.sparkSession
         folder = new_folder(spark, "pass")
-        rows.write.parquet(folder)
+        # Nothing reads the shuffle files once the table stands; they would otherwise wait for a garbage collection.
+        with overriding(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+            rows.write.parquet(folder)
         system, path = hadoop_path(spark, folder)
         system.deleteOnExit(path)
         self._made.append((system, path))
