@@ -54,9 +54,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and kept until the next one is."""
-    docs, previous = read_table(spark, sf_dir, "documents"), Scratch()
-    for _, stage in STAGES:
+    docs, scratches = read_table(spark, sf_dir, "documents"), [Scratch() for _ in STAGES]
+    for (_, stage), previous, own in zip(STAGES, [Scratch(), *scratches], scratches):
         with previous:
-            previous = Scratch()
-            docs = previous.table(stage(spark, docs, sf_dir))
+            docs = own.table(stage(spark, docs, sf_dir))
     return docs
