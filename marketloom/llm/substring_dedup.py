@@ -1,6 +1,7 @@
 """Finding and cutting passages that repeat, exactly or with small edits, across documents.
 
-1. Winnowing (Schleimer et al., 2003) picks seeds among the word k-mers of every text.
+1. Winnowing (Schleimer et al., 2003) picks seeds among the word k-mers of every text. Short ones survive edits. Long
+   ones, of half a passage, stay specific in a corpus so large that every short phrase has occurred before.
 2. Each seed is joined to its first occurrence in the corpus, so a passage in n documents costs n matches, not n².
 3. The matches between two documents are chained with gap costs.
 4. Only the text around promising chains is fetched, and aligned word by word.
@@ -52,9 +53,9 @@ class PassageFinder:
     def find(self, documents: DataFrame) -> DataFrame:
         """One row for each passage of a document that a document with a smaller id, ``source_doc_id``, also has.
 
-        The source is the first document to have the passage's seeds, so a passage pieced together from short phrases
-        of many earlier documents has none. Ranges are code points with exclusive ends, and may overlap if their
-        sources differ. ``n_words`` counts the passage's words and ``similarity`` is 1 for an exact repeat.
+        The source is the first document to have one of the passage's seeds. So an exact repeat is missed only if each
+        of its long seeds first occurs in some other, shorter overlap. Ranges are code points with exclusive ends, and
+        may overlap if their sources differ. ``n_words`` counts the words, and ``similarity`` is 1 without edits.
 
         Null, empty and short texts have no passages, and neither do rows without an id. Rows that repeat an id are
         one document, which is never its own source. An empty table gives an empty result.
@@ -78,40 +79,43 @@ class PassageFinder:
         return MARGIN_CHARACTERS_PER_WORD * (self.min_words + self.window + self.seed_length)
 
     def _seeds(self, batch: pa.RecordBatch) -> Columns:
-        """The seeds of each text. The n-th occurrence of a k-mer in a text is a seed of its own.
+        """The short and the long seeds of each text, in order of position."""
+        words, half = Words(batch["text"]), self.min_words // 2
+        tiers = [self._tier(words, self.seed_length, self.window), self._tier(words, half + 1, self.min_words - half)]
+        firsts, seeds, strong, again = map(np.concatenate, zip(*tiers))
+        order = np.argsort(firsts, kind="stable")
+        firsts, owners = firsts[order], words.owners[firsts[order]]
+        numbers, points = firsts - words.word_bounds[owners], words.starts[firsts] - words.text_bounds[owners]
+        return {
+            "seed": seeds[order].view(np.int64),
+            "doc_id": batch["doc_id"].take(owners),
+            "position": numbers << 32 | strong[order] * STRONG | points,
+            "again": again[order],
+        }
 
-        That keeps copies of repetitive text on one diagonal. An occurrence a whole passage after the previous one is
-        also offered ``again`` as the first, in case the source has that passage only once.
+    def _tier(self, words: Words, length: int, window: int) -> tuple[np.ndarray, ...]:
+        """For the seeds of one length: the first word, the hash, whether it is strong, and whether it stands again.
+
+        The n-th occurrence of a k-mer in a text is a seed of its own, which keeps copies of repetitive text on one
+        diagonal. An occurrence a whole passage after the previous one is also offered again as the first, in case the
+        source has that passage only once.
         """
-        words = Words(batch["text"])
-        firsts, hashes = words.shingles(self.seed_length)
-        chosen = _winnowed(hashes, words.owners[firsts], self.window)
+        firsts, hashes = words.shingles(length)
+        chosen = _winnowed(hashes, words.owners[firsts], window)
         chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
         firsts, hashes = firsts[chosen], hashes[chosen]
 
-        def origins() -> np.ndarray:
-            """For each seed, the index of the first seed with its k-mer in its text."""
-            starts = run_starts(hashes, words.owners[firsts])
-            return np.repeat(starts, np.diff(starts, append=len(firsts)))
-
         # Tied k-mers are all winnowed; one of them per window is enough.
-        spaced = run_starts(origins(), (firsts - firsts[origins()]) // self.window)
+        origins = _run_origins(hashes, words.owners[firsts])
+        spaced = run_starts(origins, (firsts - firsts[origins]) // window)
         firsts, hashes = firsts[spaced], hashes[spaced]
-        occurrences = np.arange(len(firsts)) - origins()
-        again = np.flatnonzero((occurrences > 0) & (np.diff(firsts, prepend=0) >= self.min_words))
-        strong = np.concatenate([occurrences * self.window >= self._min_span, np.zeros(len(again), bool)])
 
-        seeds = scrambled(np.concatenate([hashes + occurrences.astype(np.uint64), hashes[again]]))
-        firsts = np.concatenate([firsts, firsts[again]])
-        order = np.argsort(firsts)
-        firsts, owners = firsts[order], words.owners[firsts[order]]
-        numbers, points = firsts - words.word_bounds[owners], words.starts[firsts] - words.text_bounds[owners]
-        return {
-            "seed": seeds[order].view(np.int64),
-            "doc_id": batch["doc_id"].take(owners),
-            "position": numbers << 32 | strong[order] * STRONG | points,
-            "again": order >= len(hashes),
-        }
+        occurrences = np.arange(len(firsts)) - _run_origins(hashes, words.owners[firsts])
+        far_apart = np.flatnonzero((occurrences > 0) & (np.diff(firsts, prepend=0) >= self.min_words))
+        offered = np.concatenate([np.arange(len(firsts)), far_apart])
+        occurrences, again = np.pad(occurrences, (0, len(far_apart))), np.arange(len(offered)) >= len(firsts)
+        strong = length + occurrences * window >= self._min_span + self.seed_length
+        return firsts[offered], scrambled(hashes[offered] + occurrences.astype(np.uint64)), strong, again
 
     def _promising(self, matches: DataFrame) -> DataFrame:
         """The ordered matches of each pair of documents, of which there are no more than one document has seeds."""
@@ -142,7 +146,8 @@ class PassageFinder:
         for chain in chaining.chains(runs, self.seed_length, self.max_gap):
             (first, source_first, _), (start, source, length) = chain[0], chain[-1]
             last, source_last = start + length - 1, source + length - 1
-            if last in strong or min(last - first, source_last - source_first) + self.seed_length >= self._min_span:
+            span = min(last - first, source_last - source_first) + self.seed_length
+            if span >= self._min_span or not strong.isdisjoint(range(first, last + 1)):
                 relative = [[run.start - first, run.source - source_first, run.length] for run in chain]
                 yield point[first], point[last], source_point[source_first], source_point[source_last], relative
 
@@ -230,6 +235,12 @@ def _winnowed(hashes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray
     return np.flatnonzero(chosen)
 
 
+def _run_origins(*keys: np.ndarray) -> np.ndarray:
+    """For each position, the one at which its run of equal keys begins."""
+    starts = run_starts(*keys)
+    return np.repeat(starts, np.diff(starts, append=len(keys[0])))
+
+
 def _first_occurrences(seeds: DataFrame) -> DataFrame:
     """Where each seed that several documents have first occurs. A hot seed is combined before the shuffle."""
     spread = (
