@@ -32,8 +32,8 @@ class Decontaminator:
     """An item has leaked if a stretch of a document has ``min_overlap`` of its words in the same order.
 
     ``min_overlap_with_answer`` is enough if the item's answer stands nearby. That is the benchmark's ``answer`` column
-    or, failing that, the item's last ``closing_words`` words. Fewer than ``min_words`` common words are never a leak.
-    Words are compared without case and punctuation.
+    or, failing that, the item's last ``closing_words`` words. Fewer than ``min_words`` common words are never a leak,
+    and an unbroken quotation of ``quoted_words`` is one however long the item. Case and punctuation are ignored.
 
     Passages have ``width`` words. The latent space has ``rank`` dimensions and takes ``svd_passes`` scans. A passage is
     checked if its cosine with an item's passage is ``min_cosine`` of what a verbatim copy would get. The benchmark goes
@@ -44,6 +44,7 @@ class Decontaminator:
     min_overlap_with_answer: float = 0.5
     closing_words: int = 4
     min_words: int = 8
+    quoted_words: int = 24
     width: int = 32
     rank: int = 128
     svd_passes: int = 1
@@ -119,8 +120,10 @@ class Item:
         return max(self.common_words(text[start : start + length]) for start in starts)
 
     def is_answered_in(self, text: list[int]) -> bool:
-        first, length = self.answer[0], len(self.answer)
-        return any(text[place : place + length] == self.answer for place, word in enumerate(text) if word == first)
+        return tuple(self.answer) in _runs(text, len(self.answer))
+
+    def is_quoted_in(self, text: list[int], length: int) -> bool:
+        return not set(_runs(self.words, length)).isdisjoint(_runs(text, length))
 
     @cached_property
     def _places(self) -> dict[int, int]:
@@ -184,10 +187,11 @@ class BenchmarkIndex:
             text = words.hashes[slice(*words.word_bounds[owner : owner + 2])]
             begin, end = step * width - slack, (step + 1) * width + len(item.words) + slack + len(item.answer)
             nearby = text[max(begin, 0) : end].tolist()
-            if not self.settings.is_leak(item.common_words(nearby), len(item.words), has_answer=True):
+            quoted = item.is_quoted_in(nearby, self.settings.quoted_words)
+            if not quoted and not self.settings.is_leak(item.common_words(nearby), len(item.words), has_answer=True):
                 continue
             common, has_answer = item.most_common_words(nearby), item.is_answered_in(nearby)
-            if self.settings.is_leak(common, len(item.words), has_answer):
+            if quoted or self.settings.is_leak(common, len(item.words), has_answer):
                 best[owner, number] = max(best.get((owner, number), ()), (common / len(item.words), has_answer, cosine))
         doc_ids = batch["doc_id"].to_pylist()
         rows = [
@@ -209,3 +213,7 @@ class BenchmarkIndex:
             for key, cosine in zip(keys, cosines[rows, columns].tolist()):
                 found[key] = max(found.get(key, 0.0), cosine)
         return found
+
+
+def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
+    return (tuple(words[start : start + length]) for start in range(len(words) - length + 1))
