@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+ENTRIES_AT_ONCE = 1 << 12
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by where the last one ends."""
@@ -65,7 +67,8 @@ class Sparse:
         starts = bounds_of(lengths)
         product = np.zeros((self.shape[0], dense.shape[1]), dense.dtype)
         for length in np.unique(lengths[lengths > 0]):
-            rows = np.flatnonzero(lengths == length)
-            entries = by_row[starts[rows, None] + np.arange(length)]
-            product[rows] = (self.values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
+            alike = np.flatnonzero(lengths == length)
+            for rows in np.array_split(alike, len(alike) * length // ENTRIES_AT_ONCE + 1):
+                entries = by_row[starts[rows, None] + np.arange(length)]
+                product[rows] = (self.values[entries][:, None, :] @ dense[self.columns[entries]])[:, 0]
         return product

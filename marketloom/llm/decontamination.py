@@ -22,7 +22,7 @@ from marketloom.operators.joins import lookup_table, union_all
 from marketloom.workspace import as_table
 
 LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer boolean"
-QUERIES_AT_ONCE = 1024
+COSINES_AT_ONCE = 1 << 19
 # A paraphrase may be this many times as long as its item.
 STRETCH = 1.5
 
@@ -205,11 +205,12 @@ class BenchmarkIndex:
         width = self.settings.width
         passages, found = Passages(words, width, width // 2), {}
         latent = self.space.vectors(passages) @ self.basis
-        for start in range(0, len(self.queries), QUERIES_AT_ONCE):
-            cosines = latent @ self.queries[start : start + QUERIES_AT_ONCE].T
+        count = max(COSINES_AT_ONCE // len(self.queries), 1)
+        for start in range(0, len(latent), count):
+            cosines = latent[start : start + count] @ self.queries.T
             rows, columns = np.divmod(np.flatnonzero(cosines >= self.settings.min_cosine), cosines.shape[1])
-            steps = (passages.firsts[rows] - self.passages.firsts[start + columns]) // width
-            keys = zip(passages.owners[rows].tolist(), self.passages.owners[start + columns].tolist(), steps.tolist())
+            steps = (passages.firsts[start + rows] - self.passages.firsts[columns]) // width
+            keys = zip(passages.owners[start + rows].tolist(), self.passages.owners[columns].tolist(), steps.tolist())
             for key, cosine in zip(keys, cosines[rows, columns].tolist()):
                 found[key] = max(found.get(key, 0.0), cosine)
         return found

@@ -13,6 +13,7 @@ TABLE_SIZE = 0x34000
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 UNSPACED = range(0x3040, 0xA000)
 HASH_BASE = 0x9E3779B97F4A7C15
+WORDS_AT_ONCE = 1 << 13
 
 
 class Words:
@@ -43,14 +44,13 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of each word: a polynomial of its characters, read off one running sum."""
-        size = len(self.points)
-        powers = np.cumprod(np.broadcast_to(np.uint64(HASH_BASE), size + 1))
-        sums = np.zeros(size + 1, np.uint64)
-        np.multiply(self._folded, powers[:-1], out=sums[1:])
-        np.cumsum(sums, out=sums)
-        shifted = (sums[self.ends] - sums[self.starts]) * powers[size - self.starts]
-        return scrambled(shifted * np.uint64(pow(HASH_BASE, -size, 1 << 64)))
+        """An unsigned 64-bit hash of each word."""
+        hashes = np.zeros(len(self.starts), np.uint64)
+        for first in range(0, len(hashes), WORDS_AT_ONCE):
+            some = slice(first, first + WORDS_AT_ONCE)
+            starts, ends = self.starts[some], self.ends[some]
+            hashes[some] = _hashed(self._folded[starts[0] : ends[-1]], starts - starts[0], ends - starts[0])
+        return hashes
 
     def shingles(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of each run of ``length`` words within one text."""
@@ -74,6 +74,16 @@ def categories() -> np.ndarray:
     return np.array([unicodedata.category(chr(point)) for point in range(TABLE_SIZE)])
 
 
+def _hashed(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial of the symbols in each range, read off one running sum."""
+    size = len(symbols)
+    powers = np.cumprod(np.broadcast_to(np.uint64(HASH_BASE), size + 1))
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(symbols * powers[:-1], out=sums[1:])
+    shifted = (sums[ends] - sums[starts]) * powers[size - starts]
+    return scrambled(shifted * np.uint64(pow(HASH_BASE, -size, 1 << 64)))
+
+
 @cache
 def _fold_table() -> np.ndarray:
     """For each code point its lower case if it can be part of a word, and 0 if not."""
