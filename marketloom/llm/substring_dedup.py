@@ -33,6 +33,7 @@ PASSAGES = (
 # between them marks a seed that stands for so many words that it is worth aligning even alone.
 STRONG = 1 << 31
 MARGIN_CHARACTERS_PER_WORD = 12
+PAGE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -154,23 +155,24 @@ class PassageFinder:
     def _with_excerpts(self, chains: DataFrame, texts: DataFrame) -> DataFrame:
         """Add the ``text`` and ``source_text`` around each chain, from one scan of the corpus."""
 
-        def request(owner: str, first: str, last: str) -> DataFrame:
-            begin = F.greatest(F.col(first) - self._margin, F.lit(0))
-            wanted = [F.col(owner).alias("owner"), begin.alias("begin"), (F.col(last) + self._margin).alias("end")]
-            return chains.select(*CHAIN_KEY, *wanted)
+        def requests(owner: str, first: str, last: str) -> DataFrame:
+            begin, end = F.greatest(F.col(first) - self._margin, F.lit(0)), F.col(last) + self._margin
+            page = F.explode(F.sequence(F.floor(begin / PAGE), F.floor(end / PAGE))).alias("page")
+            return chains.select(*CHAIN_KEY, F.col(owner).alias("owner"), begin.alias("begin"), end.alias("end"), page)
 
-        sides = [request("doc_id", "first", "last"), request("source_id", "source_first", "source_last")]
-        found = texts.toDF("owner", "text").join(lookup_table(union_all(sides)), "owner")
-        excerpt = F.substr("text", F.col("begin") + 1, F.col("end") - F.col("begin"))
-        parts = found.select(*CHAIN_KEY, (F.col("owner") == F.col("doc_id")).alias("own"), excerpt.alias("excerpt"))
+        def excerpt(owner: str) -> Column:
+            parts = F.collect_set(F.when(F.col("owner") == F.col(owner), F.struct("page", "part")))
+            return F.array_join(F.sort_array(parts)["part"], "")
+
+        sides = [requests("doc_id", "first", "last"), requests("source_id", "source_first", "source_last")]
+        found = _pages(texts).join(lookup_table(union_all(sides)), ["owner", "page"])
+        skipped, reached = (F.greatest(F.col(edge) - F.col("page") * PAGE, F.lit(0)) for edge in ("begin", "end"))
+        cut = found.select(*CHAIN_KEY, "owner", "page", F.substr("text", skipped + 1, reached - skipped).alias("part"))
         return (
-            union_all([parts, chains.select(*CHAIN_KEY, "runs")])
+            union_all([cut, chains.select(*CHAIN_KEY, "runs")])
             .groupBy(*CHAIN_KEY)
-            .agg(
-                F.max(F.when(F.col("own"), F.col("excerpt"))).alias("text"),
-                F.max(F.when(~F.col("own"), F.col("excerpt"))).alias("source_text"),
-                F.max("runs").alias("runs"),
-            )
+            .agg(excerpt("doc_id"), excerpt("source_id"), F.max("runs"))
+            .toDF(*CHAIN_KEY, "text", "source_text", "runs")
         )
 
     def _passages(self, batch: pa.RecordBatch) -> Columns:
@@ -223,6 +225,13 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     return whole_rows.select(F.col("row").withField("text", F.coalesce(kept, text)).alias("row")).select("row.*")
 
 
+def _pages(texts: DataFrame) -> DataFrame:
+    """Each text in pages of PAGE code points. A substring costs as much as the text before it, which this bounds."""
+    paged = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PAGE}}}"), 0)
+    pages = F.when(F.octet_length("text") > PAGE, paged).otherwise(F.array("text"))
+    return texts.select(F.col("doc_id").alias("owner"), F.posexplode(pages).alias("page", "text"))
+
+
 def _winnowed(hashes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
     """The indices of the hashes that are the least of some ``window`` consecutive ones with one owner."""
     count = max(len(hashes) - window + 1, 0)
