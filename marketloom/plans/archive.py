@@ -8,7 +8,7 @@ from marketloom.functions.scalars import size_or_null
 from marketloom.jobs import archiving
 from marketloom.operators import archive, decode, moderation
 from marketloom.operators.moderation import APPROVED, Screen
-from marketloom.schemas import POSITION, PRODUCT_KEYS
+from marketloom.schemas import LOG, POSITION, PRODUCT_KEYS
 from marketloom.sources import topics
 from marketloom.sources.lines import read_lines
 from marketloom.sources.tables import Tables
@@ -48,7 +48,10 @@ def stream_approved_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_topic_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first records of the four main topics and list the lines written."""
     tables = Tables(spark, data_dir)
-    routed = moderation.route(tables.read("product_log"), Screen.of(tables.read("denylist")))
+    screen = Screen.of(tables.read("denylist"))
+    # Only the approved records that are exported need their stamp.
+    allowed = screen.allowed(decode.products(tables.read("product_log"))).select(*LOG.names)
+    routed = moderation.route(archive.head(allowed, archiving.HEAD_RECORDS), screen)
     logs = {
         topics.PRODUCTS: tables.scan("product_log"),
         topics.APPROVED: moderation.with_outcome(routed, APPROVED),

@@ -33,7 +33,7 @@ def with_members(
 def upsert_member_counts(updates: DataFrame, table: KeyedTable, count: str, batch_no: int) -> None:
     """Store the groups that a batch of :func:`with_members` changed, adding new members to their column ``count``.
 
-    The table's first key must be a time; only the stored rows from the batch's earliest time on are read.
+    The table's first key must be a time; only the stored rows of the hours that the batch touches are read.
     """
     is_group = F.col("member").isNull()
     measures = [name for name in updates.columns if name not in (*table.keys, "member", "is_new")]
@@ -42,10 +42,18 @@ def upsert_member_counts(updates: DataFrame, table: KeyedTable, count: str, batc
         F.count_if(~is_group & F.col("is_new")).alias(count),
     )
     if batch_no:
-        earliest = updates.agg(F.min(F.unix_micros(table.keys[0]))).first()[0]
-        if earliest is None:
+        hours = updates.agg(F.collect_set(F.unix_seconds(clock.floor_to(table.keys[0], clock.HOUR)))).first()[0]
+        if not hours:
             return
-        stored = table.read(before=batch_no).where(F.col(table.keys[0]) >= clock.at_micros(earliest))
+        stored = table.read(before=batch_no).where(_within_hours(table.keys[0], set(hours)))
         rows = join_on(rows, stored.select(*table.keys, F.col(count).alias("known")), table.keys, "left")
         rows = rows.withColumn(count, F.col(count) + or_zero("known")).drop("known")
     table.upsert(rows, batch_no)
+
+
+def _within_hours(time: str, hours: set[int]) -> Column:
+    """A filter for the hours that begin at the given epoch seconds, as ranges that Parquet can skip files by."""
+    starts = sorted(hour for hour in hours if hour - clock.HOUR not in hours)
+    ends = sorted(hour + clock.HOUR for hour in hours if hour + clock.HOUR not in hours)
+    period = f"({time} >= timestamp_seconds({{}}) AND {time} < timestamp_seconds({{}}))"
+    return F.expr(" OR ".join(map(period.format, starts, ends)))
