@@ -3,32 +3,37 @@
 Each pass orders the vectors lexicographically by the concatenated signs of fresh random projections, and compares
 each vector with a bounded window of its successors. The verified pairs of all passes are united into components.
 
-Equal vectors take part once. The order is cut into blocks of a fixed size, so a huge group of copies is spread over
-many tasks, and a task reports a spanning forest of its pairs. Since a window cannot see all the partners in a group
-that is larger than itself, the links inside each component are afterwards counted exactly.
+Equal vectors take part once. A pass shuffles one byte per component, with a bound on the rounding error, and only the
+pairs that this bound leaves in doubt are joined with the true vectors. The order is range-partitioned, so a huge group
+of copies is spread over many tasks, and a task reports a spanning forest of its pairs. Since a window cannot see all
+the partners in a group that is larger than itself, the links inside each component are afterwards counted exactly.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import finite, or_zero
+from marketloom.llm.arrays import run_starts
 from marketloom.llm.batches import Columns, map_groups, map_partitions
 from marketloom.operators.graph import components, least_connected
-from marketloom.operators.joins import join_on, union_all
-from marketloom.operators.ordering import numbered
+from marketloom.operators.joins import join_on, lookup_table, union_all
 from marketloom.workspace import Scratch, as_table
 
+ORDER = ["pass", "dimensions", "key", "node"]
+CODED = "pass int, dimensions int, key long, node binary, code binary, error float"
+PAIRS = "a binary, b binary, sure boolean"
 KEY_BITS = 63
-WINDOWS_PER_BLOCK = 8
-# A pass shuffles every vector, so only this many passes are under way at a time.
-PASSES_PER_SHUFFLE = 4
+# A pass shuffles a code for every vector, so only this many passes are under way at a time.
+PASSES_PER_SHUFFLE = 8
+WINDOWS_AT_ONCE = 8
 ROUNDING_MARGIN = 1e-9
 
 
@@ -57,12 +62,12 @@ def near_duplicates(
         summary = [F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")]
         distinct, count = scratch.counted_table(rows.dropna(subset="node").groupBy("node").agg(*summary))
         passes = range(passes_needed(count, window, threshold, recall))
-        keyed = scratch.table(_keyed(distinct, passes, seed))
-        places = scratch.table(numbered(keyed, ["key", "node"], "place", keys=["pass", "dimensions"]).drop("key"))
-        links = union_all(
-            scratch.table(_window_links(places.where(F.col("pass").isin(*some)), distinct, window, threshold))
+        pairs = union_all(
+            _neighbour_pairs(_coded(distinct, some, seed), window, threshold, scratch)
             for some in batched(passes, PASSES_PER_SHUFFLE)
         )
+        doubtful = pairs.where("NOT sure").drop("sure").distinct()
+        links = pairs.where("sure").drop("sure").unionByName(_verified(doubtful, distinct, threshold))
         members = scratch.table(_with_core_flag(distinct.join(components(links), "node"), threshold))
         linked = as_table(_count_links(members, threshold, tile_size, scratch))
         repeated = distinct.where("copies > 1").join(linked, "node", "left_anti")
@@ -100,41 +105,95 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _keyed(distinct: DataFrame, passes: Sequence[int], seed: int) -> DataFrame:
-    """For each vector and pass, the signs of its projections as a ``key`` whose numeric order is lexicographic."""
+def _by_length(batches: Iterator[pa.RecordBatch], vector: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = batch[vector].value_lengths().to_numpy()
+        yield from (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return codes / np.linalg.norm(codes.astype(np.float32), axis=1, keepdims=True)
+
+
+def _coded(distinct: DataFrame, passes: Sequence[int], seed: int) -> DataFrame:
+    """For each vector and pass, the signs of its projections as a ``key`` whose numeric order is lexicographic.
+
+    The cosine of two ``code`` values differs from that of their vectors by no more than the sum of their ``error``.
+    """
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            lengths = batch["vector"].value_lengths().to_numpy()
-            for dimensions in np.unique(lengths).tolist():
-                alike = batch.filter(lengths == dimensions)
-                units, same = _units(alike["vector"]), partial(np.full, len(alike))
-                for number in passes:
-                    planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
-                    keys = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
-                    yield {"node": alike["node"], "pass": same(number), "dimensions": same(dimensions), "key": keys}
+        for batch in _by_length(batches, "vector"):
+            units, same = _units(batch["vector"]), partial(np.full, len(batch))
+            dimensions, codes = units.shape[1], np.rint(127 * units / np.abs(units).max(1)[:, None]).astype(np.int8)
+            errors = np.linalg.norm(units - _decoded(codes), axis=1) + (dimensions + 2) * np.finfo(np.float32).eps
+            shared = {"dimensions": same(dimensions), "node": batch["node"], "code": pa.array(map(bytes, codes))}
+            for number in passes:
+                planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
+                keys = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
+                yield {**shared, "error": errors.astype(np.float32), "pass": same(number), "key": keys}
 
-    return map_partitions(distinct.select("node", "vector"), project, "node binary, pass int, dimensions int, key long")
+    return map_partitions(distinct.select("node", "vector"), project, CODED)
 
 
-def _window_links(places: DataFrame, distinct: DataFrame, window: int, threshold: float) -> DataFrame:
-    """Edges that connect the vectors as the verified pairs within ``window`` places of each other do."""
+def _neighbour_pairs(coded: DataFrame, window: int, threshold: float, scratch: Scratch) -> DataFrame:
+    """The :func:`_close_pairs` along the whole order.
+
+    Each range of the order sets its first and its last window aside. The two windows at a seam between ranges are then
+    compared in turn, so no pair is lost there.
+    """
 
-    def compare(block: pa.Table) -> Columns:
-        block = block.sort_by("place")
-        units, nodes, pairs = _units(block["vector"].combine_chunks()), block["node"].combine_chunks(), []
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def aside(rows: pa.RecordBatch, seam: int) -> Columns:
+            return {"pair": pa.nulls(len(rows)), "row": rows.to_struct_array(), "seam": np.full(len(rows), seam)}
+
+        number, step, seen, behind = TaskContext.get().partitionId(), window * WINDOWS_AT_ONCE, 0, []
+        for part in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            yield aside(part[: max(window - seen, 0)], number)
+            rows = pa.concat_batches([*behind, part])
+            pairs = pa.record_batch(_close_pairs(rows, window, threshold)).to_struct_array()
+            yield {"pair": pairs, "row": pa.nulls(len(pairs)), "seam": pa.nulls(len(pairs))}
+            seen, behind = seen + len(part), [rows[-window:]]
+        yield from (aside(rows, number + 1) for rows in behind)
+
+    def stitch(rows: pa.Table) -> Columns:
+        (ordered,) = rows.sort_by([(name, "ascending") for name in ORDER]).combine_chunks().to_batches()
+        return _close_pairs(ordered, window, threshold)
+
+    ranges = coded.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
+    scanned = scratch.table(map_partitions(ranges, scan, f"pair struct<{PAIRS}>, row struct<{CODED}>, seam int"))
+    seams = scanned.dropna(subset="seam").select("seam", "row.*").groupBy("seam")
+    return scanned.dropna(subset="pair").select("pair.*").unionByName(scratch.table(map_groups(seams, stitch, PAIRS)))
+
+
+def _close_pairs(rows: pa.RecordBatch, window: int, threshold: float) -> Columns:
+    """Of the pairs at most ``window`` rows apart: a forest of those ``sure`` to link, and any that may add to it."""
+    errors, codes, found = rows["error"].to_numpy(), rows["code"].to_numpy(zero_copy_only=False), []
+    for begin, end in pairwise([*run_starts(rows["pass"].to_numpy(), rows["dimensions"].to_numpy()), len(rows)]):
+        units = _decoded(np.frombuffer(b"".join(codes[begin:end]), np.int8).reshape(end - begin, -1))
         for start in range(0, len(units), window):
-            close = units[start : start + window] @ units[start : start + 2 * window].T >= threshold
-            pairs.append(np.argwhere(np.tril(np.triu(close, 1), window)) + start)
-        roots = least_connected(len(units), *np.concatenate(pairs).T)
-        linked = np.flatnonzero(roots != np.arange(len(units)))
-        return {"a": nodes.take(linked), "b": nodes.take(roots[linked])}
-
-    # The first window of a block also joins the block before it, so no pair is lost at a cut.
-    block_size = window * WINDOWS_PER_BLOCK
-    reach = (F.floor(F.greatest(F.col("place") - back, F.lit(0)) / block_size) for back in (window, 0))
-    blocks = places.join(distinct.select("node", "vector"), "node").withColumn("block", F.explode(F.sequence(*reach)))
-    return map_groups(blocks.groupBy("pass", "dimensions", "block"), compare, "a binary, b binary")
+            cosines = units[start : start + window] @ units[start : start + 2 * window].T
+            a, b = np.divmod(np.flatnonzero(cosines >= threshold - 2 * errors.max()), cosines.shape[1])
+            a, b = (side[(a < b) & (b <= a + window)] for side in (a, b))
+            found.append((begin + start + a, begin + start + b, cosines[a, b] - threshold))
+    a, b, margins = map(np.concatenate, zip(*found))
+    sure, possible = margins >= errors[a] + errors[b], margins >= -errors[a] - errors[b]
+    roots = least_connected(len(rows), a[sure], b[sure])
+    linked, doubtful = np.flatnonzero(roots != np.arange(len(rows))), possible & (roots[a] != roots[b])
+    a, b = np.concatenate([linked, a[doubtful]]), np.concatenate([roots[linked], b[doubtful]])
+    return {"a": rows["node"].take(a), "b": rows["node"].take(b), "sure": np.arange(len(a)) < len(linked)}
+
+
+def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose true vectors link."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _by_length(batches, "a_vector"):
+            close = batch.filter((_units(batch["a_vector"]) * _units(batch["b_vector"])).sum(1) >= threshold)
+            yield {"a": close["a"], "b": close["b"]}
+
+    for end in "ab":
+        pairs = distinct.select("node", "vector").toDF(end, f"{end}_vector").join(lookup_table(pairs), end)
+    return map_partitions(pairs, verify, "a binary, b binary")
 
 
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:

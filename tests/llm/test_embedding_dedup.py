@@ -1,6 +1,7 @@
 """Sorted projection passes find the links that comparing all pairs does."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -51,6 +52,16 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert true_links.sum() == 1000 and (links <= true_links).all() and links.sum() >= 970
 
 
+def test_cutting_the_order_into_ranges_loses_no_pair(spark, request):
+    draw = np.random.default_rng(3)
+    originals = draw.normal(size=(300, 32))
+    vectors = np.array([*originals, *(turned(draw, vector, 0.92) for vector in originals)], np.float32)
+    one_pass = partial(near_duplicates, embeddings(spark, enumerate(vectors.tolist())), window=30, recall=0.1)
+    whole = rows_of(one_pass())
+    request.getfixturevalue("as_if_large")
+    assert 100 < sum(row[1] for row in whole) < 500 and rows_of(one_pass()) == whole
+
+
 def test_odd_rows_get_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, math.inf]]
     usable = [(10, [1.0, 0.0]), (11, [3e38, 0.0]), (12, [1.0, 0.0, 0.0]), (13, [0.0, 1.0]), (13, [0.0, 1.0])]
