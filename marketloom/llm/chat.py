@@ -87,15 +87,14 @@ def expand(
         trained = F.when(turn["role"] == ASSISTANT, F.length(template.escape(turn["text"])))
         return F.struct(template.turn(turn["role"], turn["text"]).alias("text"), trained.alias("trained"))
 
-    count = F.size("turns")
-    size = F.aggregate("turns.text", F.lit(0).cast("long"), lambda total, turn: total + F.octet_length(turn))
-    shares = (
-        gathered.select("conv_id", F.transform("turns", rendered).alias("turns"))
-        .withColumn("shares", F.least(count, F.ceil(size * count / 2 / share_bytes)).cast("int"))
-        .withColumn("share", F.explode(F.sequence(F.lit(1), "shares")))
-        .repartition("conv_id", "share")
+    count, markup = F.size("turns"), len(template.begin + ASSISTANT + template.separator + template.end)
+    size = F.aggregate("turns.text", count.cast("long") * markup, lambda total, text: total + F.octet_length(text))
+    sized = gathered.withColumn("shares", F.least(count, F.floor(size * count / 2 / share_bytes) + 1).cast("int"))
+    shares = sized.withColumn("share", F.explode(F.sequence(F.lit(1), "shares")))
+    dealt = shares.where("shares = 1").unionByName(shares.where("shares > 1").repartition("conv_id", "share"))
+    prefixes = dealt.withColumn("turns", F.transform("turns", rendered)).withColumn(
+        "n_turns", F.explode(F.sequence("share", count, "shares"))
     )
-    prefixes = shares.withColumn("n_turns", F.explode(F.sequence("share", count, "shares")))
     trained, is_last = F.element_at("turns", F.col("n_turns"))["trained"], F.col("n_turns") == count
     examples = prefixes.where(trained.isNotNull() | (is_last & F.lit(keep_unanswered))).select(
         "conv_id",
