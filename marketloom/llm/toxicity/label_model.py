@@ -11,7 +11,8 @@ import numpy as np
 from marketloom.llm.arrays import sigmoid
 
 ROUNDS = 100
-MIN_CORRELATION = 0.2
+# A dependency must gain this much log-likelihood, and explain this share of the uncertainty about one of its voters.
+LEAST_GAIN, LEAST_SHARE = 5.0, 0.1
 # Before any data, a voter votes on these shares of the texts that are not and that are of the class it names.
 PRIOR_RATES, PRIOR_TEXTS = (0.005, 0.3), 2.0
 PRIOR_TOXIC_SHARE = 0.05
@@ -68,7 +69,7 @@ class LabelModel:
         scatter = (together - votes[:, :, None] * (votes / np.maximum(texts, 1e-9))[:, None, :]).sum(0)
         deviations = np.sqrt(np.diag(scatter) + 1)
         correlations = scatter / np.outer(deviations, deviations)
-        parents = _strongest_forest(np.abs(correlations))
+        parents = _strongest_forest(_dependency_gains(texts, votes, together))
 
         parent_votes = np.where(parents >= 0, votes[:, parents], 0)
         both = np.where(parents >= 0, together[:, np.arange(len(parents)), parents], 0)
@@ -80,10 +81,24 @@ class LabelModel:
         return cls(float(share), parents, rates.clip(1e-9, 1 - 1e-9), accuracies, correlations)
 
 
+def _dependency_gains(texts: np.ndarray, votes: np.ndarray, together: np.ndarray) -> np.ndarray:
+    """For each two voters their mutual information within the classes, over all texts; 0 if it is too slight."""
+
+    def spread(counts: np.ndarray) -> np.ndarray:
+        return counts * np.log(np.maximum(counts, 1e-300))
+
+    total, first, second = texts[:, :, None], votes[:, :, None], votes[:, None, :]
+    cells = together, first - together, second - together, total - first - second + together
+    joint = (spread(total) - sum(map(spread, cells))).sum(0)
+    own = np.diag(joint)
+    gains = np.add.outer(own, own) - joint
+    return gains * (gains >= np.maximum(LEAST_GAIN, LEAST_SHARE * np.minimum.outer(own, own)))
+
+
 def _strongest_forest(strengths: np.ndarray) -> np.ndarray:
-    """The parents in a maximum spanning forest of the links that reach MIN_CORRELATION, by Prim's method."""
+    """The parents in a maximum spanning forest of the links that have any strength, by Prim's method."""
     size = len(strengths)
-    parents, best, waiting = np.full(size, -1), np.full(size, MIN_CORRELATION), np.ones(size, bool)
+    parents, best, waiting = np.full(size, -1), np.zeros(size), np.ones(size, bool)
     for _ in range(size):
         voter = np.where(waiting, best, -1).argmax()
         waiting[voter] = False
