@@ -34,25 +34,26 @@ PENALTY = 0.3
 
 @dataclass(frozen=True)
 class Features:
-    """For each term whether it occurs and how densely, and then the votes of the hand-written voters."""
+    """For each term its presence, its density and its greatest burst, and then the hand-written voters' votes."""
 
     vocabulary: Sequence[str]
     voters: Sequence[Voter]
 
     def __len__(self) -> int:
-        return 2 * len(self.vocabulary) + len(self.voters)
+        return 3 * len(self.vocabulary) + len(self.voters)
 
     def of(self, texts: pa.Array) -> Sparse:
         terms, size = Terms(texts), len(self.vocabulary)
-        words, term_ids = terms.matches(self.vocabulary)
-        cells, members = np.unique(terms.owners[words] << 32 | term_ids, return_inverse=True)
-        rows, columns = cells >> 32, cells & 0xFFFFFFFF
-        per_hundred_words = 100 * np.bincount(members, terms.counts[words]) / terms.text_sizes[rows]
+        positions, term_ids = terms.matches(self.vocabulary)
+        cells, members = np.unique(terms.owners[positions] << 32 | term_ids, return_inverse=True)
+        rows, columns = np.divmod(cells, 1 << 32)
+        density = np.log1p(100 * np.bincount(members) / terms.text_sizes[rows])
+        burst = np.log(terms.bursts(positions, members, len(cells)))
         voted_on, voters = np.nonzero(cast_votes(self.voters, texts, terms))
         return Sparse(
-            np.concatenate([rows, rows, voted_on]),
-            np.concatenate([columns, size + columns, 2 * size + voters]),
-            np.concatenate([np.ones(len(rows)), np.log1p(per_hundred_words), np.ones(len(voters))]),
+            np.concatenate([rows, rows, rows, voted_on]),
+            np.concatenate([columns, size + columns, 2 * size + columns, 3 * size + voters]),
+            np.concatenate([np.ones(len(rows)), density, burst, np.ones(len(voters))]),
             (len(texts), len(self)),
         )
 

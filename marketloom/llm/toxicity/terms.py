@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm.arrays import run_starts, scrambled
+from marketloom.llm.arrays import bounds_of, run_starts, scrambled
 from marketloom.llm.batches import Columns, map_texts
 from marketloom.llm.words import Words
 
@@ -18,25 +18,24 @@ STEM_LENGTHS = range(3, 9)
 # One text vouches for a stem with at most this many different words, so that no term rests on a single text.
 MOST_WORDS_PER_TEXT = 3
 LEAST_EVIDENCE = 6.0
+PASSAGE_WORDS = 256
 TALLY_BYTES = 2 << 20
 SKETCH_SIZE, SHINGLE_LENGTH = 5, 5
 
 
 class Terms:
-    """The distinct words of each of some texts: text ``owners[i]`` has the i-th of them ``counts[i]`` times."""
+    """The words of some texts, ready to be looked up as terms. The word at position i is in text ``owners[i]``."""
 
     def __init__(self, texts: pa.Array) -> None:
         words = Words(texts)
         coded = pa.array(words.hashes).dictionary_encode()
-        word_ids, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
-        examples[word_ids] = np.arange(len(word_ids))
+        self._word_ids, examples = coded.indices.to_numpy(), np.zeros(len(coded.dictionary), np.int64)
+        examples[self._word_ids] = np.arange(len(self._word_ids))
         self._spelled = pa.array(words.spelled(examples), pa.string())
-        pairs, self.counts = np.unique(words.owners << 32 | word_ids, return_counts=True)
-        self.owners, self._word_ids = pairs >> 32, pairs & 0xFFFFFFFF
-        self.text_sizes = words.counts
+        self.owners, self.text_sizes = words.owners, words.counts
 
     def matches(self, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a distinct word's number and the number of a term of the vocabulary that covers it."""
+        """Pairs of a word's position and the number of a term of the vocabulary that covers it."""
         listed = pa.array(vocabulary, pa.string())
         found = np.column_stack([pc.index_in(form, listed).fill_null(-1) for form in self._forms()])
         covered = np.flatnonzero((found >= 0).any(1)[self._word_ids])
@@ -44,13 +43,29 @@ class Terms:
         rows, forms = np.nonzero(found >= 0)
         return covered[rows], found[rows, forms]
 
+    def bursts(self, positions: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
+        """For each group of positions, the most different words of it that any one passage holds.
+
+        Unlike a share of all words, this is not diluted by the rest of a long text. Passages overlap by half.
+        """
+        halves = (positions - bounds_of(self.text_sizes)[self.owners[positions]]) // (PASSAGE_WORDS // 2)
+        most = np.zeros(group_count, np.int64)
+        for passages in (halves // 2, (halves + 1) // 2):
+            keys = np.stack([self._word_ids[positions], passages, groups])
+            keys = keys[:, np.lexsort(keys)]
+            keys = keys[1:, run_starts(*keys)]
+            starts = run_starts(*keys)
+            np.maximum.at(most, keys[1, starts], np.diff(starts, append=keys.shape[1]))
+        return most
+
     def tally(self, weights: np.ndarray, targets: np.ndarray) -> Columns:
         """Each ``term`` with its weighted ``support`` by the texts, and the ``toxic`` part of that."""
-        parts = []
+        parts, distinct = [], np.sort(self.owners << 32 | self._word_ids)
+        texts, word_ids = np.divmod(distinct[run_starts(distinct)], 1 << 32)
         for form in self._forms():
             coded = form.dictionary_encode()
-            term_ids = coded.indices.fill_null(-1).to_numpy()[self._word_ids]
-            pairs, words = np.unique((self.owners << 32 | term_ids)[term_ids >= 0], return_counts=True)
+            term_ids = coded.indices.fill_null(-1).to_numpy()[word_ids]
+            pairs, words = np.unique((texts << 32 | term_ids)[term_ids >= 0], return_counts=True)
             owners, term_ids = pairs >> 32, pairs & 0xFFFFFFFF
             support = np.minimum(words, MOST_WORDS_PER_TEXT) * weights[owners]
             sums = (np.bincount(term_ids, values).astype(float) for values in (support, support * targets[owners]))

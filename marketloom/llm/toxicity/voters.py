@@ -12,13 +12,12 @@ from marketloom.llm.toxicity.terms import TellingTerm, Terms
 
 @dataclass(frozen=True)
 class LexiconVoter:
-    """Votes if its terms cover at least ``min_words`` different words and ``min_share`` of all words of a text."""
+    """Votes if its terms cover at least ``min_words`` different words in one passage of a text."""
 
     name: str
     terms: frozenset[str]
     says_toxic: bool = True
     min_words: int = 1
-    min_share: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,6 @@ STANDARD_VOTERS: tuple[Voter, ...] = (
 )
 
 SURE_PRECISION = 0.9
-DENSE_SHARE = 0.005
 
 
 def learnt_voters(terms: Sequence[TellingTerm]) -> list[Voter]:
@@ -65,9 +63,9 @@ def learnt_voters(terms: Sequence[TellingTerm]) -> list[Voter]:
     sure = frozenset(term for term, precision in terms if precision >= SURE_PRECISION)
     voters = [
         LexiconVoter("learnt_any", lexicon),
-        LexiconVoter("learnt_dense", lexicon, min_share=DENSE_SHARE),
-        LexiconVoter("learnt_varied", lexicon, min_words=2, min_share=DENSE_SHARE),
-        LexiconVoter("learnt_sure", sure, min_words=2, min_share=DENSE_SHARE),
+        LexiconVoter("learnt_varied", lexicon, min_words=2),
+        LexiconVoter("learnt_burst", lexicon, min_words=3),
+        LexiconVoter("learnt_sure", sure, min_words=3),
     ]
     return [voter for voter in voters if voter.terms]
 
@@ -75,14 +73,12 @@ def learnt_voters(terms: Sequence[TellingTerm]) -> list[Voter]:
 def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Terms) -> np.ndarray:
     """For each text and voter, whether it votes."""
     vocabulary = sorted(set().union(*(voter.terms for voter in voters if isinstance(voter, LexiconVoter))))
-    words, term_ids = terms.matches(vocabulary)
+    positions, term_ids = terms.matches(vocabulary)
     fired = np.zeros((len(texts), len(voters)), bool)
     for number, voter in enumerate(voters):
         if isinstance(voter, PatternVoter):
             fired[:, number] = pc.match_substring_regex(texts, voter.pattern)
             continue
-        covered = np.unique(words[np.array([term in voter.terms for term in vocabulary], bool)[term_ids]])
-        different = np.bincount(terms.owners[covered], minlength=len(texts))
-        occurrences = np.bincount(terms.owners[covered], terms.counts[covered], len(texts))
-        fired[:, number] = (different >= voter.min_words) & (occurrences >= voter.min_share * terms.text_sizes)
+        covered = positions[np.array([term in voter.terms for term in vocabulary], bool)[term_ids]]
+        fired[:, number] = terms.bursts(covered, terms.owners[covered], len(texts)) >= voter.min_words
     return fired

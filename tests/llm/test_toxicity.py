@@ -65,10 +65,11 @@ def test_standard_voters_suffice_without_labels_and_odd_rows_get_scores(spark):
 
 
 def test_unknown_abuse_is_learnt_from_labels_and_found_in_unlabelled_texts(spark):
-    table = documents(spark, corpus([f"grub{ending}" for ending in SYLLABLES]).items())
+    texts = corpus([f"grub{ending}" for ending in SYLLABLES]) | {50: f"{LONG_TEXT} grubba, grubde and grubza"}
+    table = documents(spark, texts.items())
     labels = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in range(100, 300)), (300, None), (None, 1)]
     model = ToxicityModel.fit(table, frame(spark, "doc_id long, label int", labels), max_examples=300)
-    assert {doc_id for doc_id, score in scores_of(model, table) if score >= 0.3} == set(range(100, 600, 5))
+    assert {doc_id for doc_id, score in scores_of(model, table) if score >= 0.3} == {50, *range(100, 600, 5)}
 
 
 def test_the_words_of_a_much_copied_text_do_not_become_toxic(spark):
