@@ -1,6 +1,7 @@
 """The analytics service: the dashboard stream and the recommendation stream, started and stopped together."""
 
 import threading
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from marketloom.streaming.requests import RECOMMENDATION_INTERVAL, start_recomme
 from marketloom.streaming.statistics import DASHBOARD_INTERVAL, start_dashboard
 
 POLL_SECONDS = 0.05
+GRACE_SECONDS = 20
 
 
 class Service:
@@ -28,15 +30,23 @@ class Service:
     def wait(self) -> None:
         """Block until all streams end or a stop is requested. If one fails, stop the others and raise its error.
 
-        A batch that a stop interrupts has published nothing or all of its output, and the next start replays it.
+        A running batch gets GRACE_SECONDS to finish. One that is interrupted after all has published nothing or all of
+        its output, and the next start replays it.
         """
         try:
             while not self._stop_requested.wait(POLL_SECONDS) and self._is_running():
                 self._raise_failure()
             self._raise_failure()
         finally:
+            self._stop()
+
+    def _stop(self) -> None:
+        deadline = time.monotonic() + GRACE_SECONDS
+        while self._is_running():
             for query in self.queries.values():
-                query.stop()
+                if not query.status["isTriggerActive"] or time.monotonic() >= deadline:
+                    query.stop()
+            time.sleep(POLL_SECONDS)
 
     def _is_running(self) -> bool:
         return any(query.isActive for query in self.queries.values())

@@ -66,7 +66,8 @@ def test_client_settings_and_the_batch_size_reach_the_topic(spark, tmp_path):
 
 
 def test_a_query_takes_parameters(run, awkward_dir):
-    assert {row["brand"] for row in run(f"query search_catalog --data {awkward_dir} --set query=ЁЖ")} == {"Ёж"}
+    found = run(f"query search_catalog --data {awkward_dir} --set query=LULEQ")
+    assert {row["brand"] for row in found} == {"Vorluleqo", "vorluleqo"}
 
 
 def test_catalog_maintenance(run):
