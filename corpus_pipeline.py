@@ -5,15 +5,19 @@ tables. All but the last return the documents that go on, with the columns they
 say what becomes of nulls and repeated rows; an empty table passes through every stage as an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketloom.llm import simhash
+from marketloom.llm import packing, simhash
 from marketloom.llm.corpus import QUALITY, read_table
 from marketloom.llm.decontamination import Decontaminator
 from marketloom.llm.pii import PiiModel
 from marketloom.llm.quality import QualityModel
-from marketloom.llm.queries import training_pieces
+from marketloom.llm.queries import CONTEXT_TOKENS, training_pieces
+from marketloom.session import build_session
 from marketloom.workspace import Scratch
 
 
@@ -59,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with previous:
             docs = own.table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a corpus folder into a Parquet table of padded training windows."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the windows")
+    parser.add_argument("--pad-id", type=int, default=0, help="token that fills a window up (default: %(default)s)")
+    given = parser.parse_args(argv)
+    pieces = run(spark or build_session("corpus-pipeline"), given.corpus)
+    packing.assemble(pieces, given.pad_id, CONTEXT_TOKENS).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
