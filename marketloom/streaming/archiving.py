@@ -6,7 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketloom.functions import payload
 from marketloom.operators import archive
-from marketloom.streaming.runner import write_lines
+from marketloom.session import running_stream
+from marketloom.sources.folders import Folder
+from marketloom.streaming.runner import Batch, for_each_batch, write_lines
+from marketloom.workspace import materialize_counted
 
 
 def start_archive(
@@ -16,8 +19,20 @@ def start_archive(
 
     With a ``limit``, only the first so many records that the checkpoint ever sees are written; ``None`` and 0 mean all.
     """
-    records = log.limit(limit) if limit else log
-    return write_lines(archive.envelopes(records).select("line_text"), path, checkpoint, every)
+    if not limit:
+        return write_lines(archive.envelopes(log).select("line_text"), path, checkpoint, every)
+    folder = Folder(log.sparkSession, path)
+
+    # A limit on the stream itself would send all records through one task. Each batch's folder names its count.
+    def write_head(rows: DataFrame, batch: Batch) -> None:
+        folder.claim(running_stream(rows.sparkSession))
+        written = (map(int, name.split("-")[1:]) for name in folder.names("batch-*"))
+        remaining = limit - sum(count for number, count in written if number < batch.number)
+        if remaining > 0:
+            lines, count = materialize_counted(archive.envelopes(archive.head(rows, remaining)).select("line_text"))
+            (folder / f"batch-{batch.number:012d}-{count}").write_once(lines.write.text)
+
+    return for_each_batch(log, write_head, checkpoint, every)
 
 
 def start_value_sink(log: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:

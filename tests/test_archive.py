@@ -98,6 +98,16 @@ def test_a_streamed_archive_stops_at_its_limit(spark, tmp_path):
     assert read_lines(spark, str(tmp_path / "lines")).count() == 2
 
 
+def test_a_limit_holds_across_batches_restarts_and_replays(spark, tmp_path):
+    topic, checkpoint = FolderTopic(spark, str(tmp_path), "products"), tmp_path / "checkpoint"
+    for first in (0, 3, 6):
+        topic.append(frame(spark, schemas.LOG, [record(first + place, {}) for place in range(3)]), str(first))
+        start_archive(topic.stream(), str(tmp_path / "lines"), str(checkpoint), limit=5).awaitTermination()
+        forget_last_commit(checkpoint)
+    lines = archive.open_envelopes(read_lines(spark, str(tmp_path / "lines")))
+    assert rows_of(lines, "msg_offset") == list(zip(range(5)))
+
+
 def test_the_value_sink_writes_each_payload_once_on_one_line(spark, tmp_path):
     topic, checkpoint = FolderTopic(spark, str(tmp_path), "products"), tmp_path / "checkpoint"
     for number in range(2):
