@@ -28,6 +28,27 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def run_origins(*keys: np.ndarray) -> np.ndarray:
+    """For each position, the one at which its run of equal keys begins."""
+    starts = run_starts(*keys)
+    return np.repeat(starts, np.diff(starts, append=len(keys[0])))
+
+
+def spaced_repeats(values: np.ndarray, owners: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
+    """Of an owner's equal values, one for every ``distance`` of their ascending places. Indices come by value."""
+    order = np.argsort(values, kind="stable")
+    origins, places = run_origins(values[order], owners[order]), places[order]
+    return order[run_starts(origins, (places - places[origins]) // distance)]
+
+
+def sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The least of every ``window`` consecutive values."""
+    least = values[: max(len(values) - window + 1, 0)].copy()
+    for offset in range(1, window):
+        np.minimum(least, values[offset : offset + len(least)], out=least)
+    return least
+
+
 def balanced_slices(sizes: np.ndarray, target: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to about ``target``, and exceed it by less than their last item."""
     starts = run_starts(bounds_of(sizes)[:-1] // target).tolist()

@@ -5,6 +5,7 @@
 2. Each seed is joined to its first occurrence in the corpus, so a passage in n documents costs n matches, not n².
 3. The matches between two documents are chained with gap costs.
 4. Only the text around promising chains is fetched, and aligned word by word.
+5. A long seed that led to no passage is checked exactly against its other occurrences.
 """
 
 from collections.abc import Iterator
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketloom.llm import chaining
-from marketloom.llm.arrays import run_starts, scrambled
+from marketloom.llm import chaining, exact_repeats
+from marketloom.llm.arrays import run_origins, scrambled, sliding_minima, spaced_repeats
 from marketloom.llm.batches import Columns, as_columns, map_partitions, map_texts, texts_of
 from marketloom.llm.words import Words
-from marketloom.operators.joins import lookup_table, union_all
+from marketloom.operators.joins import join_on, lookup_table, union_all
 from marketloom.workspace import Scratch, as_table
 
+SEEDS = "seed long, doc_id long, position long, again boolean"
 CHAINS = "doc_id long, source_id long, first int, last int, source_first int, source_last int, runs array<array<int>>"
 CHAIN_KEY = ["doc_id", "source_id", "first", "source_first"]
 PASSAGES = (
@@ -54,20 +56,29 @@ class PassageFinder:
     def find(self, documents: DataFrame) -> DataFrame:
         """One row for each passage of a document that a document with a smaller id, ``source_doc_id``, also has.
 
-        The source is the first document to have one of the passage's seeds. So an exact repeat is missed only if each
-        of its long seeds first occurs in some other, shorter overlap. Ranges are code points with exclusive ends, and
-        may overlap if their sources differ. ``n_words`` counts the words, and ``similarity`` is 1 without edits.
+        The source is the first document to have one of the passage's seeds or, failing that, its very words. So every
+        document that repeats ``min_words`` words exactly has a row. Ranges are code points with exclusive ends, and
+        may overlap. ``n_words`` counts the words, and ``similarity`` is 1 without edits.
 
         Null, empty and short texts have no passages, and neither do rows without an id. Rows that repeat an id are
         one document, which is never its own source. An empty table gives an empty result.
         """
         texts = texts_of(documents).dropna(subset="doc_id")
         with Scratch() as scratch:
-            seeds = scratch.table(map_texts(texts, self._seeds, "seed long, doc_id long, position long, again boolean"))
-            firsts = scratch.table(_first_occurrences(seeds))
-            matches = seeds.join(firsts, "seed").where("doc_id != source_id")
-            chains = as_table(map_partitions(self._promising(matches), self._chains, CHAINS))
-        return map_texts(self._with_excerpts(chains, texts), self._passages, PASSAGES).distinct()
+            with Scratch() as seeding:
+                seeds = seeding.table(map_texts(texts, self._seeds, SEEDS))
+                shared = scratch.table(seeds.join(seeding.table(_first_occurrences(seeds)), "seed").drop("again"))
+            pairs = self._promising(shared.where("doc_id != source_id"))
+            chains = scratch.table(map_partitions(pairs, self._chains, CHAINS))
+            aligned = scratch.table(map_texts(self._with_excerpts(chains, texts), self._passages, PASSAGES))
+            left_open = _open_seeds(shared, aligned, scratch)
+            exact = exact_repeats.around_seeds(texts, left_open, self._long_length, self.min_words, scratch)
+            return as_table(aligned.distinct().unionByName(_outside(exact, aligned)))
+
+    @property
+    def _long_length(self) -> int:
+        """The words of a long seed. Any ``min_words`` words in a row hold one."""
+        return self.min_words // 2 + 1
 
     @property
     def _min_span(self) -> int:
@@ -81,8 +92,8 @@ class PassageFinder:
 
     def _seeds(self, batch: pa.RecordBatch) -> Columns:
         """The short and the long seeds of each text, in order of position."""
-        words, half = Words(batch["text"]), self.min_words // 2
-        tiers = [self._tier(words, self.seed_length, self.window), self._tier(words, half + 1, self.min_words - half)]
+        words, long = Words(batch["text"]), self._long_length
+        tiers = [self._tier(words, self.seed_length, self.window), self._tier(words, long, self.min_words - long + 1)]
         firsts, seeds, strong, again = map(np.concatenate, zip(*tiers))
         order = np.argsort(firsts, kind="stable")
         firsts, owners = firsts[order], words.owners[firsts[order]]
@@ -103,19 +114,17 @@ class PassageFinder:
         """
         firsts, hashes = words.shingles(length)
         chosen = _winnowed(hashes, words.owners[firsts], window)
-        chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
         firsts, hashes = firsts[chosen], hashes[chosen]
 
         # Tied k-mers are all winnowed; one of them per window is enough.
-        origins = _run_origins(hashes, words.owners[firsts])
-        spaced = run_starts(origins, (firsts - firsts[origins]) // window)
+        spaced = spaced_repeats(hashes, words.owners[firsts], firsts, window)
         firsts, hashes = firsts[spaced], hashes[spaced]
 
-        occurrences = np.arange(len(firsts)) - _run_origins(hashes, words.owners[firsts])
+        occurrences = np.arange(len(firsts)) - run_origins(hashes, words.owners[firsts])
         far_apart = np.flatnonzero((occurrences > 0) & (np.diff(firsts, prepend=0) >= self.min_words))
         offered = np.concatenate([np.arange(len(firsts)), far_apart])
         occurrences, again = np.pad(occurrences, (0, len(far_apart))), np.arange(len(offered)) >= len(firsts)
-        strong = length + occurrences * window >= self._min_span + self.seed_length
+        strong = length + occurrences * window >= min(self._min_span + self.seed_length, self._long_length)
         return firsts[offered], scrambled(hashes[offered] + occurrences.astype(np.uint64)), strong, again
 
     def _promising(self, matches: DataFrame) -> DataFrame:
@@ -234,20 +243,30 @@ def _pages(texts: DataFrame) -> DataFrame:
 
 def _winnowed(hashes: np.ndarray, owners: np.ndarray, window: int) -> np.ndarray:
     """The indices of the hashes that are the least of some ``window`` consecutive ones with one owner."""
-    count = max(len(hashes) - window + 1, 0)
-    least, chosen = hashes[:count].copy(), np.zeros(len(hashes), bool)
-    for offset in range(1, window):
-        np.minimum(least, hashes[offset : offset + count], out=least)
+    least, chosen = sliding_minima(hashes, window), np.zeros(len(hashes), bool)
+    count = len(least)
     whole = owners[:count] == owners[window - 1 :]
     for offset in range(window):
         chosen[offset : offset + count] |= whole & (hashes[offset : offset + count] == least)
     return np.flatnonzero(chosen)
 
 
-def _run_origins(*keys: np.ndarray) -> np.ndarray:
-    """For each position, the one at which its run of equal keys begins."""
-    starts = run_starts(*keys)
-    return np.repeat(starts, np.diff(starts, append=len(keys[0])))
+def _outside(ranges: DataFrame, passages: DataFrame) -> DataFrame:
+    """The ranges that no passage of their document contains. They meet page by page, however long the text."""
+    pages = F.explode(F.sequence(F.floor(F.col("start") / PAGE), F.floor(F.col("end") / PAGE)))
+    covers = passages.select("doc_id", "start", "end", pages).toDF("doc_id", "cover_start", "cover_end", "page")
+    inside = (F.col("cover_start") <= F.col("start")) & (F.col("end") <= F.col("cover_end"))
+    paged = ranges.withColumn("page", F.floor(F.col("start") / PAGE))
+    return join_on(paged, covers, ["doc_id", "page"], "left_anti", where=inside).drop("page")
+
+
+def _open_seeds(shared: DataFrame, passages: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document of a strong seed that led to no passage somewhere, and whether it is ``open`` there."""
+    strong, start = shared.where(F.col("position").bitwiseAND(STRONG) != 0), F.col("position") % STRONG
+    matches = strong.where("doc_id != source_id").withColumns({"start": start, "end": start + 1})
+    failed = scratch.table(_outside(matches, passages).select("seed", "doc_id", F.lit(True).alias("open")))
+    others = join_on(strong.select("seed", "doc_id"), failed.select("seed").distinct(), ["seed"], "left_semi")
+    return failed.unionByName(others.withColumn("open", F.lit(False)))
 
 
 def _first_occurrences(seeds: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 from marketloom.llm import chaining
 from marketloom.llm.chaining import GAP_COST, Run
 from marketloom.llm.substring_dedup import PassageFinder, cut_passages
-from tests.llm.support import LONG_TEXT, ODD_ROWS, Prose, documents
+from tests.llm.support import LONG_TEXT, ODD_ROWS, SYLLABLES, Prose, documents
 from tests.support import assert_same_rows, rows_of
 
 
@@ -88,6 +88,34 @@ def test_a_passage_made_of_lines_that_each_occurred_before(spark):
     assert rows_of(found, "doc_id", "source_doc_id", "n_words") == [(47, 46, 60)]
 
 
+def test_a_passage_of_which_all_but_a_word_was_quoted_before(spark, either_size):
+    words = Prose(6).words(55)
+    quotations = [f"before{start} {' '.join(words[start : start + 49])} after{start}" for start in range(7)]
+    passage = " ".join(words)
+    rows = [*enumerate([*quotations, passage]), (8, f"🙂 x {passage} y"), (8, f"🙂 x {passage} y"), (9, passage)]
+    found = PassageFinder().find(documents(spark, rows))
+    size = len(passage)
+    assert rows_of(found) == [(8, 7, 4, 4 + size, 0, size, 55, 1.0), (9, 7, 0, size, 0, size, 55, 1.0)]
+
+
+def test_every_document_that_repeats_a_passage_word_for_word_is_found(spark):
+    draw = Prose(7)
+    lines = [*(draw.words(draw.randint(20, 45)) for _ in range(40)), *([word] * 17 for word in ("ba", "de", "fi"))]
+    runs = [[word for word in draw.sample(SYLLABLES, 2) for _ in range(draw.randint(15, 52))] for _ in range(300)]
+    texts = [*(sum(draw.choices(lines, k=3), []) for _ in range(300)), *runs]
+    first, expected = {}, set()
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if first.setdefault(tuple(words[start : start + 50]), doc_id) != doc_id:
+                expected.add(doc_id)
+    texts = list(map(" ".join, texts))
+    found = rows_of(PassageFinder(min_similarity=1.0).find(documents(spark, enumerate(texts))))
+    assert len(expected) > 100 and {doc_id for doc_id, *_ in found} == expected
+    for doc_id, source, start, end, source_start, source_end, n_words, _ in found:
+        assert source < doc_id and texts[doc_id][start:end] == texts[source][source_start:source_end]
+        assert len(texts[doc_id][start:end].split()) == n_words >= 50
+
+
 def test_odd_rows_have_no_passages_but_a_copy_of_a_long_text_does(spark):
     added = [(20, LONG_TEXT), (20, LONG_TEXT), (None, LONG_TEXT)]
     table = documents(spark, [*ODD_ROWS, *added])
