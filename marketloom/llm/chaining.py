@@ -1,6 +1,8 @@
 """Chaining the seed matches between two texts, and aligning their words along a chain."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +13,7 @@ GAP_COST = 1 / 16
 EDIT_COST = 2
 # An alignment with a free end is given up once it has fallen so far below its best score.
 DROP_OFF = 10
+ROWS_AT_ONCE = 8
 
 
 class Run(NamedTuple):
@@ -102,7 +105,7 @@ def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Run], seed_leng
     fixed, reached = [np.zeros((0, 2), np.int64)], (-1, -1)
     for run in chain:
         pairs = _equal_stretches(words, source, run, seed_length)
-        fixed.append(pairs[(pairs > reached).all(1)])
+        fixed.append(pairs[max(side.searchsorted(end, "right") for side, end in zip(pairs.T, reached)) :])
         reached = fixed[-1][-1] if len(fixed[-1]) else reached
     pairs = np.concatenate(fixed)
     if not len(pairs):
@@ -113,11 +116,11 @@ def align(words: np.ndarray, source: np.ndarray, chain: Sequence[Run], seed_leng
         first - 1 - _matches(words[: first[0]][::-1], source[: first[1]][::-1], free_end=True),
         last + _matches(words[last[0] :], source[last[1] :], free_end=True),
     ]
-    for gap in np.flatnonzero(gaps.prod(1) > 1):
+    for gap in np.flatnonzero(gaps[:, 0] * gaps[:, 1] > 1):
         begin, end = pairs[gap] + 1, pairs[gap + 1]
         parts.append(begin + _matches(words[begin[0] : end[0]], source[begin[1] : end[1]], free_end=False))
     pairs = np.concatenate(parts)
-    return pairs[np.argsort(pairs[:, 0], kind="stable")]
+    return pairs.take(np.argsort(pairs[:, 0], kind="stable"), axis=0)
 
 
 def similar_stretches(pairs: np.ndarray, min_words: int, min_similarity: float) -> Iterator[tuple[int, int, float]]:
@@ -125,7 +128,7 @@ def similar_stretches(pairs: np.ndarray, min_words: int, min_similarity: float)
 
     Similarity is the share of a stretch's columns that hold equal words.
     """
-    columns = np.concatenate([[0], np.diff(pairs, axis=0).max(1, initial=0).cumsum()])
+    columns = np.concatenate([[0], np.maximum(*np.diff(pairs.T)).cumsum()])
     surplus = np.arange(len(columns)) - min_similarity * columns
     waiting = [(0, len(pairs))]
     while waiting:
@@ -152,24 +155,41 @@ def _equal_stretches(words: np.ndarray, source: np.ndarray, run: Run, seed_lengt
 
 
 def _matches(words: np.ndarray, source: np.ndarray, free_end: bool) -> np.ndarray:
-    """The equal words in the best alignment from the start of both sequences, by dynamic programming."""
-    slope = EDIT_COST * np.arange(len(source) + 1)
-    rows, best, end = [-slope], 0, (0, 0)
-    for word in words if len(source) else ():
-        row = rows[-1] - EDIT_COST
-        np.maximum(row[1:], rows[-1][:-1] + np.where(source == word, 1, -EDIT_COST), out=row[1:])
-        rows.append(np.maximum.accumulate(row + slope) - slope)
-        column = int(rows[-1].argmax()) if free_end else len(source)
-        if not free_end or rows[-1][column] > best:
-            best, end = rows[-1][column], (len(rows) - 1, column)
-        elif rows[-1][column] < best - DROP_OFF:
-            break
-
-    pairs, (i, j) = [], end
+    """The equal words in the best alignment from the start of both sequences. A common prefix needs no search."""
+    own, other = words.tolist(), source.tolist()
+    shared = sum(takewhile(bool, map(eq, own, other)))
+    rows, (i, j) = _score_table(words[shared:], source[shared:], free_end)
+    pairs = [(place, place) for place in range(shared)]
     while i and j:
-        if words[i - 1] == source[j - 1]:
-            pairs.append((i - 1, j - 1))
+        if own[shared + i - 1] == other[shared + j - 1]:
             i, j = i - 1, j - 1
+            pairs.append((shared + i, shared + j))
+        elif rows[i][j] == rows[i - 1][j - 1] + EDIT_COST:
+            i, j = i - 1, j - 1
+        elif rows[i][j] == rows[i - 1][j]:
+            i -= 1
         else:
-            i, j = max((i - 1, j - 1), (i - 1, j), (i, j - 1), key=lambda cell: rows[cell[0]][cell[1]])
+            j -= 1
     return np.array(pairs, np.int64).reshape(-1, 2)
+
+
+def _score_table(words: np.ndarray, source: np.ndarray, free_end: bool) -> tuple[list[np.ndarray], tuple[int, int]]:
+    """The rows of the dynamic programme, and the cell in which the best alignment ends.
+
+    Cell (i, j) holds its score plus ``EDIT_COST * (i + j)``. Insertions and deletions then change nothing, so a row is
+    a running maximum.
+    """
+    rows, best, end = [np.zeros(len(source) + 1, np.int64)], 0, (0, 0)
+    for start in range(0, len(words) if len(source) else 0, ROWS_AT_ONCE):
+        for gains in np.where(words[start : start + ROWS_AT_ONCE, None] == source, 1 + 2 * EDIT_COST, EDIT_COST):
+            row = rows[-1].copy()
+            np.maximum(row[1:], row[:-1] + gains, out=row[1:])
+            rows.append(np.maximum.accumulate(row))
+        if free_end:
+            block = np.array(rows[start + 1 :]) - EDIT_COST * np.arange(len(source) + 1)
+            for i, (j, top) in enumerate(zip(block.argmax(1).tolist(), block.max(1).tolist()), start + 1):
+                if (score := top - EDIT_COST * i) > best:
+                    best, end = score, (i, j)
+                elif score < best - DROP_OFF:
+                    return rows, end
+    return rows, end if free_end else (len(rows) - 1, len(source))

@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 
 from marketloom.llm import chaining
-from marketloom.llm.chaining import GAP_COST, Run
+from marketloom.llm.chaining import EDIT_COST, GAP_COST, Run
 from marketloom.llm.substring_dedup import PassageFinder, cut_passages
 from tests.llm.support import LONG_TEXT, ODD_ROWS, SYLLABLES, Prose, documents
 from tests.support import assert_same_rows, rows_of
@@ -35,6 +35,22 @@ def test_an_alignment_fills_gaps_and_extends_both_ends():
     assert words[pairs[:, 0]].tolist() == source[pairs[:, 1]].tolist() == words[words < 900].tolist()
 
 
+def test_a_gap_is_aligned_as_well_as_the_textbook_recurrence_does():
+    draw = Random(2)
+    for _ in range(300):
+        own, other = (draw.choices(range(4), k=draw.randint(2, 30)) for _ in range(2))
+        row = [-EDIT_COST * place for place in range(len(other) + 1)]
+        for word in own:
+            above, row = row, [row[0] - EDIT_COST]
+            for place, source_word in enumerate(other):
+                across = above[place] + (1 if word == source_word else -EDIT_COST)
+                row.append(max(across, above[place + 1] - EDIT_COST, row[-1] - EDIT_COST))
+        words, source = (np.array([*range(10, 15), *middle, *range(20, 25)]) for middle in (own, other))
+        pairs = chaining.align(words, source, [Run(0, 0, 1), Run(5 + len(own), 5 + len(other), 1)], 5)
+        assert (words[pairs[:, 0]] == source[pairs[:, 1]]).all()
+        assert len(pairs) - 10 - EDIT_COST * (np.diff(pairs, axis=0).max(1) - 1).sum() == row[-1]
+
+
 def test_only_stretches_that_are_long_and_similar_enough_count():
     places = [*range(60), *range(100, 130), *range(200, 290, 2), *range(400, 450)]
     stretches = chaining.similar_stretches(np.column_stack([places, places]), 50, 0.8)
