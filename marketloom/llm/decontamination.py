@@ -1,10 +1,12 @@
 """Finding documents that contain a benchmark's items, word for word or paraphrased.
 
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space. Around each close
-passage, the text is then checked for a long common subsequence with the item and for the item's answer. No text is
-shuffled: the corpus is scanned once for term weights, and then twice for each block of the benchmark.
+passage, the text is then checked for a long common subsequence with the item and for the item's answer. A paraphrase
+that replaces an item's rare words can have any cosine, so the same check is also made around clues that no leak can
+lack. No text is shuffled: the corpus is scanned once for term weights, and then twice for each block of the benchmark.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,8 +17,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import or_zero
+from marketloom.llm.arrays import ranges
 from marketloom.llm.batches import Columns, as_columns, map_texts, texts_of, whole_text
-from marketloom.llm.latent import Passages, TermSpace, inverse_frequencies, latent_basis
+from marketloom.llm.clues import Clues
+from marketloom.llm.latent import TERM_BITS, Passages, TermSpace, inverse_frequencies, latent_basis
 from marketloom.llm.words import Words
 from marketloom.operators.joins import lookup_table, union_all
 from marketloom.workspace import as_table
@@ -25,6 +29,11 @@ LEAKS = "doc_id long, item_id long, cosine double, overlap double, has_answer bo
 COSINES_AT_ONCE = 1 << 19
 # A paraphrase may be this many times as long as its item.
 STRETCH = 1.5
+# So many of a leak's words, and this share of them besides, must be clues. Both change the cost but not the result.
+LEAST_CLUES, CLUE_SHARE = 3, 0.2
+
+# The number of a text, that of an item, and where the item would start there, counted in passage widths.
+Place = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
@@ -36,8 +45,9 @@ class Decontaminator:
     and an unbroken quotation of ``quoted_words`` is one however long the item. Case and punctuation are ignored.
 
     Passages have ``width`` words. The latent space has ``rank`` dimensions and takes ``svd_passes`` scans. A passage is
-    checked if its cosine with an item's passage is ``min_cosine`` of what a verbatim copy would get. The benchmark goes
-    to the executors in blocks of about ``block_bytes`` of text, which bounds all that is broadcast.
+    checked if its cosine with an item's passage is ``min_cosine`` of what a verbatim copy would get, or if its words
+    alone leave a leak possible, so none is missed. The benchmark goes to the executors in blocks of about
+    ``block_bytes`` of text, which bounds all that is broadcast.
     """
 
     min_overlap: float = 0.7
@@ -84,6 +94,11 @@ class Decontaminator:
         needed = self.min_overlap_with_answer if has_answer else self.min_overlap
         return common >= self.min_words and common / item_words >= needed
 
+    def fewest_common(self, item: "Item", has_answer: bool) -> int:
+        """The fewest words in common with an item that are enough, or more than it has if no number is."""
+        size = len(item.words)
+        return bisect_left(range(size + 1), True, 1, key=lambda common: self.is_leak(common, size, has_answer))
+
     def _blocks(self, benchmark: DataFrame) -> Iterator[list[Row]]:
         answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
         items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).toDF("item_id", "text", "answer")
@@ -116,8 +131,15 @@ class Item:
     def most_common_words(self, text: Sequence[int]) -> int:
         """The most :meth:`common_words` of any stretch of a text that is short enough to be a paraphrase."""
         length, step = int(STRETCH * len(self.words)), len(self.words) // 8 + 1
-        starts = range(0, max(len(text) - length, 0) + step, step)
-        return max(self.common_words(text[start : start + length]) for start in starts)
+        firsts, most = range(0, max(len(text) - length, 0) + 1, step), 0
+        # Neighbouring stretches taken together have at least as many words in common as any one of them.
+        bounds = [(self.common_words(text[first : first + length + step - 1]), first) for first in firsts]
+        for bound, first in sorted(bounds, reverse=True):
+            for start in range(first, first + step):
+                if most >= bound:
+                    return most
+                most = max(most, self.common_words(text[start : start + length]))
+        return most
 
     def is_answered_in(self, text: list[int]) -> bool:
         return tuple(self.answer) in _runs(text, len(self.answer))
@@ -139,7 +161,8 @@ class BenchmarkIndex:
     """A block of items with a latent vector for each of their passages.
 
     The vectors are scaled so that a passage that holds a verbatim copy has a product of about 1 with them, even if
-    the item is shorter than a passage or the latent space keeps only a part of it.
+    the item is shorter than a passage or the latent space keeps only a part of it. Each leak has some of the
+    ``clues``. ``reaches`` tells for each item where the text to check begins and ends, from a passage's first word.
     """
 
     settings: Decontaminator
@@ -148,6 +171,8 @@ class BenchmarkIndex:
     space: TermSpace
     basis: np.ndarray
     queries: np.ndarray
+    clues: list[Clues]
+    reaches: np.ndarray
 
     @classmethod
     def build(
@@ -169,7 +194,11 @@ class BenchmarkIndex:
         basis = latent_basis(corpus, space, vectors, weight, settings.width, settings.rank, settings.svd_passes)
         latent = vectors @ basis
         of_copy = np.maximum((latent**2).sum(1), 1e-12) * np.sqrt(passages.sizes / settings.width)
-        return cls(settings, items, passages, space, basis, (latent / of_copy[:, None]).astype(np.float32))
+        queries = (latent / of_copy[:, None]).astype(np.float32)
+        clues = _clues(settings, items, words, answers, weights)
+        slack = settings.width + ((STRETCH - 1) * words.counts).astype(np.int64)
+        ends = settings.width + words.counts + slack + [len(item.answer) for item in items]
+        return cls(settings, items, passages, space, basis, queries, clues, np.column_stack([-slack, ends]))
 
     def search(self, texts: DataFrame) -> DataFrame:
         """The leaks of this block's items in all texts."""
@@ -180,41 +209,81 @@ class BenchmarkIndex:
             shared.destroy()
 
     def leaks_in(self, batch: pa.RecordBatch) -> Columns:
-        words, best = Words(batch["text"]), {}
-        for (owner, number, step), cosine in self._candidates(words).items():
-            item, width = self.items[number], self.settings.width
-            slack = width + int((STRETCH - 1) * len(item.words))
+        words, rules, best = Words(batch["text"]), self.settings, {}
+        passages = Passages(words, rules.width, rules.width // 2)
+        latent = self.space.vectors(passages) @ self.basis
+        for owner, number, step in self._close_places(passages, latent) | self._suspect_places(words):
+            item, (begin, end) = self.items[number], self.reaches[number] + step * rules.width
             text = words.hashes[slice(*words.word_bounds[owner : owner + 2])]
-            begin, end = step * width - slack, (step + 1) * width + len(item.words) + slack + len(item.answer)
             nearby = text[max(begin, 0) : end].tolist()
-            quoted = item.is_quoted_in(nearby, self.settings.quoted_words)
-            if not quoted and not self.settings.is_leak(item.common_words(nearby), len(item.words), has_answer=True):
+            at_most = item.common_words(nearby)
+            quoted = at_most >= rules.quoted_words and item.is_quoted_in(nearby, rules.quoted_words)
+            if not quoted and not rules.is_leak(at_most, len(item.words), has_answer=True):
                 continue
             common, has_answer = item.most_common_words(nearby), item.is_answered_in(nearby)
-            if quoted or self.settings.is_leak(common, len(item.words), has_answer):
-                best[owner, number] = max(best.get((owner, number), ()), (common / len(item.words), has_answer, cosine))
+            if quoted or rules.is_leak(common, len(item.words), has_answer):
+                best[owner, number] = max(best.get((owner, number), ()), (common / len(item.words), has_answer))
+
+        def cosine(owner: int, number: int) -> float:
+            own = latent[slice(*passages.owners.searchsorted([owner, owner + 1]))]
+            queries = self.queries[slice(*self.passages.owners.searchsorted([number, number + 1]))]
+            return min(max(float((own @ query).max()) for query in queries), 1.0)
+
         doc_ids = batch["doc_id"].to_pylist()
         rows = [
-            (doc_ids[owner], self.items[number].item_id, min(cosine, 1.0), overlap, has_answer)
-            for (owner, number), (overlap, has_answer, cosine) in best.items()
+            (doc_ids[owner], self.items[number].item_id, cosine(owner, number), overlap, has_answer)
+            for (owner, number), (overlap, has_answer) in best.items()
         ]
         return as_columns(rows, LEAKS)
 
-    def _candidates(self, words: Words) -> dict[tuple[int, int, int], float]:
-        """The best relative cosine by text, item, and where the item would start, counted in passage widths."""
-        width = self.settings.width
-        passages, found = Passages(words, width, width // 2), {}
-        latent = self.space.vectors(passages) @ self.basis
-        count = max(COSINES_AT_ONCE // len(self.queries), 1)
+    def _close_places(self, passages: Passages, latent: np.ndarray) -> set[Place]:
+        """The places of the passages that are close to an item's in the latent space."""
+        count, found = max(COSINES_AT_ONCE // len(self.queries), 1), set()
         for start in range(0, len(latent), count):
             cosines = latent[start : start + count] @ self.queries.T
             rows, columns = np.divmod(np.flatnonzero(cosines >= self.settings.min_cosine), cosines.shape[1])
-            steps = (passages.firsts[start + rows] - self.passages.firsts[columns]) // width
-            keys = zip(passages.owners[start + rows].tolist(), self.passages.owners[columns].tolist(), steps.tolist())
-            for key, cosine in zip(keys, cosines[rows, columns].tolist()):
-                found[key] = max(found.get(key, 0.0), cosine)
+            steps = (passages.firsts[start + rows] - self.passages.firsts[columns]) // self.settings.width
+            owners, numbers = passages.owners[start + rows], self.passages.owners[columns]
+            found.update(zip(owners.tolist(), numbers.tolist(), steps.tolist()))
         return found
 
+    def _suspect_places(self, words: Words) -> set[Place]:
+        """All places from which enough of an item's clues are within reach."""
+        width, found = self.settings.width, set()
+        for numbers, firsts, lasts in (some for clues in self.clues for some in clues.suspects(words)):
+            owners, (begins, ends) = words.owners[firsts], self.reaches[numbers].T
+            lowest = (lasts - words.word_bounds[owners] - ends) // width + 1
+            counts = (firsts - words.word_bounds[owners] - begins) // width - lowest + 1
+            owners, numbers, lowest, counts = np.unique([owners, numbers, lowest, counts], axis=1)
+            steps = ranges(lowest, counts)
+            found.update(zip(owners.repeat(counts).tolist(), numbers.repeat(counts).tolist(), steps.tolist()))
+        return found
+
+
+def _clues(rules: Decontaminator, items: list[Item], words: Words, answers: Words, weights: np.ndarray) -> list[Clues]:
+    """What no leak can lack: a quotation, the end of the answer, or several of the item's rarer words.
+
+    A text with all but m of an item's words has c of any m + c of them, and taking the rarest makes that least likely
+    by chance. An answer too short to be a clue leaves it to the words to find the looser paraphrases too.
+    """
+    ones = np.ones(len(items), np.int64)
+    firsts, hashes = words.shingles(rules.quoted_words)
+    quotations = Clues.of(rules.quoted_words, words.owners[firsts], hashes, ones, ones)
+
+    telling, endings = np.array([len(item.answer) >= rules.closing_words for item in items]), ones.astype(np.uint64)
+    for side in (words, answers):
+        firsts, hashes = side.shingles(rules.closing_words)
+        last = firsts + rules.closing_words == side.word_bounds[side.owners[firsts] + 1]
+        endings[side.owners[firsts[last]]] = hashes[last]
+    answered = Clues.of(rules.closing_words, np.flatnonzero(telling), endings[telling], ones, ones)
+
+    fewest = np.array([rules.fewest_common(item, has_answer=not own) for item, own in zip(items, telling)])
+    needed = np.minimum(fewest, LEAST_CLUES + (CLUE_SHARE * fewest).astype(np.int64))
+    by_rarity = np.lexsort([-weights[words.hashes >> (64 - TERM_BITS)], words.owners])
+    rare = by_rarity[ranges(words.word_bounds[:-1], words.counts - fewest + needed)]
+    spans = (STRETCH * words.counts).astype(np.int64)
+    return [quotations, answered, Clues.of(1, words.owners[rare], words.shingles(1)[1][rare], needed, spans)]
+
 
 def _runs(words: list[int], length: int) -> Iterator[tuple[int, ...]]:
     return (tuple(words[start : start + length]) for start in range(len(words) - length + 1))

@@ -9,7 +9,7 @@ import pytest
 from marketloom.llm import latent
 from marketloom.llm.decontamination import Decontaminator, Item
 from marketloom.llm.words import Words
-from tests.llm.support import LONG_TEXT, ODD_ROWS, Prose, documents
+from tests.llm.support import LONG_TEXT, ODD_ROWS, VOCABULARY, Prose, documents
 from tests.support import assert_same_rows, frame, rows_of
 
 ITEMS = "item_id long, text string"
@@ -62,6 +62,35 @@ def test_retrieval_finds_the_paraphrases_that_checking_all_pairs_does(spark):
     assert len(expected) >= 55 and found <= expected and len(found) >= 0.95 * len(expected)
 
 
+@pytest.mark.parametrize("tenths, answer", [(3, ""), (5, "heron"), (5, "the great blue heron again")])
+def test_paraphrases_that_replace_the_rarest_words_are_all_found(spark, tenths, answer):
+    draw, rules, texts = Prose(7), Decontaminator(), []
+    items = [draw.words(draw.randint(16, 59)) for _ in range(100)]
+    for number, item in enumerate(items):
+        rarest = sorted(range(len(item)), key=lambda place: -VOCABULARY.index(item[place]))[: len(item) * tenths // 10]
+        words = [f"new{number}x{place}" if place in rarest else word for place, word in enumerate(item)]
+        texts.append(" ".join([draw.text(draw.randrange(60)), *words, answer, draw.text(draw.randrange(60))]))
+    texts += [draw.text(150) for _ in range(100)]
+    expected, words = set(), list(map(hashes, texts))
+    for number, own in enumerate(hashes(" ".join(item)) for item in items):
+        item = Item(number, own, hashes(answer) or own[-4:])
+        for doc_id, text in enumerate(words):
+            if rules.is_leak(item.common_words(text), len(own), True):
+                if rules.is_leak(item.most_common_words(text), len(own), item.is_answered_in(text)):
+                    expected.add((doc_id, number))
+    benchmark = frame(spark, f"{ITEMS}, answer string", [(row, " ".join(own), answer) for row, own in enumerate(items)])
+    found = set(rows_of(rules.leaks(documents(spark, enumerate(texts)), benchmark), "doc_id", "item_id"))
+    assert len(found) == len(expected) >= 100 and found == expected
+
+
+def test_the_best_stretch_is_found_wherever_it_starts():
+    draw = Random(2)
+    for _ in range(100):
+        item, text = Item(0, draw.choices(range(9), k=40), []), draw.choices(range(9), k=draw.randint(1, 150))
+        stretches = (text[start : start + 60] for start in range(len(text)))
+        assert item.most_common_words(text) == max(map(item.common_words, stretches))
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     words = [f"w{number}" for number in range(40)]
     loose = " ".join(word if number % 5 < 3 else "other" for number, word in enumerate(words))
