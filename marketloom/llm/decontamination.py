@@ -41,8 +41,9 @@ class Decontaminator:
     """An item has leaked if a stretch of a document has ``min_overlap`` of its words in the same order.
 
     ``min_overlap_with_answer`` is enough if the item's answer stands nearby. That is the benchmark's ``answer`` column
-    or, failing that, the item's last ``closing_words`` words. Fewer than ``min_words`` common words are never a leak,
-    and an unbroken quotation of ``quoted_words`` is one however long the item. Case and punctuation are ignored.
+    or, failing that, the last ``closing_words`` words of an item that has more. Fewer than ``min_words`` common words
+    are a leak only if they are a whole item and its answer stands nearby. An unbroken quotation of ``quoted_words`` is
+    one however long the item. Case and punctuation are ignored.
 
     Passages have ``width`` words. The latent space has ``rank`` dimensions and takes ``svd_passes`` scans. A passage is
     checked if its cosine with an item's passage is ``min_cosine`` of what a verbatim copy would get, or if its words
@@ -54,7 +55,7 @@ class Decontaminator:
     min_overlap_with_answer: float = 0.5
     closing_words: int = 4
     min_words: int = 8
-    quoted_words: int = 24
+    quoted_words: int = 13
     width: int = 32
     rank: int = 128
     svd_passes: int = 1
@@ -92,7 +93,9 @@ class Decontaminator:
     def is_leak(self, common: int, item_words: int, has_answer: bool) -> bool:
         """Whether so many words in common with an item are enough."""
         needed = self.min_overlap_with_answer if has_answer else self.min_overlap
-        return common >= self.min_words and common / item_words >= needed
+        if common < self.min_words:
+            return has_answer and 0 < common == item_words
+        return common / item_words >= needed
 
     def fewest_common(self, item: "Item", has_answer: bool) -> int:
         """The fewest words in common with an item that are enough, or more than it has if no number is."""
@@ -142,7 +145,7 @@ class Item:
         return most
 
     def is_answered_in(self, text: list[int]) -> bool:
-        return tuple(self.answer) in _runs(text, len(self.answer))
+        return bool(self.answer) and tuple(self.answer) in _runs(text, len(self.answer))
 
     def is_quoted_in(self, text: list[int], length: int) -> bool:
         return not set(_runs(self.words, length)).isdisjoint(_runs(text, length))
@@ -185,7 +188,8 @@ class BenchmarkIndex:
         items = []
         for number, item in enumerate(block):
             own, answer = (side.hashes[slice(*side.word_bounds[number : number + 2])] for side in (words, answers))
-            items.append(Item(item.item_id, own.tolist(), answer.tolist() or own[-settings.closing_words :].tolist()))
+            closing = own[-settings.closing_words :].tolist() if len(own) > settings.closing_words else []
+            items.append(Item(item.item_id, own.tolist(), answer.tolist() or closing))
 
         passages = Passages(words, settings.width, settings.width)
         space = TermSpace.of(passages, weights)
@@ -277,7 +281,7 @@ def _clues(rules: Decontaminator, items: list[Item], words: Words, answers: Word
         endings[side.owners[firsts[last]]] = hashes[last]
     answered = Clues.of(rules.closing_words, np.flatnonzero(telling), endings[telling], ones, ones)
 
-    fewest = np.array([rules.fewest_common(item, has_answer=not own) for item, own in zip(items, telling)])
+    fewest = np.array([rules.fewest_common(item, 0 < len(item.answer) < rules.closing_words) for item in items])
     needed = np.minimum(fewest, LEAST_CLUES + (CLUE_SHARE * fewest).astype(np.int64))
     by_rarity = np.lexsort([-weights[words.hashes >> (64 - TERM_BITS)], words.owners])
     rare = by_rarity[ranges(words.word_bounds[:-1], words.counts - fewest + needed)]

@@ -103,9 +103,19 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
 def test_a_quotation_from_a_long_item_is_a_leak(spark):
     draw = Prose(6)
     item = draw.words(400)
-    texts = [f"{draw.text(50)} x {' '.join(item[200 : 200 + length])} y {draw.text(50)}" for length in (20, 40)]
+    lengths = (12, 13, 20, 40)
+    texts = [f"{draw.text(50)} x {' '.join(item[200 : 200 + length])} y {draw.text(50)}" for length in lengths]
     leaks = Decontaminator().leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, [(1, " ".join(item))]))
-    assert rows_of(leaks, "doc_id", "item_id") == [(1, 1)]
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_whole_short_item_is_a_leak_beside_its_answer(spark):
+    items = [(1, "Who built Zorvath?", "Queen Milde"), (2, "the moon of Tarn is Velu", None), (3, "?", "Queen Milde")]
+    texts = ["Who built Zorvath? Queen Milde.", "Who built Zorvath?", "Queen Milde built Zorvath"]
+    texts += ["The moon of Tarn is Velu.", "A moon of Tarn is Velu."]
+    table = documents(spark, enumerate(f"{Prose(8).text(90)} {text} {Prose(9).text(90)}" for text in texts))
+    leaks = Decontaminator().leaks(table, frame(spark, f"{ITEMS}, answer string", items))
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 1), (3, 2)]
 
 
 def test_odd_rows_on_both_sides_and_a_benchmark_in_blocks(spark, either_size):
