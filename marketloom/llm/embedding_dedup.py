@@ -6,7 +6,8 @@ each vector with a bounded window of its successors. The verified pairs of all p
 Equal vectors take part once. A pass shuffles one byte per component, with a bound on the rounding error, and only the
 pairs that this bound leaves in doubt are joined with the true vectors. The order is range-partitioned, so a huge group
 of copies is spread over many tasks, and a task reports a spanning forest of its pairs. Since a window cannot see all
-the partners in a group that is larger than itself, the links inside each component are afterwards counted exactly.
+the partners in a group that is larger than itself, the vectors of a prefix that overflows it are compared exactly,
+unless they are already connected, and the links inside each component are afterwards counted exactly.
 """
 
 import math
@@ -17,7 +18,7 @@ from itertools import batched, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from marketloom.functions.scalars import finite, or_zero
@@ -28,6 +29,7 @@ from marketloom.operators.joins import join_on, lookup_table, union_all
 from marketloom.workspace import Scratch, as_table
 
 ORDER = ["pass", "dimensions", "key", "node"]
+PREFIX = ["pass", "dimensions", "prefix"]
 CODED = "pass int, dimensions int, key long, node binary, code binary, error float"
 PAIRS = "a binary, b binary, sure boolean"
 KEY_BITS = 63
@@ -48,8 +50,8 @@ def near_duplicates(
     """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Two rows link if their cosine, in double precision, is at least ``threshold``; no other pair ever does. There are
-    as many passes as find a pair at the threshold with a chance of ``recall``, and closer pairs more surely.
-    ``component_id`` is the least id that links reach, and the row with that id is kept.
+    as many passes as find a pair at the threshold with a chance of ``recall``, and closer pairs more surely,
+    however the vectors crowd. ``component_id`` is the least id that links reach, and the row with that id is kept.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. Repeated rows link with each other. A row without an id links, but neither names a
@@ -68,7 +70,11 @@ def near_duplicates(
         )
         doubtful = pairs.where("NOT sure").drop("sure").distinct()
         links = pairs.where("sure").drop("sure").unionByName(_verified(doubtful, distinct, threshold))
-        members = scratch.table(_with_core_flag(distinct.join(components(links), "node"), threshold))
+        labels = components(links)
+        prefixed = scratch.table(_prefixed(distinct, labels, passes, prefix_bits(count, window), seed))
+        if missed := _crowded_links(prefixed, passes, window, threshold, tile_size, scratch):
+            labels = components(union_all([labels.select("node", "component").toDF("a", "b"), *missed]))
+        members = scratch.table(_with_core_flag(distinct.join(labels, "node"), threshold))
         linked = as_table(_count_links(members, threshold, tile_size, scratch))
         repeated = distinct.where("copies > 1").join(linked, "node", "left_anti")
         alone = as_table(repeated.select("node", (F.col("copies") - 1).alias("n_links"), "least_id"))
@@ -83,14 +89,17 @@ def near_duplicates(
 def passes_needed(count: int, window: int, threshold: float, recall: float) -> int:
     """How many passes over ``count`` vectors find a pair at the threshold with a chance of ``recall``.
 
-    A pair meets if it agrees on so many leading bits that no more than a window of vectors shares them. Two bits are
-    added because real vectors do not spread evenly over the prefixes.
+    A pair is sure to meet in a pass if it agrees on the :func:`prefix_bits`, whose chance depends on its angle alone.
     """
-    bits = math.log2(max(count / window, 1)) + 2
-    meeting = (1 - math.acos(threshold) / math.pi) ** bits
+    meeting = (1 - math.acos(threshold) / math.pi) ** prefix_bits(count, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-meeting))
 
 
+def prefix_bits(count: int, window: int) -> int:
+    """So many leading bits that evenly spread vectors fill at most a quarter of a window for each prefix."""
+    return math.ceil(math.log2(max(count / window, 1))) + 2
+
+
 def _content_key(vector: str) -> Column:
     """A 128-bit hash of a usable vector, and null for any other."""
     usable = F.forall(vector, lambda value: finite(value).isNotNull()) & F.exists(vector, lambda value: value != 0)
@@ -115,6 +124,11 @@ def _decoded(codes: np.ndarray) -> np.ndarray:
     return codes / np.linalg.norm(codes.astype(np.float32), axis=1, keepdims=True)
 
 
+def _keys(units: np.ndarray, number: int, seed: int) -> np.ndarray:
+    planes = np.random.default_rng([seed, number]).standard_normal((units.shape[1], KEY_BITS))
+    return (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
+
+
 def _coded(distinct: DataFrame, passes: Sequence[int], seed: int) -> DataFrame:
     """For each vector and pass, the signs of its projections as a ``key`` whose numeric order is lexicographic.
 
@@ -128,8 +142,7 @@ def _coded(distinct: DataFrame, passes: Sequence[int], seed: int) -> DataFrame:
             errors = np.linalg.norm(units - _decoded(codes), axis=1) + (dimensions + 2) * np.finfo(np.float32).eps
             shared = {"dimensions": same(dimensions), "node": batch["node"], "code": pa.array(map(bytes, codes))}
             for number in passes:
-                planes = np.random.default_rng([seed, number]).standard_normal((dimensions, KEY_BITS))
-                keys = (units @ planes > 0) @ (1 << np.arange(KEY_BITS))
+                keys = _keys(units, number, seed)
                 yield {**shared, "error": errors.astype(np.float32), "pass": same(number), "key": keys}
 
     return map_partitions(distinct.select("node", "vector"), project, CODED)
@@ -196,6 +209,71 @@ def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFr
     return map_partitions(pairs, verify, "a binary, b binary")
 
 
+def _prefixed(distinct: DataFrame, labels: DataFrame, passes: range, bits: int, seed: int) -> DataFrame:
+    """Each ``vector`` with its ``component`` so far and, as ``prefixes``, the leading bits of its key in each pass."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in _by_length(batches, "vector"):
+            units = _units(batch["vector"])
+            keys = np.column_stack([_keys(units, number, seed) for number in passes]) >> (KEY_BITS - bits)
+            prefixes = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(passes), keys.ravel())
+            yield {"component": batch["component"], "vector": batch["vector"], "prefixes": prefixes}
+
+    rows = distinct.join(labels, "node", "left").select(F.coalesce("component", "node").alias("component"), "vector")
+    kind = rows.schema["vector"].dataType.simpleString()
+    return map_partitions(rows, project, f"component binary, vector {kind}, prefixes array<long>")
+
+
+def _crowded_links(
+    prefixed: DataFrame, passes: range, window: int, threshold: float, tile_size: int, scratch: Scratch
+) -> list[DataFrame]:
+    """Non-empty tables of the links between components within the prefixes that hold more than a window of vectors.
+
+    The members of a prefix's largest component need not be compared with each other, so a huge group of near copies
+    costs only its size times the number of outsiders beside it.
+    """
+
+    def compare(tile: pa.Table) -> Columns:
+        units, as_row = _units(tile["vector"].combine_chunks()), tile["as_row"].to_numpy()
+        coded = tile["component"].combine_chunks().dictionary_encode()
+        names, codes = coded.dictionary, coded.indices.to_numpy()
+        a, b = np.nonzero((units[as_row] @ units[~as_row].T >= threshold) & (codes[as_row, None] != codes[~as_row]))
+        roots = least_connected(len(names), codes[as_row][a], codes[~as_row][b])
+        linked = np.flatnonzero(roots != np.arange(len(names)))
+        return {"a": names.take(linked), "b": names.take(roots[linked])}
+
+    each_pass = F.posexplode("prefixes").alias("pass", "prefix")
+    entries = prefixed.select("component", "vector", F.size("vector").alias("dimensions"), each_pass)
+    shares = entries.groupBy(*PREFIX, "component").count().groupBy(*PREFIX)
+    crowded = scratch.table(
+        shares.agg(
+            F.sum("count").alias("size"),
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("count") - F.max("count")) / tile_size).alias("tile_rows"),
+            F.ceil(F.sum("count") / tile_size).alias("tile_columns"),
+        ).where((F.col("size") > window) & (F.col("tile_rows") > 0))
+    )
+    found = []
+    for some in () if crowded.isEmpty() else batched(passes, PASSES_PER_SHUFFLE):
+        members = entries.join(crowded.where(F.col("pass").isin(*some)), PREFIX)
+        tiles = _tiles(members, F.col("component") != F.col("largest"), PREFIX, ["component", "vector"])
+        found.append(scratch.table(map_groups(tiles, compare, "a binary, b binary")))
+    return [links for links in found if not links.isEmpty()]
+
+
+def _tiles(members: DataFrame, is_row: Column, group: Sequence[str], carried: Sequence[str]) -> GroupedData:
+    """The members of each group that are rows against all its members, in ``tile_rows`` by ``tile_columns`` tiles."""
+
+    def placed(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        """Each member in one tile along its own axis and in every tile along the other."""
+        fixed = F.pmod(F.xxhash64("vector"), f"tile_{own_axis}s").alias(own_axis)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"tile_{other_axis}s") - 1)).alias(other_axis)
+        return rows.select(*group, *carried, F.lit(own_axis == "row").alias("as_row"), fixed, every)
+
+    tiles = placed(members.where(is_row), "row", "column").unionByName(placed(members, "column", "row"))
+    return tiles.groupBy(*group, "row", "column")
+
+
 def _with_core_flag(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as ``core`` the members within half the threshold angle of their component's mean direction.
 
@@ -242,15 +320,8 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int, scratch:
         links[as_row], links[~as_row] = close @ copies[~as_row], (copies[as_row] @ close) * core[~as_row]
         return {"node": nodes, "n_links": links}
 
-    def placed(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-        """Each member in one tile along its own axis and in every tile along the other."""
-        fixed = F.pmod(F.xxhash64("node"), f"tile_{own_axis}s").alias(own_axis)
-        every = F.explode(F.sequence(F.lit(0), F.col(f"tile_{other_axis}s") - 1)).alias(other_axis)
-        as_row = F.lit(own_axis == "row").alias("as_row")
-        return rows.select("component", "node", "vector", "copies", "core", as_row, fixed, every)
-
     tiled = members.join(fringed, "component")
-    tiles = placed(tiled.where("NOT core"), "row", "column").unionByName(placed(tiled, "column", "row"))
-    further = map_groups(tiles.groupBy("component", "row", "column"), compare, "node binary, n_links long")
+    tiles = _tiles(tiled, ~F.col("core"), ["component"], ["node", "vector", "copies", "core"])
+    further = map_groups(tiles, compare, "node binary, n_links long")
     parts = union_all([counted, further]).groupBy("node")
     return parts.agg(F.sum("n_links").alias("n_links"), F.min("least_id").alias("least_id"))

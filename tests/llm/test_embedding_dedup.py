@@ -52,6 +52,28 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert true_links.sum() == 1000 and (links <= true_links).all() and links.sum() >= 970
 
 
+def test_recall_holds_where_a_third_of_the_vectors_crowd(spark):
+    draw = np.random.default_rng(4)
+    centre = draw.normal(size=64)
+    crowd = [turned(draw, centre, math.sqrt(0.75)) for _ in range(1500)]
+    partners = [turned(draw, vector, 0.905) for vector in crowd[:500]]
+    vectors = np.array([*crowd, *partners, *draw.normal(size=(4000, 64))], np.float32)
+    found = rows_of(near_duplicates(embeddings(spark, enumerate(vectors.tolist())), window=16, tile_size=200))
+    links, true_links = (np.array([row[1] for row in rows]) for rows in (found, all_pairs_result(vectors)))
+    assert true_links.sum() >= 1000 and (links <= true_links).all()
+    assert links.sum() >= 0.99 * true_links.sum()
+
+
+def test_outsiders_join_a_group_of_near_copies_far_larger_than_a_window(spark, either_size):
+    draw = np.random.default_rng(5)
+    centre = draw.normal(size=64)
+    group = [turned(draw, centre, 0.99) for _ in range(3000)]
+    vectors = np.array([*group, *(turned(draw, vector, 0.902) for vector in group[:40])], np.float32)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    found = rows_of(near_duplicates(table, window=32, recall=0.999, tile_size=500))
+    assert sum(row[3] for row in found) == 1 and found == all_pairs_result(vectors)
+
+
 def test_cutting_the_order_into_ranges_loses_no_pair(spark, request):
     draw = np.random.default_rng(3)
     originals = draw.normal(size=(300, 32))
