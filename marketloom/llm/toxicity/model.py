@@ -74,11 +74,10 @@ class ToxicityModel:
         labels: DataFrame | None = None,
         voters: Sequence[Voter] = STANDARD_VOTERS,
         max_examples: int = 20_000,
-        max_terms: int = 512,
     ) -> "ToxicityModel":
         """Learn from a corpus and, if there are any, from ``labels`` that give a ``doc_id`` a ``label`` of 0 or 1.
 
-        1. At most ``max_examples`` labelled documents yield a lexicon of at most ``max_terms`` terms, which adds
+        1. At most ``max_examples`` labelled documents yield a lexicon of all their telling terms, which adds
            voters to the given ones.
         2. All documents are voted on, and the label model is fitted to the counts of the patterns of votes.
         3. The classifier learns the label model's posteriors on at most ``max_examples`` documents, of which up to
@@ -93,7 +92,7 @@ class ToxicityModel:
         with Scratch() as scratch:
             known = scratch.table(bounded_sample(clean_labels(labels), max_examples))
             labelled = _examples(texts, known.select("doc_id", F.col("label").cast("double").alias("target")), scratch)
-            panel = [*voters, *learnt_voters(telling_terms(labelled, LEXICON_PRECISION, max_terms))]
+            panel = [*voters, *learnt_voters(telling_terms(labelled, LEXICON_PRECISION))]
             if len(panel) > MAX_VOTERS:
                 raise ValueError(f"At most {MAX_VOTERS} voters can be modelled, the learnt ones included")
 
@@ -104,7 +103,7 @@ class ToxicityModel:
             targets = scratch.table(votes.select("doc_id", posterior("votes").alias("target")))
             halves = targets.where("target < 0.5"), targets.where("target >= 0.5")
             examples = _examples(texts, union_all(bounded_sample(half, max_examples // 2) for half in halves), scratch)
-            vocabulary = [term for term, _ in telling_terms(examples, CLASSIFIER_PRECISION, max_terms)]
+            vocabulary = [term for term, _ in telling_terms(examples, CLASSIFIER_PRECISION)]
             features = Features(vocabulary, voters)
             return cls(panel, label_model, features, _fit_classifier(examples, features, label_model.toxic_share))
 

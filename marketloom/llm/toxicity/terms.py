@@ -88,8 +88,8 @@ class TellingTerm(NamedTuple):
     precision: float
 
 
-def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list[TellingTerm]:
-    """The ``limit`` terms with the most evidence of marking toxic texts, as a log-likelihood ratio.
+def telling_terms(examples: DataFrame, min_precision: float) -> list[TellingTerm]:
+    """All terms with enough evidence of marking toxic texts, as a log-likelihood ratio; the strongest come first.
 
     ``examples`` has a ``text``, a ``weight`` and, as ``target``, the probability that the text is toxic. More texts
     have more terms that look toxic by chance, so the evidence required grows with the logarithm of their number.
@@ -111,7 +111,7 @@ def telling_terms(examples: DataFrame, min_precision: float, limit: int) -> list
     evidence = F.round(surprise(toxic, base) + surprise(support - toxic, 1 - base), 6)
     precision = F.round((toxic / support - base) / (1 - base), 6)
     best = terms.where((precision >= min_precision) & (evidence >= min_evidence)).orderBy(evidence.desc(), "term")
-    return [TellingTerm(*row) for row in best.limit(limit).select("term", precision).collect()]
+    return [TellingTerm(*row) for row in best.select("term", precision).collect()]
 
 
 def weigh_copies_as_one(sample: DataFrame) -> DataFrame:

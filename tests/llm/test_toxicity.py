@@ -1,5 +1,7 @@
 """Toxicity by weak supervision. The abusive texts here are made up for the tests."""
 
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -72,6 +74,17 @@ def test_unknown_abuse_is_learnt_from_labels_and_found_in_unlabelled_texts(spark
     assert {doc_id for doc_id, score in scores_of(model, table) if score >= 0.3} == {50, *range(100, 600, 5)}
 
 
+def test_hundreds_of_unrelated_insults_are_all_learnt(spark):
+    draw = Prose(3)
+    insults = ["".join(draw.choices(ascii_lowercase, k=9)) for _ in range(200)]
+    texts = [" ".join(draw.words(30) + draw.sample(insults, 4) * (row % 5 == 0)) for row in range(4000)]
+    labels = frame(spark, "doc_id long, label int", [(row, int(row % 5 == 0)) for row in range(len(texts))])
+    model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
+    unseen = [" ".join(draw.words(30) + draw.sample(insults, 3) * (row < 100)) for row in range(200)]
+    flagged = [doc_id for doc_id, score in scores_of(model, documents(spark, enumerate(unseen))) if score >= 0.3]
+    assert flagged == list(range(100)) and set(insults) <= set(model.features.vocabulary)
+
+
 def test_the_words_of_a_much_copied_text_do_not_become_toxic(spark):
     draw = Prose(2)
     copied = draw.words(200)
@@ -79,7 +92,7 @@ def test_the_words_of_a_much_copied_text_do_not_become_toxic(spark):
     sample = frame(spark, "doc_id long, text string, target double", [(n, *row) for n, row in enumerate(rows)])
     weighted = weigh_copies_as_one(sample)
     assert sum(weight for target, weight in rows_of(weighted, "target", "weight") if target) < 1.5
-    assert not set(copied) & {term for term, _ in telling_terms(weighted, 0.5, 100)}
+    assert not set(copied) & {term for term, _ in telling_terms(weighted, 0.5)}
 
 
 def test_an_empty_table_gives_an_undecided_model(spark):
